@@ -126,3 +126,8 @@ PERSON = "customer_unique_id"
 CATEGORY = "product_category_name_english"
 PURCHASED_AT = "order_purchase_timestamp"
 DELIVERED_AT = "order_delivered_customer_date"
+
+
+def ddl(table: str) -> str:
+    """A table's columns as a Spark schema string."""
+    return ", ".join(f"{name} {kind}" for name, kind in COLUMNS[table].items())

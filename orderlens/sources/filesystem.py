@@ -40,6 +40,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in files.globStatus(location) or ()]
 
 
+def count(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a glob pattern."""
+    files, location = _resolve(spark, pattern)
+    return len(files.globStatus(location) or ())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     files, location = _resolve(spark, path)

@@ -4,7 +4,8 @@ import tempfile
 import uuid
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.sources import filesystem
 
@@ -43,3 +44,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_with(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+    """Like :func:`materialize`, and also return SQL aggregates measured while writing."""
+    measured = Observation()
+    columns = (F.expr(aggregate).alias(name) for name, aggregate in aggregates.items())
+    return materialize(rows.observe(measured, *columns)), measured.get
