@@ -77,6 +77,13 @@ def write_status_history(spark: SparkSession, store: str, output: str) -> DataFr
     return Warehouse(spark, output).replace(HISTORY_TABLE, history)
 
 
+WRITERS = {
+    PROFILES_TABLE: write_customer_profiles,
+    SUMMARY_TABLE: write_order_summary,
+    HISTORY_TABLE: write_status_history,
+}
+
+
 def customer_profile_table(spark: SparkSession, store: str) -> DataFrame:
     """Dry run of the profile mart: one row per person."""
     return write_customer_profiles(spark, store, scratch_path(spark, "marts"))

@@ -44,6 +44,9 @@ class OrderBook:
         )
         self.warehouse.replace(ORDERS, tracked, partition_by=MONTH)
 
+    def exists(self) -> bool:
+        return bool(self._unfinished_merge()) or self.warehouse.find(ORDERS) is not None
+
     def read(self) -> DataFrame:
         return self.warehouse.read(ORDERS)
 
@@ -55,6 +58,8 @@ class OrderBook:
         """
         self._finish_merge()
         stored = self.read()
+        if "from_feed" not in stored.columns:
+            raise ValueError(f"The orders in {self.warehouse.root} weren't written by an order book")
         winners = winning_updates(updates).withColumnRenamed("customer_id", "announced_customer")
         changes = materialize(_effective_changes(stored, winners))
         months = [row[0] for row in changes.select(MONTH).distinct().collect()]
