@@ -6,11 +6,12 @@ Training frames have a ``label`` column, which is null in the rows that must not
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.grouping import known
@@ -53,11 +54,11 @@ def tag_effects(
 def with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the ``features`` vector, built from SQL expressions in which null stands for 0."""
     columns = {
-        f"_feature_{index}": F.expr(f"coalesce(double({feature}), 0D)")
+        _feature(index): F.expr(f"coalesce(double({feature}), 0D)")
         for index, feature in enumerate(features)
     }
     assembler = VectorAssembler(inputCols=list(columns), outputCol="features")
-    return assembler.transform(rows.withColumns(columns)).drop(*columns)
+    return assembler.transform(rows.withColumns(columns))
 
 
 def predict_value(training: DataFrame, wanted: DataFrame, weight: str = "1") -> DataFrame:
@@ -65,18 +66,36 @@ def predict_value(training: DataFrame, wanted: DataFrame, weight: str = "1") ->
     training = known(training, "label").withColumn("weight", F.expr(f"double({weight})"))
     if training.isEmpty():
         return wanted.withColumn("prediction", F.lit(0.0))
-    regression = LinearRegression(solver="normal", regParam=RIDGE, weightCol="weight")
-    return regression.fit(training).transform(wanted)
+    model = LinearRegression(solver="normal", regParam=RIDGE, weightCol="weight").fit(training)
+    return _with_margin(wanted, model, "prediction")
 
 
-def predict_probability(training: DataFrame, wanted: DataFrame, **options: object) -> DataFrame:
-    """``wanted`` with the ``probability`` of label 1 by logistic regression.
-
-    Unless both labels occur in training, every row gets their smoothed share.
-    """
+def predict_probability(training: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``wanted`` with the ``probability`` of label 1 by logistic regression."""
     training = known(training, "label")
+    probability = constant_probability(training)
+    if probability is None:
+        wanted = _with_margin(wanted, LogisticRegression(regParam=RIDGE).fit(training), "log_odds")
+        probability = F.expr("1 / (1 + exp(-log_odds))")
+    return wanted.withColumn("probability", probability)
+
+
+def constant_probability(training: DataFrame) -> Column | None:
+    """The smoothed share of label 1, if there are not two different labels to learn from."""
     rows, positives = training.selectExpr("count(*)", "count_if(label = 1)").first()
-    if positives in (0, rows):
-        return wanted.withColumn("probability", F.lit((positives + 1) / (rows + 2)))
-    model = LogisticRegression(regParam=RIDGE, **options).fit(training)
-    return model.transform(wanted).withColumn("probability", vector_to_array("probability")[1])
+    return F.lit((positives + 1) / (rows + 2)) if positives in (0, rows) else None
+
+
+def _with_margin(rows: DataFrame, model: Model, name: str) -> DataFrame:
+    """Apply a linear model as plain arithmetic.
+
+    ``model.transform`` would ship the training summary, and with it the session, to the tasks. That
+    fails in any session that has used ``DataFrame.observe``.
+    """
+    weights = model.coefficients.toArray().tolist()
+    terms = (f"{weight!r}D * {_feature(index)}" for index, weight in enumerate(weights))
+    return rows.withColumn(name, F.expr(" + ".join([f"{model.intercept!r}D", *terms])))
+
+
+def _feature(index: int) -> str:
+    return f"_feature_{index}"

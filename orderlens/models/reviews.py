@@ -2,14 +2,15 @@
 
 from datetime import date
 
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, Normalizer
+from pyspark.ml.feature import CountVectorizerModel, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.text import distinct_words
-from orderlens.models.fitting import DEFAULT_CUTOFF, predict_probability
+from orderlens.models.fitting import DEFAULT_CUTOFF, constant_probability
 from orderlens.operators.grouping import grouped, known
 from orderlens.operators.joins import join_summary
 from orderlens.operators.ranking import largest_first, top_k_per_group
@@ -17,10 +18,12 @@ from orderlens.plans import facts
 from orderlens.plans.fulfilment import scored_reviews
 from orderlens.plans.sales import UNKNOWN_CATEGORY
 from orderlens.schema import CATEGORY
-from orderlens.sources.scratch import materialize, materialize_with
+from orderlens.sources.scratch import materialize
 from orderlens.sources.tables import Tables, open_store
 
 HIGHEST_NEGATIVE_SCORE = 2
+WORD_BUCKETS = 1 << 16
+WORD_SMOOTHING = 0.3
 # A complaint word is in this many low-scoring reviews, and this much likelier there than elsewhere.
 MIN_WORD_REVIEWS = 3
 MIN_WORD_LIFT = 2
@@ -46,17 +49,21 @@ def review_sentiment_model(
 ) -> DataFrame:
     """For each review with a message from ``cutoff`` on, the chance that its score is 1 or 2.
 
-    A logistic regression on the words of title and message learns from the earlier reviews.
+    Naive Bayes on the words of title and message learns from the earlier reviews.
     ``is_negative`` is returned for scoring only.
     """
     reviews = worded_reviews(open_store(spark, store))
     reviews = known(reviews, "review_comment_message", "review_creation_date")
-    hashed = HashingTF(inputCol="words", outputCol="present", binary=True).transform(reviews)
-    rows = Normalizer(inputCol="present", outputCol="features").transform(hashed)
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS)
+    rows = hashing.transform(reviews)
     is_new = F.expr(f"date(review_creation_date) >= DATE '{cutoff}'")
-    training = rows.where(~is_new).withColumnRenamed("is_negative", "label")
-    return predict_probability(training, rows.where(is_new), standardization=False).selectExpr(
-        "review_id", "order_id", "is_negative", "probability AS negative_probability"
+    training, wanted = rows.where(~is_new).withColumnRenamed("is_negative", "label"), rows.where(is_new)
+    probability = constant_probability(training)
+    if probability is None:
+        wanted = NaiveBayes(smoothing=WORD_SMOOTHING).fit(training).transform(wanted)
+        probability = vector_to_array("probability")[1]
+    return wanted.select(
+        "review_id", "order_id", "is_negative", probability.alias("negative_probability")
     )
 
 
@@ -100,15 +107,14 @@ def complaint_topics(reviews: DataFrame, topics: int) -> DataFrame:
     if not vocabulary:
         return reviews.limit(0).selectExpr("order_id", "0L AS topic", "'' AS keywords")
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    complaints, counted = materialize_with(
-        counter.transform(reviews.where("is_negative = 1")).select("order_id", "features"),
-        total="count(*)",
+    complaints = materialize(
+        counter.transform(reviews.where("is_negative = 1")).select("order_id", "features")
     )
     model = LDA(
         k=topics,
         seed=1,
         maxIter=TOPIC_PASSES,
-        subsamplingRate=min(1.0, max(REVIEWS_PER_PASS / counted["total"], 1 / TOPIC_PASSES)),
+        subsamplingRate=min(1.0, max(REVIEWS_PER_PASS / complaints.count(), 1 / TOPIC_PASSES)),
         learningOffset=1.0,
         optimizeDocConcentration=False,
     ).fit(complaints)

@@ -1,6 +1,6 @@
 """Customer segments learned from recency, frequency and spend."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,11 +27,12 @@ def customer_segments(spark: SparkSession, store: str, *, segments: int = 5) ->
     measured = with_features(people, FEATURES)
     scaler = StandardScaler(withMean=True, inputCol="features", outputCol="point")
     points = scaler.fit(measured).transform(measured)
-    models = concurrently(
-        spark,
-        lambda seed: KMeans(featuresCol="point", k=segments, seed=seed, tol=0.01).fit(points),
-        range(STARTS),
-    )
+
+    def fit(seed: int) -> KMeansModel:
+        # The block solver fails when there are fewer distinct points than segments.
+        return KMeans(featuresCol="point", k=segments, seed=seed, tol=0.01, solver="row").fit(points)
+
+    models = concurrently(spark, fit, range(STARTS))
     best = min(models, key=lambda model: model.summary.trainingCost)
     centres = best.clusterCenters()
     by_value = sorted(range(len(centres)), key=lambda cluster: centres[cluster][-1])

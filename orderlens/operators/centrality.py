@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.joins import join_summary
-from orderlens.sources.scratch import materialize_with
+from orderlens.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -33,30 +33,25 @@ def basket_pagerank(
     Scores add up to 1. Every residual ends below ``tolerance`` times the jump share, which bounds
     the relative error of every single score by ``tolerance``.
     """
-    state = sized.groupBy("item").agg(F.expr("double(sum(size - 1)) AS degree"))
+    degrees = sized.groupBy("item").agg(F.expr("double(sum(size - 1)) AS degree"))
     # The system is solved for a jump of 1 per item, and scaled at the end.
-    state, start = materialize_with(
-        state.selectExpr("*", "0D AS x", "1D AS residual", "0D AS direction", "0D AS pushed"),
-        items="count(*)",
-    )
-    if not start["items"]:
-        return state.selectExpr("item", "x AS score")
-    norm = step = None
+    state = degrees.selectExpr("*", "0D AS x", "1D AS residual", "0D AS direction", "0D AS pushed")
+    last_norm = step = None
     for passes in range(MAX_PASSES):
-        state, sums = materialize_with(
-            _with_image(state, sized, damping),
-            norm="sum(residual * residual / degree)",
-            curvature="sum(image * residual / degree)",
-            worst="max(abs(residual))",
-        )
-        if sums["worst"] <= tolerance:
+        state = materialize(_with_image(state, sized, damping))
+        items, worst, norm, curvature = state.selectExpr(
+            "count(*)",
+            "max(abs(residual))",
+            "sum(residual * residual / degree)",
+            "sum(image * residual / degree)",
+        ).first()
+        if not items or worst <= tolerance:
             log.info("PageRank converged after %d passes", passes)
-            scale = (1 - damping) / start["items"]
+            scale = (1 - damping) / max(items, 1)
             return state.selectExpr("item", f"x * degree * {scale!r}D AS score")
-        carry = sums["norm"] / norm if norm else 0.0
-        norm = sums["norm"]
-        step = norm / (sums["curvature"] - (carry * norm / step if step else 0.0))
-        state = _advance(state, carry, step)
+        carry = norm / last_norm if last_norm else 0.0
+        step = norm / (curvature - (carry * norm / step if step else 0.0))
+        state, last_norm = _advance(state, carry, step), norm
     raise RuntimeError(f"PageRank did not converge in {MAX_PASSES} passes")
 
 

@@ -11,7 +11,7 @@ from orderlens.operators.grouping import grouped, known
 from orderlens.operators.joins import join_summary
 from orderlens.plans import facts
 from orderlens.schema import CATEGORY
-from orderlens.sources.scratch import materialize, materialize_with
+from orderlens.sources.scratch import materialize
 from orderlens.sources.tables import Tables, open_store
 
 
@@ -81,13 +81,12 @@ def frequent_category_baskets(
     """
     tables = open_store(spark, store)
     listings = facts.product_categories(tables).select("product_id", CATEGORY).distinct()
-    baskets, counted = materialize_with(
+    baskets = materialize(
         grouped(join_summary(tables.items, listings, "product_id"), "order_id")
         .agg(F.collect_set(CATEGORY).alias("items"))
-        .select("items"),
-        total="count(*)",
+        .select("items")
     )
-    total = max(counted["total"], 1)
+    total = max(baskets.count(), 1)
     needed = max(min_baskets, (total + one_in - 1) // one_in)
     # Half a basket below the threshold, so that rounding the share up gives exactly the count.
     miner = FPGrowth(minSupport=min((needed - 0.5) / total, 1.0))

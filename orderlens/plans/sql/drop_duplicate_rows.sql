@@ -1,5 +1 @@
-SELECT DISTINCT * REPLACE (
-    if(isnan(geolocation_lat), NULL, geolocation_lat) AS geolocation_lat,
-    if(isnan(geolocation_lng), NULL, geolocation_lng) AS geolocation_lng
-)
-FROM geolocation_dataset
+SELECT DISTINCT * FROM {{geolocation_without_nan}}
