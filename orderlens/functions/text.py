@@ -9,5 +9,6 @@ def distinct_words(*texts: str) -> Column:
 
     Going through upper case folds the letters that have several lower-case forms, such as ß and ς.
     """
-    folded = F.lower(F.upper(F.lower(F.concat_ws(" ", *texts))))
+    # Spark's optimizer would collapse directly nested case conversions into the outermost one.
+    folded = F.lower(F.trim(F.upper(F.concat_ws(" ", *map(F.lower, texts)))))
     return F.array_distinct(F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))

@@ -89,13 +89,22 @@ def _as_partner(lines: DataFrame) -> DataFrame:
 def _tiled_pairs(items: DataFrame, partners: DataFrame, wide: int) -> DataFrame:
     """Each line of ``items`` with each line of ``partners`` in its basket.
 
-    Both sides of a basket are hashed into stripes of about ``wide`` lines, and each pair of stripes
-    is a join key of its own. An ordinary basket is a single tile.
+    Both sides of a wide basket are hashed into stripes, and each pair of stripes is a join key of
+    its own. Stripes of ``items`` are counted from the lines that are left, so a basket that nearly
+    all its items have deferred isn't copied. An ordinary basket is a single tile.
     """
-    stripes = f"ceil(size / {wide})"
-    own, every = F.expr(f"pmod(xxhash64(item), {stripes})"), f"explode(sequence(0, {stripes} - 1))"
-    rows = items.withColumn("tile_row", own).selectExpr("*", f"{every} AS tile_column")
-    columns = partners.withColumn("tile_column", own).selectExpr("*", f"{every} AS tile_row")
+    heights = items.where(f"size > {wide}").groupBy("basket").agg(F.expr("count(*) AS height"))
+    row_stripes, column_stripes = f"ceil(coalesce(height, 1) / {wide})", f"ceil(size / {wide})"
+    rows = join_summary(items, heights, "basket", "left").selectExpr(
+        *items.columns,
+        f"pmod(xxhash64(item), {row_stripes}) AS tile_row",
+        f"explode(sequence(0, {column_stripes} - 1)) AS tile_column",
+    )
+    columns = join_summary(partners, heights, "basket", "left").selectExpr(
+        *partners.columns,
+        f"explode(sequence(0, {row_stripes} - 1)) AS tile_row",
+        f"pmod(xxhash64(item), {column_stripes}) AS tile_column",
+    )
     # Left to itself, Spark could broadcast one side and expand a whole basket in a single task.
     columns = _as_partner(columns).drop("size").hint("merge")
     return rows.join(columns, ["basket", "tile_row", "tile_column"])

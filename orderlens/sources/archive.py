@@ -36,7 +36,7 @@ def restore_files(archive: DataFrame, target: str) -> None:
                 folder = posixpath.dirname(f"{root}/{name}")
                 unfinished = f"{folder}/.{uuid.uuid4().hex}"
                 files.create_dir(folder)
-                with files.open_output_stream(unfinished) as stream:
+                with files.open_output_stream(unfinished, compression=None) as stream:
                     stream.write(content.as_py().encode())
                 files.move(unfinished, f"{root}/{name}")
             yield batch.select(["file_path"])

@@ -50,6 +50,26 @@ SMALL_SHOP = {
     schema.TRANSLATION: rows("saude,health; carros,auto; bebes,baby; som,audio"),
 }
 
+# The smallest full export: one CSV text per table.
+EXPORT = {
+    schema.CUSTOMERS: "customer_id,customer_unique_id,customer_state\nc1,u1,SP\nc2,u2,RJ\n",
+    schema.ORDERS: (
+        "order_id,customer_id,order_status,order_purchase_timestamp\n"
+        "o1,c1,delivered,2024-01-02 03:04:05\no2,c2,delivered,\no3,c2,canceled,\n"
+    ),
+    schema.REVIEWS: "review_id,order_id,review_score\nr1,o1,5\n",
+    schema.TRANSLATION: "product_category_name,product_category_name_english\nk1,pots\nk2,pans\n",
+    schema.GEOLOCATION: "geolocation_zip_code_prefix,geolocation_lat\n01,1.5\n",
+    schema.PAYMENTS: "order_id,payment_value\no1,10.50\no2,4\n",
+    schema.SELLERS: "seller_id\ns1\n",
+    schema.ITEMS: "order_id,product_id\no1,p1\no2,p2\no3,p2\n",
+    schema.PRODUCTS: "product_id,product_category_name\np1,k1\np2,k2\n",
+}
+
+
+def numbered(export: dict[str, str]) -> dict[str, str]:
+    return {f"{table}-1.csv": text for table, text in export.items()}
+
 
 def messy_shop(seed: int, orders: int = 150) -> dict[str, list[tuple]]:
     """Tables full of nulls, repeats, ties, odd spellings and times right on the boundaries."""

@@ -1,12 +1,15 @@
 """Building small stores, and comparing results."""
 
+import io
+import itertools
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -106,6 +109,33 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+class Interrupted(Exception):
+    """Stands in for a run that is stopped halfway."""
+
+
+@contextmanager
+def interrupting(owner: type, method: str, call: int = 1, after: bool = False) -> Iterator[None]:
+    """Stop a run just before, or just ``after``, the given call of a method."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def stand_in(*args, **options):
+        if next(calls) != call:
+            return original(*args, **options)
+        if after:
+            original(*args, **options)
+        raise Interrupted
+
+    with mock.patch.object(owner, method, stand_in):
+        yield
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text; the final one if the frame has been collected."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 def _typed(value: object, kind: str) -> object:
     if kind == schema.MONEY and value is not None:
         return Decimal(str(value))
