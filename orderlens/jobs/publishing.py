@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.jobs.loading import reload_store
-from orderlens.plans import customers, failures, reports, sales
-from orderlens.schema import KPI_TABLES
+from orderlens.plans import customers, failures, reports
+from orderlens.schema import KPI_TABLES, STATE
 from orderlens.session import concurrently
 from orderlens.sources.archive import restored_folder
 from orderlens.sources.extracts import ExtractFolder
@@ -28,8 +28,13 @@ class Kpis:
 
     @classmethod
     def compute(cls, spark: SparkSession, tables: Tables) -> "Kpis":
-        plans = (sales.state_sales, customers.state_values, failures.category_rates)
-        return cls(*concurrently(spark, lambda plan: materialize(plan(tables)), plans))
+        plans = (customers.state_kpis, failures.category_rates)
+        states, categories = concurrently(spark, lambda plan: materialize(plan(tables)), plans)
+        return cls(
+            state_sales=states.select(STATE, "payment_value"),
+            state_values=states.where("customer_count > 0").drop("payment_value"),
+            category_rates=categories,
+        )
 
 
 Reports = Mapping[str, Callable[[Kpis], DataFrame]]

@@ -1,7 +1,5 @@
 """Orders that are unusual enough to distort sales and lifetime value."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,18 +12,18 @@ from orderlens.schema import PERSON, STATE
 from orderlens.sources.scratch import materialize
 from orderlens.sources.tables import Tables, open_store
 
-# Each reason for a flag, and the size that it judges.
+_GAP = "abs(paid_total - items_total) / greatest(least(paid_total, items_total), 1)"
+# Each reason for a flag, the size that it judges, and the least factor that counts as one standard
+# deviation. That floor matters where nearly all orders are alike.
 SIGNALS = {
-    "large_payment": "abs(paid_total)",
-    "many_payments": "payment_count",
-    "large_basket": "item_count",
-    "payment_mismatch": "if(item_count > 0 AND payment_count > 0, abs(paid_total - items_total), 0)",
-    "net_refund": "greatest(-paid_total, 0)",
+    "large_payment": ("abs(paid_total)", 1.5),
+    "many_payments": ("payment_count", 1.5),
+    "large_basket": ("item_count", 1.5),
+    "payment_mismatch": (f"if(item_count > 0 AND payment_count > 0, {_GAP}, 0)", 1.3),
+    "net_refund": ("greatest(-paid_total, 0)", 1.5),
 }
 # Interquartile range of the standard normal distribution.
 NORMAL_IQR = 1.349
-# Where nearly all orders are alike, the spread is taken to be at least a factor of 1.5.
-MIN_SPREAD = math.log(1.5)
 
 
 def unusual_order_detection(spark: SparkSession, store: str, *, threshold: float = 3.5) -> DataFrame:
@@ -37,37 +35,47 @@ def unusual_order_detection(spark: SparkSession, store: str, *, threshold: float
     state's delivered sales, counting each order once, and shows how much it can distort them.
     """
     orders = materialize(_described_orders(open_store(spark, store)))
-    quartiles = ", ".join(
-        f"percentile_approx(log1p({size}), array(0.25, 0.5, 0.75), 1000) AS {reason}"
-        for reason, size in SIGNALS.items()
-    )
     scores = {
         reason: F.expr(
-            f"(log1p({size}) - typical.{reason}[1]) / greatest("
-            f"(typical.{reason}[2] - typical.{reason}[0]) / {NORMAL_IQR}, {MIN_SPREAD!r}D)"
+            f"(log1p({size}) - typical['{reason}'].median)"
+            f" / greatest(typical['{reason}'].spread, ln({least_factor}))"
         )
-        for reason, size in SIGNALS.items()
+        for reason, (size, least_factor) in SIGNALS.items()
     }
     flagged = (
-        orders.withColumn("typical", orders.selectExpr(f"struct({quartiles})").scalar())
+        orders.withColumn("typical", _typical_sizes(orders).scalar())
         .withColumns(scores)
         .withColumn("score", F.greatest(*scores))
         .where(F.col("score") > threshold)
     )
     state_sales = grouped(orders.where("delivered"), STATE).agg(F.expr("sum(paid_total) AS sales"))
     reasons = F.concat_ws(",", *(F.when(F.col(name) > threshold, name) for name in SIGNALS))
+    return join_summary(flagged, state_sales, STATE, "left").select(
+        "order_id",
+        PERSON,
+        STATE,
+        *TOTALS,
+        reasons.alias("reasons"),
+        "score",
+        F.expr("try_divide(100D * if(delivered, paid_total, 0), sales) AS state_sales_pct"),
+    )
+
+
+def _typical_sizes(orders: DataFrame) -> DataFrame:
+    """A map from each reason to its size's logarithmic ``median`` and ``spread``.
+
+    Sizes are counted in steps of 1%, of which there are a few thousand at most.
+    """
+    steps = (f"rint(100 * log1p({size})) / 100 AS {name}" for name, (size, _) in SIGNALS.items())
+    typical = f"struct(quartiles[1] AS median, (quartiles[2] - quartiles[0]) / {NORMAL_IQR} AS spread)"
     return (
-        join_summary(flagged, state_sales, STATE, "left")
-        .select(
-            "order_id",
-            PERSON,
-            STATE,
-            *TOTALS,
-            reasons.alias("reasons"),
-            "score",
-            F.expr("try_divide(100D * if(delivered, paid_total, 0), sales) AS state_sales_pct"),
-        )
-        .transform(as_double, "items_total", "paid_total")
+        orders.selectExpr(*steps)
+        .unpivot([], list(SIGNALS), "reason", "step")
+        .groupBy("reason", "step")
+        .count()
+        .groupBy("reason")
+        .agg(F.expr("percentile(step, array(0.25, 0.5, 0.75), count) AS quartiles"))
+        .selectExpr(f"map_from_entries(collect_list(struct(reason, {typical})))")
     )
 
 
@@ -81,5 +89,6 @@ def _described_orders(tables: Tables) -> DataFrame:
         .join(item_totals(tables), "order_id", "left")
         .join(payment_totals(tables), "order_id", "left")
         .fillna(0, TOTALS)
+        .transform(as_double, "items_total", "paid_total")
     )
     return join_summary(orders, customers, "customer_id", "left")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.places import distance_km
 from orderlens.functions.times import days_between
-from orderlens.models.fitting import DEFAULT_CUTOFF, predict_value, tag_effects, with_features
+from orderlens.models import fitting
 from orderlens.operators.grouping import grouped, known
 from orderlens.operators.joins import join_summary
 from orderlens.plans import facts
@@ -16,10 +16,10 @@ from orderlens.schema import DELIVERED_AT, PURCHASED_AT, STATE
 from orderlens.sources.scratch import materialize
 from orderlens.sources.tables import Tables, open_store
 
-TAG_KINDS = ("seller", "state")
-PRIOR_ORDERS = 5
+PRIOR_ROWS = 5
 FEATURES = (
-    *TAG_KINDS,
+    "seller_effect",
+    f"{STATE}_effect",
     "mean_km",
     "sqrt(mean_km)",
     "sqrt(max_km)",
@@ -29,7 +29,7 @@ FEATURES = (
 
 
 def delivery_time_model(
-    spark: SparkSession, store: str, *, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession, store: str, *, cutoff: date = fitting.DEFAULT_CUTOFF
 ) -> DataFrame:
     """Predicted beside actual days to delivery, for delivered orders bought from ``cutoff`` on.
 
@@ -41,30 +41,29 @@ def delivery_time_model(
     centres = materialize(prefix_centres(tables))
     customers = _one_place_each(tables.customers, centres, "customer")
     orders = materialize(join_summary(_deliveries(tables, cutoff), customers, "customer_id", "left"))
-    sellers = _one_place_each(tables.sellers, centres, "seller")
-    distance = distance_km("customer_lat", "customer_lng", "seller_lat", "seller_lng")
+    history = fitting.with_deviations(orders)
+    by_seller = materialize(fitting.track_records(tables.items.join(history, "order_id"), "seller_id"))
+    by_state = materialize(fitting.track_records(history, STATE))
+    sellers = materialize(_one_place_each(tables.sellers, centres, "seller"))
     routes = (
-        join_summary(tables.items, sellers, "seller_id", "left")
+        fitting.with_effect(tables.items, by_seller, "seller_id", PRIOR_ROWS)
+        .join(sellers, "seller_id", "left")
         .join(orders, "order_id")
-        .withColumn("km", distance)
+        .withColumn("km", distance_km("customer_lat", "customer_lng", "seller_lat", "seller_lng"))
         .groupBy("order_id")
         .agg(
+            F.expr("avg(seller_id_effect) AS seller_effect"),
             F.expr("avg(km) AS mean_km"),
             F.expr("max(km) AS max_km"),
             F.expr("avg(double(freight_value)) AS mean_freight"),
         )
     )
-    tags = tables.items.selectExpr("order_id", "'seller' AS kind", "string(seller_id) AS tag")
-    tags = tags.union(orders.selectExpr("order_id", "'state'", STATE))
-    described = materialize(
-        orders.join(routes, "order_id", "left").join(
-            tag_effects(orders, tags, TAG_KINDS, PRIOR_ORDERS), "order_id", "left"
-        )
-    )
-    rows = with_features(described, FEATURES)
+    placed = fitting.with_effect(orders, by_state, STATE, PRIOR_ROWS)
+    described = materialize(placed.join(routes, "order_id", "left"))
+    rows = fitting.with_features(described, FEATURES)
     longest = described.agg(F.max("label")).scalar()
     days = F.expm1(F.greatest(F.least("prediction", longest), F.lit(0.0)))
-    return predict_value(rows, rows.where("is_new")).select(
+    return fitting.predict_value(rows, rows.where("is_new")).select(
         "order_id", "actual_days", days.alias("predicted_days")
     )
 

@@ -14,41 +14,42 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.operators.grouping import known
+from orderlens.functions.numbers import total
+from orderlens.operators.grouping import grouped, known
 from orderlens.operators.joins import join_summary
 
 # Models learn from what happened before this day and are judged on what happened from then on.
 DEFAULT_CUTOFF = date(2024, 10, 1)
 RIDGE = 1e-3
+FOLDS = 5
+_FOLD = f"pmod(hash(order_id), {FOLDS})"
 
 
-def tag_effects(
-    orders: DataFrame, tags: DataFrame, kinds: Sequence[str], prior_rows: int
-) -> DataFrame:
-    """Per order and ``kind`` of tag, how far other orders with its tags lie from the mean label.
+def with_deviations(orders: DataFrame) -> DataFrame:
+    """The labelled ``orders`` with their ``fold`` and the ``deviation`` from the mean label."""
+    labelled = known(orders, "label")
+    deviation = F.col("label") - labelled.agg(F.avg("label")).scalar()
+    return labelled.withColumns({"fold": F.expr(_FOLD), "deviation": deviation, "seen": F.lit(1)})
+
+
+def track_records(rows: DataFrame, *ids: str) -> DataFrame:
+    """Rows of :func:`with_deviations`, summed per fold and combination of ``ids``."""
+    return rows.groupBy("fold", *ids).agg(total("deviation"), total("seen"))
+
+
+def with_effect(rows: DataFrame, records: DataFrame, key: str, prior_rows: int) -> DataFrame:
+    """Add ``<key>_effect``: how far the label lay from its mean in other orders with that key.
 
-    ``tags`` has ``order_id``, ``kind`` and ``tag``, such as the order's sellers. A tag's effect is
-    shrunk as if ``prior_rows`` average orders had it too. An order's own label is left out of its
-    features, so a model can't learn to read the answer from them.
+    The mean is shrunk as if ``prior_rows`` average rows had the key too. It leaves out the fold of
+    the row's own order, so a model can't learn to read the answer from the feature.
     """
-    labelled = known(orders, "label")
-    deviations = labelled.select(
-        "order_id", (F.col("label") - labelled.agg(F.avg("label")).scalar()).alias("deviation")
-    )
-    keyed = known(tags, "tag").selectExpr("order_id", "kind", "concat(kind, ':', tag) AS tag")
-    tagged = keyed.distinct().join(deviations, "order_id", "left")
-    history = tagged.groupBy("tag").agg(
-        F.expr("sum(deviation) AS total"), F.expr("count(deviation) AS seen")
-    )
-    effect = (
-        "(coalesce(total, 0) - coalesce(deviation, 0))"
-        f" / (seen - int(deviation IS NOT NULL) + {prior_rows})"
-    )
-    return (
-        join_summary(tagged, history, "tag")
-        .groupBy("order_id")
-        .agg(*(F.expr(f"avg(if(kind = '{kind}', {effect}, NULL)) AS {kind}") for kind in kinds))
+    effects = ", ".join(
+        f"sum(if(fold = {fold}, 0, deviation)) / (sum(if(fold = {fold}, 0, seen)) + {prior_rows})"
+        for fold in range(FOLDS)
     )
+    by_fold = grouped(records, key).agg(F.expr(f"array({effects}) AS {key}_effect"))
+    joined = join_summary(rows, by_fold, key, "left")
+    return joined.withColumn(f"{key}_effect", F.expr(f"coalesce({key}_effect[{_FOLD}], 0)"))
 
 
 def with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:

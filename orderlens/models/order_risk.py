@@ -6,29 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.outcomes import is_delivered, is_failed
-from orderlens.models.fitting import DEFAULT_CUTOFF, predict_probability, tag_effects, with_features
+from orderlens.models import fitting
 from orderlens.operators.grouping import grouped, known
 from orderlens.operators.joins import join_summary
-from orderlens.plans.orders import item_totals, payment_totals
 from orderlens.schema import PURCHASED_AT
 from orderlens.sources.scratch import materialize
 from orderlens.sources.tables import Tables, open_store
 
-TAG_KINDS = ("seller", "product", "category", "payment")
-PRIOR_ORDERS = 30
+ITEM_KEYS = ("product_id", "category", "seller_id")
+PRIOR_ROWS = 40
 FEATURES = (
-    *TAG_KINDS,
+    *(f"{key}_effect" for key in (*ITEM_KEYS, "payment_type")),
     "item_count IS NULL",
     "payment_count IS NULL",
     "ln(item_count)",
     "ln(payment_count)",
-    "log1p(abs(items_total))",
     "log1p(abs(paid_total))",
 )
 
 
 def order_failure_model(
-    spark: SparkSession, store: str, *, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession, store: str, *, cutoff: date = fitting.DEFAULT_CUTOFF
 ) -> DataFrame:
     """The chance that each order bought from ``cutoff`` on is cancelled or turns out unavailable.
 
@@ -43,24 +41,38 @@ def order_failure_model(
         outcome.alias("is_failed"),
     )
     orders = materialize(orders.withColumn("label", F.expr("if(is_new, NULL, is_failed)")))
+    history = fitting.with_deviations(orders)
     described = materialize(
-        orders.join(item_totals(tables), "order_id", "left")
-        .join(payment_totals(tables), "order_id", "left")
-        .join(tag_effects(orders, _tags(tables), TAG_KINDS, PRIOR_ORDERS), "order_id", "left")
+        orders.join(_item_features(tables, history), "order_id", "left").join(
+            _payment_features(tables, history), "order_id", "left"
+        )
     )
-    rows = with_features(described, FEATURES)
-    return predict_probability(rows, rows.where("is_new")).selectExpr(
+    rows = fitting.with_features(described, FEATURES)
+    return fitting.predict_probability(rows, rows.where("is_new")).selectExpr(
         "order_id", "is_failed", "probability AS failure_probability"
     )
 
 
-def _tags(tables: Tables) -> DataFrame:
+def _item_features(tables: Tables, history: DataFrame) -> DataFrame:
     categories = grouped(tables.products, "product_id").agg(
         F.expr("min(product_category_name) AS category")
     )
-    bought = join_summary(tables.items, categories, "product_id", "left").selectExpr(
-        "order_id",
-        "stack(3, 'seller', string(seller_id), 'product', string(product_id), 'category', category)"
-        " AS (kind, tag)",
+    offers = fitting.track_records(tables.items.join(history, "order_id"), "product_id", "seller_id")
+    records = materialize(join_summary(offers, categories, "product_id", "left"))
+    items = join_summary(tables.items, categories, "product_id", "left")
+    for key in ITEM_KEYS:
+        items = fitting.with_effect(items, records, key, PRIOR_ROWS)
+    return grouped(items, "order_id").agg(
+        F.expr("count(*) AS item_count"),
+        *(F.expr(f"avg({key}_effect) AS {key}_effect") for key in ITEM_KEYS),
+    )
+
+
+def _payment_features(tables: Tables, history: DataFrame) -> DataFrame:
+    records = fitting.track_records(tables.payments.join(history, "order_id"), "payment_type")
+    payments = fitting.with_effect(tables.payments, materialize(records), "payment_type", PRIOR_ROWS)
+    return grouped(payments, "order_id").agg(
+        F.expr("count(*) AS payment_count"),
+        F.expr("sum(double(payment_value)) AS paid_total"),
+        F.expr("avg(payment_type_effect) AS payment_type_effect"),
     )
-    return bought.union(tables.payments.selectExpr("order_id", "'payment'", "payment_type"))

@@ -1,4 +1,4 @@
-"""Product recommendations by item-to-item collaborative filtering."""
+"""Product recommendations from association rules: people who bought this also bought that."""
 
 from datetime import date
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.models.fitting import DEFAULT_CUTOFF
-from orderlens.operators.cooccurrence import frequent_pairs
+from orderlens.operators.cooccurrence import Baskets
 from orderlens.operators.grouping import known
 from orderlens.operators.joins import join_summary
 from orderlens.operators.ranking import TOP_ROWS, largest_first, rank_all, top_k_per_group
@@ -15,61 +15,62 @@ from orderlens.schema import PERSON, PURCHASED_AT
 from orderlens.sources.scratch import materialize
 from orderlens.sources.tables import open_store
 
+# A rule needs this many buyers of both products, who are this share of the first one's buyers.
 MIN_SHARED_BUYERS = 2
-# Imaginary buyers who bought nothing else; they damp the evidence from rarely sold products.
+MIN_CONFIDENCE = 0.05
+# Imaginary buyers who bought nothing else; they damp the confidence of rarely sold products.
 PRIOR_BUYERS = 10
-# The model is a nearest-neighbour one: each product speaks for this many of its closest partners.
-NEIGHBOURS = 20
 POSITIONS_PER_ROW = 1024
 
 
 def product_recommendations(
     spark: SparkSession, store: str, *, cutoff: date = DEFAULT_CUTOFF, k: int = TOP_ROWS
 ) -> DataFrame:
-    """For everyone who bought before ``cutoff``, ``k`` products that they haven't bought, best first."""
+    """For everyone who bought before ``cutoff``, ``k`` products new to them, best first."""
     tables = open_store(spark, store)
     orders = facts.delivered_orders(tables).where(f"date({PURCHASED_AT}) < DATE '{cutoff}'")
     buyers = facts.with_customers(orders, tables, [PERSON], []).select("order_id", PERSON)
     purchases = join_summary(known(tables.items, "product_id"), buyers.distinct(), "order_id")
-    owned = materialize(purchases.selectExpr(f"{PERSON} AS basket", "product_id AS item").distinct())
+    owned = Baskets(materialize(purchases.selectExpr(f"{PERSON} AS basket", "product_id AS item")))
     return recommend(owned, k).selectExpr(f"basket AS {PERSON}", "position", "item AS product_id")
 
 
-def recommend(owned: DataFrame, k: int = TOP_ROWS) -> DataFrame:
-    """The ``k`` best new items for each ``basket``, here everything that one person has bought.
+def recommend(owned: Baskets, k: int = TOP_ROWS) -> DataFrame:
+    """The ``k`` best new items for each basket, here everything that one person has bought.
 
-    An item's score is the share of all people who bought it, plus, for each item the person has,
-    the share of that item's buyers who did.
+    An item's score is the share of all people who bought it, plus the confidence of every rule that
+    leads to it from something the person has.
     """
-    people = owned.groupBy("basket").agg(F.expr("count(*) AS size"))
-    scores = _related_items(owned).unionByName(_popular_items(owned, people, k))
     # Owned items enter the sum as minus infinity, which saves a join to exclude them.
+    excluded = owned.lines.selectExpr("basket", "item", "double('-Infinity') AS score")
     totals = (
-        scores.unionByName(owned.withColumn("score", F.lit(float("-inf"))))
+        excluded.union(_related_items(owned))
+        .union(_popular_items(owned, k))
         .groupBy("basket", "item")
-        .agg(F.expr("round(sum(score), 12) AS score"))
+        .agg(F.expr("float(sum(score)) AS score"))
         .where("score >= 0")
     )
     return top_k_per_group(totals, ["basket"], largest_first("score", "item"), k)
 
 
-def _related_items(owned: DataFrame) -> DataFrame:
-    links = frequent_pairs(owned, MIN_SHARED_BUYERS).selectExpr(
+def _related_items(owned: Baskets) -> DataFrame:
+    rules = owned.frequent_pairs(MIN_SHARED_BUYERS).selectExpr(
         f"stack(2, item, partner, shared / (item_baskets + {PRIOR_BUYERS}),"
         f" partner, item, shared / (partner_baskets + {PRIOR_BUYERS})) AS (item, partner, score)"
     )
-    nearest = top_k_per_group(links, ["item"], largest_first("score", "partner"), NEIGHBOURS)
-    return join_summary(owned, nearest, "item").selectExpr("basket", "partner AS item", "score")
+    confident = materialize(rules.where(f"score >= {MIN_CONFIDENCE}"))
+    return owned.lines.join(confident, "item").select("basket", "partner", "score")
 
 
-def _popular_items(owned: DataFrame, people: DataFrame, k: int) -> DataFrame:
+def _popular_items(owned: Baskets, k: int) -> DataFrame:
     """For a person with ``size`` items, the ``size + k`` most popular: ``k`` of them must be new."""
-    ranked = rank_all(owned.groupBy("item").count(), largest_first("count", "item"))
+    ranked = rank_all(owned.supports, largest_first("baskets", "item"))
+    firsts = f"sequence(0, size + {k - 1}, {POSITIONS_PER_ROW})"
     last = f"least(first + {POSITIONS_PER_ROW}, size + {k}) - 1"
     return (
-        people.selectExpr("*", f"explode(sequence(0, size + {k - 1}, {POSITIONS_PER_ROW})) AS first")
+        owned.sizes.selectExpr("*", f"explode({firsts}) AS first")
         .hint("rebalance")
         .selectExpr("basket", f"explode(sequence(first, {last})) AS position")
-        .join(ranked, "position")
-        .select("basket", "item", (F.col("count") / people.groupBy().count().scalar()).alias("score"))
+        .join(materialize(ranked), "position")
+        .selectExpr("basket", "item", f"baskets / {max(owned.sizes.count(), 1)}")
     )

@@ -31,7 +31,8 @@ MIN_WORD_SIGNIFICANCE = 3
 VOCABULARY_SIZE = 20_000
 KEYWORDS = 6
 TOPIC_PASSES = 25
-REVIEWS_PER_PASS = 200_000
+# Online LDA learns from one mini-batch per pass; together they cover the reviews at least once.
+REVIEWS_PER_PASS = 4000
 
 
 def worded_reviews(tables: Tables) -> DataFrame:

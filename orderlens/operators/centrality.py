@@ -15,6 +15,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.operators.cooccurrence import Baskets
 from orderlens.operators.joins import join_summary
 from orderlens.sources.scratch import materialize
 
@@ -26,19 +27,33 @@ MAX_PASSES = 200
 
 
 def basket_pagerank(
-    sized: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE
+    baskets: Baskets, damping: float = DAMPING, tolerance: float = TOLERANCE
 ) -> DataFrame:
-    """Each ``item`` with its ``score``, for stored lines that carry their basket's ``size``.
+    """Each ``item`` that shares a basket, with its ``score``.
 
     Scores add up to 1. Every residual ends below ``tolerance`` times the jump share, which bounds
     the relative error of every single score by ``tolerance``.
     """
-    degrees = sized.groupBy("item").agg(F.expr("double(sum(size - 1)) AS degree"))
-    # The system is solved for a jump of 1 per item, and scaled at the end.
-    state = degrees.selectExpr("*", "0D AS x", "1D AS residual", "0D AS direction", "0D AS pushed")
+    # The passes join on integers, which are far cheaper to shuffle and compare than text ids.
+    number = F.monotonically_increasing_id()
+    shared = baskets.lines.where("size > 1")
+    items = materialize(
+        shared.groupBy("item")
+        .agg(F.expr("double(sum(size - 1)) AS degree"), F.expr("count(*) AS baskets"))
+        .withColumn("node", number)
+    )
+    hubs = materialize(baskets.sizes.where("size > 1").select("basket", number.alias("hub")))
+    lines = materialize(shared.join(items, "item").join(hubs, "basket").select("hub", "node"))
+    scores = _solve(items.drop("item"), lines, damping, tolerance)
+    return items.join(scores, "node").select("item", "score")
+
+
+def _solve(nodes: DataFrame, lines: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Solve the system for a jump of 1 per node, and scale the solution to scores."""
+    state = nodes.selectExpr("*", "0D AS x", "1D AS residual", "0D AS direction", "0D AS pushed")
     last_norm = step = None
     for passes in range(MAX_PASSES):
-        state = materialize(_with_image(state, sized, damping))
+        state = materialize(_with_image(state, lines, damping))
         items, worst, norm, curvature = state.selectExpr(
             "count(*)",
             "max(abs(residual))",
@@ -48,7 +63,7 @@ def basket_pagerank(
         if not items or worst <= tolerance:
             log.info("PageRank converged after %d passes", passes)
             scale = (1 - damping) / max(items, 1)
-            return state.selectExpr("item", f"x * degree * {scale!r}D AS score")
+            return state.selectExpr("node", f"x * degree * {scale!r}D AS score")
         carry = norm / last_norm if last_norm else 0.0
         step = norm / (curvature - (carry * norm / step if step else 0.0))
         state, last_norm = _advance(state, carry, step), norm
@@ -57,15 +72,15 @@ def basket_pagerank(
 
 def _with_image(state: DataFrame, lines: DataFrame, damping: float) -> DataFrame:
     """Add ``image``: the system's matrix applied to ``residual / degree``."""
-    parts = lines.join(state.selectExpr("item", "residual / degree AS part"), "item")
-    totals = parts.groupBy("basket").agg(F.expr("sum(part) AS basket_total"))
+    parts = lines.join(state.selectExpr("node", "residual / degree AS part"), "node")
+    totals = parts.groupBy("hub").agg(F.expr("sum(part) AS basket_total"))
     gathered = (
-        join_summary(lines, totals, "basket")
-        .groupBy("item")
-        .agg(F.expr("sum(basket_total) AS gathered"), F.expr("count(*) AS baskets"))
+        join_summary(lines, totals, "hub")
+        .groupBy("node")
+        .agg(F.expr("sum(basket_total) AS gathered"))
     )
     image = F.expr(f"residual - {damping!r}D * (gathered - baskets * residual / degree)")
-    return gathered.join(state, "item").withColumn("image", image).drop("gathered", "baskets")
+    return gathered.join(state, "node").withColumn("image", image).drop("gathered")
 
 
 def _advance(state: DataFrame, carry: float, step: float) -> DataFrame:
@@ -73,8 +88,9 @@ def _advance(state: DataFrame, carry: float, step: float) -> DataFrame:
     direction = f"(residual / degree + {carry!r}D * direction)"
     pushed = f"(image + {carry!r}D * pushed)"
     return state.selectExpr(
-        "item",
+        "node",
         "degree",
+        "baskets",
         f"x + {step!r}D * {direction} AS x",
         f"residual - {step!r}D * {pushed} AS residual",
         f"{direction} AS direction",

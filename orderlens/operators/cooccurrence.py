@@ -1,110 +1,150 @@
 """Exact co-occurrence in baskets, without listing all the pairs of a huge basket.
 
-The input is *lines*: distinct rows of ``basket`` and ``item``. Pairs grow with the square of a
-basket's size, so two things keep wide baskets in check. Each item *defers* its few widest baskets:
-it finds no partners through them, and they are afterwards consulted by lookup for just the partners
-found elsewhere (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006). Whatever remains is paired
-in tiles of bounded size, which spread over the cluster.
+Pairs grow with the square of a basket's size, so baskets are kept in two forms. A *narrow* one is a
+single row whose items have a bounded number of partners each. A *wide* one stays a row per item,
+and each item *defers* its few widest baskets: it finds no partners through them, and they are
+consulted afterwards, by lookup, for just the partners found elsewhere (prefix filtering; Chaudhuri,
+Ganti and Kaushik, 2006). What remains of the wide baskets is paired in tiles across the cluster.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.joins import join_summary
 from orderlens.operators.ranking import largest_first, top_k_per_group
+from orderlens.session import concurrently
 from orderlens.sources.scratch import materialize
 
-# Baskets with more items than this are wide. It is also the number of items on a side of a tile.
+# Baskets with more rows than this are wide. It is also the number of items on a side of a tile.
 WIDE_BASKET = 64
-
-
-def with_basket_sizes(lines: DataFrame) -> DataFrame:
-    """The lines of baskets with at least two items, each with its basket's ``size``."""
-    sizes = lines.groupBy("basket").agg(F.expr("count(*) AS size")).where("size > 1")
-    return join_summary(lines, sizes, "basket")
-
-
-def frequent_pairs(lines: DataFrame, min_shared: int, wide: int = WIDE_BASKET) -> DataFrame:
-    """Each ``item`` and greater ``partner`` that are in at least ``min_shared`` baskets together.
-
-    ``shared`` counts those baskets, and ``item_baskets`` and ``partner_baskets`` each one's own.
-    Items defer ``min_shared - 1`` baskets, so the narrowest basket of a frequent pair is deferred
-    by neither and the pair is always found. ``lines`` is read several times.
-    """
-    supports = lines.groupBy("item").agg(F.expr("count(*) AS item_baskets"))
-    frequent = join_summary(lines, supports.where(f"item_baskets >= {min_shared}"), "item")
-    sized = materialize(with_basket_sizes(frequent))
-    deferred = _widest(sized, min_shared - 1, wide).select("item", "basket")
-    active = sized.join(deferred, ["item", "basket"], "left_anti")
-    pair = ["item", "partner"]
-    candidates = materialize(
-        _tiled_pairs(active, active.withColumnRenamed("item_baskets", "partner_baskets"), wide)
-        .where("item < partner")
-        .groupBy(*pair, "item_baskets", "partner_baskets")
-        .agg(F.expr("count(*) AS shared"))
-    )
-    # A basket that both have deferred is counted on the item's side only.
-    through_item = candidates.join(deferred, "item").join(
-        _as_partner(sized), ["partner", "basket"], "left_semi"
-    )
-    through_partner = candidates.join(_as_partner(deferred), "partner").join(
-        active, ["item", "basket"], "left_semi"
-    )
-    looked_up = through_item.select(*pair).union(through_partner.select(*pair)).groupBy(*pair).count()
-    return (
-        candidates.join(looked_up, pair, "left")
-        .withColumn("shared", F.expr("shared + coalesce(count, 0)"))
-        .where(f"shared >= {min_shared}")
-        .drop("count")
-    )
-
-
-def partner_counts(sized: DataFrame, wide: int = WIDE_BASKET) -> DataFrame:
-    """Per item of :func:`with_basket_sizes`, how many distinct ``partners`` share a basket with it.
-
-    An item's widest basket adds its size; only partners from outside it are listed and counted.
-    """
-    deferred = _widest(sized, 1, wide)
-    active = sized.join(deferred, ["item", "basket"], "left_anti")
-    listed = _tiled_pairs(active, sized, wide).where("item != partner").select("item", "partner")
-    in_wide_baskets = _as_partner(sized.where(f"size > {wide}"))
-    outside = join_summary(listed.distinct(), deferred, "item", "left").join(
-        in_wide_baskets, ["partner", "basket"], "left_anti"
-    )
-    counts = outside.selectExpr("item", "1L AS partners").union(
-        deferred.selectExpr("item", "size - 1")
-    )
-    return counts.groupBy("item").agg(F.expr("sum(partners) AS partners"))
-
-
-def _widest(sized: DataFrame, count: int, wide: int) -> DataFrame:
-    order = largest_first("size", "basket")
-    return top_k_per_group(sized.where(f"size > {wide}"), ["item"], order, count).drop("position")
+PAIR = ["item", "partner"]
+
+
+class Baskets:
+    """Sets of items, built from non-null rows of ``basket`` and ``item`` that may repeat."""
+
+    def __init__(self, rows: DataFrame, wide: int = WIDE_BASKET):
+        self._tile = wide
+        crowded = materialize(rows.groupBy("basket").count().where(f"count > {wide}"))
+        narrow = (
+            rows.join(crowded, "basket", "left_anti")
+            .groupBy("basket")
+            .agg(F.expr("sort_array(collect_set(item)) AS items"))
+        )
+        lines = rows.join(crowded, "basket", "left_semi").distinct()
+        sized = join_summary(lines, lines.groupBy("basket").agg(F.expr("count(*) AS size")), "basket")
+        self._narrow, self._wide = concurrently(rows.sparkSession, materialize, [narrow, sized])
+
+    @cached_property
+    def sizes(self) -> DataFrame:
+        """Each ``basket`` with its ``size``."""
+        wide = self._wide.select("basket", "size").distinct()
+        return wide.union(self._narrow.selectExpr("basket", "size(items)"))
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        """Each ``basket`` and ``item`` once, with the basket's ``size``."""
+        lines = self._narrow.selectExpr("basket", "explode(items) AS item", "size(items) AS size")
+        return lines.unionByName(self._wide)
+
+    @cached_property
+    def supports(self) -> DataFrame:
+        """Each ``item`` with its number of ``baskets``."""
+        return materialize(self.lines.groupBy("item").agg(F.expr("count(*) AS baskets")))
+
+    def frequent_pairs(self, min_shared: int) -> DataFrame:
+        """Each ``item`` and greater ``partner`` that are together in ``min_shared`` baskets or more.
+
+        ``shared`` counts those baskets, and ``item_baskets`` and ``partner_baskets`` each one's
+        own. Items defer ``min_shared - 1`` baskets, so the narrowest basket of a frequent pair is
+        deferred by neither and the pair is always found.
+        """
+        deferred, active = self._defer(min_shared - 1)
+        candidates = materialize(
+            self._narrow_pairs()
+            .union(self._tiled_pairs(active, active).where("item < partner"))
+            .groupBy(PAIR)
+            .agg(F.expr("count(*) AS shared"))
+        )
+        # A basket that both have deferred is counted on the item's side only.
+        through_item = candidates.join(deferred, "item").join(
+            _as_partner(self._wide), ["partner", "basket"], "left_semi"
+        )
+        through_partner = candidates.join(_as_partner(deferred), "partner").join(
+            active, ["item", "basket"], "left_semi"
+        )
+        looked_up = through_item.unionByName(through_partner).groupBy(*PAIR, "shared").count()
+        pairs = (
+            candidates.union(looked_up.selectExpr(*PAIR, "shared + count"))
+            .where(f"shared >= {min_shared}")
+            .groupBy(PAIR)
+            .agg(F.expr("max(shared) AS shared"))
+        )
+        for side in PAIR:
+            pairs = pairs.join(self.supports.toDF(side, f"{side}_baskets"), side)
+        return pairs
+
+    def partner_counts(self) -> DataFrame:
+        """Each ``item`` that shares a basket, with its number of distinct ``partners``.
+
+        An item's widest basket adds its size; only partners from outside it are listed and counted.
+        """
+        deferred, active = self._defer(1)
+        listed = (
+            self._narrow_pairs()
+            .selectExpr("stack(2, item, partner, partner, item) AS (item, partner)")
+            .union(self._tiled_pairs(active, self._wide).where("item != partner"))
+            .distinct()
+            .join(deferred, "item", "left")
+            .join(_as_partner(self._wide), ["partner", "basket"], "left_anti")
+        )
+        return (
+            listed.selectExpr("item", "1L AS partners")
+            .union(deferred.where("size > 1").selectExpr("item", "size - 1"))
+            .groupBy("item")
+            .agg(F.expr("sum(partners) AS partners"))
+        )
+
+    def _defer(self, count: int) -> tuple[DataFrame, DataFrame]:
+        """The wide lines in two parts: each item's ``count`` widest baskets, and the rest."""
+        widest = top_k_per_group(self._wide, ["item"], largest_first("size", "basket"), count)
+        marked = materialize(self._wide.join(widest.drop("size"), ["item", "basket"], "left"))
+        deferred, active = marked.where("position IS NOT NULL"), marked.where("position IS NULL")
+        return deferred.drop("position"), active.drop("position")
+
+    def _narrow_pairs(self) -> DataFrame:
+        return self._narrow.selectExpr("items", "posexplode(items) AS (place, item)").selectExpr(
+            "item", "explode(slice(items, place + 2, size(items))) AS partner"
+        )
+
+    def _tiled_pairs(self, items: DataFrame, partners: DataFrame) -> DataFrame:
+        """Each line of ``items`` with each line of ``partners`` in its basket.
+
+        Both sides of a basket are hashed into stripes by the number of lines they have left, and
+        each pair of stripes is a join key of its own.
+        """
+        rows, columns = (
+            side.groupBy("basket").agg(F.expr(f"ceil(count(*) / {self._tile}) AS {name}"))
+            for side, name in ((items, "row_stripes"), (partners, "column_stripes"))
+        )
+        grids = rows.join(columns, "basket")
+        left = join_summary(items, grids, "basket").selectExpr(
+            "basket",
+            "item",
+            "pmod(xxhash64(item), row_stripes) AS tile_row",
+            "explode(sequence(0, column_stripes - 1)) AS tile_column",
+        )
+        right = join_summary(partners, grids, "basket").selectExpr(
+            "basket",
+            "item AS partner",
+            "explode(sequence(0, row_stripes - 1)) AS tile_row",
+            "pmod(xxhash64(item), column_stripes) AS tile_column",
+        )
+        # Left to itself, Spark could broadcast one side and expand a whole basket in one task.
+        return left.join(right.hint("merge"), ["basket", "tile_row", "tile_column"]).select(PAIR)
 
 
 def _as_partner(lines: DataFrame) -> DataFrame:
     return lines.withColumnRenamed("item", "partner")
-
-
-def _tiled_pairs(items: DataFrame, partners: DataFrame, wide: int) -> DataFrame:
-    """Each line of ``items`` with each line of ``partners`` in its basket.
-
-    Both sides of a wide basket are hashed into stripes, and each pair of stripes is a join key of
-    its own. Stripes of ``items`` are counted from the lines that are left, so a basket that nearly
-    all its items have deferred isn't copied. An ordinary basket is a single tile.
-    """
-    heights = items.where(f"size > {wide}").groupBy("basket").agg(F.expr("count(*) AS height"))
-    row_stripes, column_stripes = f"ceil(coalesce(height, 1) / {wide})", f"ceil(size / {wide})"
-    rows = join_summary(items, heights, "basket", "left").selectExpr(
-        *items.columns,
-        f"pmod(xxhash64(item), {row_stripes}) AS tile_row",
-        f"explode(sequence(0, {column_stripes} - 1)) AS tile_column",
-    )
-    columns = join_summary(partners, heights, "basket", "left").selectExpr(
-        *partners.columns,
-        f"explode(sequence(0, {row_stripes} - 1)) AS tile_row",
-        f"pmod(xxhash64(item), {column_stripes}) AS tile_column",
-    )
-    # Left to itself, Spark could broadcast one side and expand a whole basket in a single task.
-    columns = _as_partner(columns).drop("size").hint("merge")
-    return rows.join(columns, ["basket", "tile_row", "tile_column"])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.centrality import basket_pagerank
 from orderlens.operators.components import connected_components
-from orderlens.operators.cooccurrence import frequent_pairs, partner_counts, with_basket_sizes
+from orderlens.operators.cooccurrence import Baskets
 from orderlens.operators.grouping import grouped, known
 from orderlens.operators.joins import join_summary
 from orderlens.plans import facts
@@ -15,10 +15,9 @@ from orderlens.sources.scratch import materialize
 from orderlens.sources.tables import Tables, open_store
 
 
-def basket_lines(tables: Tables) -> DataFrame:
-    """The distinct pairs of order (``basket``) and product (``item``)."""
-    lines = known(tables.items, "order_id", "product_id")
-    return lines.selectExpr("order_id AS basket", "product_id AS item").distinct()
+def order_baskets(tables: Tables) -> Baskets:
+    rows = known(tables.items, "order_id", "product_id")
+    return Baskets(rows.selectExpr("order_id AS basket", "product_id AS item"))
 
 
 def products_bought_together(spark: SparkSession, store: str, *, min_orders: int = 3) -> DataFrame:
@@ -26,15 +25,15 @@ def products_bought_together(spark: SparkSession, store: str, *, min_orders: int
 
     ``lift`` says how many times more often than by chance that is.
     """
-    lines = materialize(basket_lines(open_store(spark, store)))
-    pairs = frequent_pairs(lines, min_orders)
-    return pairs.withColumn("baskets", lines.agg(F.count_distinct("basket")).scalar()).selectExpr(
+    baskets = order_baskets(open_store(spark, store))
+    total = baskets.sizes.count()
+    return baskets.frequent_pairs(min_orders).selectExpr(
         "item AS product_a",
         "partner AS product_b",
         "shared AS pair_orders",
         "item_baskets AS orders_a",
         "partner_baskets AS orders_b",
-        "double(shared) * baskets / (double(item_baskets) * partner_baskets) AS lift",
+        f"shared * {total}D / (double(item_baskets) * partner_baskets) AS lift",
     )
 
 
@@ -47,13 +46,13 @@ def copurchase_product_groups(
     ``min_overlap_pct`` of the orders with either, which keeps best sellers from linking everything.
     A family is named after its smallest product id.
     """
-    lines = materialize(basket_lines(open_store(spark, store)))
-    links = frequent_pairs(lines, min_orders).where(
+    baskets = order_baskets(open_store(spark, store))
+    links = baskets.frequent_pairs(min_orders).where(
         f"100 * shared >= {min_overlap_pct} * (item_baskets + partner_baskets - shared)"
     )
     linked = connected_components(links.select("item", "partner"))
     families = join_summary(linked, linked.groupBy("component").count(), "component")
-    products = lines.selectExpr("item AS node").distinct()
+    products = baskets.supports.selectExpr("item AS node")
     return products.join(families, "node", "left").selectExpr(
         "node AS product_id",
         "coalesce(component, node) AS group_id",
@@ -67,8 +66,8 @@ def copurchase_product_rank(spark: SparkSession, store: str) -> DataFrame:
     ``score`` is PageRank with shared orders as weights, and ``neighbours`` the number of products
     it was ever bought with. Products that were only bought alone are left out.
     """
-    sized = materialize(with_basket_sizes(basket_lines(open_store(spark, store))))
-    ranked = partner_counts(sized).join(basket_pagerank(sized), "item")
+    baskets = order_baskets(open_store(spark, store))
+    ranked = baskets.partner_counts().join(basket_pagerank(baskets), "item")
     return ranked.selectExpr("item AS product_id", "partners AS neighbours", "score")
 
 

@@ -11,6 +11,7 @@ from orderlens.functions.numbers import money_mean, total
 from orderlens.functions.times import month_start
 from orderlens.operators.columns import as_double, relabel, scale_by_max
 from orderlens.operators.grouping import grouped, known, sum_by
+from orderlens.operators.joins import join_weighted
 from orderlens.operators.quantiles import nearest_rank, values_at_ranks
 from orderlens.operators.ranking import (
     TOP_ROWS,
@@ -60,6 +61,27 @@ def state_values(tables: Tables) -> DataFrame:
     )
 
 
+def state_kpis(tables: Tables) -> DataFrame:
+    """Each state's sales beside its :func:`state_values`, from a single pass over the joins.
+
+    Records without a person count in sales only, so ``customer_count`` can be 0.
+    """
+    paid = facts.with_payment_totals(facts.delivered_orders(tables), tables)
+    placed = known(tables.customers, STATE)
+    of_people = f"sum(payment_value) FILTER (WHERE {PERSON} IS NOT NULL)"
+    return (
+        join_weighted(paid, placed, "customer_id", [STATE, PERSON], ["payment_value"])
+        .groupBy(STATE, PERSON)
+        .agg(total("payment_value"))
+        .groupBy(STATE)
+        .agg(
+            money_mean(of_people, f"count({PERSON})").alias("avg_customer_value"),
+            F.count(PERSON).alias("customer_count"),
+            total("payment_value"),
+        )
+    )
+
+
 def long_metrics(scaled: DataFrame, *ids: str) -> DataFrame:
     """Scaled state metrics as one row per state and ``metric``, with the raw value beside it."""
     metrics = scaled.unpivot([*ids, *STATE_METRICS], list(METRIC_LABELS), "metric", "scaled_value")

@@ -12,6 +12,7 @@ functions: small files in place, without a shuffle, and large ones by many tasks
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,6 +73,11 @@ class FileSet:
         reader = self.spark.read.format(source_format).options(recursiveFileLookup=True, **options)
         return reader.load(list(self.paths)).where(self.condition)
 
+    @cached_property
+    def whole_files(self) -> DataFrame:
+        """One row per file, from a single listing. ``content`` is read only if it is selected."""
+        return self.scan("binaryFile")
+
 
 def read_records(files: FileSet, largest_bytes: int) -> DataFrame:
     """One row per record: ``file_path``, ``record_number``, ``header`` and ``fields``.
@@ -80,8 +86,9 @@ def read_records(files: FileSet, largest_bytes: int) -> DataFrame:
     the size of the largest file, tells whether any file needs splitting.
     """
     limit = int(files.spark.conf.get(WHOLE_FILE_SETTING, str(WHOLE_FILE_BYTES)))
-    small = files.scan("text", wholetext=True).where(f"_metadata.file_size <= {limit}")
-    records = split_texts(small.selectExpr("_metadata.file_path AS uri", "value"))
+    small = files.whole_files.where(f"_metadata.file_size <= {limit}")
+    texts = small.selectExpr("_metadata.file_path AS uri", "string(content) AS value")
+    records = split_texts(texts)
     if largest_bytes > limit:
         large = files.scan("text", lineSep="\n").where(f"_metadata.file_size > {limit}")
         records = records.unionByName(_join_lines(large))
@@ -107,7 +114,8 @@ def split_texts(texts: DataFrame) -> DataFrame:
 def field_value(field: str) -> str:
     """SQL for the value that an element of ``fields`` stands for; null if it is missing."""
     tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
-    return f"if({field} IN ({tokens}), NULL, {_unescaped(field)})"
+    is_short = f"octet_length({field}) <= {max(map(len, MISSING_TOKENS))}"
+    return f"if({is_short} AND {field} IN ({tokens}), NULL, {_unescaped(field)})"
 
 
 def as_text(records: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

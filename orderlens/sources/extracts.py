@@ -62,7 +62,7 @@ class ExtractFolder:
     def _largest_files(self) -> dict[str, int]:
         """The size of each table's largest file. Only the listing is read, no content."""
         table = F.regexp_extract("path", self._names, 1)
-        return dict(self._files.scan("binaryFile").groupBy(table).max("length").collect())
+        return dict(self._files.whole_files.groupBy(table).max("length").collect())
 
     def missing_tables(self) -> list[str]:
         """The tables without any file."""

@@ -9,7 +9,7 @@ import pytest
 
 from orderlens.definitions import sql_definition
 from orderlens.operators.components import connected_components
-from orderlens.operators.cooccurrence import frequent_pairs, partner_counts, with_basket_sizes
+from orderlens.operators.cooccurrence import Baskets
 from orderlens.plans import baskets
 from tests.support import assert_same_rows, rows_of, run_sql
 
@@ -32,21 +32,21 @@ def random_baskets():
 
 
 @pytest.fixture(scope="module")
-def lines(spark, random_baskets):
+def mostly_wide(spark, random_baskets):
     rows = [(number, item) for number, items in enumerate(random_baskets) for item in items]
-    return spark.createDataFrame(rows, "basket int, item int")
+    return Baskets(spark.createDataFrame(rows + rows[:1] * 5, "basket int, item int"), wide=4)
 
 
 @pytest.mark.parametrize("min_shared", [1, 2, 3])
-def test_deferring_and_tiling_wide_baskets_loses_no_pair(lines, random_baskets, min_shared):
+def test_deferring_and_tiling_wide_baskets_loses_no_pair(mostly_wide, random_baskets, min_shared):
     shared = Counter(pair for items in random_baskets for pair in combinations(items, 2))
-    found = frequent_pairs(lines, min_shared, wide=4).select("item", "partner", "shared")
+    found = mostly_wide.frequent_pairs(min_shared).select("item", "partner", "shared")
     assert_same_rows(rows_of(found), [(*pair, n) for pair, n in shared.items() if n >= min_shared])
 
 
-def test_partners_are_counted_once_across_wide_baskets(lines, random_baskets):
+def test_partners_are_counted_once_across_wide_baskets(mostly_wide, random_baskets):
     pairs = {pair for items in random_baskets for pair in permutations(items, 2)}
-    found = partner_counts(with_basket_sizes(lines), wide=4)
+    found = mostly_wide.partner_counts()
     assert_same_rows(rows_of(found), Counter(item for item, _ in pairs).items())
 
 
@@ -56,9 +56,10 @@ def test_a_giant_basket_is_not_expanded_into_pairs(spark):
         "explode(array('giant', concat('a', id div 2), concat('b', id div 2))) AS basket",
         "id AS item",
     )
-    pairs = frequent_pairs(lines, 3).selectExpr("count(*)", "max(partner - item)", "max(shared)")
+    bought = Baskets(lines)
+    pairs = bought.frequent_pairs(3).selectExpr("count(*)", "max(partner - item)", "max(shared)")
     assert tuple(pairs.first()) == (size // 2, 1, 3)
-    partners = partner_counts(with_basket_sizes(lines)).select("partners").distinct()
+    partners = bought.partner_counts().select("partners").distinct()
     assert rows_of(partners) == [(size - 1,)]
 
 
