@@ -31,7 +31,8 @@ class StatusLedger:
 
     def advance(self, batch: int, updates: DataFrame) -> DataFrame:
         """Record a batch, and return each order that it changed with its old and new status."""
-        self._table.upsert(batch, status_changes(self._table.read(before=batch), updates))
+        applied = self._table.lookup(updates.select("order_id"), before=batch)
+        self._table.upsert(batch, status_changes(applied, updates))
         return self._table.changes(batch).withColumn("order_status", F.col("latest.order_status"))
 
 

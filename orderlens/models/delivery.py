@@ -40,16 +40,31 @@ def delivery_time_model(
     tables = open_store(spark, store)
     centres = materialize(prefix_centres(tables))
     customers = _one_place_each(tables.customers, centres, "customer")
-    orders = materialize(join_summary(_deliveries(tables, cutoff), customers, "customer_id", "left"))
-    history = fitting.with_deviations(orders)
-    by_seller = materialize(fitting.track_records(tables.items.join(history, "order_id"), "seller_id"))
-    by_state = materialize(fitting.track_records(history, STATE))
-    sellers = materialize(_one_place_each(tables.sellers, centres, "seller"))
-    routes = (
-        fitting.with_effect(tables.items, by_seller, "seller_id", PRIOR_ROWS)
+    deliveries = _deliveries(tables, cutoff)
+    orders = materialize(join_summary(deliveries, customers, "customer_id", "left"))
+    by_state = materialize(fitting.track_records(fitting.with_deviations(orders), STATE))
+    placed = fitting.with_effect(orders, by_state, STATE, PRIOR_ROWS)
+    described = materialize(placed.join(_routes(tables, orders, centres), "order_id", "left"))
+    rows = fitting.with_features(described, FEATURES)
+    longest = described.agg(F.max("label")).scalar()
+    days = F.expm1(F.greatest(F.least("prediction", longest), F.lit(0.0)))
+    return fitting.predict_value(rows, rows.where("is_new")).select(
+        "order_id", "actual_days", days.alias("predicted_days")
+    )
+
+
+def _routes(tables: Tables, orders: DataFrame, centres: DataFrame) -> DataFrame:
+    """Per order, how far its items travel, their freight and the mean record of their sellers."""
+    sold = tables.items.join(fitting.with_deviations(orders), "order_id")
+    records = fitting.effects(fitting.track_records(sold, "seller_id"), "seller_id", PRIOR_ROWS)
+    places = _one_place_each(tables.sellers, centres, "seller")
+    sellers = materialize(places.join(records, "seller_id", "full"))
+    km = distance_km("customer_lat", "customer_lng", "seller_lat", "seller_lng")
+    # Orders are joined first: Spark won't split a hot order in a join that feeds its aggregate.
+    return (
+        tables.items.join(orders, "order_id")
         .join(sellers, "seller_id", "left")
-        .join(orders, "order_id")
-        .withColumn("km", distance_km("customer_lat", "customer_lng", "seller_lat", "seller_lng"))
+        .select("order_id", "freight_value", km.alias("km"), fitting.own_effect("seller_id"))
         .groupBy("order_id")
         .agg(
             F.expr("avg(seller_id_effect) AS seller_effect"),
@@ -58,17 +73,10 @@ def delivery_time_model(
             F.expr("avg(double(freight_value)) AS mean_freight"),
         )
     )
-    placed = fitting.with_effect(orders, by_state, STATE, PRIOR_ROWS)
-    described = materialize(placed.join(routes, "order_id", "left"))
-    rows = fitting.with_features(described, FEATURES)
-    longest = described.agg(F.max("label")).scalar()
-    days = F.expm1(F.greatest(F.least("prediction", longest), F.lit(0.0)))
-    return fitting.predict_value(rows, rows.where("is_new")).select(
-        "order_id", "actual_days", days.alias("predicted_days")
-    )
 
 
 def _deliveries(tables: Tables, cutoff: date) -> DataFrame:
+    """One row per delivered order, labelled if it had arrived before ``cutoff``."""
     return (
         grouped(facts.delivered_orders(tables), "order_id")
         .agg(

@@ -9,7 +9,6 @@ from datetime import date
 from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,19 +36,30 @@ def track_records(rows: DataFrame, *ids: str) -> DataFrame:
     return rows.groupBy("fold", *ids).agg(total("deviation"), total("seen"))
 
 
-def with_effect(rows: DataFrame, records: DataFrame, key: str, prior_rows: int) -> DataFrame:
-    """Add ``<key>_effect``: how far the label lay from its mean in other orders with that key.
+def effects(records: DataFrame, key: str, prior_rows: int) -> DataFrame:
+    """Per ``key`` of :func:`track_records`, how far the label lay from its mean in its orders.
 
-    The mean is shrunk as if ``prior_rows`` average rows had the key too. It leaves out the fold of
-    the row's own order, so a model can't learn to read the answer from the feature.
+    ``<key>_effects`` holds one value per fold, each taken from the other folds only, so a model
+    can't learn to read an order's answer from its feature. Values are shrunk as if ``prior_rows``
+    average rows had the key too.
     """
-    effects = ", ".join(
-        f"sum(if(fold = {fold}, 0, deviation)) / (sum(if(fold = {fold}, 0, seen)) + {prior_rows})"
-        for fold in range(FOLDS)
-    )
-    by_fold = grouped(records, key).agg(F.expr(f"array({effects}) AS {key}_effect"))
-    joined = join_summary(rows, by_fold, key, "left")
-    return joined.withColumn(f"{key}_effect", F.expr(f"coalesce({key}_effect[{_FOLD}], 0)"))
+
+    def outside(fold: int, measure: str) -> Column:
+        return F.sum(F.when(F.col("fold") != fold, F.col(measure)).otherwise(0))
+
+    by_fold = (outside(n, "deviation") / (outside(n, "seen") + prior_rows) for n in range(FOLDS))
+    return grouped(records, key).agg(F.array(*by_fold).alias(f"{key}_effects"))
+
+
+def own_effect(key: str) -> Column:
+    """``<key>_effect``: of a row's joined :func:`effects`, the one for its order, or 0 if none."""
+    return F.expr(f"coalesce({key}_effects[{_FOLD}], 0) AS {key}_effect")
+
+
+def with_effect(rows: DataFrame, records: DataFrame, key: str, prior_rows: int) -> DataFrame:
+    """Join rows to the :func:`effects` of their ``key`` and add their :func:`own_effect`."""
+    joined = join_summary(rows, effects(records, key, prior_rows), key, "left")
+    return joined.select(*rows.columns, own_effect(key))
 
 
 def with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:

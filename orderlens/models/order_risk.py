@@ -54,23 +54,31 @@ def order_failure_model(
 
 
 def _item_features(tables: Tables, history: DataFrame) -> DataFrame:
+    """Per order, its number of items and the mean record of their products, categories and sellers."""
     categories = grouped(tables.products, "product_id").agg(
         F.expr("min(product_category_name) AS category")
     )
-    offers = fitting.track_records(tables.items.join(history, "order_id"), "product_id", "seller_id")
+    sold = tables.items.join(history, "order_id")
+    offers = fitting.track_records(sold, "product_id", "seller_id")
     records = materialize(join_summary(offers, categories, "product_id", "left"))
-    items = join_summary(tables.items, categories, "product_id", "left")
-    for key in ITEM_KEYS:
-        items = fitting.with_effect(items, records, key, PRIOR_ROWS)
-    return grouped(items, "order_id").agg(
+    # Everything known about a product is gathered first, so that items are joined to it only once.
+    products = join_summary(
+        categories, fitting.effects(records, "category", PRIOR_ROWS), "category", "left"
+    ).join(fitting.effects(records, "product_id", PRIOR_ROWS), "product_id", "full")
+    items = join_summary(tables.items, products, "product_id", "left").select(
+        "order_id", "seller_id", fitting.own_effect("product_id"), fitting.own_effect("category")
+    )
+    return grouped(fitting.with_effect(items, records, "seller_id", PRIOR_ROWS), "order_id").agg(
         F.expr("count(*) AS item_count"),
         *(F.expr(f"avg({key}_effect) AS {key}_effect") for key in ITEM_KEYS),
     )
 
 
 def _payment_features(tables: Tables, history: DataFrame) -> DataFrame:
-    records = fitting.track_records(tables.payments.join(history, "order_id"), "payment_type")
-    payments = fitting.with_effect(tables.payments, materialize(records), "payment_type", PRIOR_ROWS)
+    """Per order, its number of payments, their total and the mean record of their types."""
+    paid = tables.payments.join(history, "order_id")
+    records = materialize(fitting.track_records(paid, "payment_type"))
+    payments = fitting.with_effect(tables.payments, records, "payment_type", PRIOR_ROWS)
     return grouped(payments, "order_id").agg(
         F.expr("count(*) AS payment_count"),
         F.expr("sum(double(payment_value)) AS paid_total"),

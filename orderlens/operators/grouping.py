@@ -3,13 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, GroupedData
-from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import total
 
-# Below this many rows a group is cheap for one task, whatever its share of the table.
-MIN_HOT_ROWS = 50_000
-
 
 def known(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows where none of the columns is null. Unlike ``dropna``, this reaches the scan."""
@@ -24,10 +20,3 @@ def grouped(rows: DataFrame, *keys: str) -> GroupedData:
 def sum_by(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Each measure's sum per non-null key. A group of only nulls sums to 0."""
     return grouped(rows, *keys).agg(*map(total, measures))
-
-
-def has_hot_group(rows: DataFrame, *keys: str, min_rows: int = MIN_HOT_ROWS) -> bool:
-    """Whether one group alone outweighs an average shuffle partition. Runs one counting job."""
-    largest, everything = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return largest is not None and largest > max(min_rows, everything / partitions)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.grouping import known
+from orderlens.operators.skew import SALT, replicate, scatter
 
 
 def left_join(
@@ -13,6 +14,7 @@ def left_join(
     right: DataFrame,
     key: str,
     *,
+    hot: Sequence = (),
     match_nulls: bool = False,
     suffixes: tuple[str, str] = ("_x", "_y"),
 ) -> DataFrame:
@@ -20,17 +22,36 @@ def left_join(
 
     Other column names that both sides share get ``suffixes``. Null keys match nothing unless
     ``match_nulls`` is set, which pairs every null on the left with every null on the right.
+
+    The right rows of the ``hot`` keys are spread over many tasks. Each of those keys must occur on
+    the right, as those from :func:`orderlens.operators.skew.hot_keys` do.
     """
     shared = (set(left.columns) & set(right.columns)) - {key}
     if shared:
         left = left.withColumnsRenamed({name: name + suffixes[0] for name in shared})
         right = right.withColumnsRenamed({name: name + suffixes[1] for name in shared})
-    condition = F.expr(f"{key} {'<=>' if match_nulls else '='} _right_key")
-    return left.join(right.withColumnRenamed(key, "_right_key"), condition, "left").drop(
-        "_right_key"
+    right = right.withColumnRenamed(key, "_right_key")
+    same_key = F.expr(f"{key} {'<=>' if match_nulls else '='} _right_key")
+    if not hot:
+        return left.join(right, same_key, "left").drop("_right_key")
+    right = scatter(right, "_right_key", hot).withColumnRenamed(SALT, "_right_salt")
+    # A hot key has matches under some salts, so its copies under the others aren't unmatched rows.
+    is_spare_copy = F.isnull("_right_key") & F.col(key).isin(*hot).eqNullSafe(True)
+    return (
+        replicate(left, key, hot)
+        .join(right, same_key & F.expr(f"{SALT} = _right_salt"), "left")
+        .where(~is_spare_copy)
+        .drop("_right_key", SALT, "_right_salt")
     )
 
 
+def join_salted(crowded: DataFrame, lookup: DataFrame, key: str, hot: Sequence) -> DataFrame:
+    """An inner join that spreads the ``hot`` keys of ``crowded``, which may be a stream."""
+    if not hot:
+        return crowded.join(lookup, key)
+    return scatter(crowded, key, hot).join(replicate(lookup, key, hot), [key, SALT]).drop(SALT)
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join detail rows to an aggregate by ``key``, in a way that lets Spark split a hot key.
 

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from orderlens.functions.outcomes import FAILED_STATUSES, flag, is_delivered, is_failed
 from orderlens.operators.grouping import grouped, known, sum_by
 from orderlens.operators.joins import join_summary, join_weighted, left_join
+from orderlens.operators.skew import hot_keys
 from orderlens.schema import CATEGORY, PERSON, STATE
+from orderlens.session import concurrently
 from orderlens.sources.tables import Tables, open_store
 
 OUTCOMES = ("is_failed", "is_delivered")
@@ -87,16 +89,22 @@ def per_category(
     return sum_by(listed, [CATEGORY, *by], measures)
 
 
+def attach(orders: DataFrame, **by_key: DataFrame) -> DataFrame:
+    """Left-join each table in turn on the key it is passed under, spreading its hot keys."""
+    hot = concurrently(orders.sparkSession, lambda key: hot_keys(by_key[key], key), by_key)
+    for (key, table), crowded in zip(by_key.items(), hot, strict=True):
+        orders = left_join(orders, table, key, hot=crowded)
+    return orders
+
+
 def payment_rows(tables: Tables) -> DataFrame:
     """Delivered orders left-joined to payments and customers, with every column."""
-    paid = left_join(delivered_orders(tables), tables.payments, "order_id")
-    return left_join(paid, tables.customers, "customer_id")
+    return attach(delivered_orders(tables), order_id=tables.payments, customer_id=tables.customers)
 
 
 def item_rows(tables: Tables) -> DataFrame:
     """All orders left-joined to items and products, with every column."""
-    items = left_join(tables.orders, tables.items, "order_id")
-    return left_join(items, tables.products, "product_id")
+    return attach(tables.orders, order_id=tables.items, product_id=tables.products)
 
 
 def translated_item_rows(tables: Tables) -> DataFrame:

@@ -8,7 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.operators.grouping import MIN_HOT_ROWS, has_hot_group, known
+from orderlens.operators.grouping import known
+from orderlens.operators.skew import hot_keys
 from orderlens.operators.windows import (
     Next,
     Previous,
@@ -62,15 +63,15 @@ def status_changes(applied: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def status_history(updates: DataFrame, min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
+def status_history(updates: DataFrame) -> DataFrame:
     """One numbered row per stretch of time in which an order kept its status.
 
-    Normally this is one shuffle by order. If a counting pass finds an order that would swamp its
-    task, the same windows run over sorted slices instead.
+    Normally this is one shuffle by order. If a sample shows an order that would swamp its task,
+    the same windows run over sorted slices instead.
     """
     order, sequence = ["order_id"], ["updated_at", "update_id"]
     messages = usable_updates(updates).select(*order, *sequence, "order_status")
-    if has_hot_group(messages, *order, min_rows=min_hot_rows):
+    if hot_keys(messages, "order_id"):
         messages = cut_into_slices(messages.distinct(), [*order, *sequence])
         windowed = over_slices
     else:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from orderlens.functions.numbers import percent_label, percent_of
 from orderlens.operators.columns import above_mean, as_double, relabel, scale_by_max, update_where
 from orderlens.operators.grouping import sum_by
-from orderlens.operators.joins import left_join
 from orderlens.operators.ranking import TOP_ROWS, largest_first, rank_all, smallest_first, top_k
 from orderlens.plans import customers, facts, failures
 from orderlens.plans.customers import VALUE
@@ -37,7 +36,7 @@ def orders_with_payments(
     """Orders beside each of their payments. Unpaid orders stay."""
     tables = open_store(spark, store)
     orders = facts.delivered_orders(tables) if delivered_only else tables.orders
-    return left_join(orders, tables.payments, "order_id")
+    return facts.attach(orders, order_id=tables.payments)
 
 
 def payments_with_customers(spark: SparkSession, store: str) -> DataFrame:
@@ -127,7 +126,7 @@ def orders_flagged_delivered(spark: SparkSession, store: str) -> DataFrame:
 def orders_with_items(spark: SparkSession, store: str) -> DataFrame:
     """All orders beside each of their items. Orders without items stay."""
     tables = open_store(spark, store)
-    return left_join(tables.orders, tables.items, "order_id")
+    return facts.attach(tables.orders, order_id=tables.items)
 
 
 def items_with_products(spark: SparkSession, store: str) -> DataFrame:

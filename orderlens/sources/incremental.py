@@ -94,12 +94,24 @@ class UpsertTable:
         """The current rows, or those from just before a batch."""
         return self._merged(before, before).drop(DELETED)
 
-    def _merged(self, snapshot_before: int | None, changes_before: int | None) -> DataFrame:
+    def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """Like :meth:`read`, but only the rows that match ``keys``: some or all key columns.
+
+        Other keys are dropped before versions are compared, so a small batch doesn't shuffle or
+        sort the table.
+        """
+        return self._merged(before, before, keys).drop(DELETED)
+
+    def _merged(
+        self, snapshot_before: int | None, changes_before: int | None, keys: DataFrame | None = None
+    ) -> DataFrame:
         base = self._snapshots.batches(snapshot_before)[-1:]
         since = [n for n in self._changes.batches(changes_before) if not base or n > base[0]]
         rows = self._changes.read(since)
         if base:
             rows = rows.union(self._snapshots.read(base))
+        if keys is not None:
+            rows = rows.join(keys.distinct(), keys.columns, "left_semi")
         if len(base) + len(since) > 1:
             age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc(BATCH)))
             rows = rows.withColumn("_age", age).where("_age = 1")

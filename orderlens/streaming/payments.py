@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from orderlens.functions.numbers import total
 from orderlens.operators.columns import as_double
 from orderlens.operators.grouping import sum_by
+from orderlens.operators.joins import join_salted
+from orderlens.operators.skew import hot_keys
 from orderlens.plans import facts
 from orderlens.plans.customers import VALUE
 from orderlens.schema import COLUMNS, PAYMENTS, PERSON, STATE, ddl
@@ -70,8 +72,9 @@ class PaymentFileIngest(StreamJob):
 class LifetimeValues(StreamJob):
     """Keeps each person's payment count and lifetime value per state from a stream of payments.
 
-    The store's orders and customers are taken as they are when the job starts. There is no
-    watermark, so a payment counts however late it comes.
+    The store's orders and customers are taken as they are when the job starts, and its payments
+    show which order ids to spread over many tasks. There is no watermark, so a payment counts
+    however late it comes.
     """
 
     output_mode = "update"
@@ -91,7 +94,7 @@ class LifetimeValues(StreamJob):
         placed = facts.with_customers(orders, self._tables, [STATE, PERSON], ["copies"])
         buyers = materialize(sum_by(placed, ["order_id", STATE, PERSON], ["copies"]))
         return (
-            stream.join(buyers, "order_id")
+            join_salted(stream, buyers, "order_id", hot_keys(self._tables.payments, "order_id"))
             .groupBy(STATE, PERSON)
             .agg(
                 F.expr("sum(copies) AS payment_count"),

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.times import slot_start
 from orderlens.operators.grouping import known
+from orderlens.operators.joins import join_salted
+from orderlens.operators.skew import hot_keys
 from orderlens.schema import ORDERS, PERSON, PURCHASED_AT
 from orderlens.sources.incremental import DELETED, UpsertTable
 from orderlens.sources.scratch import materialize, scratch_path
@@ -36,7 +38,8 @@ class PurchaseSessions(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         records = known(self._tables.customers, "customer_id", PERSON)
         people = materialize(records.select("customer_id", PERSON).distinct())
-        orders = known(stream, "order_id", PURCHASED_AT).join(people, "customer_id")
+        busiest = hot_keys(self._tables.orders, "customer_id")
+        orders = join_salted(known(stream, "order_id", PURCHASED_AT), people, "customer_id", busiest)
         return orders.select(PERSON, "order_id", PURCHASED_AT).dropDuplicates()
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
@@ -46,7 +49,7 @@ class PurchaseSessions(StreamJob):
             F.expr("count(*) AS purchases"),
         )
         with cached(slots.drop("slot")) as arrived:
-            stored = self._sessions.read(before=batch).join(arrived, PERSON, "left_semi")
+            stored = self._sessions.lookup(arrived.select(PERSON), before=batch)
             spans = stored.withColumn("stored", F.lit(True)).unionByName(
                 arrived.withColumn("stored", F.lit(False))
             )
@@ -56,7 +59,7 @@ class PurchaseSessions(StreamJob):
         return self._sessions.read()
 
     def _merge(self, spans: DataFrame) -> DataFrame:
-        """Sessions made of close spans, and a deletion for each stored one that was absorbed."""
+        """The sessions that new spans start or change, and a deletion for each one absorbed."""
         in_time = Window.partitionBy(PERSON).orderBy("session_start", F.desc("stored"))
         reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         continues = f"session_start - reached <= INTERVAL {self._gap_minutes} MINUTES"
@@ -69,9 +72,10 @@ class PurchaseSessions(StreamJob):
                 {
                     "session_end": F.max("session_end").over(session),
                     "purchases": F.sum("purchases").over(session),
+                    "unchanged": F.bool_and("stored").over(session),
                 }
             )
-            .where(f"stored OR NOT {DELETED}")
+            .where(f"NOT unchanged AND (stored OR NOT {DELETED})")
         )
 
 

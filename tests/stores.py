@@ -99,6 +99,24 @@ def messy_shop(seed: int, orders: int = 150) -> dict[str, list[tuple]]:
     return tables
 
 
+def lopsided_shop(seed: int) -> dict[str, list[dict]]:
+    """A messy shop in which each id column has the same value in about a third of the rows."""
+    rng = random.Random(seed)
+    ids = ("order_id", "customer_id", "customer_unique_id", "product_id", "seller_id")
+    shop = _messy_tables(rng, 60)
+    del shop[schema.UPDATES]
+    return {
+        table: [
+            {
+                name: "hot" if name in ids and rng.random() < 1 / 3 else value
+                for name, value in zip(schema.COLUMNS[table], row)
+            }
+            for row in table_rows
+        ]
+        for table, table_rows in shop.items()
+    }
+
+
 def csv_text(rng: random.Random, table: str, records: list[tuple]) -> str:
     """Records as a file with its own column order, quoting and line ends, and a few faults."""
     names = list(schema.COLUMNS[table])

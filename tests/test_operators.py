@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import windows
 from orderlens.operators.columns import relabel
-from orderlens.operators.grouping import has_hot_group
 from orderlens.operators.joins import join_summary, join_weighted, left_join
 from orderlens.operators.quantiles import LOWER_MIDDLE, nearest_rank, values_at_ranks
 from orderlens.operators.ranking import largest_first, rank_all
+from orderlens.operators.skew import HOT_ROWS_SETTING, hot_keys
 from orderlens.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
 from tests.support import assert_same_rows, plan_of, rows_of, settings
 
@@ -70,10 +70,12 @@ def test_weighted_ranks_are_exact(skewed, skewed_rows):
     assert_same_rows(rows_of(found), expected)
 
 
-def test_hot_groups_are_told_from_even_ones(skewed):
-    assert has_hot_group(skewed, "key", min_rows=10)
-    assert not has_hot_group(skewed, "id", min_rows=0)
-    assert not has_hot_group(skewed, "key")
+def test_hot_keys_are_told_from_even_and_from_small_ones(spark, skewed):
+    with settings(spark, {HOT_ROWS_SETTING: 1}):
+        assert hot_keys(skewed, "key") == ["hot"]
+        assert hot_keys(skewed, "id") == []
+        assert hot_keys(skewed.replace("hot", None).where("id < 0 OR key IS NULL"), "key") == []
+    assert hot_keys(skewed, "key") == []
 
 
 def test_left_join_suffixes_shared_names_and_matches_nulls_only_on_request(spark):

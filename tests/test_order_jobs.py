@@ -7,6 +7,8 @@ from orderlens.definitions import sql_definition
 from orderlens.jobs import marts, validation
 from orderlens.jobs.order_merge import OrderBook
 from orderlens.jobs.sales_refresh import IncrementalSales
+from orderlens.operators.skew import HOT_ROWS_SETTING
+from orderlens.operators.windows import SLICE
 from orderlens.plans.statuses import status_history
 from orderlens.sources.incremental import BatchTable
 from orderlens.sources.tables import open_store
@@ -17,8 +19,10 @@ from tests.support import (
     assert_matches_definition,
     assert_same_rows,
     interrupting,
+    plan_of,
     rows_of,
     run_sql,
+    settings,
     write_files,
     write_store,
 )
@@ -125,5 +129,7 @@ def test_history_is_the_same_when_one_order_dominates_the_feed(spark, tmp_path):
         for n in range(600)
     ]
     store = write_store(tmp_path, {schema.UPDATES: feed + feed[:100]})
-    history = status_history(open_store(spark, store).updates, min_hot_rows=10)
+    with settings(spark, {HOT_ROWS_SETTING: 10}):
+        history = status_history(open_store(spark, store).updates)
+    assert SLICE in plan_of(history)
     assert_matches_definition(history, "order_status_history", store)
