@@ -8,52 +8,94 @@ With ``x = score / degree``, PageRank is the linear system ``(degree - damping *
 Links are undirected, so the system is symmetric and positive definite, and conjugate gradients
 solve it in about a fifth of the passes of power iteration. The variant used here (Chronopoulos and
 Gear, 1989) needs one stored table and one set of sums per pass.
+
+The lines are laid out once for each of the two joins and then stay in place; a pass moves only
+numbers to them. A best seller's lines, or a huge basket's, are cut into *shards* for many tasks.
 """
 
 import logging
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.cooccurrence import Baskets
-from orderlens.operators.joins import join_summary
-from orderlens.sources.scratch import materialize
+from orderlens.sources.scratch import cached, materialize
 
 log = logging.getLogger(__name__)
 
 DAMPING = 0.85
 TOLERANCE = 1e-7
 MAX_PASSES = 200
+SHARD_LINES = 5000
+BY_NODE = ["node", "node_shard"]
+BY_HUB = ["hub", "hub_shard"]
 
 
 def basket_pagerank(
-    baskets: Baskets, damping: float = DAMPING, tolerance: float = TOLERANCE
+    baskets: Baskets,
+    damping: float = DAMPING,
+    tolerance: float = TOLERANCE,
+    shard_lines: int = SHARD_LINES,
 ) -> DataFrame:
     """Each ``item`` that shares a basket, with its ``score``.
 
     Scores add up to 1. Every residual ends below ``tolerance`` times the jump share, which bounds
     the relative error of every single score by ``tolerance``.
     """
-    # The passes join on integers, which are far cheaper to shuffle and compare than text ids.
+    items, lines = _numbered(baskets, shard_lines)
+    with (
+        cached(_laid_out(lines.drop("hub_shard"), BY_NODE)) as by_node,
+        cached(_laid_out(lines.select("node", *BY_HUB), BY_HUB)) as by_hub,
+    ):
+        with_image = partial(_with_image, by_node=by_node, by_hub=by_hub, damping=damping)
+        scores = _solve(items.drop("item"), with_image, damping, tolerance)
+    return items.join(scores, "node").select("item", "score")
+
+
+def _numbered(baskets: Baskets, shard_lines: int) -> tuple[DataFrame, DataFrame]:
+    """Items as numbered *nodes*, and their lines to baskets as numbered *hubs*.
+
+    Integers are far cheaper to shuffle and compare than text ids.
+    """
     number = F.monotonically_increasing_id()
     shared = baskets.lines.where("size > 1")
     items = materialize(
         shared.groupBy("item")
         .agg(F.expr("double(sum(size - 1)) AS degree"), F.expr("count(*) AS baskets"))
-        .withColumn("node", number)
+        .withColumns({"node": number, "node_shards": F.ceil(F.col("baskets") / shard_lines)})
     )
     hubs = materialize(baskets.sizes.where("size > 1").select("basket", number.alias("hub")))
-    lines = materialize(shared.join(items, "item").join(hubs, "basket").select("hub", "node"))
-    scores = _solve(items.drop("item"), lines, damping, tolerance)
-    return items.join(scores, "node").select("item", "score")
+    hub_shards = F.ceil(F.col("size") / shard_lines)
+    lines = (
+        shared.join(items, "item")
+        .join(hubs, "basket")
+        .select(
+            "node",
+            "hub",
+            F.pmod(F.hash("hub"), "node_shards").alias("node_shard"),
+            F.pmod(F.hash("node"), hub_shards).alias("hub_shard"),
+            hub_shards.alias("hub_shards"),
+        )
+    )
+    return items, materialize(lines)
+
+
+def _laid_out(lines: DataFrame, key: list[str]) -> DataFrame:
+    """Stored lines, partitioned and sorted as a join on ``key`` needs them."""
+    tasks = max(lines.rdd.getNumPartitions(), 1)
+    return lines.repartition(tasks, *key).sortWithinPartitions(*key)
 
 
-def _solve(nodes: DataFrame, lines: DataFrame, damping: float, tolerance: float) -> DataFrame:
+def _solve(
+    nodes: DataFrame, with_image: Callable[[DataFrame], DataFrame], damping: float, tolerance: float
+) -> DataFrame:
     """Solve the system for a jump of 1 per node, and scale the solution to scores."""
     state = nodes.selectExpr("*", "0D AS x", "1D AS residual", "0D AS direction", "0D AS pushed")
     last_norm = step = None
     for passes in range(MAX_PASSES):
-        state = materialize(_with_image(state, lines, damping))
+        state = materialize(with_image(state))
         items, worst, norm, curvature = state.selectExpr(
             "count(*)",
             "max(abs(residual))",
@@ -70,15 +112,20 @@ def _solve(nodes: DataFrame, lines: DataFrame, damping: float, tolerance: float)
     raise RuntimeError(f"PageRank did not converge in {MAX_PASSES} passes")
 
 
-def _with_image(state: DataFrame, lines: DataFrame, damping: float) -> DataFrame:
+def _with_image(
+    state: DataFrame, by_node: DataFrame, by_hub: DataFrame, damping: float
+) -> DataFrame:
     """Add ``image``: the system's matrix applied to ``residual / degree``."""
-    parts = lines.join(state.selectExpr("node", "residual / degree AS part"), "node")
-    totals = parts.groupBy("hub").agg(F.expr("sum(part) AS basket_total"))
-    gathered = (
-        join_summary(lines, totals, "hub")
-        .groupBy("node")
-        .agg(F.expr("sum(basket_total) AS gathered"))
+    parts = state.selectExpr(
+        "node", "explode(sequence(0, node_shards - 1)) AS node_shard", "residual / degree AS part"
+    )
+    totals = (
+        by_node.join(parts, BY_NODE)
+        .groupBy("hub", "hub_shards")
+        .agg(F.expr("sum(part) AS total"))
+        .selectExpr("hub", "explode(sequence(0, hub_shards - 1)) AS hub_shard", "total")
     )
+    gathered = by_hub.join(totals, BY_HUB).groupBy("node").agg(F.expr("sum(total) AS gathered"))
     image = F.expr(f"residual - {damping!r}D * (gathered - baskets * residual / degree)")
     return gathered.join(state, "node").withColumn("image", image).drop("gathered")
 
@@ -89,6 +136,7 @@ def _advance(state: DataFrame, carry: float, step: float) -> DataFrame:
     pushed = f"(image + {carry!r}D * pushed)"
     return state.selectExpr(
         "node",
+        "node_shards",
         "degree",
         "baskets",
         f"x + {step!r}D * {direction} AS x",

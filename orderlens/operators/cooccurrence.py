@@ -34,8 +34,9 @@ class Baskets:
             .agg(F.expr("sort_array(collect_set(item)) AS items"))
         )
         lines = rows.join(crowded, "basket", "left_semi").distinct()
-        sized = join_summary(lines, lines.groupBy("basket").agg(F.expr("count(*) AS size")), "basket")
-        self._narrow, self._wide = concurrently(rows.sparkSession, materialize, [narrow, sized])
+        self._narrow, lines = concurrently(rows.sparkSession, materialize, [narrow, lines])
+        sizes = lines.groupBy("basket").agg(F.expr("count(*) AS size"))
+        self._wide = materialize(join_summary(lines, sizes, "basket"))
 
     @cached_property
     def sizes(self) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,3 +45,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors, partitioned as they are, for the length of a block.
+
+    The lineage stays, so the share of a lost executor is computed again.
+    """
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

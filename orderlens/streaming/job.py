@@ -2,8 +2,6 @@
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -81,12 +79,3 @@ def replay(rows: DataFrame, table: str, batches: int = REPLAY_BATCHES) -> DataFr
 def replay_batch_size(spark: SparkSession, pattern: str, batches: int = REPLAY_BATCHES) -> int:
     """How many of the files that match a pattern go into each batch of a replay."""
     return min(max(math.ceil(filesystem.count(spark, pattern) / batches), 1), FILES_PER_BATCH)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch while it is used more than once. Lost blocks are recomputed from lineage."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

@@ -9,9 +9,9 @@ from orderlens.operators.joins import join_salted
 from orderlens.operators.skew import hot_keys
 from orderlens.schema import ORDERS, PERSON, PURCHASED_AT
 from orderlens.sources.incremental import DELETED, UpsertTable
-from orderlens.sources.scratch import materialize, scratch_path
+from orderlens.sources.scratch import cached, materialize, scratch_path
 from orderlens.sources.tables import open_store
-from orderlens.streaming.job import StreamJob, cached, replay
+from orderlens.streaming.job import StreamJob, replay
 
 
 class PurchaseSessions(StreamJob):

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from orderlens.definitions import sql_definition
+from orderlens.operators.centrality import basket_pagerank
 from orderlens.operators.components import connected_components
 from orderlens.operators.cooccurrence import Baskets
 from orderlens.plans import baskets
@@ -24,6 +25,18 @@ def smallest_reachable(nodes, edges) -> dict:
     return {node: min(group) for node, group in members.items()}
 
 
+def exact_pagerank(pairs) -> list[tuple]:
+    """Each item's neighbours and score, by a dense solve over ``(item, partner, weight)`` rows."""
+    items = sorted({item for pair in pairs for item in pair[:2]})
+    weights = np.zeros((len(items), len(items)))
+    for a, b, shared, *_ in pairs:
+        weights[items.index(a), items.index(b)] = shared
+    weights += weights.T
+    system = np.eye(len(items)) - 0.85 * weights / weights.sum(0)
+    scores = np.linalg.solve(system, np.full(len(items), 0.15) / len(items))
+    return list(zip(items, (weights > 0).sum(0).tolist(), scores.tolist()))
+
+
 @pytest.fixture(scope="module")
 def random_baskets():
     rng = random.Random(5)
@@ -88,16 +101,15 @@ def test_product_groups(spark, stores, store):
 @pytest.mark.parametrize("store", STORES)
 def test_product_rank_solves_the_pagerank_equations(spark, stores, store):
     pairs = run_sql(stores[store], sql_definition("product_pairs")).fetchall()
-    products = sorted({product for pair in pairs for product in pair[:2]})
-    weights = np.zeros((len(products), len(products)))
-    for a, b, shared, *_ in pairs:
-        weights[products.index(a), products.index(b)] = shared
-    weights += weights.T
-    system = np.eye(len(products)) - 0.85 * weights / weights.sum(0)
-    scores = np.linalg.solve(system, np.full(len(products), 0.15) / len(products))
-    expected = zip(products, (weights > 0).sum(0).tolist(), scores.tolist())
     found = rows_of(baskets.copurchase_product_rank(spark, stores[store]))
-    assert_same_rows(found, expected, tolerance=1e-7)
+    assert_same_rows(found, exact_pagerank(pairs), tolerance=1e-7)
+
+
+def test_cutting_lines_into_shards_changes_no_score(mostly_wide, random_baskets):
+    shared = Counter(pair for items in random_baskets for pair in combinations(items, 2))
+    exact = exact_pagerank([(*pair, count) for pair, count in shared.items()])
+    found = rows_of(basket_pagerank(mostly_wide, shard_lines=3))
+    assert_same_rows(found, [(item, score) for item, _, score in exact], tolerance=1e-7)
 
 
 @pytest.mark.parametrize("store", STORES)
