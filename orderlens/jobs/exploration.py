@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.jobs.publishing import PUBLISHED_REPORTS, Kpis, Reports, write_reports
+from orderlens.operators.grouping import sum_by
 from orderlens.operators.ranking import TOP_ROWS, largest_first, smallest_first, top_k_per_group
-from orderlens.plans import customers, failures, reports, sales
+from orderlens.plans import customers, facts, failures, reports
 from orderlens.plans.customers import VALUE
 from orderlens.plans.failures import RATE
 from orderlens.schema import CATEGORY, PERSON, REVIEWS, STATE
 from orderlens.session import concurrently
 from orderlens.sources.archive import restored_folder
-from orderlens.sources.csv_records import IS_HEADER, IS_ROW, field_value
+from orderlens.sources.csv_records import IS_MALFORMED, IS_ROW, field_value
 from orderlens.sources.csv_types import profile_columns
 from orderlens.sources.extracts import ExtractFolder, list_headers
 from orderlens.sources.scratch import materialize, scratch_path
@@ -51,24 +52,33 @@ def explore(extracts: ExtractFolder, output: str, k: int = TOP_ROWS) -> DataFram
     Four tables are written beside that: ``previews`` with the first rows of each table,
     ``column_names``, ``order_statuses`` and ``products_without_outcome``.
     """
-    tables = Tables(extracts.read)
-    products = materialize(failures.product_rates(tables))
+    spark, tables = extracts.spark, Tables(extracts.read)
+    # Every further use of a CSV table would parse it again, so the shared steps are stored.
+    products, records, starts = concurrently(
+        spark,
+        materialize,
+        [failures.product_rates(tables), customers.record_values(tables), _starts(extracts.records)],
+    )
+    findings = {
+        "previews": _first_rows(starts),
+        "column_names": starts.selectExpr("table_name", "explode(header) AS column_name").distinct(),
+        "order_statuses": tables.orders.select("order_status").distinct(),
+        "products_without_outcome": failures.without_outcome(products),
+    }
+    warehouse = Warehouse(spark, output)
+    concurrently(spark, lambda name: warehouse.replace(name, findings[name]), findings)
+
+    def sales_per(column: str) -> DataFrame:
+        return sum_by(facts.with_customers(records, tables, [column], [VALUE]), [column], [VALUE])
+
     lists = {
-        "customer_records": customers.record_values(tables).select("customer_id", VALUE),
-        "states": sales.state_sales(tables),
-        "people": customers.lifetime_values(tables, PERSON),
+        "customer_records": records,
+        "states": sales_per(STATE),
+        "people": sales_per(PERSON),
         "failing": products.select("product_id", RATE),
         "never_failed": products.where("is_failed = 0").select("product_id", "is_delivered"),
         "never_delivered": products.where("is_delivered = 0").select("product_id", "is_failed"),
     }
-    findings = {
-        "previews": _first_rows(extracts.records),
-        "column_names": _column_names(extracts.records),
-        "order_statuses": tables.orders.select("order_status").distinct(),
-        "products_without_outcome": failures.without_outcome(products),
-    }
-    warehouse = Warehouse(extracts.spark, output)
-    concurrently(extracts.spark, lambda name: warehouse.replace(name, findings[name]), findings)
     return _leaders(lists, ["name", "value"], k)
 
 
@@ -112,15 +122,19 @@ def _leaders(lists: Mapping[str, DataFrame], columns: list[str], k: int) -> Data
     return leaders.select("list_name", "position", *columns)
 
 
-def _first_rows(records: DataFrame) -> DataFrame:
-    in_file_order = smallest_first("file_path", "record_number")
-    first = top_k_per_group(records.where(IS_ROW), ["table_name"], in_file_order, PREVIEW_ROWS)
+def _starts(records: DataFrame) -> DataFrame:
+    """For each of a table's different headers, the first few header records and the first rows."""
+    sound = records.where(f"NOT {IS_MALFORMED}").withColumn("is_row", F.expr(IS_ROW))
+    return _earliest(sound, ["table_name", "header", "is_row"])
+
+
+def _first_rows(starts: DataFrame) -> DataFrame:
     values = f"transform(header, (name, place) -> {field_value('get(fields, place)')})"
-    return first.selectExpr(
+    return _earliest(starts.where("is_row"), ["table_name"]).selectExpr(
         "table_name", "position", "header AS column_names", f"{values} AS column_values"
     )
 
 
-def _column_names(records: DataFrame) -> DataFrame:
-    names = records.where(IS_HEADER).selectExpr("table_name", "explode(header) AS column_name")
-    return names.distinct()
+def _earliest(records: DataFrame, group: list[str]) -> DataFrame:
+    in_file_order = smallest_first("file_path", "record_number")
+    return top_k_per_group(records, group, in_file_order, PREVIEW_ROWS)

@@ -13,8 +13,8 @@ from orderlens.functions.parsing import named, parse
 from orderlens.session import concurrently
 from orderlens.sources import csv_records, filesystem
 from orderlens.sources.archive import INCOMING, restored_folder
-from orderlens.sources.csv_records import IS_HEADER, IS_MALFORMED, FileSet, as_rows
-from orderlens.sources.csv_types import export_types, profile_columns, storage_types
+from orderlens.sources.csv_records import IS_HEADER, IS_MALFORMED, CsvFiles, as_rows
+from orderlens.sources.csv_types import export_types, storage_profile, storage_types
 from orderlens.sources.extracts import ExtractFolder
 from orderlens.sources.scratch import scratch_path
 from orderlens.sources.warehouse import Warehouse
@@ -44,13 +44,14 @@ def reload_store(extracts: ExtractFolder, store: str) -> Load:
     """Replace the store's tables with the content of the extracts.
 
     Nothing is written unless every table has a file and all files can be read. Each table is
-    replaced whole, so a run that was stopped is repaired by the next one. Records with more fields
-    than their header are set aside in ``malformed_records``; every other value is kept.
+    replaced whole, so a run that was stopped is repaired by the next one; until then, nothing can
+    be published from the store. Records with more fields than their header are set aside in
+    ``malformed_records``; every other value is kept.
     """
     missing = extracts.missing_tables()
     if missing:
         raise FileNotFoundError(f"{extracts.path} has no CSV file for {', '.join(missing)}")
-    profile = profile_columns(extracts.records).collect()
+    profile = storage_profile(extracts.records)
     types = {table: storage_types(table, profile) for table in extracts.tables}
     damaged = sorted({column.table_name for column in profile if column.malformed_count})
     if damaged:
@@ -64,8 +65,11 @@ def reload_store(extracts: ExtractFolder, store: str) -> Load:
             rows = as_rows(extracts.records_of(table), types[table] or export_types(table))
         return warehouse.replace(table, rows)
 
-    stored = concurrently(extracts.spark, write, [*extracts.tables, MALFORMED_TABLE])
-    return Load(dict(zip(extracts.tables, stored)), {name: list(types[name]) for name in types})
+    with warehouse.reloading():
+        *stored, _ = concurrently(extracts.spark, write, [*extracts.tables, MALFORMED_TABLE])
+    log.info("Loaded %d tables from %s into %s", len(stored), extracts.path, store)
+    columns = {table: list(types[table]) for table in extracts.tables}
+    return Load(dict(zip(extracts.tables, stored, strict=True)), columns)
 
 
 def append_csv(spark: SparkSession, source: str, store: str, table: str) -> None:
@@ -79,8 +83,9 @@ def append_csv(spark: SparkSession, source: str, store: str, table: str) -> None
     warehouse = Warehouse(spark, store)
     stored = warehouse.find(table)
     if stored is None:
-        inferred = storage_types(table, profile_columns(records).collect())
-        types = {**export_types(table), **inferred, **export_types(table)}
+        types = export_types(table)
+        for name, inferred in storage_types(table, storage_profile(records)).items():
+            types.setdefault(name, inferred)
         if not types:
             raise ValueError(f"{source} has no header to create {table} from")
     else:
@@ -138,11 +143,9 @@ def _count_nulls(table: str, rows: DataFrame, columns: Sequence[str]) -> DataFra
 def _source_records(spark: SparkSession, source: str, table: str) -> DataFrame:
     if not filesystem.exists(spark, source):
         raise FileNotFoundError(f"There is no file or folder {source}")
-    stamp = filesystem.file_stamp(spark, source)
-    if stamp is None:
+    if filesystem.file_stamp(spark, source) is None:
         return ExtractFolder(spark, source, [table]).records
-    records = csv_records.read_records(FileSet(spark, [source]), largest_bytes=stamp[0])
-    return records.withColumn("table_name", F.lit(table))
+    return CsvFiles(spark, [source], F.lit(table)).records([table])
 
 
 def _refuse_new_columns(records: DataFrame, table: str, columns: list[str]) -> None:

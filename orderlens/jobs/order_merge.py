@@ -33,7 +33,7 @@ class OrderBook:
         """Start the book from a copy of another store's orders."""
         abandoned = self._unfinished_merge()
         if abandoned:
-            filesystem.touch(self.spark, abandoned)
+            filesystem.write_marker(self.spark, abandoned)
         tracked = orders.withColumns(
             {
                 "updated_at": F.expr("cast(NULL AS timestamp_ntz)"),
@@ -84,14 +84,14 @@ class OrderBook:
         stamp = filesystem.file_stamp(self.spark, marker)
         if stamp is None:
             return None
-        receipt = f"{self.warehouse.root}/_merges/{stamp[1]}"
+        receipt = f"{self.warehouse.root}/_merges/{stamp.modified}"
         return None if filesystem.exists(self.spark, receipt) else receipt
 
     def _finish_merge(self) -> None:
         receipt = self._unfinished_merge()
         if receipt:
             self.warehouse.replace_partitions(ORDERS, self.warehouse.read(PENDING_TABLE), MONTH)
-            filesystem.touch(self.spark, receipt)
+            filesystem.write_marker(self.spark, receipt)
 
 
 def order_status_upsert(spark: SparkSession, store: str) -> DataFrame:

@@ -7,20 +7,19 @@ Empty lines are not records.
 ``spark.read.csv`` doesn't fit these extracts. It binds columns by position although their order
 differs between files, rewrites line breaks inside quotes, stumbles over mixed line ends, and can't
 split a file that has multi-line fields. So files are read as text and cut up with Spark's string
-functions: small files in place, without a shuffle, and large ones by many tasks at once.
+functions: small files whole, and large ones in pieces. Neither way shuffles any text.
 """
 
+import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.parsing import named, parse
-from orderlens.operators.windows import ROW, SLICE, RunningSum, over_slices
 from orderlens.schema import TEXT
-from orderlens.sources.scratch import materialize
+from orderlens.sources.csv_pieces import find_pieces, read_openings, read_pieces
 
 # Field texts that mean "no value", quoted or not.
 MISSING_TOKENS = (
@@ -48,8 +47,10 @@ MISSING_TOKENS = (
 # Files up to this many bytes are parsed by one task each; larger ones are split.
 WHOLE_FILE_SETTING = "spark.orderlens.csv.wholeFileBytes"
 WHOLE_FILE_BYTES = 64 << 20
+PIECE_BYTES = 8 << 20
+PIECES_PER_TASK = 32
 
-# Conditions on the rows of ``read_records``.
+# Conditions on the rows of ``CsvFiles.records``.
 IS_HEADER = "record_number = 0"
 IS_MALFORMED = "size(fields) > size(header)"
 IS_ROW = f"NOT ({IS_HEADER} OR {IS_MALFORMED})"
@@ -59,56 +60,93 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _RECORD = rf'(?:[^"\r\n]++|(?<![^,\n])"{_QUOTED_TEXT}"|"|\r(?!\n))++'
 _FIELD = rf'"?((?<="){_QUOTED_TEXT}(?=",)|[^,]*+)"?,'
+_FIRST_RECORD = f"nullif(regexp_extract(opening, r'{_RECORD}', 0), '')"
 
 
-@dataclass(frozen=True)
-class FileSet:
-    """The files under ``paths`` that meet a condition on Spark's ``_metadata`` column."""
+class CsvFiles:
+    """The files under ``paths`` that meet a ``condition``, each belonging to one ``table``.
 
-    spark: SparkSession
-    paths: Sequence[str]
-    condition: Column | str = "true"
+    Both are expressions of a file's ``uri``. The files are listed once, when this object is made.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        paths: Sequence[str],
+        table: Column,
+        condition: Column | str = "true",
+    ):
+        self._table = table
+        self._cores = spark.sparkContext.defaultParallelism
+        whole_bytes = int(spark.conf.get(WHOLE_FILE_SETTING, str(WHOLE_FILE_BYTES)))
+        self._is_large = F.col("length") > whole_bytes
+        self._piece_bytes = min(PIECE_BYTES, whole_bytes)
+        self._files = (
+            spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+            .selectExpr("_metadata.file_path AS uri", "_metadata.file_size AS length", "content")
+            .where(condition)
+        )
 
-    def scan(self, source_format: str, **options: object) -> DataFrame:
-        reader = self.spark.read.format(source_format).options(recursiveFileLookup=True, **options)
-        return reader.load(list(self.paths)).where(self.condition)
+    @property
+    def tables(self) -> list[str]:
+        """The tables that have a file of at least one byte."""
+        return sorted(self._bytes_to_split)
+
+    def records(self, tables: Sequence[str]) -> DataFrame:
+        """One row per record of some tables. The files of the others are not read.
+
+        The columns are ``file_path`` (folder and name), ``table_name``, ``header``,
+        ``record_number`` and ``fields``. Record 0 is the header itself.
+        """
+        wanted = self._table.isin(list(tables))
+        whole = self._files.where(wanted & ~self._is_large)
+        text = "string(content)"
+        unmarked = f"if(startswith({text}, '{_BYTE_ORDER_MARK}'), substring({text}, 2), {text})"
+        texts = whole.selectExpr("uri", _records(unmarked), "0L AS first_number")
+        records = self._one_row_each(texts, header="get(records, 0)")
+        size = sum(self._bytes_to_split.get(table, 0) for table in tables)
+        if not size:
+            return records
+        pieces = read_pieces(self._pieces.where(wanted), self._tasks(size))
+        texts = _as_counted(pieces.selectExpr("*", _records(text)))
+        return records.union(self._one_row_each(texts, header=_FIRST_RECORD))
 
     @cached_property
-    def whole_files(self) -> DataFrame:
-        """One row per file, from a single listing. ``content`` is read only if it is selected."""
-        return self.scan("binaryFile")
+    def _bytes_to_split(self) -> dict[str, int]:
+        """How much of each table lies in large files. Only the listing is read, no content."""
+        large_bytes = F.sum(F.when(self._is_large, F.col("length")).otherwise(0))
+        return dict(self._files.groupBy(self._table).agg(large_bytes).collect())
 
+    @cached_property
+    def _pieces(self) -> DataFrame:
+        tasks = self._tasks(sum(self._bytes_to_split.values()))
+        return find_pieces(self._files.where(self._is_large), self._piece_bytes, tasks)
+
+    def _tasks(self, size: int) -> int:
+        pieces = math.ceil(size / self._piece_bytes)
+        return max(min(pieces, self._cores), pieces // PIECES_PER_TASK)
+
+    def _one_row_each(self, texts: DataFrame, header: str) -> DataFrame:
+        """Arrays of ``records`` as rows. What they share is worked out once per array."""
+        shared = {
+            "file_path": F.substring_index("uri", "/", -2),
+            "table_name": self._table,
+            "header": F.expr(_names(header)),
+        }
+        # Filters are pushed through projections but not through generators. Exploding a one-element
+        # array therefore keeps each later condition on a column from splitting the record again.
+        fields = f"explode(array({_fields('record')})) AS fields"
+        return (
+            texts.withColumns(shared)
+            .selectExpr(*shared, "first_number", "posexplode_outer(records) AS (place, record)")
+            .where("record IS NOT NULL")
+            .selectExpr(*shared, "first_number + place AS record_number", fields)
+        )
 
-def read_records(files: FileSet, largest_bytes: int) -> DataFrame:
-    """One row per record: ``file_path``, ``record_number``, ``header`` and ``fields``.
 
-    ``file_path`` is the file's folder and name. Record 0 is the header itself. ``largest_bytes``,
-    the size of the largest file, tells whether any file needs splitting.
-    """
-    limit = int(files.spark.conf.get(WHOLE_FILE_SETTING, str(WHOLE_FILE_BYTES)))
-    small = files.whole_files.where(f"_metadata.file_size <= {limit}")
-    texts = small.selectExpr("_metadata.file_path AS uri", "string(content) AS value")
-    records = split_texts(texts)
-    if largest_bytes > limit:
-        large = files.scan("text", lineSep="\n").where(f"_metadata.file_size > {limit}")
-        records = records.unionByName(_join_lines(large))
-    return records
-
-
-def split_texts(texts: DataFrame) -> DataFrame:
-    """The records of texts that are given whole, as ``uri`` and ``value``."""
-    unmarked = f"if(startswith(value, '{_BYTE_ORDER_MARK}'), substring(value, 2), value)"
-    records = (
-        texts.selectExpr("uri", f"regexp_extract_all({unmarked}, r'{_RECORD}', 0) AS records")
-        .selectExpr(
-            "substring_index(uri, '/', -2) AS file_path",
-            f"{_header('get(records, 0)')} AS header",
-            "records",
-        )
-        .selectExpr("file_path", "header", "posexplode_outer(records) AS (record_number, record)")
-        .where("record IS NOT NULL")
-    )
-    return _split_fields(records)
+def read_headers(files: DataFrame) -> DataFrame:
+    """The ``header`` of each ``uri``; null for a file without records. The rest isn't read."""
+    return read_openings(files).selectExpr("uri", f"{_names(_FIRST_RECORD)} AS header")
 
 
 def field_value(field: str) -> str:
@@ -160,52 +198,17 @@ def _fields(record: str) -> str:
     return f"""if(contains({record}, '"'), {quoted}, split({record}, ','))"""
 
 
-def _header(record: str) -> str:
-    return f"transform({_fields(record)}, name -> {_unescaped('name')})"
+def _names(header: str) -> str:
+    return f"transform({_fields(header)}, name -> {_unescaped('name')})"
 
 
-def _split_fields(records: DataFrame) -> DataFrame:
-    # Filters are pushed through projections but not through generators. Exploding a one-element
-    # array therefore keeps each later condition on a column from splitting the record again.
-    return records.selectExpr(
-        "file_path",
-        "bigint(record_number) AS record_number",
-        "header",
-        f"explode(array({_fields('record')})) AS fields",
-    )
+def _records(text: str) -> str:
+    return f"regexp_extract_all({text}, r'{_RECORD}', 0) AS records"
 
 
-def _join_lines(text: DataFrame) -> DataFrame:
-    """The records of files that were read line by line, in splits.
-
-    A line continues a record exactly if an odd number of quotes precedes it in its file. Running
-    counts of quotes, and then of record starts, give every line its record number.
-    """
-    lines = materialize(
-        text.selectExpr(
-            "_metadata.file_path AS uri",
-            f"_metadata.file_block_start AS {SLICE}",
-            f"monotonically_increasing_id() AS {ROW}",
-            "value",
-            """octet_length(value) - octet_length(replace(value, '"', '')) AS quotes""",
-        )
-    )
-    unclosed = lines.groupBy("uri").agg(F.expr("sum(quotes) % 2 AS odd")).where("odd = 1").first()
-    if unclosed:
-        raise ValueError(f"{unclosed.uri} has a stray or unclosed quote and can't be split")
-    placed = (
-        over_slices(lines, ["uri"], {"quotes_so_far": RunningSum("quotes")})
-        .withColumn("starts", F.expr("(quotes_so_far - quotes) % 2 = 0"))
-        .where(r"NOT (starts AND value IN ('', '\r'))")
-    )
-    numbered = over_slices(placed, ["uri"], {"started": RunningSum("int(starts)")})
-    joined = rf"array_join(sort_array(collect_list(struct({ROW}, value))).value, '\n')"
-    records = materialize(
-        numbered.groupBy("uri", F.expr("started - 1 AS record_number")).agg(
-            F.expr(rf"regexp_replace({joined}, r'\r\z', '') AS record")
-        )
-    )
-    headers = records.where(IS_HEADER).selectExpr(
-        "uri", "substring_index(uri, '/', -2) AS file_path", f"{_header('record')} AS header"
-    )
-    return _split_fields(records.join(headers, "uri"))
+def _as_counted(pieces: DataFrame) -> DataFrame:
+    """Fail on a piece whose records aren't those counted in it: stray quotes misplaced the cuts."""
+    message = F.concat("uri", F.lit(" has a stray or unclosed quote and can't be split"))
+    as_counted = F.size("records") == F.col("record_count")
+    records = F.when(as_counted, F.col("records")).otherwise(F.raise_error(message))
+    return pieces.withColumn("records", records)

@@ -1,5 +1,7 @@
 """Type inference for CSV columns, decided by every value rather than by a sample."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -7,14 +9,24 @@ from orderlens import schema
 from orderlens.functions.parsing import is_valid
 from orderlens.sources.csv_records import IS_MALFORMED, IS_ROW, field_value
 
+# Ids, names and times are stored as text, whatever their values look like.
+TEXT_COLUMNS = frozenset(
+    name
+    for columns in schema.COLUMNS.values()
+    for name, declared in columns.items()
+    if declared in (schema.TEXT, schema.TIME)
+)
+
 
-def profile_columns(records: DataFrame) -> DataFrame:
+def profile_columns(records: DataFrame, unread: Collection[str] = ()) -> DataFrame:
     """One row per ``table_name`` and ``column_name`` that any header of the records mentions.
 
     ``inferred_type`` is the narrowest of bigint, double, boolean and string that holds all the
     column's values; one without values is double. ``position`` is its earliest place in a header.
+    The ``unread`` columns are listed as if they had no values.
     """
     value, is_real = F.col("value"), F.col("is_real")
+    is_short = F.octet_length(value) <= len("false")
     values = (
         records.selectExpr(
             "table_name",
@@ -22,6 +34,7 @@ def profile_columns(records: DataFrame) -> DataFrame:
             f"if({IS_ROW}, fields, NULL) AS fields",
             "posexplode(header) AS (position, column_name)",
         )
+        .where(F.isnull("fields") | ~F.col("column_name").isin(sorted(unread)))
         .withColumn("value", F.expr(field_value("get(fields, position)")))
         .withColumn("is_real", is_valid(value, schema.REAL))
         .withColumn("number", F.expr("if(is_real, double(value), NULL)"))
@@ -33,7 +46,7 @@ def profile_columns(records: DataFrame) -> DataFrame:
         _all(is_real).alias("all_real"),
         _all(is_real & is_valid(value, schema.WHOLE)).alias("all_whole"),
         _all(is_real & is_valid(value, schema.MONEY)).alias("all_money"),
-        _all(~is_real & is_valid(value, schema.BOOLEAN)).alias("all_boolean"),
+        _all(~is_real & is_short & is_valid(value, schema.BOOLEAN)).alias("all_boolean"),
         F.expr("if(bool_and(is_real), min(number), NULL) AS min_value"),
         F.expr("if(bool_and(is_real), max(number), NULL) AS max_value"),
     )
@@ -45,6 +58,11 @@ def profile_columns(records: DataFrame) -> DataFrame:
     return profile.withColumn("inferred_type", F.expr(inferred))
 
 
+def storage_profile(records: DataFrame) -> list[Row]:
+    """What a load must know before it writes: one row of :func:`profile_columns` per column."""
+    return profile_columns(records, unread=TEXT_COLUMNS).collect()
+
+
 def storage_types(table: str, profile: list[Row]) -> dict[str, str]:
     """The types in which a table's profiled columns can be stored without losing a value.
 
@@ -71,7 +89,7 @@ def export_types(table: str) -> dict[str, str]:
 
 def _storage_type(column: Row, declared: str | None) -> str:
     looks_like_id = declared is None and column.column_name.endswith("_id")
-    if declared in (schema.TEXT, schema.TIME) or looks_like_id:
+    if column.column_name in TEXT_COLUMNS or looks_like_id:
         return schema.TEXT
     if declared == schema.MONEY:
         return schema.MONEY if column.all_money else schema.TEXT

@@ -1,10 +1,10 @@
 """A folder of CSV extracts: which file belongs to which table, and what the files hold."""
 
-import io
 import logging
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import cached_property
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs as arrow_files
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlens.schema import EXTRACT_TABLES
 from orderlens.sources import filesystem
-from orderlens.sources.csv_records import IS_HEADER, FileSet, as_rows, read_records, split_texts
+from orderlens.sources.csv_records import CsvFiles, as_rows, read_headers
 from orderlens.sources.csv_types import export_types
 
 log = logging.getLogger(__name__)
@@ -53,24 +53,21 @@ class ExtractFolder:
         self.path = path
         self.tables = tuple(tables)
         self._names = file_name_pattern(tables, numbered)
-        uri = F.col("_metadata.file_path")
-        self._files = FileSet(
-            spark, [path], uri.rlike(self._names) & uri.rlike(child_pattern(spark, path))
+        uri = F.col("uri")
+        self._files = CsvFiles(
+            spark,
+            [path],
+            table=F.regexp_extract(uri, self._names, 1),
+            condition=uri.rlike(self._names) & uri.rlike(child_pattern(spark, path)),
         )
 
-    @cached_property
-    def _largest_files(self) -> dict[str, int]:
-        """The size of each table's largest file. Only the listing is read, no content."""
-        table = F.regexp_extract("path", self._names, 1)
-        return dict(self._files.whole_files.groupBy(table).max("length").collect())
-
     def missing_tables(self) -> list[str]:
         """The tables without any file."""
         # Spark's listing leaves out files of zero bytes, so look again before giving up on a table.
         return [
             table
             for table in self.tables
-            if table not in self._largest_files
+            if table not in self._files.tables
             and not any(
                 re.search(self._names, path)
                 for path in filesystem.matching(self.spark, f"{self.path}/{table}*.csv")
@@ -80,16 +77,15 @@ class ExtractFolder:
     @cached_property
     def records(self) -> DataFrame:
         """The records of all the files, with their ``table_name``."""
-        records = read_records(self._files, max(self._largest_files.values(), default=0))
-        return records.withColumn("table_name", F.regexp_extract("file_path", self._names, 1))
+        return self.records_of(*self.tables)
 
     def records_of(self, *tables: str) -> DataFrame:
         """The records of some tables. The files of the others are not opened."""
-        return self.records.where(F.col("table_name").isin(list(tables)))
+        return self._files.records(tables)
 
     def read(self, table: str) -> DataFrame:
         """A table's known columns, without malformed records. Invalid numbers are null."""
-        if table not in self._largest_files:
+        if table not in self._files.tables:
             log.warning("%s holds no data for %s", self.path, table)
         return as_rows(self.records_of(table), export_types(table))
 
@@ -102,34 +98,18 @@ def list_headers(spark: SparkSession, folder: str) -> DataFrame:
     if not filesystem.exists(spark, folder):
         raise FileNotFoundError(f"There is no extract folder {folder}")
     uri = filesystem.arrow_uri(spark, folder)
-
-    def first_record(stream: pa.NativeFile) -> str:
-        lines, quotes = [], 0
-        for line in io.TextIOWrapper(stream, "utf-8-sig", errors="replace", newline="\n"):
-            lines.append(line)
-            quotes += line.count('"')
-            if quotes % 2 == 0 and line not in ("\n", "\r\n"):
-                break
-        return "".join(lines)
-
-    def read_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = arrow_files.FileSystem.from_uri(uri)
-        for batch in batches:
-            starts = []
-            for name in batch["uri"].to_pylist():
-                with files.open_input_stream(f"{root}/{name}") as stream:
-                    starts.append(first_record(stream))
-            yield batch.append_column("value", pa.array(starts, pa.string()))
-
+    # Spark's own listing would hide the names that begin with a dot or an underscore.
     files, root = arrow_files.FileSystem.from_uri(uri)
-    listing = files.get_file_info(arrow_files.FileSelector(root))
-    names = [file.base_name for file in listing if file.is_file and file.path.endswith(".csv")]
-    starts = spark.createDataFrame(pa.table({"uri": pa.array(names, pa.string())})).mapInArrow(
-        read_starts, "uri string, value string"
-    )
+    uris = [
+        f"{uri}/{quote(file.base_name)}"
+        for file in files.get_file_info(arrow_files.FileSelector(root))
+        if file.is_file and file.path.endswith(".csv")
+    ]
     return (
-        split_texts(starts)
-        .where(IS_HEADER)
-        .selectExpr("file_path AS file_name", "posexplode(header) AS (position, column_name)")
-        .withColumn("position", F.expr("bigint(position)"))
+        read_headers(spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())})))
+        .selectExpr(
+            "url_decode(substring_index(uri, '/', -1)) AS file_name",
+            "posexplode(header) AS (position, column_name)",
+        )
+        .withColumn("position", F.col("position").cast("bigint"))
     )

@@ -1,7 +1,10 @@
 """Path operations on whichever file system Spark is configured to reach."""
 
 import uuid
+from contextlib import closing
+from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 COMMIT_MARKER = "_SUCCESS"
@@ -9,7 +12,15 @@ COMMIT_MARKER = "_SUCCESS"
 WITH_COMMIT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
-def _resolve(spark: SparkSession, path: str):
+class FileStamp(NamedTuple):
+    """What tells one version of a file from the next: bytes, and milliseconds since 1970."""
+
+    size: int
+    modified: int
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for a path. PySpark has no public way to either."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -21,17 +32,18 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
     files, location = _resolve(spark, path)
     return files.exists(location)
 
 
-def file_stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
+def file_stamp(spark: SparkSession, path: str) -> FileStamp | None:
     """A file's size and modification time; None for a folder or a missing path."""
     files, location = _resolve(spark, path)
     if not files.isFile(location):
         return None
     status = files.getFileStatus(location)
-    return status.getLen(), status.getModificationTime()
+    return FileStamp(status.getLen(), status.getModificationTime())
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
@@ -46,13 +58,15 @@ def count(spark: SparkSession, pattern: str) -> int:
     return len(files.globStatus(location) or ())
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
+def write_marker(spark: SparkSession, path: str, note: str = "") -> None:
+    """Create or replace a small file that records how far a job has come."""
     files, location = _resolve(spark, path)
-    files.create(location, True).close()
+    with closing(files.create(location, True)) as stream:
+        stream.write(note.encode())
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
     files, location = _resolve(spark, path)
     files.mkdirs(location)
 

@@ -1,5 +1,7 @@
 """A store: a folder that holds one Parquet table per name."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 from pyspark.errors import AnalysisException
@@ -9,6 +11,8 @@ from pyspark.sql.types import StructType
 from orderlens.sources import filesystem
 
 UNKNOWN_PARTITION = "unknown"
+# A file in the store that holds a note while a reload is under way, and is empty otherwise.
+RELOAD_MARKER = "_reload"
 
 
 class MissingTableError(ValueError):
@@ -19,6 +23,13 @@ class MissingTableError(ValueError):
         self.tables = tables
 
 
+class UnfinishedReloadError(ValueError):
+    """A reload is running or was stopped, so a store's tables may come from different exports."""
+
+    def __init__(self, store: str):
+        super().__init__(f"The last reload of {store} has not finished")
+
+
 class Warehouse:
     """Reads and writes the tables ``<root>/<name>.parquet``."""
 
@@ -27,6 +38,7 @@ class Warehouse:
         self.root = str(root).rstrip("/")
 
     def path(self, name: str) -> str:
+        """Where a table lies, whether or not it exists."""
         return f"{self.root}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
@@ -53,11 +65,22 @@ class Warehouse:
             return None
 
     def require(self, *names: str) -> None:
-        """Fail with one error that names every missing table."""
+        """Fail if a reload is unfinished, or with one error that names every missing table."""
+        marker = filesystem.file_stamp(self.spark, f"{self.root}/{RELOAD_MARKER}")
+        if marker and marker.size:
+            raise UnfinishedReloadError(self.root)
         missing = [name for name in names if not filesystem.exists(self.spark, self.path(name))]
         if missing:
             raise MissingTableError(self.root, *missing)
 
+    @contextmanager
+    def reloading(self) -> Iterator[None]:
+        """Make :meth:`require` fail from now until such a block has ended without an error."""
+        marker = f"{self.root}/{RELOAD_MARKER}"
+        filesystem.write_marker(self.spark, marker, self.spark.sparkContext.applicationId)
+        yield
+        filesystem.write_marker(self.spark, marker)
+
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the table's whole content, and return the table as read back."""
         path = self.path(name)
@@ -90,6 +113,6 @@ def _writer(rows: DataFrame, partition_by: str | None = None) -> DataFrameWriter
 
 
 @lru_cache(maxsize=256)
-def _file_schema(spark: SparkSession, path: str, stamp: tuple[int, int]) -> StructType:
+def _file_schema(spark: SparkSession, path: str, stamp: filesystem.FileStamp) -> StructType:
     """Reading a footer costs a Spark job, so do it once per version (``stamp``) of a file."""
     return spark.read.parquet(path).schema

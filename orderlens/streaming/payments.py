@@ -12,7 +12,7 @@ from orderlens.plans import facts
 from orderlens.plans.customers import VALUE
 from orderlens.schema import COLUMNS, PAYMENTS, PERSON, STATE, ddl
 from orderlens.sources.archive import INCOMING, restored_folder
-from orderlens.sources.csv_records import FileSet, as_rows, malformed_records, read_records
+from orderlens.sources.csv_records import CsvFiles, as_rows, malformed_records
 from orderlens.sources.extracts import child_pattern, file_name_pattern
 from orderlens.sources.incremental import BatchTable, UpsertTable
 from orderlens.sources.scratch import materialize, scratch_path
@@ -29,7 +29,7 @@ from orderlens.streaming.job import (
 def payment_file_stream(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The ``path`` and ``length`` of each payment CSV file that lands in a folder."""
+    """The ``path`` of each payment CSV file that lands in a folder, a bounded number per batch."""
     path = F.col("path")
     return (
         spark.readStream.format("binaryFile")
@@ -37,7 +37,7 @@ def payment_file_stream(
         .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, **ACCEPT_OLD_FILES)
         .option("pathGlobFilter", f"{PAYMENTS}-*.csv")
         .load(folder)
-        .select("path", "length")
+        .select("path")
         .where(path.rlike(file_name_pattern([PAYMENTS])) & path.rlike(child_pattern(spark, folder)))
     )
 
@@ -59,9 +59,9 @@ class PaymentFileIngest(StreamJob):
         )
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        sizes = dict(rows.collect())
-        if sizes:
-            records = read_records(FileSet(self.spark, list(sizes)), max(sizes.values()))
+        paths = [file.path for file in rows.collect()]
+        if paths:
+            records = CsvFiles(self.spark, paths, F.lit(PAYMENTS)).records([PAYMENTS])
             self.malformed.write(batch, malformed_records(records))
             self.payments.write(batch, as_rows(records, COLUMNS[PAYMENTS], keep=["file_path"]))
 

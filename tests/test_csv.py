@@ -5,6 +5,7 @@ import io
 import random
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from orderlens import schema
 from orderlens.sources.csv_records import MISSING_TOKENS, WHOLE_FILE_SETTING, as_rows, field_texts
@@ -12,7 +13,7 @@ from orderlens.sources.csv_types import profile_columns
 from orderlens.sources.extracts import ExtractFolder, list_headers
 from tests.support import assert_same_rows, rows_of, settings, write_files
 
-SPLIT_FILES = {WHOLE_FILE_SETTING: 100, "spark.sql.files.maxPartitionBytes": 400}
+SPLIT_FILES = {WHOLE_FILE_SETTING: 100}
 
 
 def read(spark, folder, *texts, types=None):
@@ -60,7 +61,9 @@ def test_a_very_long_field_is_read_whole(spark, tmp_path):
     assert read(spark, tmp_path, f'a,b\n"{escaped}",z') == [(value, "z")]
 
 
-@pytest.mark.parametrize("options", [{}, SPLIT_FILES], ids=["whole", "split"])
+@pytest.mark.parametrize(
+    "options", [{}, SPLIT_FILES, {WHOLE_FILE_SETTING: 13}], ids=["whole", "split", "shredded"]
+)
 def test_random_files_agree_with_the_standard_library(spark, tmp_path, options):
     rng = random.Random(7)
     pieces = ["a", "é", "😀", " ", ",", '"', "\n", "\r\n", "\n\n", "\\", "long\n" * 40]
@@ -88,6 +91,19 @@ def test_a_split_file_with_an_unclosed_quote_is_refused(spark, tmp_path):
         read(spark, tmp_path, 'a,b\n"open,1\n' + "2,3\n" * 200)
 
 
+def test_stray_quotes_that_cancel_out_are_refused_rather_than_misread(spark, tmp_path):
+    text = 'a,b\n5" disk,1\n' + '"two\nlines",3\n' * 50 + '7" disk,2\n'
+    with settings(spark, SPLIT_FILES), pytest.raises(SparkRuntimeException, match="stray"):
+        read(spark, tmp_path, text)
+
+
+def test_a_split_file_may_have_an_odd_path_and_a_field_longer_than_a_piece(spark, tmp_path):
+    value = "line\r\n" * 100
+    with settings(spark, SPLIT_FILES):
+        found = read(spark, tmp_path / "é 100%+", f'b,a\r\n1,"{value}"\r\n\r\n2,last', "a\nsmall")
+    assert_same_rows(found, [(value, "1"), ("last", "2"), ("small", None)])
+
+
 def test_types_are_decided_by_all_values_of_all_files(spark, tmp_path):
     header = "whole,real,flag,time,empty,mixed\n"
     files = {

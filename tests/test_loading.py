@@ -8,9 +8,9 @@ from orderlens import schema
 from orderlens.jobs import exploration, loading, publishing
 from orderlens.sources.archive import restore_files
 from orderlens.sources.extracts import ExtractFolder
-from orderlens.sources.warehouse import MissingTableError, Warehouse
+from orderlens.sources.warehouse import MissingTableError, UnfinishedReloadError, Warehouse
 from tests.stores import EXPORT, numbered
-from tests.support import assert_same_rows, rows_of, write_files
+from tests.support import Interrupted, assert_same_rows, interrupting, rows_of, write_files
 
 
 def extracts(spark, folder, **changed) -> ExtractFolder:
@@ -55,6 +55,17 @@ def test_nothing_is_written_if_a_table_has_no_file(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["in"]
 
 
+def test_nothing_is_published_from_a_store_whose_reload_was_stopped(spark, tmp_path):
+    store, output = str(tmp_path / "store"), str(tmp_path / "reports")
+    source = extracts(spark, tmp_path / "in")
+    with interrupting(Warehouse, "replace", after=True), pytest.raises(Interrupted):
+        loading.reload_store(source, store)
+    with pytest.raises(UnfinishedReloadError):
+        publishing.publish_reports(spark, store, output)
+    assert not (tmp_path / "reports").exists()
+    assert publishing.refresh(source, store, output).count() == 9
+
+
 def test_missing_tables_are_named(spark, tmp_path):
     (tmp_path / "half_written.parquet" / "_temporary").mkdir(parents=True)
     for name in ("absent", "half_written"):
