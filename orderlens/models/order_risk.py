@@ -36,11 +36,12 @@ def order_failure_model(
     """
     tables = open_store(spark, store)
     outcome = F.when(F.bool_or(is_failed()), 1).when(F.bool_or(is_delivered()), 0).cast("bigint")
-    orders = grouped(known(tables.orders, PURCHASED_AT), "order_id").agg(
+    orders = grouped(tables.orders, "order_id").agg(
         F.expr(f"date(min({PURCHASED_AT})) >= DATE '{cutoff}' AS is_new"),
         outcome.alias("is_failed"),
     )
-    orders = materialize(orders.withColumn("label", F.expr("if(is_new, NULL, is_failed)")))
+    dated = known(orders, "is_new")
+    orders = materialize(dated.withColumn("label", F.expr("if(is_new, NULL, is_failed)")))
     history = fitting.with_deviations(orders)
     described = materialize(
         orders.join(_item_features(tables, history), "order_id", "left").join(
@@ -54,7 +55,7 @@ def order_failure_model(
 
 
 def _item_features(tables: Tables, history: DataFrame) -> DataFrame:
-    """Per order, its number of items and the mean record of their products, categories and sellers."""
+    """Per order, its number of items and the mean record of their product, category and seller."""
     categories = grouped(tables.products, "product_id").agg(
         F.expr("min(product_category_name) AS category")
     )
