@@ -140,6 +140,7 @@ def query(spark: SparkSession, args: Arguments) -> DataFrame | None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The argument parser. Each subcommand is named and described by the function it runs."""
     parser = argparse.ArgumentParser("orderlens", description="Order analytics on Apache Spark.")
     parser.add_argument("--master", help="Spark master; by default spark-submit's or a local one")
     parser.add_argument("--rows", type=int, default=50, help="how many result rows to show")
@@ -221,4 +222,6 @@ def _option(function: Callable, text: str) -> tuple[str, object]:
         raise ValueError(f"{function.__name__} has no option {name}; it has {sorted(defaults)}")
     if isinstance(defaults[name], str):
         return name, value
-    return name, date.fromisoformat(value) if isinstance(defaults[name], date) else json.loads(value)
+    if isinstance(defaults[name], date):
+        return name, date.fromisoformat(value)
+    return name, json.loads(value)

@@ -16,6 +16,7 @@ def _files() -> dict[str, Path]:
 
 
 def has_sql_definition(name: str) -> bool:
+    """Whether SQL states a query's whole result; for models and estimates it can't."""
     return name in _files()
 
 

@@ -30,6 +30,13 @@ def percent_of(part: str, whole: str) -> Column:
     return F.expr(f"try_divide(100D * {part}, {whole})")
 
 
+def wilson_lower_bound(hits: str, trials: str, deviations: float) -> Column:
+    """The lowest true share from which ``hits`` in ``trials`` is within so many deviations."""
+    seen, size, square = F.col(hits).cast("double"), F.col(trials), deviations**2
+    margin = deviations * F.sqrt(seen * (size - seen) / size + square / 4)
+    return (seen + square / 2 - margin) / (size + square)
+
+
 def percent_label(value: str) -> Column:
     """A percentage as text with two decimals, such as ``12.50%``. Halves go up."""
     return F.expr(f"concat(cast(cast({value} AS decimal(38, 10)) AS decimal(30, 2)), '%')")

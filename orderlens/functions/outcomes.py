@@ -15,10 +15,12 @@ KNOWN_STATUSES = ("created", "approved", "processing", SHIPPED, DELIVERED, *FAIL
 
 
 def is_delivered(status: str = "order_status") -> Column:
+    """Whether an order was delivered; unknown for a null status."""
     return F.col(status) == DELIVERED
 
 
 def is_failed(status: str = "order_status", failed: Sequence[str] = FAILED_STATUSES) -> Column:
+    """Whether an order has one of the ``failed`` statuses; unknown for a null status."""
     return F.col(status).isin(*failed)
 
 

@@ -21,6 +21,7 @@ def named(name: str) -> Column:
 
 
 def is_valid(text: Column, data_type: str) -> Column:
+    """Whether ``text`` is a valid number or boolean of ``data_type``; unknown for null."""
     return text.rlike(VALID_TEXT[data_type])
 
 

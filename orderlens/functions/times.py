@@ -7,6 +7,7 @@ in the session's zone and shift them at daylight-saving changes; these functions
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86_400
 
 
@@ -26,6 +27,7 @@ def day_number(date: str) -> Column:
 
 
 def month_start(time: str) -> Column:
+    """The first day of the month."""
     return F.expr(f"trunc(date({time}), 'month')")
 
 

@@ -54,14 +54,12 @@ def explore(extracts: ExtractFolder, output: str, k: int = TOP_ROWS) -> DataFram
     """
     spark, tables = extracts.spark, Tables(extracts.read)
     # Every further use of a CSV table would parse it again, so the shared steps are stored.
-    products, records, starts = concurrently(
-        spark,
-        materialize,
-        [failures.product_rates(tables), customers.record_values(tables), _starts(extracts.records)],
-    )
+    shared = [failures.product_rates(tables), customers.record_values(tables), _starts(extracts)]
+    products, records, starts = concurrently(spark, materialize, shared)
+    names = starts.selectExpr("table_name", "explode(header) AS column_name")
     findings = {
         "previews": _first_rows(starts),
-        "column_names": starts.selectExpr("table_name", "explode(header) AS column_name").distinct(),
+        "column_names": names.distinct(),
         "order_statuses": tables.orders.select("order_status").distinct(),
         "products_without_outcome": failures.without_outcome(products),
     }
@@ -122,9 +120,9 @@ def _leaders(lists: Mapping[str, DataFrame], columns: list[str], k: int) -> Data
     return leaders.select("list_name", "position", *columns)
 
 
-def _starts(records: DataFrame) -> DataFrame:
+def _starts(extracts: ExtractFolder) -> DataFrame:
     """For each of a table's different headers, the first few header records and the first rows."""
-    sound = records.where(f"NOT {IS_MALFORMED}").withColumn("is_row", F.expr(IS_ROW))
+    sound = extracts.records.where(f"NOT {IS_MALFORMED}").withColumn("is_row", F.expr(IS_ROW))
     return _earliest(sound, ["table_name", "header", "is_row"])
 
 

@@ -73,7 +73,7 @@ def rebuild_summary_month(spark: SparkSession, store: str, output: str, month: s
 
 def write_status_history(spark: SparkSession, store: str, output: str) -> DataFrame:
     """Replace ``order_status_history``, which gives each order's status at any time."""
-    history = status_history(open_store(spark, store).updates)
+    history = status_history(open_store(spark, store).updates).drop("next_status")
     return Warehouse(spark, output).replace(HISTORY_TABLE, history)
 
 

@@ -1,5 +1,7 @@
 """Merging the status feed into the stored orders, so that a refresh needs no full reload."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from orderlens.sources.scratch import materialize, scratch_path
 from orderlens.sources.tables import open_store
 from orderlens.sources.warehouse import UNKNOWN_PARTITION, Warehouse
 
+log = logging.getLogger(__name__)
+
 PENDING_TABLE = "pending_orders"
 
 _IS_NEWER = "(latest.updated_at, latest.update_id) > (updated_at, update_id)"
@@ -45,9 +49,11 @@ class OrderBook:
         self.warehouse.replace(ORDERS, tracked, partition_by=MONTH)
 
     def exists(self) -> bool:
+        """Whether the book has been created."""
         return bool(self._unfinished_merge()) or self.warehouse.find(ORDERS) is not None
 
     def read(self) -> DataFrame:
+        """The orders with all their stored columns and the ones that the book keeps."""
         return self.warehouse.read(ORDERS)
 
     def merge(self, updates: DataFrame) -> None:
@@ -59,27 +65,19 @@ class OrderBook:
         self._finish_merge()
         stored = self.read()
         if "from_feed" not in stored.columns:
-            raise ValueError(f"The orders in {self.warehouse.root} weren't written by an order book")
+            raise ValueError(f"{self.warehouse.root} wasn't written by an order book")
         winners = winning_updates(updates).withColumnRenamed("customer_id", "announced_customer")
         changes = materialize(_effective_changes(stored, winners))
         months = [row[0] for row in changes.select(MONTH).distinct().collect()]
         if not months:
             return
-        matches = changes.where("is_stored").select(*winners.columns).distinct()
-        rewritten = join_summary(stored.where(F.col(MONTH).isin(months)), matches, "order_id", "left")
-        added = changes.where("is_stored IS NULL").withColumn("from_feed", F.lit(True))
-        merged = {
-            name: F.expr(f"if({_IS_NEWER}, latest.{name}, {name})")
-            for name in ("order_status", "updated_at", "update_id")
-        }
-        rows = rewritten.unionByName(added, allowMissingColumns=True).withColumns(
-            {**merged, "customer_id": F.expr(_MERGED_CUSTOMER)}
-        )
-        self.warehouse.replace(PENDING_TABLE, rows.to(stored.schema))
+        rows = _with_changes(stored.where(F.col(MONTH).isin(months)), changes)
+        self.warehouse.replace(PENDING_TABLE, rows)
         self._finish_merge()
+        log.info("Merged updates into %d months of %s", len(months), self.warehouse.root)
 
     def _unfinished_merge(self) -> str | None:
-        """If a complete pending table hasn't been applied, the path of the receipt that it lacks."""
+        """If a complete pending table hasn't been applied, the path of its missing receipt."""
         marker = f"{self.warehouse.path(PENDING_TABLE)}/{filesystem.COMMIT_MARKER}"
         stamp = filesystem.file_stamp(self.spark, marker)
         if stamp is None:
@@ -120,3 +118,19 @@ def _effective_changes(stored: DataFrame, winners: DataFrame) -> DataFrame:
         .select(*winners.columns, "is_stored", MONTH)
         .fillna(UNKNOWN_PARTITION, [MONTH])
     )
+
+
+def _with_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Stored rows after the :func:`_effective_changes`, and a row for each new order."""
+    matches = changes.where("is_stored").drop("is_stored", MONTH).distinct()
+    added = changes.where("is_stored IS NULL").withColumn("from_feed", F.lit(True))
+    newest = {
+        name: F.expr(f"if({_IS_NEWER}, latest.{name}, {name})")
+        for name in ("order_status", "updated_at", "update_id")
+    }
+    return (
+        join_summary(stored, matches, "order_id", "left")
+        .unionByName(added, allowMissingColumns=True)
+        .withColumns({**newest, "customer_id": F.expr(_MERGED_CUSTOMER)})
+        .to(stored.schema)
+    )

@@ -28,6 +28,7 @@ class Kpis:
 
     @classmethod
     def compute(cls, spark: SparkSession, tables: Tables) -> "Kpis":
+        """Run the payment joins and the item joins side by side, and store their totals."""
         plans = (customers.state_kpis, failures.category_rates)
         states, categories = concurrently(spark, lambda plan: materialize(plan(tables)), plans)
         return cls(

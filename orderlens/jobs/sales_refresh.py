@@ -94,7 +94,7 @@ class IncrementalSales:
 
 
 def incremental_sales_refresh(spark: SparkSession, store: str) -> DataFrame:
-    """Dry run that publishes sales per state and applies the whole feed: totals before and after."""
+    """Dry run of the incremental refresh: sales per state before and after the whole feed."""
     sales = IncrementalSales(spark, store, scratch_path(spark, "sales"))
     sales.publish()
     before = sales.read().selectExpr(STATE, "double(sales) AS sales_before")

@@ -44,7 +44,7 @@ def order_verdicts(tables: Tables) -> DataFrame:
 
 
 def validate_orders(spark: SparkSession, store: str, output: str) -> DataFrame:
-    """Write ``clean_orders``, each sound row once, and ``quarantined_orders``; return all verdicts."""
+    """Write ``clean_orders``, each sound row once, and ``quarantined_orders``; return both."""
     verdicts = materialize(order_verdicts(open_store(spark, store)))
     warehouse = Warehouse(spark, output)
     warehouse.replace("clean_orders", verdicts.where("verdict = 'ok'").drop("verdict", "copies"))
@@ -72,7 +72,9 @@ def screen_payment_files(spark: SparkSession, source: str, store: str, output: s
     marked = _mark_known(texts, open_store(spark, store).orders, "order_id")
     screened = materialize(marked.withColumn("reason", reason))
     accepted = csv_records.with_types(screened.where("reason IS NULL").select(*types), types)
-    rejected = known(screened, "reason").select(*place, "reason", "header", csv_records.field_texts())
+    rejected = known(screened, "reason").select(
+        *place, "reason", "header", csv_records.field_texts()
+    )
     warehouse = Warehouse(spark, output)
     warehouse.replace("accepted_payments", accepted)
     return warehouse.replace("quarantined_payments", rejected)

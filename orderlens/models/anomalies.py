@@ -26,7 +26,9 @@ SIGNALS = {
 NORMAL_IQR = 1.349
 
 
-def unusual_order_detection(spark: SparkSession, store: str, *, threshold: float = 3.5) -> DataFrame:
+def unusual_order_detection(
+    spark: SparkSession, store: str, *, threshold: float = 3.5
+) -> DataFrame:
     """Orders whose amount, number of payments, basket or unexplained balance is far from typical.
 
     Each size is scored by its distance above the median on a logarithmic scale, in robust standard
@@ -67,7 +69,8 @@ def _typical_sizes(orders: DataFrame) -> DataFrame:
     Sizes are counted in steps of 1%, of which there are a few thousand at most.
     """
     steps = (f"rint(100 * log1p({size})) / 100 AS {name}" for name, (size, _) in SIGNALS.items())
-    typical = f"struct(quartiles[1] AS median, (quartiles[2] - quartiles[0]) / {NORMAL_IQR} AS spread)"
+    spread = f"(quartiles[2] - quartiles[0]) / {NORMAL_IQR}"
+    typical = f"struct(quartiles[1] AS median, {spread} AS spread)"
     return (
         orders.selectExpr(*steps)
         .unpivot([], list(SIGNALS), "reason", "step")
@@ -80,12 +83,15 @@ def _typical_sizes(orders: DataFrame) -> DataFrame:
 
 
 def _described_orders(tables: Tables) -> DataFrame:
+    """One row per order id with its totals and one customer."""
     customers = grouped(tables.customers, "customer_id").agg(
         F.min(PERSON).alias(PERSON), F.min(STATE).alias(STATE)
     )
     orders = (
         grouped(tables.orders, "order_id")
-        .agg(F.expr("min(customer_id) AS customer_id"), F.bool_or(is_delivered()).alias("delivered"))
+        .agg(
+            F.min("customer_id").alias("customer_id"), F.bool_or(is_delivered()).alias("delivered")
+        )
         .join(item_totals(tables), "order_id", "left")
         .join(payment_totals(tables), "order_id", "left")
         .fillna(0, TOTALS)

@@ -1,13 +1,13 @@
 """Predicting product categories, so that products without one needn't drop out of reports."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators.grouping import grouped, known
+from orderlens.operators.grouping import grouped
 from orderlens.operators.joins import join_summary
 from orderlens.plans import facts
 from orderlens.schema import CATEGORY
@@ -22,6 +22,7 @@ PRODUCT_MEASURES = (
     "product_width_cm",
 )
 MEASURES = (*PRODUCT_MEASURES, "price")
+LABELS = ["product_id", "known_category"]
 # A seller is taken to have this many further products, spread like the whole catalogue.
 PRIOR_PRODUCTS = 2.0
 # The variance of a logarithmic measure within a category, before any product has been seen.
@@ -29,7 +30,7 @@ PRIOR_VARIANCE = 0.1
 
 
 def missing_category_model(spark: SparkSession, store: str) -> DataFrame:
-    """Each product's ``known_category``, if any, and the one that its size, price and seller suggest.
+    """Each product's ``known_category``, if any, and the one its size, price and seller suggest.
 
     The model is naive Bayes: logarithmic measures are normal within a category, and a seller tends
     to stay in the categories of their other products. It consists of sums only, so a product's own
@@ -37,20 +38,10 @@ def missing_category_model(spark: SparkSession, store: str) -> DataFrame:
     category, and agreement with the known ones is an honest measure of accuracy.
     """
     products = materialize(_described_products(open_store(spark, store)))
-    labelled = known(products, "known_category")
-    # One row per category of the translation table: the model's parameters.
-    classes = sorted(
-        labelled.groupBy("known_category")
-        .agg(
-            F.expr("count(*) AS products"),
-            _per_measure("count({0})", "counts"),
-            _per_measure("coalesce(sum({0}), 0)", "sums"),
-            _per_measure("coalesce(sum({0} * {0}), 0)", "squares"),
-        )
-        .collect()
-    )
+    labels = products.select(LABELS)
+    classes = _class_sums(products)
     if not classes:
-        return products.selectExpr("product_id", "known_category", "string(NULL) AS predicted_category")
+        return labels.withColumn("predicted_category", F.lit(None).cast("string"))
     names = F.lit([row.known_category for row in classes])
     indexed = products.withColumn("own", F.array_position(names, F.col("known_category")) - 1)
     ranges = (
@@ -60,22 +51,33 @@ def missing_category_model(spark: SparkSession, store: str) -> DataFrame:
         .agg(F.expr("collect_list(struct(own, count)) AS seller_range"))
     )
     scored = join_summary(indexed, ranges, "seller_id", "left").mapInArrow(
-        _classifier(classes), products.select("product_id", "known_category").schema.add("best", "long")
+        _classifier(classes), f"{labels.schema.toDDL()}, best int"
+    )
+    return scored.select(*LABELS, F.get(names, "best").alias("predicted_category"))
+
+
+def _class_sums(products: DataFrame) -> list[Row]:
+    """The model's parameters: one row per category of the translation table, in name order."""
+    sums = grouped(products, "known_category").agg(
+        F.expr("count(*) AS products"),
+        _per_measure("count({0})", "counts"),
+        _per_measure("coalesce(sum({0}), 0)", "sums"),
+        _per_measure("coalesce(sum({0} * {0}), 0)", "squares"),
     )
-    predicted = F.get(names, F.col("best").cast("int")).alias("predicted_category")
-    return scored.select("product_id", "known_category", predicted)
+    return sorted(sums.collect())
 
 
-def _per_measure(aggregate: str, name: str):
+def _per_measure(aggregate: str, name: str) -> Column:
     return F.expr(f"array({', '.join(map(aggregate.format, MEASURES))}) AS {name}")
 
 
-def _mean_logarithm(measure: str):
+def _mean_logarithm(measure: str) -> Column:
     """Null without a positive, finite value. Spark sorts NaN above infinity."""
     return F.expr(f"avg(if({measure} < double('Infinity'), ln({measure}), NULL)) AS {measure}")
 
 
 def _described_products(tables: Tables) -> DataFrame:
+    """One row per product with its logarithmic measures, main seller and known category."""
     sold = grouped(tables.items, "product_id").agg(_mean_logarithm("price"))
     main_sellers = (
         grouped(tables.items, "product_id", "seller_id")
@@ -93,7 +95,7 @@ def _described_products(tables: Tables) -> DataFrame:
     )
 
 
-def _classifier(classes: list[Row]):
+def _classifier(classes: list[Row]) -> Callable:
     """A batch function that gives each product its ``best`` class, or -1 if there is no other."""
     sizes, counts, sums, squares = (
         np.array([row[field] for row in classes], dtype=float)
@@ -126,7 +128,7 @@ def _classifier(classes: list[Row]):
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            labels = batch.select(["product_id", "known_category"])
-            yield labels.append_column("best", pa.array(best_classes(batch), pa.int64()))
+            best = pa.array(best_classes(batch), pa.int32())
+            yield batch.select(LABELS).append_column("best", best)
 
     return classify

@@ -79,7 +79,7 @@ def _seller_effect(category_effects: np.ndarray, share: float) -> Column:
 def _category_effects(
     sellers: DataFrame, current: np.ndarray, failures: np.ndarray, share: float
 ) -> np.ndarray:
-    """One pass: the seller effects that fit ``current``, then the category effects that fit those."""
+    """One pass: fit the seller effects to ``current``, then the category effects to those."""
     sums = (
         sellers.select(_seller_effect(current, share).alias("effect"), "range")
         .selectExpr("effect", "posexplode(range) AS (place, sold)")
@@ -101,7 +101,7 @@ def _category_effects(
 
 
 def _fixed_point(improve: Callable[[np.ndarray], np.ndarray], weights: np.ndarray) -> np.ndarray:
-    """Iterate from zero with Anderson acceleration, falling back to a plain step if that misleads."""
+    """Iterate from zero with Anderson acceleration, taking a plain step where that misleads."""
     point = np.zeros(len(weights))
     images, residuals = [], []
     for _ in range(MAX_PASSES):

@@ -105,19 +105,19 @@ def _market_pattern(history: DataFrame) -> DataFrame:
     first_day = f"least(greatest(min(day), -{PATTERN_DAYS}), -7)"
     calendar = history.selectExpr(f"explode(sequence({first_day}, -1)) AS day")
     limit = f"nullif({SPIKE_LIMIT} * median(sales) OVER (PARTITION BY weekday), 0)"
+    rhythm = "try_divide(avg(sales) OVER (PARTITION BY weekday), avg(sales) OVER ())"
+    last_week = "collect_list(if(day >= -7, struct(weekday, rhythm), NULL))"
     return (
         calendar.join(sum_by(history, ["day"], ["sales"]), "day", "left")
         .selectExpr("day", "pmod(day, 7) AS weekday", "greatest(double(sales), 0) AS sales")
         .withColumn("sales", F.expr(f"least(sales, {limit})"))
-        .withColumn(
-            "rhythm", F.expr("try_divide(avg(sales) OVER (PARTITION BY weekday), avg(sales) OVER ())")
-        )
+        .withColumn("rhythm", F.expr(rhythm))
         .withColumn("adjusted", F.expr("try_divide(sales, rhythm)"))
         .selectExpr(
             f"avg(adjusted) FILTER (WHERE day >= -{LEVEL_DAYS}) AS level",
             f"avg(day) FILTER (WHERE day >= -{LEVEL_DAYS}) AS centre",
             f"if(count(adjusted) > {LEVEL_DAYS}, regr_slope(adjusted, day), 0) AS trend",
-            "sort_array(collect_list(if(day >= -7, struct(weekday, rhythm), NULL))).rhythm AS rhythm",
+            f"sort_array({last_week}).rhythm AS rhythm",
         )
         .selectExpr("struct(*)")
     )

@@ -54,6 +54,7 @@ def recommend(owned: Baskets, k: int = TOP_ROWS) -> DataFrame:
 
 
 def _related_items(owned: Baskets) -> DataFrame:
+    """For each owned item, where its confident rules lead and with what ``score``."""
     rules = owned.frequent_pairs(MIN_SHARED_BUYERS).selectExpr(
         f"stack(2, item, partner, shared / (item_baskets + {PRIOR_BUYERS}),"
         f" partner, item, shared / (partner_baskets + {PRIOR_BUYERS})) AS (item, partner, score)"
@@ -63,7 +64,7 @@ def _related_items(owned: Baskets) -> DataFrame:
 
 
 def _popular_items(owned: Baskets, k: int) -> DataFrame:
-    """For a person with ``size`` items, the ``size + k`` most popular: ``k`` of them must be new."""
+    """For a person with ``size`` items, the ``size + k`` most popular, so that ``k`` are new."""
     ranked = rank_all(owned.supports, largest_first("baskets", "item"))
     firsts = f"sequence(0, size + {k - 1}, {POSITIONS_PER_ROW})"
     last = f"least(first + {POSITIONS_PER_ROW}, size + {k}) - 1"

@@ -16,7 +16,6 @@ from orderlens.operators.joins import join_summary
 from orderlens.operators.ranking import largest_first, top_k_per_group
 from orderlens.plans import facts
 from orderlens.plans.fulfilment import scored_reviews
-from orderlens.plans.sales import UNKNOWN_CATEGORY
 from orderlens.schema import CATEGORY
 from orderlens.sources.scratch import materialize
 from orderlens.sources.tables import Tables, open_store
@@ -58,7 +57,8 @@ def review_sentiment_model(
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS)
     rows = hashing.transform(reviews)
     is_new = F.expr(f"date(review_creation_date) >= DATE '{cutoff}'")
-    training, wanted = rows.where(~is_new).withColumnRenamed("is_negative", "label"), rows.where(is_new)
+    training = rows.where(~is_new).withColumnRenamed("is_negative", "label")
+    wanted = rows.where(is_new)
     probability = constant_probability(training)
     if probability is None:
         wanted = NaiveBayes(smoothing=WORD_SMOOTHING).fit(training).transform(wanted)
@@ -83,11 +83,12 @@ def review_complaint_topics(spark: SparkSession, store: str, *, topics: int = 6)
     ordered = join_summary(tables.items, listings, "product_id").select("order_id", CATEGORY)
     counts = (
         per_order.join(ordered.distinct(), "order_id", "left")
-        .groupBy(F.coalesce(CATEGORY, F.lit(UNKNOWN_CATEGORY)).alias("category"), "topic", "keywords")
+        .groupBy(facts.category_or_unknown(), "topic", "keywords")
         .agg(F.expr("sum(count) AS reviews"))
         .withColumn("share", F.expr("reviews / sum(reviews) OVER (PARTITION BY category)"))
     )
-    return top_k_per_group(counts, ["category"], largest_first("reviews", "topic"), topics).selectExpr(
+    ranked = top_k_per_group(counts, ["category"], largest_first("reviews", "topic"), topics)
+    return ranked.selectExpr(
         "category",
         "position",
         "topic",
@@ -103,7 +104,8 @@ def complaint_topics(reviews: DataFrame, topics: int) -> DataFrame:
 
     Latent Dirichlet allocation runs on the words that set low-scoring reviews apart from the rest.
     """
-    reviews = materialize(reviews.where("size(words) > 0").select("order_id", "is_negative", "words"))
+    worded = reviews.where("size(words) > 0")
+    reviews = materialize(worded.select("order_id", "is_negative", "words"))
     vocabulary = _complaint_words(reviews)
     if not vocabulary:
         return reviews.limit(0).selectExpr("order_id", "0L AS topic", "'' AS keywords")

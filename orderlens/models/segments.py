@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from orderlens.models.fitting import with_features
 from orderlens.operators.columns import as_double
-from orderlens.plans.customers import VALUE, purchase_habits
+from orderlens.plans.customers import VALUE
+from orderlens.plans.retention import purchase_habits
 from orderlens.session import concurrently
 from orderlens.sources.tables import open_store
 
@@ -30,7 +31,8 @@ def customer_segments(spark: SparkSession, store: str, *, segments: int = 5) ->
 
     def fit(seed: int) -> KMeansModel:
         # The block solver fails when there are fewer distinct points than segments.
-        return KMeans(featuresCol="point", k=segments, seed=seed, tol=0.01, solver="row").fit(points)
+        means = KMeans(featuresCol="point", k=segments, seed=seed, tol=0.01, solver="row")
+        return means.fit(points)
 
     models = concurrently(spark, fit, range(STARTS))
     best = min(models, key=lambda model: model.summary.trainingCost)

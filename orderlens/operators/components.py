@@ -12,9 +12,9 @@ from orderlens.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For a two-column list of edges, each linked ``node`` and the smallest ``component`` member."""
-    links = edges.toDF("a", "b").where("a != b")
-    links = materialize(links.selectExpr("greatest(a, b) AS node", "least(a, b) AS other").distinct())
+    """For a two-column list of edges, each linked ``node`` and its ``component``'s least node."""
+    links = edges.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
+    links = materialize(links.where("node != other").distinct())
     while not _is_star_forest(links):
         links = materialize(_small_star(_large_star(links)))
     members = links.selectExpr("explode(array(node, other)) AS node", "other AS component")

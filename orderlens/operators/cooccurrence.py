@@ -56,7 +56,7 @@ class Baskets:
         return materialize(self.lines.groupBy("item").agg(F.expr("count(*) AS baskets")))
 
     def frequent_pairs(self, min_shared: int) -> DataFrame:
-        """Each ``item`` and greater ``partner`` that are together in ``min_shared`` baskets or more.
+        """Each ``item`` and greater ``partner`` that share at least ``min_shared`` baskets.
 
         ``shared`` counts those baskets, and ``item_baskets`` and ``partner_baskets`` each one's
         own. Items defer ``min_shared - 1`` baskets, so the narrowest basket of a frequent pair is

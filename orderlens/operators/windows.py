@@ -5,6 +5,7 @@ in size. Windows run inside each slice. A second window over one summary row per
 supplies what the other slices of the same group contribute.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -28,8 +29,28 @@ def cut_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame
     )
 
 
+class WindowColumn(ABC):
+    """A window function that can be put together from its results on consecutive slices."""
+
+    @abstractmethod
+    def over(self, ordered: WindowSpec) -> Column:
+        """The function over an ordinary window."""
+
+    @abstractmethod
+    def slice_summary(self) -> Column:
+        """An aggregate that holds all that other slices need to know of this one."""
+
+    @abstractmethod
+    def from_other_slices(self, summary: str, slices: WindowSpec) -> Column:
+        """What a slice receives from the summaries of the group's other slices."""
+
+    @abstractmethod
+    def combine(self, own: str, carried: str) -> Column:
+        """The final value, from the one inside the slice and the one it received."""
+
+
 @dataclass(frozen=True)
-class RunningSum:
+class RunningSum(WindowColumn):
     """The sum of a non-null SQL expression from the group's first row through the current one."""
 
     value: str
@@ -56,7 +77,7 @@ class GroupSum(RunningSum):
 
 
 @dataclass(frozen=True)
-class Previous:
+class Previous(WindowColumn):
     """A non-null column's value in the row before; null for the group's first row."""
 
     column: str
@@ -84,7 +105,7 @@ class Next(Previous):
         return F.min_by(self.column, ROW)
 
 
-WindowColumns = Mapping[str, RunningSum | Previous]
+WindowColumns = Mapping[str, WindowColumn]
 
 
 def over_groups(

@@ -1,4 +1,4 @@
-"""What is bought together. An order's basket is its set of distinct products, whatever its status."""
+"""What is bought together. A basket is an order's distinct products, whatever its status."""
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from orderlens.sources.tables import Tables, open_store
 
 
 def order_baskets(tables: Tables) -> Baskets:
+    """The products of each order id in the items table."""
     rows = known(tables.items, "order_id", "product_id")
     return Baskets(rows.selectExpr("order_id AS basket", "product_id AS item"))
 

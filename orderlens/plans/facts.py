@@ -9,7 +9,7 @@ reduced forms below instead, which give the same sums without building those row
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.outcomes import FAILED_STATUSES, flag, is_delivered, is_failed
@@ -21,9 +21,11 @@ from orderlens.session import concurrently
 from orderlens.sources.tables import Tables, open_store
 
 OUTCOMES = ("is_failed", "is_delivered")
+UNKNOWN_CATEGORY = "(unknown)"
 
 
 def delivered_orders(tables: Tables) -> DataFrame:
+    """The order rows that count as sales."""
     return tables.orders.where(is_delivered())
 
 
@@ -81,6 +83,11 @@ def main_categories(tables: Tables) -> DataFrame:
     return grouped(product_categories(tables), "product_id").agg(F.min(CATEGORY).alias(CATEGORY))
 
 
+def category_or_unknown() -> Column:
+    """``category``: the English name, or a label that keeps rows without one in the totals."""
+    return F.coalesce(CATEGORY, F.lit(UNKNOWN_CATEGORY)).alias("category")
+
+
 def per_category(
     products: DataFrame, tables: Tables, by: Sequence[str] = (), measures: Sequence[str] = OUTCOMES
 ) -> DataFrame:

@@ -25,6 +25,7 @@ WATCHED_PRODUCTS = ("eb960b2bbc54ea8460c058a857d97099", "44c1046c91f56fef3660b1d
 
 
 def with_rate(counts: DataFrame) -> DataFrame:
+    """Add the failure rate to ``is_failed`` and ``is_delivered`` counts."""
     return counts.withColumn(RATE, failure_rate())
 
 
@@ -51,19 +52,8 @@ def product_rates(tables: Tables, failed: Sequence[str] = FAILED_STATUSES) -> Da
     return with_rate(product_counts(tables, failed))
 
 
-def most_failing(products: DataFrame, k: int = TOP_ROWS) -> DataFrame:
-    return top_k(products, largest_first(RATE, "product_id"), k)
-
-
-def never_failed(products: DataFrame, k: int = TOP_ROWS) -> DataFrame:
-    return top_k(products.where("is_failed = 0"), largest_first("is_delivered", "product_id"), k)
-
-
-def never_delivered(products: DataFrame, k: int = TOP_ROWS) -> DataFrame:
-    return top_k(products.where("is_delivered = 0"), largest_first("is_failed", "product_id"), k)
-
-
 def without_outcome(products: DataFrame) -> DataFrame:
+    """The counted products that have neither failed nor been delivered."""
     return products.where("is_failed = 0 AND is_delivered = 0")
 
 
@@ -95,19 +85,21 @@ def product_failure_rates(spark: SparkSession, store: str) -> DataFrame:
 
 def top_failing_products(spark: SparkSession, store: str, *, k: int = TOP_ROWS) -> DataFrame:
     """The ``k`` products with the highest failure rate, however few were sold."""
-    return most_failing(product_rates(open_store(spark, store)), k)
+    return top_k(product_rates(open_store(spark, store)), largest_first(RATE, "product_id"), k)
 
 
 def top_never_failed_products(spark: SparkSession, store: str, *, k: int = TOP_ROWS) -> DataFrame:
     """The ``k`` most delivered products among those that never failed."""
-    return never_failed(product_rates(open_store(spark, store)), k)
+    products = product_rates(open_store(spark, store)).where("is_failed = 0")
+    return top_k(products, largest_first("is_delivered", "product_id"), k)
 
 
 def top_never_delivered_products(
     spark: SparkSession, store: str, *, k: int = TOP_ROWS
 ) -> DataFrame:
     """The ``k`` most failed products among those that were never delivered."""
-    return never_delivered(product_rates(open_store(spark, store)), k)
+    products = product_rates(open_store(spark, store)).where("is_delivered = 0")
+    return top_k(products, largest_first("is_failed", "product_id"), k)
 
 
 def products_without_outcome(spark: SparkSession, store: str) -> DataFrame:

@@ -26,6 +26,7 @@ def purchase_month(time: str = PURCHASED_AT) -> Column:
 
 
 def item_totals(tables: Tables) -> DataFrame:
+    """Per order id, its number of items and their exact price and freight."""
     return grouped(tables.items, "order_id").agg(
         F.expr("count(*) AS item_count"),
         F.expr("coalesce(sum(price), 0) + coalesce(sum(freight_value), 0) AS items_total"),
@@ -33,13 +34,14 @@ def item_totals(tables: Tables) -> DataFrame:
 
 
 def payment_totals(tables: Tables) -> DataFrame:
+    """Per order id, its number of payments and their exact sum."""
     return grouped(tables.payments, "order_id").agg(
         F.expr("count(*) AS payment_count"), F.expr("coalesce(sum(payment_value), 0) AS paid_total")
     )
 
 
 def order_summaries(tables: Tables) -> DataFrame:
-    """Each order id with its month, outcome and totals. A failed version outweighs a delivered one."""
+    """Each order id with its month, outcome and totals. A failed version outweighs the others."""
     outcome = (
         F.when(F.bool_or(is_failed()), "failed")
         .when(F.bool_or(is_delivered()), "delivered")

@@ -25,16 +25,19 @@ FAILURE_RANKING_TITLE = "Product Categories with Above Average Failure Rate %s"
 
 
 def sales_bars(state_sales: DataFrame) -> DataFrame:
+    """One bar per state, highest sales first."""
     ranked = rank_summary(state_sales, largest_first("payment_value", STATE))
     return _bars(ranked, F.lit(SALES_TITLE), STATE, "payment_value")
 
 
 def customer_value_bars(state_values: DataFrame) -> DataFrame:
+    """One bar per state, highest mean lifetime value first."""
     ranked = rank_summary(state_values, largest_first("avg_customer_value", STATE))
     return _bars(ranked, F.lit(CUSTOMER_VALUE_TITLE), STATE, "avg_customer_value")
 
 
 def scaled_metric_bars(state_values: DataFrame) -> DataFrame:
+    """Two bars per state, each scaled to its series' maximum, highest mean value first."""
     scaled = scale_by_max(state_values, *customers.STATE_METRICS)
     ranked = rank_summary(scaled, largest_first("avg_customer_value", STATE))
     metrics = customers.long_metrics(ranked, "position", STATE)
@@ -43,10 +46,12 @@ def scaled_metric_bars(state_values: DataFrame) -> DataFrame:
 
 
 def failure_threshold_bars(category_rates: DataFrame) -> DataFrame:
+    """One bar per category above the average rate, lowest first."""
     return _failure_bars(category_rates, FAILURE_THRESHOLD_TITLE, smallest_first(RATE, CATEGORY))
 
 
 def failure_ranking_bars(category_rates: DataFrame) -> DataFrame:
+    """One bar per category above the average rate, highest first."""
     return _failure_bars(category_rates, FAILURE_RANKING_TITLE, largest_first(RATE, CATEGORY))
 
 

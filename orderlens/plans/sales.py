@@ -13,8 +13,6 @@ from orderlens.plans import facts
 from orderlens.schema import CATEGORY, PERSON, PURCHASED_AT, STATE
 from orderlens.sources.tables import Tables, open_store
 
-UNKNOWN_CATEGORY = "(unknown)"
-
 
 def state_sales(tables: Tables) -> DataFrame:
     """The exact ``payment_value`` total of each state that has a delivered order."""
@@ -113,6 +111,6 @@ def category_sales_allocation(spark: SparkSession, store: str) -> DataFrame:
     return (
         orders.join(paid, "order_id", "left")
         .join(shares, "order_id", "left")
-        .groupBy(F.coalesce(CATEGORY, F.lit(UNKNOWN_CATEGORY)).alias("category"))
+        .groupBy(facts.category_or_unknown())
         .agg(F.expr("sum(coalesce(payment_value, 0) * coalesce(share, 1D)) AS sales"))
     )

@@ -3,15 +3,10 @@ WITH paid AS (
     FROM (SELECT DISTINCT order_id FROM {{delivered_order_rows}} WHERE order_id IS NOT NULL)
     LEFT JOIN order_payments_dataset USING (order_id)
     GROUP BY ALL
-), categories AS (
-    SELECT product_id, min(product_category_name_english) AS name
-    FROM products_dataset
-    JOIN product_category_name_translation USING (product_category_name)
-    GROUP BY ALL
 ), shares AS (
     SELECT order_id, name, price::DOUBLE / sum(price) OVER (PARTITION BY order_id) AS part
     FROM order_items_dataset
-    LEFT JOIN categories USING (product_id)
+    LEFT JOIN {{main_categories}} USING (product_id)
     WHERE price > 0
 )
 SELECT coalesce(name, '(unknown)') AS category, sum(amount * coalesce(part, 1)) AS sales

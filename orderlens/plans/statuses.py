@@ -5,9 +5,10 @@ Updates are ordered by when the status changed and then by ``update_id``, never
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlens.functions.times import SECONDS_PER_HOUR, seconds_between
 from orderlens.operators.grouping import known
 from orderlens.operators.skew import hot_keys
 from orderlens.operators.windows import (
@@ -18,6 +19,7 @@ from orderlens.operators.windows import (
     over_groups,
     over_slices,
 )
+from orderlens.sources.tables import open_store
 
 
 def usable_updates(updates: DataFrame) -> DataFrame:
@@ -79,7 +81,31 @@ def status_history(updates: DataFrame) -> DataFrame:
     starts = windowed(messages, order, {"previous": Previous("order_status")}).where(
         "previous IS DISTINCT FROM order_status"
     )
-    runs = windowed(starts, order, {"version": RunningSum("1"), "valid_to": Next("updated_at")})
-    return runs.selectExpr(
-        "order_id", "version", "order_status", "updated_at AS valid_from", "valid_to"
+    following = {
+        "version": RunningSum("1"),
+        "valid_to": Next("updated_at"),
+        "next_status": Next("order_status"),
+    }
+    return windowed(starts, order, following).selectExpr(
+        "order_id", "version", "order_status", "updated_at AS valid_from", "valid_to", "next_status"
+    )
+
+
+def status_transitions(spark: SparkSession, store: str) -> DataFrame:
+    """Where orders go from each status, and after how long: the steps at which they stall or fail.
+
+    ``share`` is a step's part in all that start from its status. A null ``to_status`` stands for
+    the orders that are still there.
+    """
+    history = status_history(open_store(spark, store).updates)
+    stay = F.sum(seconds_between("valid_from", "valid_to")).cast("double") / F.count("*")
+    leaving = F.sum(F.count("*")).over(Window.partitionBy("from_status"))
+    return (
+        history.withColumnsRenamed({"order_status": "from_status", "next_status": "to_status"})
+        .groupBy("from_status", "to_status")
+        .agg(
+            F.count("*").alias("transitions"),
+            (F.count("*") / leaving).alias("share"),
+            (stay / SECONDS_PER_HOUR).alias("avg_hours"),
+        )
     )

@@ -35,6 +35,7 @@ class BatchTable:
         return sorted(number for number in numbers if before is None or number < before)
 
     def write(self, batch: int, rows: DataFrame) -> None:
+        """Store a batch, in place of whatever an earlier attempt left under its number."""
         writer = rows.to(StructType.fromDDL(self.columns)).write.mode("overwrite")
         writer.options(**filesystem.WITH_COMMIT_MARKER).parquet(self._folder(batch))
 

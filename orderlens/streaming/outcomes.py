@@ -39,6 +39,7 @@ class CategoryFailureRates(StreamJob):
         )
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
+        """Add the batch's moves between outcomes to the previous counts."""
         moves = self._ledger.advance(batch, rows).select(
             "order_id",
             (flag(is_failed()) - flag(is_failed("previous_status"))).alias("is_failed"),
@@ -49,6 +50,7 @@ class CategoryFailureRates(StreamJob):
         self._rates.write(batch, with_rate(sum_by(counts, [CATEGORY], facts.OUTCOMES)))
 
     def read(self) -> DataFrame:
+        """Counts and rate per category."""
         return self._rates.latest()
 
 
@@ -72,6 +74,7 @@ class HourlyOutcomes(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        """Drop repeated messages and keep running counts per hour."""
         late = F.expr(f"received_at - updated_at > INTERVAL {self._late_after_hours} HOURS")
         return (
             known(stream, "updated_at")
@@ -86,9 +89,11 @@ class HourlyOutcomes(StreamJob):
         )
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
+        """Store the hours whose counts changed."""
         self._hours.upsert(batch, rows)
 
     def read(self) -> DataFrame:
+        """The counts of every hour that has had an update."""
         return self._hours.read()
 
 
@@ -116,6 +121,7 @@ class OverdueShipments(StreamJob):
         )
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
+        """Reassess the batch's orders, and flag the others whose time has now run out."""
         self._milestones.write(batch, _milestones(rows))
         history = self._milestones.read()
         touched = known(self._milestones.read([batch]), "order_id").select("order_id").distinct()
@@ -134,6 +140,7 @@ class OverdueShipments(StreamJob):
         )
 
     def read(self) -> DataFrame:
+        """The overdue shipments, with the time of their late outcome if there was one."""
         return self._watchlist.read().where("overdue").drop("overdue")
 
 

@@ -51,7 +51,9 @@ class PaymentFileIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.payments = BatchTable(spark, f"{output}/payments", f"file_path string, {ddl(PAYMENTS)}")
+        self.payments = BatchTable(
+            spark, f"{output}/payments", f"file_path string, {ddl(PAYMENTS)}"
+        )
         self.malformed = BatchTable(
             spark,
             f"{output}/malformed_records",
@@ -59,6 +61,7 @@ class PaymentFileIngest(StreamJob):
         )
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
+        """Parse the batch's files and store their rows and their malformed records."""
         paths = [file.path for file in rows.collect()]
         if paths:
             records = CsvFiles(self.spark, paths, F.lit(PAYMENTS)).records([PAYMENTS])
@@ -66,6 +69,7 @@ class PaymentFileIngest(StreamJob):
             self.payments.write(batch, as_rows(records, COLUMNS[PAYMENTS], keep=["file_path"]))
 
     def read(self) -> DataFrame:
+        """Every loaded payment with its file and batch."""
         return self.payments.read()
 
 
@@ -90,6 +94,7 @@ class LifetimeValues(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        """Keep running totals of the payments per buyer and state."""
         orders = facts.delivered_orders(self._tables).withColumn("copies", F.lit(1))
         placed = facts.with_customers(orders, self._tables, [STATE, PERSON], ["copies"])
         buyers = materialize(sum_by(placed, ["order_id", STATE, PERSON], ["copies"]))
@@ -103,9 +108,11 @@ class LifetimeValues(StreamJob):
         )
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
+        """Store the people whose totals changed."""
         self._values.upsert(batch, rows)
 
     def read(self) -> DataFrame:
+        """Payment count and lifetime value of everyone who has paid."""
         return as_double(self._values.read(), VALUE)
 
 
@@ -114,7 +121,9 @@ def stream_payment_file_ingest(spark: SparkSession, store: str) -> DataFrame:
     folder = restored_folder(spark, store, INCOMING)
     files = payment_file_stream(spark, folder, replay_batch_size(spark, f"{folder}/*.csv"))
     loaded = PaymentFileIngest(spark, scratch_path(spark, "ingest")).catch_up(files)
-    totals = loaded.groupBy("file_path").agg(F.expr("count(*) AS row_count"), total("payment_value"))
+    totals = loaded.groupBy("file_path").agg(
+        F.expr("count(*) AS row_count"), total("payment_value")
+    )
     return as_double(totals, "payment_value")
 
 

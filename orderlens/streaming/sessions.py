@@ -36,13 +36,15 @@ class PurchaseSessions(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        """Each person's purchases, each only the first time it is seen."""
         records = known(self._tables.customers, "customer_id", PERSON)
         people = materialize(records.select("customer_id", PERSON).distinct())
-        busiest = hot_keys(self._tables.orders, "customer_id")
-        orders = join_salted(known(stream, "order_id", PURCHASED_AT), people, "customer_id", busiest)
+        hot = hot_keys(self._tables.orders, "customer_id")
+        orders = join_salted(known(stream, "order_id", PURCHASED_AT), people, "customer_id", hot)
         return orders.select(PERSON, "order_id", PURCHASED_AT).dropDuplicates()
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
+        """Merge the new purchases into their buyers' stored sessions."""
         slots = rows.groupBy(PERSON, slot_start(PURCHASED_AT, self._gap_minutes).alias("slot")).agg(
             F.min(PURCHASED_AT).alias("session_start"),
             F.max(PURCHASED_AT).alias("session_end"),
@@ -56,6 +58,7 @@ class PurchaseSessions(StreamJob):
             self._sessions.upsert(batch, self._merge(spans))
 
     def read(self) -> DataFrame:
+        """Every session so far, the open ones included."""
         return self._sessions.read()
 
     def _merge(self, spans: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from orderlens.functions.outcomes import KNOWN_STATUSES
 from orderlens.plans.failures import WATCHED_PRODUCTS
 from orderlens.sources.csv_records import MISSING_TOKENS
 
+BAD_NUMBERS = ("12,50", "3x", " 7", "1e3", "1.234", "5\n")
+
 
 def rows(text: str) -> list[tuple]:
     """Rows written as ``a,b; c,-``, where ``-`` is null."""
@@ -84,7 +86,9 @@ def messy_shop(seed: int, orders: int = 150) -> dict[str, list[tuple]]:
         "dataset/orders_dataset-7.CSV": "order_id\nupper\n",
         "dataset/orders_dataset-8.csv": "",
         "dataset/orders_dataset-9.csv": "order_status,order_id",
-        "dataset/sellers_dataset-9.csv": "seller_id,is.open,rating,unused\n007,TRUE,1e3,\n8,false,+.5,",
+        "dataset/sellers_dataset-9.csv": (
+            "seller_id,is.open,rating,unused\n007,TRUE,1e3,\n8,false,+.5,"
+        ),
         "dataset/_notes [1].csv": "\N{BYTE ORDER MARK}a\n",
     }
     for table in schema.EXTRACT_TABLES:
@@ -131,11 +135,12 @@ def csv_text(rng: random.Random, table: str, records: list[tuple]) -> str:
         elif fault < 0.06:
             fields.pop()
         elif fault < 0.09:
-            fields[rng.randrange(len(fields))] = rng.choice(["12,50", "3x", " 7", "1e3", "1.234", "5\n"])
+            fields[rng.randrange(len(fields))] = rng.choice(BAD_NUMBERS)
         elif fault < 0.12:
             text.write(rng.choice(["\n", "\r\n"]))
         quoting = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-        csv.writer(text, quoting=quoting, lineterminator=rng.choice(["\n", "\r\n"])).writerow(fields)
+        line_end = rng.choice(["\n", "\r\n"])
+        csv.writer(text, quoting=quoting, lineterminator=line_end).writerow(fields)
     return text.getvalue().rstrip("\r\n") + rng.choice(["", "\n"])
 
 

@@ -69,6 +69,11 @@ def run_sql(store: str, sql: str) -> duckdb.DuckDBPyConnection:
     return connection.execute(sql)
 
 
+def defined_rows(name: str, store: str) -> list[tuple]:
+    """The rows of one of the library's SQL definitions."""
+    return run_sql(store, sql_definition(name)).fetchall()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(row) for row in frame.collect()]
 

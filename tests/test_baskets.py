@@ -1,18 +1,17 @@
 """Basket analysis against brute force."""
 
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import combinations, permutations
 
 import numpy as np
 import pytest
 
-from orderlens.definitions import sql_definition
 from orderlens.operators.centrality import basket_pagerank
 from orderlens.operators.components import connected_components
 from orderlens.operators.cooccurrence import Baskets
 from orderlens.plans import baskets
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, defined_rows, rows_of
 
 STORES = ("messy", "sample", "empty")
 
@@ -89,10 +88,10 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
 
 @pytest.mark.parametrize("store", STORES)
 def test_product_groups(spark, stores, store):
-    pairs = run_sql(stores[store], sql_definition("product_pairs")).fetchall()
+    pairs = defined_rows("product_pairs", stores[store])
     links = [(a, b) for a, b, n, na, nb, _ in pairs if n >= 2 and 50 * n >= na + nb - n]
-    ordered = "SELECT product_id FROM order_items_dataset WHERE order_id || product_id IS NOT NULL"
-    groups = smallest_reachable([row[0] for row in run_sql(stores[store], ordered).fetchall()], links)
+    products = [product for (product,) in defined_rows("ordered_products", stores[store])]
+    groups = smallest_reachable(products, links)
     sizes = Counter(groups.values())
     expected = [(product, group, sizes[group]) for product, group in groups.items()]
     assert_same_rows(rows_of(baskets.copurchase_product_groups(spark, stores[store])), expected)
@@ -100,7 +99,7 @@ def test_product_groups(spark, stores, store):
 
 @pytest.mark.parametrize("store", STORES)
 def test_product_rank_solves_the_pagerank_equations(spark, stores, store):
-    pairs = run_sql(stores[store], sql_definition("product_pairs")).fetchall()
+    pairs = defined_rows("product_pairs", stores[store])
     found = rows_of(baskets.copurchase_product_rank(spark, stores[store]))
     assert_same_rows(found, exact_pagerank(pairs), tolerance=1e-7)
 
@@ -114,19 +113,12 @@ def test_cutting_lines_into_shards_changes_no_score(mostly_wide, random_baskets)
 
 @pytest.mark.parametrize("store", STORES)
 def test_frequent_category_sets(spark, stores, store):
-    listed = """
-        SELECT order_id, product_category_name_english FROM order_items_dataset
-        JOIN products_dataset USING (product_id)
-        JOIN product_category_name_translation USING (product_category_name)
-        WHERE order_id IS NOT NULL"""
-    orders = defaultdict(set)
-    for order, category in run_sql(stores[store], listed).fetchall():
-        orders[order].add(category)
-    names = sorted(set().union(*orders.values()))
+    orders = [set(listed) for (listed,) in defined_rows("category_baskets", stores[store])]
+    names = sorted(set().union(*orders))
     expected, candidates = [], [[name] for name in names]
     while candidates:
         chosen = candidates.pop()
-        count = sum(basket.issuperset(chosen) for basket in orders.values())
+        count = sum(basket.issuperset(chosen) for basket in orders)
         if count >= 5 and 500 * count >= len(orders):
             expected.append(("|".join(chosen), len(chosen), count, count / len(orders)))
             candidates += [[*chosen, name] for name in names if name > chosen[-1]]

@@ -13,7 +13,8 @@ def test_refresh_from_single_files_then_query_the_store(spark, tmp_path, capsys)
     store, reports, saved = (str(tmp_path / name) for name in ("store", "reports", "saved"))
     assert main(["refresh", "--single-files", source, store, reports], spark) == 0
     assert "Sales_by_region" in capsys.readouterr().out
-    assert main(["query", "top_states_by_sales", store, "--set", "k=1", "--save", saved], spark) == 0
+    options = ["--set", "k=1", "--save", saved]
+    assert main(["query", "top_states_by_sales", store, *options], spark) == 0
     assert rows_of(spark.read.parquet(saved)) == [(0, "SP", 10.5)]
     assert main(["query", "monthly_sales_by_state", store], spark) == 0
     assert "2024-01-01" in capsys.readouterr().out
@@ -28,7 +29,7 @@ def test_refresh_from_single_files_then_query_the_store(spark, tmp_path, capsys)
         (["stream", "sessions", "{0}", "{0}/out"], "needs --store"),
     ],
 )
-def test_mistakes_end_in_a_message_and_a_failing_status(spark, tmp_path, capsys, arguments, message):
+def test_mistakes_end_in_a_message_and_status_1(spark, tmp_path, capsys, arguments, message):
     assert main([argument.format(tmp_path) for argument in arguments], spark) == 1
     assert message in capsys.readouterr().err
 

@@ -135,5 +135,10 @@ def test_headers_are_listed_for_csv_files_directly_in_the_folder(spark, tmp_path
         "deeper/e.csv": "below\n",
     }
     folder = write_files(tmp_path / "with space", files)
-    expected = [("a.csv", 0, "x\ny"), ("a.csv", 1, " NA"), ("a.csv", 2, ""), ("_b 100%.csv", 0, "only")]
+    expected = [
+        ("a.csv", 0, "x\ny"),
+        ("a.csv", 1, " NA"),
+        ("a.csv", 2, ""),
+        ("_b 100%.csv", 0, "only"),
+    ]
     assert_same_rows(rows_of(list_headers(spark, folder)), expected)

@@ -5,16 +5,8 @@ from collections import defaultdict
 
 import pytest
 
-from orderlens.definitions import sql_definition
 from orderlens.plans import estimates
-from tests.support import run_sql, sample_store
-
-BUYERS = """(
-    SELECT customer_state AS state, customer_unique_id AS person,
-           order_purchase_timestamp::DATE AS bought
-    FROM orders_dataset JOIN customers_dataset USING (customer_id)
-    WHERE order_status = 'delivered' AND state IS NOT NULL AND person IS NOT NULL
-)"""
+from tests.support import defined_rows, sample_store
 
 
 @pytest.fixture(params=["messy", "empty", "sf0.1"])
@@ -29,21 +21,18 @@ def assert_within(found, exact, slack):
 
 
 def test_customers_per_state(spark, store):
-    exact = run_sql(store, f"SELECT state, count(DISTINCT person) FROM {BUYERS} GROUP BY ALL")
-    assert_within(estimates.approx_customer_count_by_state(spark, store).collect(), exact.fetchall(), 2)
+    found = estimates.approx_customer_count_by_state(spark, store).collect()
+    assert_within(found, defined_rows("exact_customer_count_by_state", store), 2)
 
 
 def test_rolling_active_customers(spark, store):
-    window = "PARTITION BY state ORDER BY bought RANGE INTERVAL 29 DAYS PRECEDING"
-    exact = f"""SELECT DISTINCT state, bought, count(DISTINCT person) OVER ({window})
-                FROM {BUYERS} WHERE bought IS NOT NULL"""
     found = estimates.approx_rolling_active_customers(spark, store).collect()
-    assert_within(found, run_sql(store, exact).fetchall(), 3)
+    assert_within(found, defined_rows("exact_rolling_active_customers", store), 3)
 
 
 def test_value_quantiles(spark, store):
     values = defaultdict(list)
-    for state, _, value in run_sql(store, sql_definition("customer_lifetime_value")).fetchall():
+    for state, _, value in defined_rows("customer_lifetime_value", store):
         values[state].append(value)
     found = estimates.approx_customer_value_quantiles(spark, store).collect()
     assert len(found) == 5 * len(values)
@@ -57,10 +46,7 @@ def test_value_quantiles(spark, store):
 
 @pytest.mark.parametrize("one_in", [1000, 100])
 def test_frequent_failed_products(spark, store, one_in):
-    failed = """SELECT product_id, count(*) FROM orders_dataset JOIN order_items_dataset USING (order_id)
-                WHERE order_status IN ('canceled', 'unavailable') AND product_id IS NOT NULL
-                GROUP BY ALL"""
-    exact = dict(run_sql(store, failed).fetchall())
+    exact = dict(defined_rows("exact_failed_items_by_product", store))
     total = sum(exact.values())
     found = estimates.approx_frequent_failed_products(spark, store, one_in=one_in).collect()
     assert {row.product_id for row in found} >= {p for p, n in exact.items() if n * one_in >= total}

@@ -10,7 +10,6 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from orderlens import schema
-from orderlens.definitions import sql_definition
 from orderlens.models.anomalies import unusual_order_detection
 from orderlens.models.categories import missing_category_model
 from orderlens.models.delivery import delivery_time_model
@@ -20,49 +19,18 @@ from orderlens.models.order_risk import order_failure_model
 from orderlens.models.recommendations import product_recommendations
 from orderlens.models.reviews import review_complaint_topics, review_sentiment_model
 from orderlens.models.segments import customer_segments
-from tests.stores import items, messy_shop, payments, rows
-from tests.support import assert_same_rows, rows_of, run_sql, sample_store, write_store
+from tests.stores import items, messy_shop, rows
+from tests.support import assert_same_rows, defined_rows, rows_of, sample_store, write_store
 
 CUTOFF = datetime(2024, 10, 1)
-SALES = f"""(
-    SELECT customer_unique_id AS person, customer_state AS state, coalesce(payment_value, 0) AS paid,
-           order_purchase_timestamp::DATE AS bought
-    FROM ({sql_definition("payments_with_customers")}) WHERE bought IS NOT NULL
-)"""
-PURCHASES = """
-    SELECT DISTINCT customer_unique_id, product_id, order_purchase_timestamp < '2024-10-01' AS past
-    FROM orders_dataset JOIN order_items_dataset USING (order_id)
-    JOIN customers_dataset USING (customer_id)
-    WHERE order_status = 'delivered' AND customer_unique_id || product_id || past IS NOT NULL"""
-
-# For each predictor, its rows without the prediction, which is the last column.
+# For each predictor, the definition of its rows without the prediction, which is the last column.
 KNOWN_PARTS = {
-    order_failure_model: """
-        SELECT order_id, CASE WHEN bool_or(order_status IN ('canceled', 'unavailable')) THEN 1
-                              WHEN bool_or(order_status = 'delivered') THEN 0 END
-        FROM orders_dataset WHERE order_id IS NOT NULL
-        GROUP BY order_id HAVING min(order_purchase_timestamp) >= '2024-10-01'""",
-    delivery_time_model: """
-        SELECT order_id, (epoch_us(min(order_delivered_customer_date))
-                          - epoch_us(min(order_purchase_timestamp))) / 86400e6 AS taken
-        FROM orders_dataset WHERE order_id IS NOT NULL AND order_status = 'delivered'
-        GROUP BY order_id HAVING taken >= 0 AND min(order_purchase_timestamp) >= '2024-10-01'""",
-    customer_value_forecast: f"""
-        SELECT person, sum(if(bought < '2024-10-01', paid, 0))::DOUBLE,
-               sum(if(bought BETWEEN '2024-10-01' AND '2024-12-31', paid, 0))::DOUBLE
-        FROM {SALES} WHERE person IS NOT NULL GROUP BY person HAVING min(bought) < '2024-10-01'""",
-    state_sales_forecast: f"""
-        SELECT state, bought, coalesce(sum(paid), 0)::DOUBLE
-        FROM (SELECT DISTINCT state, DATE '2024-11-01' + unnest(range(28))::INT AS bought
-              FROM {SALES} s WHERE state IS NOT NULL AND s.bought < '2024-11-01')
-        LEFT JOIN {SALES} USING (state, bought) GROUP BY ALL""",
-    review_sentiment_model: """
-        SELECT review_id, order_id, (review_score <= 2)::BIGINT FROM order_reviews_dataset
-        WHERE review_score BETWEEN 1 AND 5 AND review_comment_message IS NOT NULL
-          AND review_creation_date >= '2024-10-01'""",
-    customer_segments: f"""
-        SELECT * EXCLUDE (r_score, f_score, m_score)
-        FROM ({sql_definition("customer_rfm_scores")})""",
+    order_failure_model: "orders_to_score",
+    delivery_time_model: "deliveries_to_predict",
+    customer_value_forecast: "customers_to_forecast",
+    state_sales_forecast: "state_days_to_forecast",
+    review_sentiment_model: "reviews_to_score",
+    customer_segments: "customers_to_segment",
 }
 
 
@@ -83,7 +51,7 @@ def area_under_curve(labels: pd.Series, scores: pd.Series) -> float:
 
 def purchases_by_person(store, past: bool) -> dict[str, set]:
     owned = {}
-    for person, product, is_past in run_sql(store, PURCHASES).fetchall():
+    for person, product, is_past in defined_rows("products_by_buyer", store):
         if is_past == past:
             owned.setdefault(person, set()).add(product)
     return owned
@@ -93,7 +61,7 @@ def purchases_by_person(store, past: bool) -> dict[str, set]:
 @pytest.mark.parametrize("query", KNOWN_PARTS)
 def test_every_wanted_row_gets_a_usable_prediction(spark, stores, query, store):
     found = rows_of(query(spark, stores[store]))
-    expected = run_sql(stores[store], KNOWN_PARTS[query]).fetchall()
+    expected = defined_rows(KNOWN_PARTS[query], stores[store])
     assert_same_rows([row[:-1] for row in found], expected)
     assert all(0 <= row[-1] < np.inf for row in found)
 
@@ -103,14 +71,19 @@ def test_predictions_ignore_what_happens_after_the_cutoff(spark, stores, tmp_pat
     earlier = {order[0] for order in shop[schema.ORDERS] if not order[3] or order[3] < CUTOFF}
     swap = {"delivered": "canceled", "canceled": "delivered"}
 
-    def later(table_name, change):
-        changed = [row if row[0] in earlier else change(*row) for row in shop[table_name]]
-        return {table_name: changed}
+    def later(name, place, change):
+        """A table in which one column is changed for the orders from the cutoff on."""
+        return {
+            name: [
+                row if row[0] in earlier else (*row[:place], change(row[place]), *row[place + 1 :])
+                for row in shop[name]
+            ]
+        }
 
     changes = {
-        order_failure_model: later(schema.ORDERS, lambda *o: (*o[:2], swap.get(o[2]), *o[3:])),
-        delivery_time_model: later(schema.ORDERS, lambda *o: (*o[:6], o[6] and o[6] + timedelta(9))),
-        customer_value_forecast: later(schema.PAYMENTS, lambda *payment: (*payment[:4], 777)),
+        order_failure_model: later(schema.ORDERS, 2, swap.get),
+        delivery_time_model: later(schema.ORDERS, 6, lambda time: time and time + timedelta(9)),
+        customer_value_forecast: later(schema.PAYMENTS, 4, lambda amount: 777),
     }
     for query, change in changes.items():
         store = write_store(tmp_path / query.__name__, {**shop, **change})
@@ -119,6 +92,12 @@ def test_predictions_ignore_what_happens_after_the_cutoff(spark, stores, tmp_pat
         assert before and {key: after[key] for key in before} == pytest.approx(before, rel=1e-4)
 
 
+def test_an_undated_version_of_an_order_counts_in_its_outcome(spark, tmp_path):
+    orders = rows("o1,c1,delivered,2024-11-01; o1,c1,canceled,-; o2,c1,canceled,-")
+    found = order_failure_model(spark, write_store(tmp_path, {schema.ORDERS: orders}))
+    assert rows_of(found.select("order_id", "is_failed")) == [("o1", 1)]
+
+
 def test_order_failures_are_ranked_and_calibrated(spark, large_store):
     spark.range(1).observe(Observation(), F.count("id")).collect()
     found = table(spark, order_failure_model, large_store).dropna()
@@ -140,12 +119,15 @@ def test_the_best_forecast_customers_bring_most_of_the_money(spark, large_store)
 
 
 def test_state_forecasts_beat_repeating_last_week(spark, large_store):
-    last_week = f"""SELECT state, isodow(bought), sum(paid)::DOUBLE FROM {SALES}
-                    WHERE bought BETWEEN '2024-10-25' AND '2024-10-31' GROUP BY ALL"""
-    repeated = {row[:2]: row[2] for row in run_sql(large_store, last_week).fetchall()}
-    found = state_sales_forecast(spark, large_store).collect()
-    error = sum(abs(actual - predicted) for _, _, actual, predicted in found)
-    naive = sum(abs(sold - repeated.get((state, day.isoweekday()), 0)) for state, day, sold, _ in found)
+    last_week = {
+        (state, day.weekday()): sales
+        for state, day, sales in defined_rows("daily_state_sales", large_store)
+        if "2024-10-25" <= day.isoformat() <= "2024-10-31"
+    }
+    error = naive = 0
+    for state, day, actual, predicted in state_sales_forecast(spark, large_store).collect():
+        error += abs(actual - predicted)
+        naive += abs(actual - last_week.get((state, day.weekday()), 0))
     assert error < 0.8 * naive
 
 
@@ -161,11 +143,11 @@ def test_segments_are_tight(spark, large_store):
 def test_recommendations_beat_the_best_sellers(spark, large_store):
     owned, later = (purchases_by_person(large_store, past) for past in (True, False))
     popular = pd.Series([p for products in owned.values() for p in products]).value_counts().index
-    plain_hits = sum(
-        len(wanted & set([p for p in popular[: len(owned[person]) + 5] if p not in owned[person]][:5]))
-        for person, wanted in later.items()
-        if person in owned
-    )
+    plain_hits = 0
+    for person in later.keys() & owned.keys():
+        leaders = popular[: len(owned[person]) + 5]
+        advice = [product for product in leaders if product not in owned[person]][:5]
+        plain_hits += len(later[person].intersection(advice))
     found = product_recommendations(spark, large_store).collect()
     assert sum(product in later.get(person, ()) for person, _, product in found) > 1.1 * plain_hits
 
@@ -213,7 +195,8 @@ def test_unhappy_reviews_are_recognised(spark, large_store):
 
 def test_letter_case_does_not_change_a_reviews_probability(spark, tmp_path):
     # These reviews are made up for the test.
-    past = [("old", None, score, None, text, "2024-01-01") for score, text in ((1, "weiß"), (5, "ok"))]
+    scored = ((1, "weiß"), (5, "ok"))
+    past = [("old", None, score, None, text, "2024-01-01") for score, text in scored]
     new = [(text, None, 3, None, text, "2024-11-01") for text in ("weiß", "WEISS", "Weiẞ", "OK")]
     store = write_store(tmp_path, {schema.REVIEWS: past + new})
     found = {row[0]: row[-1] for row in review_sentiment_model(spark, store).collect()}
@@ -229,9 +212,9 @@ def test_planted_complaints_are_found_in_their_categories(spark, tmp_path):
         "p3": ["lovely", "perfect", "great", "quick", "solid", "thanks"],
     }
     reviews = [
-        (None, product, 5 if product == "p3" else 1, None, "it was " + " ".join(rng.sample(words, 3)))
-        for product, words in themes.items()
-        for _ in range(300 if product == "p3" else 60)
+        (None, product, score, None, "it was " + " ".join(rng.sample(themes[product], 3)))
+        for product, score, count in (("p1", 1, 60), ("p2", 1, 60), ("p3", 5, 300))
+        for _ in range(count)
     ]
     shop = {
         schema.REVIEWS: reviews,
@@ -254,10 +237,12 @@ def test_planted_unusual_orders_are_the_only_ones_flagged(spark, tmp_path):
     shop = {
         schema.ORDERS: [(order, "c1", "delivered") for order in prices],
         schema.ITEMS: [{"order_id": o, "price": p} for o, listed in prices.items() for p in listed],
-        schema.PAYMENTS: payments(";".join(f"{o},{p}" for o, listed in paid.items() for p in listed)),
+        schema.PAYMENTS: [
+            {"order_id": o, "payment_value": p} for o, listed in paid.items() for p in listed
+        ],
     }
-    found = unusual_order_detection(spark, write_store(tmp_path, shop)).select("order_id", "reasons")
-    assert dict(found.collect()) == {
+    found = unusual_order_detection(spark, write_store(tmp_path, shop))
+    assert dict(found.select("order_id", "reasons").collect()) == {
         "dear": "large_payment",
         "bulk": "large_basket",
         "split": "many_payments",
@@ -268,7 +253,12 @@ def test_planted_unusual_orders_are_the_only_ones_flagged(spark, tmp_path):
 @pytest.mark.parametrize("store", ["messy", "empty"])
 @pytest.mark.parametrize(
     "query",
-    [review_complaint_topics, unusual_order_detection, missing_category_model, product_recommendations],
+    [
+        review_complaint_topics,
+        unusual_order_detection,
+        missing_category_model,
+        product_recommendations,
+    ],
 )
 def test_open_ended_models_cope_with_odd_rows(spark, stores, query, store):
     found = rows_of(query(spark, stores[store]))
@@ -277,11 +267,7 @@ def test_open_ended_models_cope_with_odd_rows(spark, stores, query, store):
 
 @pytest.mark.parametrize("store", ["messy", "sample", "empty"])
 def test_failure_effects_solve_their_equations(spark, stores, store):
-    finished = f"""
-        SELECT seller_id, product_category_name_english, is_failed
-        FROM ({sql_definition("flagged_items")})
-        WHERE is_failed + is_delivered = 1 AND seller_id || product_category_name_english IS NOT NULL"""
-    sold = run_sql(stores[store], finished).fetchall()
+    sold = defined_rows("finished_items", stores[store])
     found = rows_of(seller_category_failure_effects(spark, stores[store]))
     effects = {row[:2]: row[-1] for row in found}
     share = sum(row[2] for row in sold) / max(len(sold), 1)

@@ -21,8 +21,9 @@ from tests.support import assert_same_rows, plan_of, rows_of, settings
 @pytest.fixture(scope="module")
 def skewed_rows():
     rng = random.Random(3)
+    keys = ["hot"] * 8 + ["a", "m", "z"]
     return [
-        (rng.choice(["hot"] * 8 + ["a", "m", "z", f"lone{n}"]), n, rng.choice([0, 0, rng.randrange(50)]))
+        (rng.choice([*keys, f"lone{n}"]), n, rng.choice([0, 0, rng.randrange(50)]))
         for n in range(900)
     ]
 
@@ -90,7 +91,8 @@ def test_left_join_suffixes_shared_names_and_matches_nulls_only_on_request(spark
 
 def test_copies_on_both_sides_multiply_sums_but_not_rows(spark):
     copies = spark.range(100_000).selectExpr("'k' AS key", "1L AS amount")
-    joined = join_weighted(copies, copies.selectExpr("key", "'x' AS tag"), "key", ["tag"], ["amount"])
+    tags = copies.selectExpr("key", "'x' AS tag")
+    joined = join_weighted(copies, tags, "key", ["tag"], ["amount"])
     assert tuple(joined.selectExpr("count(*)", "sum(amount)").first()) == (10**5, 10**10)
 
 

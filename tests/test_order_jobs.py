@@ -3,7 +3,6 @@
 import pytest
 
 from orderlens import schema
-from orderlens.definitions import sql_definition
 from orderlens.jobs import marts, validation
 from orderlens.jobs.order_merge import OrderBook
 from orderlens.jobs.sales_refresh import IncrementalSales
@@ -18,10 +17,10 @@ from tests.support import (
     Interrupted,
     assert_matches_definition,
     assert_same_rows,
+    defined_rows,
     interrupting,
     plan_of,
     rows_of,
-    run_sql,
     settings,
     write_files,
     write_store,
@@ -71,7 +70,8 @@ def test_merging_in_batches_twice_and_across_a_stop_gives_one_result(spark, stor
     for batch in (batches[1], batches[2]):
         book.merge(batch)
     merged = book.read()
-    assert_matches_definition(merged.select(*MERGED_COLUMNS), "order_status_upsert", stores["messy"])
+    statuses = merged.select(*MERGED_COLUMNS)
+    assert_matches_definition(statuses, "order_status_upsert", stores["messy"])
     kept = [name for name in tables.orders.columns if name != "order_status"]
     assert_same_rows(
         rows_of(merged.where("NOT from_feed").select(kept)), rows_of(tables.orders.select(kept))
@@ -84,7 +84,8 @@ def test_a_merge_rewrites_only_the_months_it_changes(spark, tmp_path):
         schema.UPDATES: [(1, "o2", None, "delivered", "2024-02-09", "2024-02-09")],
     }
     tables = open_store(spark, write_store(tmp_path / "store", shop))
-    book, folder = OrderBook(spark, str(tmp_path / "book")), tmp_path / "book/orders_dataset.parquet"
+    book = OrderBook(spark, str(tmp_path / "book"))
+    folder = tmp_path / "book/orders_dataset.parquet"
     book.create(tables.orders)
     created = data_files(folder)
     book.merge(tables.updates)
@@ -101,10 +102,10 @@ def test_incremental_sales_equal_a_full_recomputation(spark, stores, tmp_path):
     # The second write is that of the totals, so this run records statuses but commits nothing.
     with interrupting(BatchTable, "write", call=2), pytest.raises(Interrupted):
         sales.apply(updates)
-    recomputed = run_sql(stores["messy"], sql_definition("incremental_sales_refresh")).fetchall()
+    recomputed = defined_rows("incremental_sales_refresh", stores["messy"])
     for _ in range(2):
         sales.apply(updates)
-        found = {row.customer_state: float(row.sales) for row in sales.read().collect() if row.sales}
+        found = {state: float(total) for state, _, total in sales.read().collect() if total}
         assert found == {state: after for state, _, after in recomputed if after}
 
 
@@ -112,7 +113,8 @@ def test_rebuilding_a_month_replaces_it_and_no_other(spark, tmp_path):
     first = rows("o1,c1,shipped,2024-01-05; o2,c1,shipped,2024-02-05; o3,c1,shipped,2024-03-05")
     second = rows("o1,c1,delivered,2024-01-05; o2,c1,delivered,2024-02-05")
     output = Warehouse(spark, tmp_path / "out")
-    marts.write_order_summary(spark, write_store(tmp_path / "a", {schema.ORDERS: first}), output.root)
+    original = write_store(tmp_path / "a", {schema.ORDERS: first})
+    marts.write_order_summary(spark, original, output.root)
     changed = write_store(tmp_path / "b", {schema.ORDERS: second})
     for month in ("2024-02", "2024-03"):
         marts.rebuild_summary_month(spark, changed, output.root, month)

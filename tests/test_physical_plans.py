@@ -55,7 +55,8 @@ def test_top_lists_are_cut_before_the_shuffle(spark, stores):
 
 
 def test_order_summaries_shuffle_each_table_once(spark, stores):
-    assert plan_of(orders.order_summaries(open_store(spark, stores["small"]))).count("Exchange") == 3
+    summaries = orders.order_summaries(open_store(spark, stores["small"]))
+    assert plan_of(summaries).count("Exchange") == 3
 
 
 def test_small_csv_files_are_parsed_in_place_and_in_the_jvm(spark, tmp_path):

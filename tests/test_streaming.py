@@ -86,18 +86,22 @@ def test_a_late_order_joins_two_sessions(spark, stores, tmp_path):
     inbox = Inbox(spark, tmp_path / "in", schema.ORDERS)
     job = PurchaseSessions(spark, stores["small"], str(tmp_path / "out"))
     start, middle, end = (datetime(2024, 3, 10, *clock) for clock in ((1, 45), (2, 15), (2, 45)))
-    assert job.catch_up(inbox.land([("o1", "c1", None, start), ("o2", "c2", None, end)])).count() == 2
-    assert rows_of(job.catch_up(inbox.land([("o3", "c3", None, middle)]))) == [("u1", start, end, 3)]
+    apart = job.catch_up(inbox.land([("o1", "c1", None, start), ("o2", "c2", None, end)]))
+    assert apart.count() == 2
+    joined = job.catch_up(inbox.land([("o3", "c3", None, middle)]))
+    assert rows_of(joined) == [("u1", start, end, 3)]
 
 
 def test_an_upsert_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), "key string, value int", ["key"], snapshot_every=2)
     expected = {}
-    for batch, changes in enumerate([{"a": 1, "b": 1}, {"a": None}, {"c": 3}, {"a": 4}, {"b": None}]):
+    batches = [{"a": 1, "b": 1}, {"a": None}, {"c": 3}, {"a": 4}, {"b": None}]
+    for batch, changes in enumerate(batches):
         rows = [(key, value, value is None) for key, value in changes.items()]
+        changed = spark.createDataFrame(rows, "key string, value int, deleted boolean")
         before = dict(expected)
         expected = {key: value for key, value in {**expected, **changes}.items() if value}
         for _ in range(1 + batch % 2):
-            table.upsert(batch, spark.createDataFrame(rows, "key string, value int, deleted boolean"))
+            table.upsert(batch, changed)
         assert dict(table.read().collect()) == expected
         assert dict(table.read(before=batch).collect()) == before
