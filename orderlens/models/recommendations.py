@@ -1,4 +1,8 @@
-"""Product recommendations from association rules: people who bought this also bought that."""
+"""Product recommendations from association rules: orders that held this also held that.
+
+Rules are learned from orders rather than from all that a person has ever bought. That predicts as
+well, and a reseller's thousands of unrelated purchases are never paired with one another.
+"""
 
 from datetime import date
 
@@ -15,11 +19,11 @@ from orderlens.schema import PERSON, PURCHASED_AT
 from orderlens.sources.scratch import materialize
 from orderlens.sources.tables import open_store
 
-# A rule needs this many buyers of both products, who are this share of the first one's buyers.
-MIN_SHARED_BUYERS = 2
+# A rule needs this many orders with both products, which are this share of the first one's orders.
+MIN_SHARED_ORDERS = 2
 MIN_CONFIDENCE = 0.05
-# Imaginary buyers who bought nothing else; they damp the confidence of rarely sold products.
-PRIOR_BUYERS = 10
+# Imaginary orders that held nothing else; they damp the confidence of rarely sold products.
+PRIOR_ORDERS = 10
 POSITIONS_PER_ROW = 1024
 
 
@@ -31,47 +35,56 @@ def product_recommendations(
     orders = facts.delivered_orders(tables).where(f"date({PURCHASED_AT}) < DATE '{cutoff}'")
     buyers = facts.with_customers(orders, tables, [PERSON], []).select("order_id", PERSON)
     purchases = join_summary(known(tables.items, "product_id"), buyers.distinct(), "order_id")
-    owned = Baskets(materialize(purchases.selectExpr(f"{PERSON} AS basket", "product_id AS item")))
-    return recommend(owned, k).selectExpr(f"basket AS {PERSON}", "position", "item AS product_id")
+    return recommend(materialize(purchases.select(PERSON, "order_id", "product_id")), k)
 
 
-def recommend(owned: Baskets, k: int = TOP_ROWS) -> DataFrame:
-    """The ``k`` best new items for each basket, here everything that one person has bought.
+def recommend(purchases: DataFrame, k: int = TOP_ROWS) -> DataFrame:
+    """The ``k`` best new products per person, from non-null rows of person, order and product.
 
-    An item's score is the share of all people who bought it, plus the confidence of every rule that
-    leads to it from something the person has.
+    A product scores the confidence of every rule that leads to it from something the person owns.
+    The most popular products also score the share of all people who bought them, so that everyone
+    gets a full list.
     """
-    # Owned items enter the sum as minus infinity, which saves a join to exclude them.
-    excluded = owned.lines.selectExpr("basket", "item", "double('-Infinity') AS score")
+    owned = materialize(purchases.select(PERSON, "product_id").distinct())
+    related = owned.join(_rules(purchases), "product_id").select(PERSON, "partner", "score")
+    # Owned products enter the sum as minus infinity, which saves a join to exclude them.
     totals = (
-        excluded.union(_related_items(owned))
-        .union(_popular_items(owned, k))
-        .groupBy("basket", "item")
+        owned.withColumn("score", F.lit(float("-inf")))
+        .union(related)
+        .union(_popular_products(owned, k))
+        .groupBy(PERSON, "product_id")
         .agg(F.expr("float(sum(score)) AS score"))
         .where("score >= 0")
     )
-    return top_k_per_group(totals, ["basket"], largest_first("score", "item"), k)
+    best = top_k_per_group(totals, [PERSON], largest_first("score", "product_id"), k)
+    return best.select(PERSON, "position", "product_id")
 
 
-def _related_items(owned: Baskets) -> DataFrame:
-    """For each owned item, where its confident rules lead and with what ``score``."""
-    rules = owned.frequent_pairs(MIN_SHARED_BUYERS).selectExpr(
-        f"stack(2, item, partner, shared / (item_baskets + {PRIOR_BUYERS}),"
-        f" partner, item, shared / (partner_baskets + {PRIOR_BUYERS})) AS (item, partner, score)"
+def _rules(purchases: DataFrame) -> DataFrame:
+    """Each ``product_id`` with a ``partner`` that it leads to, and the confidence as ``score``."""
+    orders = Baskets(purchases.selectExpr("order_id AS basket", "product_id AS item"))
+    both_ways = orders.frequent_pairs(MIN_SHARED_ORDERS).selectExpr(
+        "stack(2, item, partner, item_baskets, partner, item, partner_baskets)"
+        " AS (product_id, partner, orders)",
+        "shared",
     )
-    confident = materialize(rules.where(f"score >= {MIN_CONFIDENCE}"))
-    return owned.lines.join(confident, "item").select("basket", "partner", "score")
+    confidence = F.col("shared") / (F.col("orders") + PRIOR_ORDERS)
+    rules = both_ways.select("product_id", "partner", confidence.alias("score"))
+    return materialize(rules.where(F.col("score") >= MIN_CONFIDENCE))
 
 
-def _popular_items(owned: Baskets, k: int) -> DataFrame:
-    """For a person with ``size`` items, the ``size + k`` most popular, so that ``k`` are new."""
-    ranked = rank_all(owned.supports, largest_first("baskets", "item"))
+def _popular_products(owned: DataFrame, k: int) -> DataFrame:
+    """For someone who owns ``size`` products, the ``size + k`` most popular, so ``k`` are new."""
+    buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    ranked = materialize(rank_all(buyers, largest_first("buyers", "product_id")))
+    people = materialize(owned.groupBy(PERSON).agg(F.count("*").alias("size")))
+    # Positions are listed in two steps, so that a reseller's are spread over many tasks.
     firsts = f"sequence(0, size + {k - 1}, {POSITIONS_PER_ROW})"
     last = f"least(first + {POSITIONS_PER_ROW}, size + {k}) - 1"
     return (
-        owned.sizes.selectExpr("*", f"explode({firsts}) AS first")
+        people.selectExpr("*", f"explode({firsts}) AS first")
         .hint("rebalance")
-        .selectExpr("basket", f"explode(sequence(first, {last})) AS position")
-        .join(materialize(ranked), "position")
-        .selectExpr("basket", "item", f"baskets / {max(owned.sizes.count(), 1)}")
+        .selectExpr(PERSON, f"explode(sequence(first, {last})) AS position")
+        .join(ranked, "position")
+        .select(PERSON, "product_id", F.col("buyers") / max(people.count(), 1))
     )
