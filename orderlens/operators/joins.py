@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.grouping import known
-from orderlens.operators.skew import SALT, replicate, scatter
+from orderlens.operators.skew import SALT, hot_keys, salted
 
 
 def left_join(
@@ -30,26 +30,33 @@ def left_join(
     if shared:
         left = left.withColumnsRenamed({name: name + suffixes[0] for name in shared})
         right = right.withColumnsRenamed({name: name + suffixes[1] for name in shared})
-    right = right.withColumnRenamed(key, "_right_key")
+    renamed = {key: "_right_key", SALT: "_right_salt"}
     same_key = F.expr(f"{key} {'<=>' if match_nulls else '='} _right_key")
     if not hot:
-        return left.join(right, same_key, "left").drop("_right_key")
-    right = scatter(right, "_right_key", hot).withColumnRenamed(SALT, "_right_salt")
+        return left.join(right.withColumnsRenamed(renamed), same_key, "left").drop("_right_key")
+    right, left = salted(right, left, key, hot)
+    same_salt = F.col(SALT) == F.col("_right_salt")
     # A hot key has matches under some salts, so its copies under the others aren't unmatched rows.
     is_spare_copy = F.isnull("_right_key") & F.col(key).isin(*hot).eqNullSafe(True)
-    return (
-        replicate(left, key, hot)
-        .join(right, same_key & F.expr(f"{SALT} = _right_salt"), "left")
-        .where(~is_spare_copy)
-        .drop("_right_key", SALT, "_right_salt")
-    )
+    joined = left.join(right.withColumnsRenamed(renamed), same_key & same_salt, "left")
+    return joined.where(~is_spare_copy).drop(SALT, *renamed.values())
 
 
-def join_salted(crowded: DataFrame, lookup: DataFrame, key: str, hot: Sequence) -> DataFrame:
-    """An inner join that spreads the ``hot`` keys of ``crowded``, which may be a stream."""
-    if not hot:
-        return crowded.join(lookup, key)
-    return scatter(crowded, key, hot).join(replicate(lookup, key, hot), [key, SALT]).drop(SALT)
+def join_stream(stream: DataFrame, table: DataFrame, key: str, history: DataFrame) -> DataFrame:
+    """Inner-join a stream to a stored table, spreading the hot keys of either side.
+
+    A stream can't be sampled ahead, so its ``history``, earlier rows of its kind, stands in for it.
+    """
+    in_stream = hot_keys(history, key)
+    in_table = [value for value in hot_keys(table, key) if value not in in_stream]
+    salts = []
+    if in_stream:
+        stream, table = salted(stream, table, key, in_stream, "_stream_salt")
+        salts.append("_stream_salt")
+    if in_table:
+        table, stream = salted(table, stream, key, in_table, "_table_salt")
+        salts.append("_table_salt")
+    return stream.join(table, [key, *salts]).drop(*salts)
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -41,17 +41,17 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return [value for value, count in largest.items() if count * partitions > everything]
 
 
-def scatter(rows: DataFrame, key: str, hot: Sequence) -> DataFrame:
-    """Salt the crowded side of a join, so that a hot key stays as spread out as it was read.
-
-    The salt comes from the input partition rather than from chance or row order, so a task that is
-    repeated after an executor is lost sends every row the same way.
+def salted(
+    crowded: DataFrame, other: DataFrame, key: str, hot: Sequence, salt: str = SALT
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join with a ``salt`` column to join on as well.
+
+    The ``crowded`` rows of a hot key stay as spread out as they were read, and its ``other`` rows
+    are copied to every salt. Salts come from the input partition rather than from chance or row
+    order, so a task that is repeated after an executor is lost sends every row the same way.
     """
-    salt = F.spark_partition_id() % shuffle_partitions(rows.sparkSession)
-    return rows.withColumn(SALT, F.when(F.col(key).isin(*hot), salt).otherwise(0))
-
-
-def replicate(rows: DataFrame, key: str, hot: Sequence) -> DataFrame:
-    """Salt the other side: one copy of a hot key's row for each salt of :func:`scatter`."""
-    last = F.when(F.col(key).isin(*hot), shuffle_partitions(rows.sparkSession) - 1).otherwise(0)
-    return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
+    salts = shuffle_partitions(crowded.sparkSession)
+    is_hot = F.col(key).isin(*hot)
+    origin = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    every = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    return crowded.withColumn(salt, origin), other.withColumn(salt, every)

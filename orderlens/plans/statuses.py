@@ -66,7 +66,12 @@ def status_changes(applied: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def status_history(updates: DataFrame) -> DataFrame:
-    """One numbered row per stretch of time in which an order kept its status.
+    """One numbered row per stretch of time in which an order kept its status."""
+    return _stays(updates).drop("next_status")
+
+
+def _stays(updates: DataFrame) -> DataFrame:
+    """The :func:`status_history` with each row's ``next_status``.
 
     Normally this is one shuffle by order. If a sample shows an order that would swamp its task,
     the same windows run over sorted slices instead.
@@ -97,11 +102,11 @@ def status_transitions(spark: SparkSession, store: str) -> DataFrame:
     ``share`` is a step's part in all that start from its status. A null ``to_status`` stands for
     the orders that are still there.
     """
-    history = status_history(open_store(spark, store).updates)
+    stays = _stays(open_store(spark, store).updates)
     stay = F.sum(seconds_between("valid_from", "valid_to")).cast("double") / F.count("*")
     leaving = F.sum(F.count("*")).over(Window.partitionBy("from_status"))
     return (
-        history.withColumnsRenamed({"order_status": "from_status", "next_status": "to_status"})
+        stays.withColumnsRenamed({"order_status": "from_status", "next_status": "to_status"})
         .groupBy("from_status", "to_status")
         .agg(
             F.count("*").alias("transitions"),

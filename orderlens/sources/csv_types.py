@@ -71,6 +71,8 @@ def storage_types(table: str, profile: list[Row]) -> dict[str, str]:
     """
     declared = schema.COLUMNS.get(table, {})
     columns = {column.column_name: column for column in profile if column.table_name == table}
+    if len({name.lower() for name in columns}) < len(columns):
+        raise ValueError(f"The files of {table} name columns that differ only in letter case")
     others = sorted(columns.keys() - declared, key=lambda name: (columns[name].position, name))
     return {
         name: _storage_type(columns[name], declared.get(name))

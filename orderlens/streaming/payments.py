@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.numbers import total
 from orderlens.operators.columns import as_double
 from orderlens.operators.grouping import sum_by
-from orderlens.operators.joins import join_salted
-from orderlens.operators.skew import hot_keys
+from orderlens.operators.joins import join_stream
 from orderlens.plans import facts
 from orderlens.plans.customers import VALUE
 from orderlens.schema import COLUMNS, PAYMENTS, PERSON, STATE, ddl
@@ -99,7 +98,7 @@ class LifetimeValues(StreamJob):
         placed = facts.with_customers(orders, self._tables, [STATE, PERSON], ["copies"])
         buyers = materialize(sum_by(placed, ["order_id", STATE, PERSON], ["copies"]))
         return (
-            join_salted(stream, buyers, "order_id", hot_keys(self._tables.payments, "order_id"))
+            join_stream(stream, buyers, "order_id", history=self._tables.payments)
             .groupBy(STATE, PERSON)
             .agg(
                 F.expr("sum(copies) AS payment_count"),

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.times import slot_start
 from orderlens.operators.grouping import known
-from orderlens.operators.joins import join_salted
-from orderlens.operators.skew import hot_keys
+from orderlens.operators.joins import join_stream
 from orderlens.schema import ORDERS, PERSON, PURCHASED_AT
 from orderlens.sources.incremental import DELETED, UpsertTable
 from orderlens.sources.scratch import cached, materialize, scratch_path
@@ -39,9 +38,9 @@ class PurchaseSessions(StreamJob):
         """Each person's purchases, each only the first time it is seen."""
         records = known(self._tables.customers, "customer_id", PERSON)
         people = materialize(records.select("customer_id", PERSON).distinct())
-        hot = hot_keys(self._tables.orders, "customer_id")
-        orders = join_salted(known(stream, "order_id", PURCHASED_AT), people, "customer_id", hot)
-        return orders.select(PERSON, "order_id", PURCHASED_AT).dropDuplicates()
+        orders = known(stream, "order_id", PURCHASED_AT)
+        purchases = join_stream(orders, people, "customer_id", history=self._tables.orders)
+        return purchases.select(PERSON, "order_id", PURCHASED_AT).dropDuplicates()
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         """Merge the new purchases into their buyers' stored sessions."""

@@ -1,11 +1,13 @@
 """The command line, end to end."""
 
+import pyarrow.parquet as pq
 import pytest
 
+from orderlens import schema
 from orderlens.catalog import all_queries
 from orderlens.cli import main
-from tests.stores import EXPORT
-from tests.support import rows_of, write_files
+from tests.stores import EXPORT, numbered
+from tests.support import arrow_table, rows_of, write_files
 
 
 def test_refresh_from_single_files_then_query_the_store(spark, tmp_path, capsys):
@@ -20,6 +22,37 @@ def test_refresh_from_single_files_then_query_the_store(spark, tmp_path, capsys)
     assert "2024-01-01" in capsys.readouterr().out
 
 
+@pytest.fixture(scope="module")
+def inputs(stores, tmp_path_factory) -> dict[str, str]:
+    folder = tmp_path_factory.mktemp("inputs")
+    (folder / "feed").mkdir()
+    cancellation = (1, "o1", None, "canceled", "2024-01-01 10:30", "2024-01-01 10:31")
+    pq.write_table(arrow_table(schema.UPDATES, [cancellation]), folder / "feed/1.parquet")
+    source = write_files(folder / "export", numbered(EXPORT))
+    return {"source": source, "feed": str(folder / "feed"), "store": stores["small"]}
+
+
+@pytest.mark.parametrize(
+    ("command", "shown", "written"),
+    [
+        ("headers {source}", "customer_unique_id", ""),
+        ("append {source} {output} sellers_dataset", "", "sellers_dataset.parquet"),
+        ("validate {store} {output}", "unknown_customer", "quarantined_orders.parquet"),
+        ("screen {source} {store} {output}", "reason", "accepted_payments.parquet"),
+        ("build-marts {store} {output} --only order_summary", "", "order_summary.parquet"),
+        ("merge-feed {feed} {store} {output}", "", "orders_dataset.parquet"),
+        ("update-sales {feed} {store} {output}", "|80.00", "sales"),
+        ("stream hourly-outcomes {feed} {output}", "2024-01-01 10:00:00", "hourly_outcomes"),
+    ],
+)
+def test_jobs_show_and_write_their_results(
+    spark, inputs, tmp_path, capsys, command, shown, written
+):
+    assert main([word.format(output=tmp_path, **inputs) for word in command.split()], spark) == 0
+    assert shown in capsys.readouterr().out
+    assert (tmp_path / written).is_dir()
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [

@@ -55,6 +55,13 @@ def test_nothing_is_written_if_a_table_has_no_file(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["in"]
 
 
+def test_nothing_is_written_if_column_names_collide(spark, tmp_path):
+    source = extracts(spark, tmp_path / "in", sellers_dataset="seller_id,Seller_ID\ns1,s1\n")
+    with pytest.raises(ValueError, match="sellers_dataset"):
+        loading.reload_store(source, str(tmp_path / "store"))
+    assert not (tmp_path / "store").exists()
+
+
 def test_nothing_is_published_from_a_store_whose_reload_was_stopped(spark, tmp_path):
     store, output = str(tmp_path / "store"), str(tmp_path / "reports")
     source = extracts(spark, tmp_path / "in")

@@ -4,11 +4,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.catalog import all_queries
-from orderlens.operators.joins import left_join
+from orderlens.operators.joins import join_stream, left_join
 from orderlens.operators.skew import HOT_ROWS_SETTING, SALT, hot_keys
 from orderlens.plans import facts
 from tests.stores import lopsided_shop
-from tests.support import assert_matches_definition, plan_of, settings, write_store
+from tests.support import (
+    assert_matches_definition,
+    assert_same_rows,
+    plan_of,
+    rows_of,
+    settings,
+    write_store,
+)
 
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -43,6 +50,18 @@ def test_only_joins_with_a_hot_key_are_salted(spark, stores, lopsided):
         assert SALT not in plan_of(facts.payment_facts(spark, stores["sample"]))
 
 
+def test_either_side_of_a_stream_join_may_have_its_own_hot_key(spark):
+    def keyed(hot: str, column: str):
+        keys = [hot] * 20 + ["both"] * 20 + ["left", "right", "rare", column, None]
+        return spark.createDataFrame(enumerate(keys), f"{column} int, key string")
+
+    arrivals, table = keyed("left", "arrival"), keyed("right", "entry")
+    with settings(spark, {HOT_ROWS_SETTING: 1}):
+        found = join_stream(arrivals, table, "key", history=arrivals)
+    assert plan_of(found).count("SPARK_PARTITION_ID") == 2
+    assert_same_rows(rows_of(found), rows_of(arrivals.join(table, "key")))
+
+
 def test_the_right_side_of_a_left_join_is_spread_over_tasks(spark):
     size = 120_000
     orders = spark.range(size).toDF("key")
