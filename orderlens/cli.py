@@ -191,8 +191,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run a command and return its exit status."""
     args = build_parser().parse_args(argv)
     if args.run is None:
-        for name, function in sorted(all_queries().items()):
-            print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
+        print(*sorted(map(_describe, all_queries().values())), sep="\n")
         return 0
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("orderlens").setLevel(logging.INFO)
@@ -206,6 +205,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return 0
 
 
+def _describe(function: Callable) -> str:
+    """A query on one line: its topic, name, options and purpose."""
+    topic = function.__module__.rpartition(".")[2]
+    options = "".join(f" [{name}]" for name in function.__kwdefaults__ or ())
+    return f"{topic:16}{function.__name__}{options}: {inspect.getdoc(function).splitlines()[0]}"
+
+
 def _extracts(spark: SparkSession, args: Arguments) -> ExtractFolder:
     return ExtractFolder(spark, args.source, numbered=not args.single_files)
 

@@ -2,7 +2,8 @@
 
 A definition says what a query returns in the most direct way, with no thought for scale. It lies
 in the ``sql`` folder beside the query's module, under the function's name, and the tests hold the
-two to the same result. ``{{name}}`` stands for another definition, used as a subquery.
+two to the same result. ``{{name}}`` stands for another definition, used as a subquery. For models
+and estimates, definitions state the exact figures that their results are judged against.
 """
 
 import re

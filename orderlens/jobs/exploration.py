@@ -12,9 +12,9 @@ from orderlens.operators.ranking import TOP_ROWS, largest_first, smallest_first,
 from orderlens.plans import customers, facts, failures, reports
 from orderlens.plans.customers import VALUE
 from orderlens.plans.failures import RATE
-from orderlens.schema import CATEGORY, PERSON, REVIEWS, STATE
+from orderlens.schema import CATEGORY, KPI_TABLES, PERSON, REVIEWS, STATE
 from orderlens.session import concurrently
-from orderlens.sources.archive import restored_folder
+from orderlens.sources.archive import FULL_EXPORT, restored_export, restored_folder
 from orderlens.sources.csv_records import IS_MALFORMED, IS_ROW, field_value
 from orderlens.sources.csv_types import profile_columns
 from orderlens.sources.extracts import ExtractFolder, list_headers
@@ -82,12 +82,12 @@ def explore(extracts: ExtractFolder, output: str, k: int = TOP_ROWS) -> DataFram
 
 def csv_scan(spark: SparkSession, store: str, *, table: str = REVIEWS) -> DataFrame:
     """One table of the archived export, read from its CSV files with free text left intact."""
-    return ExtractFolder(spark, restored_folder(spark, store), [table]).read(table)
+    return restored_export(spark, store, [table]).read(table)
 
 
 def csv_type_inference(spark: SparkSession, store: str) -> DataFrame:
     """The type, number of values and numeric range of every column of the archived export."""
-    profile = profile_columns(ExtractFolder(spark, restored_folder(spark, store)).records)
+    profile = profile_columns(restored_export(spark, store).records)
     return profile.select(
         "table_name", "column_name", "inferred_type", "value_count", "min_value", "max_value"
     )
@@ -95,19 +95,17 @@ def csv_type_inference(spark: SparkSession, store: str) -> DataFrame:
 
 def csv_schema_discovery(spark: SparkSession, store: str) -> DataFrame:
     """The column names of every CSV file of the archived export, in each file's own order."""
-    return list_headers(spark, restored_folder(spark, store))
+    return list_headers(spark, restored_folder(spark, store, FULL_EXPORT))
 
 
 def kpi_review_from_csv(spark: SparkSession, store: str) -> DataFrame:
     """Dry run of the KPI review on the archived export: three top-five lists."""
-    extracts = ExtractFolder(spark, restored_folder(spark, store))
-    return review_kpis(extracts, scratch_path(spark, "reports"))
+    return review_kpis(restored_export(spark, store, KPI_TABLES), scratch_path(spark, "reports"))
 
 
 def explore_extracts(spark: SparkSession, store: str) -> DataFrame:
     """Dry run of the exploration on the archived export: six top-five lists."""
-    extracts = ExtractFolder(spark, restored_folder(spark, store))
-    return explore(extracts, scratch_path(spark, "findings"))
+    return explore(restored_export(spark, store), scratch_path(spark, "findings"))
 
 
 def _leaders(lists: Mapping[str, DataFrame], columns: list[str], k: int) -> DataFrame:

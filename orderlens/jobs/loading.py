@@ -12,7 +12,7 @@ from orderlens import schema
 from orderlens.functions.parsing import named, parse
 from orderlens.session import concurrently
 from orderlens.sources import csv_records, filesystem
-from orderlens.sources.archive import INCOMING, restored_folder
+from orderlens.sources.archive import INCOMING, restored_export, restored_folder
 from orderlens.sources.csv_records import IS_HEADER, IS_MALFORMED, CsvFiles, as_rows
 from orderlens.sources.csv_types import export_types, storage_profile, storage_types
 from orderlens.sources.extracts import ExtractFolder
@@ -97,8 +97,7 @@ def append_csv(spark: SparkSession, source: str, store: str, table: str) -> None
 
 def warehouse_reload(spark: SparkSession, store: str) -> DataFrame:
     """Dry run of a full reload from the archived export: the rows and nulls that it stores."""
-    extracts = ExtractFolder(spark, restored_folder(spark, store))
-    return reload_store(extracts, scratch_path(spark, "store")).summary()
+    return reload_store(restored_export(spark, store), scratch_path(spark, "store")).summary()
 
 
 def csv_table_round_trip(spark: SparkSession, store: str) -> DataFrame:
@@ -108,7 +107,7 @@ def csv_table_round_trip(spark: SparkSession, store: str) -> DataFrame:
     """
     tables = (schema.CUSTOMERS, schema.ORDERS)
     warehouse = Warehouse(spark, scratch_path(spark, "store"))
-    reload_store(ExtractFolder(spark, restored_folder(spark, store), tables), warehouse.root)
+    reload_store(restored_export(spark, store, tables), warehouse.root)
     _, orders = map(warehouse.read, tables)
     return orders.selectExpr(
         *(

@@ -11,7 +11,7 @@ from orderlens.jobs.loading import reload_store
 from orderlens.plans import customers, failures, reports
 from orderlens.schema import KPI_TABLES, STATE
 from orderlens.session import concurrently
-from orderlens.sources.archive import restored_folder
+from orderlens.sources.archive import restored_export
 from orderlens.sources.extracts import ExtractFolder
 from orderlens.sources.scratch import materialize, scratch_path
 from orderlens.sources.tables import Tables, open_store
@@ -86,5 +86,5 @@ def publish_kpis(spark: SparkSession, store: str) -> DataFrame:
 
 def refresh_and_publish(spark: SparkSession, store: str) -> DataFrame:
     """Dry run of the whole job, from the archived export to the bars of the four reports."""
-    extracts = ExtractFolder(spark, restored_folder(spark, store))
+    extracts = restored_export(spark, store)
     return refresh(extracts, scratch_path(spark, "store"), scratch_path(spark, "reports"))

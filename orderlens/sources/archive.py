@@ -5,14 +5,16 @@ The archive lets any load be repeated later, exactly as the files were delivered
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.fs as arrow_files
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.schema import EXTRACT_TABLES
 from orderlens.sources import filesystem
+from orderlens.sources.extracts import ExtractFolder, file_name_pattern
 from orderlens.sources.scratch import scratch_path
 from orderlens.sources.tables import open_store
 
@@ -45,10 +47,24 @@ def restore_files(archive: DataFrame, target: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
-def restored_folder(spark: SparkSession, store: str, name: str = FULL_EXPORT) -> str:
-    """Restore one folder of a store's file archive to scratch space, and return its path."""
+def restored_folder(
+    spark: SparkSession, store: str, name: str, file_pattern: str | None = None
+) -> str:
+    """Restore one folder of a store's file archive to scratch space, and return its path.
+
+    With a ``file_pattern``, only the files whose path matches that regular expression are restored.
+    """
     landing = scratch_path(spark, "landing")
     filesystem.make_folder(spark, f"{landing}/{name}")
-    archive = open_store(spark, store).file_archive
-    restore_files(archive.where(F.col("file_path").startswith(f"{name}/")), landing)
+    path = F.col("file_path")
+    files = open_store(spark, store).file_archive.where(path.startswith(f"{name}/"))
+    restore_files(files.where(path.rlike(file_pattern)) if file_pattern else files, landing)
     return f"{landing}/{name}"
+
+
+def restored_export(
+    spark: SparkSession, store: str, tables: Sequence[str] = EXTRACT_TABLES
+) -> ExtractFolder:
+    """Restore all the files of some tables of the archived full export, ready to be read."""
+    folder = restored_folder(spark, store, FULL_EXPORT, file_name_pattern(tables))
+    return ExtractFolder(spark, folder, tables)

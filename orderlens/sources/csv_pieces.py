@@ -25,6 +25,11 @@ from orderlens.sources.scratch import materialize
 # Tasks are sent this module's functions themselves, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Files up to this many bytes are parsed by one task each; larger ones are split.
+WHOLE_FILE_SETTING = "spark.orderlens.csv.wholeFileBytes"
+WHOLE_FILE_BYTES = 16 << 20
+UNSPLITTABLE = f"%s has a stray or unclosed quote; raise {WHOLE_FILE_SETTING} to read it unsplit"
+
 Batches = Iterator[pa.RecordBatch]
 
 _QUOTE, _CR, _LF = b'"\r\n'
@@ -48,7 +53,7 @@ def find_pieces(files: DataFrame, block_bytes: int, tasks: int) -> DataFrame:
     )
     unclosed = inspected.groupBy("uri").agg(F.sum("quotes").alias("quotes")).where("quotes % 2 = 1")
     for file in unclosed.head(1):
-        raise ValueError(f"{file.uri} has a stray or unclosed quote and can't be split")
+        raise ValueError(UNSPLITTABLE % file.uri)
     in_file = Window.partitionBy("uri").orderBy("start")
     in_quotes = ((F.sum("quotes").over(in_file) - F.col("quotes")) % 2).cast("int")
     pieces = inspected.select(

@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.parsing import named, parse
 from orderlens.schema import TEXT
-from orderlens.sources.csv_pieces import find_pieces, read_openings, read_pieces
+from orderlens.sources.csv_pieces import (
+    UNSPLITTABLE,
+    WHOLE_FILE_BYTES,
+    WHOLE_FILE_SETTING,
+    find_pieces,
+    read_openings,
+    read_pieces,
+)
 
 # Field texts that mean "no value", quoted or not.
 MISSING_TOKENS = (
@@ -44,9 +51,7 @@ MISSING_TOKENS = (
     "null",
 )
 
-# Files up to this many bytes are parsed by one task each; larger ones are split.
-WHOLE_FILE_SETTING = "spark.orderlens.csv.wholeFileBytes"
-WHOLE_FILE_BYTES = 64 << 20
+# A task holds one piece of a large file in memory at a time.
 PIECE_BYTES = 8 << 20
 PIECES_PER_TASK = 32
 
@@ -208,7 +213,7 @@ def _records(text: str) -> str:
 
 def _as_counted(pieces: DataFrame) -> DataFrame:
     """Fail on a piece whose records aren't those counted in it: stray quotes misplaced the cuts."""
-    message = F.concat("uri", F.lit(" has a stray or unclosed quote and can't be split"))
+    message = F.format_string(UNSPLITTABLE, "uri")
     as_counted = F.size("records") == F.col("record_count")
     records = F.when(as_counted, F.col("records")).otherwise(F.raise_error(message))
     return pieces.withColumn("records", records)

@@ -8,12 +8,14 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from orderlens import schema
-from orderlens.sources.csv_records import MISSING_TOKENS, WHOLE_FILE_SETTING, as_rows, field_texts
+from orderlens.sources.csv_pieces import WHOLE_FILE_SETTING
+from orderlens.sources.csv_records import MISSING_TOKENS, as_rows, field_texts
 from orderlens.sources.csv_types import profile_columns
 from orderlens.sources.extracts import ExtractFolder, list_headers
 from tests.support import assert_same_rows, rows_of, settings, write_files
 
-SPLIT_FILES = {WHOLE_FILE_SETTING: 100}
+# The second setting makes Spark fail if a file that should be split is read whole.
+SPLIT_FILES = {WHOLE_FILE_SETTING: 100, "spark.sql.sources.binaryFile.maxLength": 100}
 
 
 def read(spark, folder, *texts, types=None):
