@@ -32,12 +32,12 @@ class OrderBook:
     def __init__(self, spark: SparkSession, store: str):
         self.spark = spark
         self.warehouse = Warehouse(spark, store)
+        # On from the moment the pending table is complete until it has been written to the orders.
+        self._pending_flag = f"{self.warehouse.root}/_merging"
 
     def create(self, orders: DataFrame) -> None:
         """Start the book from a copy of another store's orders."""
-        abandoned = self._unfinished_merge()
-        if abandoned:
-            filesystem.write_marker(self.spark, abandoned)
+        filesystem.set_flag(self.spark, self._pending_flag, False)
         tracked = orders.withColumns(
             {
                 "updated_at": F.expr("cast(NULL AS timestamp_ntz)"),
@@ -50,7 +50,8 @@ class OrderBook:
 
     def exists(self) -> bool:
         """Whether the book has been created."""
-        return bool(self._unfinished_merge()) or self.warehouse.find(ORDERS) is not None
+        merging = filesystem.is_flagged(self.spark, self._pending_flag)
+        return merging or self.warehouse.find(ORDERS) is not None
 
     def read(self) -> DataFrame:
         """The orders with all their stored columns and the ones that the book keeps."""
@@ -73,23 +74,14 @@ class OrderBook:
             return
         rows = _with_changes(stored.where(F.col(MONTH).isin(months)), changes)
         self.warehouse.replace(PENDING_TABLE, rows)
+        filesystem.set_flag(self.spark, self._pending_flag, True)
         self._finish_merge()
         log.info("Merged updates into %d months of %s", len(months), self.warehouse.root)
 
-    def _unfinished_merge(self) -> str | None:
-        """If a complete pending table hasn't been applied, the path of its missing receipt."""
-        marker = f"{self.warehouse.path(PENDING_TABLE)}/{filesystem.COMMIT_MARKER}"
-        stamp = filesystem.file_stamp(self.spark, marker)
-        if stamp is None:
-            return None
-        receipt = f"{self.warehouse.root}/_merges/{stamp.modified}"
-        return None if filesystem.exists(self.spark, receipt) else receipt
-
     def _finish_merge(self) -> None:
-        receipt = self._unfinished_merge()
-        if receipt:
+        if filesystem.is_flagged(self.spark, self._pending_flag):
             self.warehouse.replace_partitions(ORDERS, self.warehouse.read(PENDING_TABLE), MONTH)
-            filesystem.write_marker(self.spark, receipt)
+            filesystem.set_flag(self.spark, self._pending_flag, False)
 
 
 def order_status_upsert(spark: SparkSession, store: str) -> DataFrame:

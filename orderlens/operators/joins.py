@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.grouping import known
-from orderlens.operators.skew import SALT, hot_keys, salted
+from orderlens.operators.skew import SALT, forget_partitioning, hot_keys, salted
 
 
 def left_join(
@@ -64,11 +64,10 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inne
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An
     aggregate is already partitioned by its key, so it would be joined in place and a hot key's
-    detail rows would all meet in one task. Restating the key hides that partitioning, at the price
-    of moving the aggregate once more when it is too large to broadcast.
+    detail rows would all meet in one task. Hiding that partitioning avoids this, at the price of
+    moving the aggregate once more when it is too large to broadcast.
     """
-    restated = F.expr(f"CASE WHEN {key} IS NOT NULL THEN {key} END")
-    return rows.join(summary.withColumn(key, restated), key, how)
+    return rows.join(forget_partitioning(summary, key), key, how)
 
 
 def join_weighted(

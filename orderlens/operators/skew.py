@@ -55,3 +55,12 @@ def salted(
     origin = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return crowded.withColumn(salt, origin), other.withColumn(salt, every)
+
+
+def forget_partitioning(rows: DataFrame, key: str) -> DataFrame:
+    """The same rows, with ``key`` restated so that Spark no longer counts on where they lie.
+
+    Adaptive execution leaves a hot key in one task rather than give up a partitioning that a join
+    shares with the step before or after it.
+    """
+    return rows.withColumn(key, F.expr(f"CASE WHEN {key} IS NOT NULL THEN {key} END"))

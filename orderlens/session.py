@@ -21,6 +21,9 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# These can only be chosen when a session starts.
+START_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -31,11 +34,15 @@ MAX_CONCURRENT_ACTIONS = 8
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the recommended settings; ``settings`` add to them or override them."""
-    builder = SparkSession.builder.appName("orderlens")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    """A session with ``settings``, and with the recommended ones that nobody has set otherwise."""
+    chosen = {**START_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("orderlens").config(map=chosen)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if name not in chosen and not submitted.contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 def concurrently(

@@ -58,11 +58,17 @@ def count(spark: SparkSession, pattern: str) -> int:
     return len(files.globStatus(location) or ())
 
 
-def write_marker(spark: SparkSession, path: str, note: str = "") -> None:
-    """Create or replace a small file that records how far a job has come."""
+def set_flag(spark: SparkSession, path: str, value: bool) -> None:
+    """Record how far a job has come, in a file that is empty while the flag is off."""
     files, location = _resolve(spark, path)
     with closing(files.create(location, True)) as stream:
-        stream.write(note.encode())
+        stream.write(b"on" if value else b"")
+
+
+def is_flagged(spark: SparkSession, path: str) -> bool:
+    """Whether a flag is on. One that was never set is off."""
+    stamp = file_stamp(spark, path)
+    return stamp is not None and stamp.size > 0
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderlens.operators.joins import join_summary
+from orderlens.operators.skew import forget_partitioning
 from orderlens.sources import filesystem
 
 BATCH = "batch"
@@ -96,7 +98,7 @@ class UpsertTable:
         return self._merged(before, before).drop(DELETED)
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """Like :meth:`read`, but only the rows that match ``keys``: some or all key columns.
+        """Like :meth:`read`, but only the rows that match ``keys``, values of one key column.
 
         Other keys are dropped before versions are compared, so a small batch doesn't shuffle or
         sort the table.
@@ -112,7 +114,8 @@ class UpsertTable:
         if base:
             rows = rows.union(self._snapshots.read(base))
         if keys is not None:
-            rows = rows.join(keys.distinct(), keys.columns, "left_semi")
+            (key,) = keys.columns
+            rows = forget_partitioning(join_summary(rows, keys.distinct(), key, "left_semi"), key)
         if len(base) + len(since) > 1:
             age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc(BATCH)))
             rows = rows.withColumn("_age", age).where("_age = 1")

@@ -11,8 +11,7 @@ from pyspark.sql.types import StructType
 from orderlens.sources import filesystem
 
 UNKNOWN_PARTITION = "unknown"
-# A file in the store that holds a note while a reload is under way, and is empty otherwise.
-RELOAD_MARKER = "_reload"
+RELOADING_FLAG = "_reloading"
 
 
 class MissingTableError(ValueError):
@@ -66,8 +65,7 @@ class Warehouse:
 
     def require(self, *names: str) -> None:
         """Fail if a reload is unfinished, or with one error that names every missing table."""
-        marker = filesystem.file_stamp(self.spark, f"{self.root}/{RELOAD_MARKER}")
-        if marker and marker.size:
+        if filesystem.is_flagged(self.spark, f"{self.root}/{RELOADING_FLAG}"):
             raise UnfinishedReloadError(self.root)
         missing = [name for name in names if not filesystem.exists(self.spark, self.path(name))]
         if missing:
@@ -76,10 +74,9 @@ class Warehouse:
     @contextmanager
     def reloading(self) -> Iterator[None]:
         """Make :meth:`require` fail from now until such a block has ended without an error."""
-        marker = f"{self.root}/{RELOAD_MARKER}"
-        filesystem.write_marker(self.spark, marker, self.spark.sparkContext.applicationId)
+        filesystem.set_flag(self.spark, f"{self.root}/{RELOADING_FLAG}", True)
         yield
-        filesystem.write_marker(self.spark, marker)
+        filesystem.set_flag(self.spark, f"{self.root}/{RELOADING_FLAG}", False)
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the table's whole content, and return the table as read back."""

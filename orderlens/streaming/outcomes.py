@@ -4,7 +4,7 @@ Messages can be weeks late, so none of these jobs has a watermark: a late messag
 stored result instead of being dropped.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.outcomes import SHIPPED, flag, is_delivered, is_failed
@@ -12,6 +12,7 @@ from orderlens.functions.times import slot_start
 from orderlens.jobs.sales_refresh import StatusLedger
 from orderlens.operators.grouping import grouped, known, sum_by
 from orderlens.operators.joins import join_summary
+from orderlens.operators.skew import forget_partitioning
 from orderlens.plans import facts
 from orderlens.plans.failures import RATE, with_rate
 from orderlens.schema import CATEGORY, UPDATES
@@ -108,10 +109,12 @@ class OverdueShipments(StreamJob):
     def __init__(self, spark: SparkSession, output: str, allowed_days: int = 14):
         super().__init__(spark, output)
         self._deadline = f"shipped_at + INTERVAL {allowed_days} DAYS"
-        self._milestones = BatchTable(
+        self._clock = BatchTable(spark, f"{output}/clock", "updated_at timestamp_ntz")
+        self._milestones = UpsertTable(
             spark,
             f"{output}/milestones",
             "order_id string, is_shipment boolean, updated_at timestamp_ntz",
+            key=["order_id", "is_shipment", "updated_at"],
         )
         self._watchlist = UpsertTable(
             spark,
@@ -122,11 +125,11 @@ class OverdueShipments(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         """Reassess the batch's orders, and flag the others whose time has now run out."""
-        self._milestones.write(batch, _milestones(rows))
-        history = self._milestones.read()
-        touched = known(self._milestones.read([batch]), "order_id").select("order_id").distinct()
-        overdue = F.expr(self._deadline) < history.agg(F.max("updated_at")).scalar()
-        reassessed = _shipments(join_summary(history, touched, "order_id", "left_semi"))
+        updates = known(rows, "order_id", "updated_at")
+        overdue = F.expr(self._deadline) < self._advance_clock(updates, batch)
+        self._milestones.upsert(batch, _milestones(updates))
+        touched = self._milestones.changes(batch).select("order_id").distinct()
+        reassessed = _shipments(self._milestones.lookup(touched))
         expired = (
             self._watchlist.read(before=batch)
             .where(~F.col("overdue") & overdue)
@@ -143,6 +146,12 @@ class OverdueShipments(StreamJob):
         """The overdue shipments, with the time of their late outcome if there was one."""
         return self._watchlist.read().where("overdue").drop("overdue")
 
+    def _advance_clock(self, updates: DataFrame, batch: int) -> Column:
+        """Store and return the latest change time of the feed so far."""
+        times = updates.select("updated_at").union(self._clock.latest(before=batch))
+        self._clock.write(batch, times.agg(F.max("updated_at").alias("updated_at")))
+        return self._clock.latest().scalar()
+
 
 def stream_category_failure_rates(spark: SparkSession, store: str) -> DataFrame:
     """Backfill from the stored status feed: failure rates per category by latest status."""
@@ -163,20 +172,10 @@ def stream_overdue_shipments(spark: SparkSession, store: str) -> DataFrame:
 
 
 def _milestones(updates: DataFrame) -> DataFrame:
-    """Distinct shipments and outcomes. Other updates only move the clock, so one row stands in."""
-    is_shipment = F.when(F.col("order_status") == SHIPPED, True).when(
-        is_delivered() | is_failed(), False
-    )
-    return (
-        known(updates, "order_id", "updated_at")
-        .withColumn("is_shipment", is_shipment)
-        .groupBy(
-            "is_shipment",
-            F.expr("nvl2(is_shipment, order_id, NULL) AS order_id"),
-            F.expr("nvl2(is_shipment, updated_at, NULL) AS moment"),
-        )
-        .agg(F.expr("max(updated_at) AS updated_at"))
-    )
+    """The distinct shipments and outcomes among some updates."""
+    is_shipment = F.col("order_status") == SHIPPED
+    relevant = updates.where(is_shipment | is_delivered() | is_failed())
+    return relevant.select("order_id", is_shipment.alias("is_shipment"), "updated_at").distinct()
 
 
 def _shipments(milestones: DataFrame) -> DataFrame:
@@ -187,6 +186,7 @@ def _shipments(milestones: DataFrame) -> DataFrame:
     closes = "NOT is_shipment AND updated_at >= shipped_at"
     return (
         join_summary(milestones, shipped, "order_id")
+        .transform(forget_partitioning, "order_id")
         .groupBy("order_id", "shipped_at")
         .agg(F.expr(f"min(updated_at) FILTER (WHERE {closes}) AS closed_at"))
     )
