@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators.joins import join_summary
+from orderlens.operators.joins import join_summary, matching
 from orderlens.plans.orders import MONTH, purchase_month
 from orderlens.plans.statuses import winning_updates
 from orderlens.schema import ORDERS
@@ -68,7 +68,7 @@ class OrderBook:
         if "from_feed" not in stored.columns:
             raise ValueError(f"{self.warehouse.root} wasn't written by an order book")
         winners = winning_updates(updates).withColumnRenamed("customer_id", "announced_customer")
-        changes = materialize(_effective_changes(stored, winners))
+        changes = materialize(_effective_changes(matching(stored, updates, "order_id"), winners))
         months = [row[0] for row in changes.select(MONTH).distinct().collect()]
         if not months:
             return

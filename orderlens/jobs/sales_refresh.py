@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.outcomes import is_delivered
 from orderlens.operators.grouping import sum_by
-from orderlens.operators.joins import join_weighted
+from orderlens.operators.joins import matching
 from orderlens.plans import facts
 from orderlens.plans.statuses import status_changes
-from orderlens.schema import STATE
+from orderlens.schema import CUSTOMERS, PAYMENTS, STATE
 from orderlens.sources.incremental import BatchTable, UpsertTable
-from orderlens.sources.scratch import scratch_path
-from orderlens.sources.tables import open_store
+from orderlens.sources.scratch import materialize, scratch_path
+from orderlens.sources.tables import Tables, open_store
 
 MEASURES = ("deliveries", "sales")
 
@@ -56,8 +56,8 @@ class IncrementalSales:
     def publish(self) -> None:
         """Write the totals of the stored orders, unless that has been done."""
         if not self._totals.batches():
-            orders = self._tables.orders.withColumn("deliveries", F.lit(1))
-            self._totals.write(0, sum_by(self._sales(orders), [STATE], MEASURES))
+            orders = facts.delivered_orders(self._tables).withColumn("deliveries", F.lit(1))
+            self._totals.write(0, sum_by(_sales(orders, self._tables), [STATE], MEASURES))
 
     def apply(self, updates: DataFrame) -> None:
         """Take back each changed order's old contribution and add its new one.
@@ -66,31 +66,33 @@ class IncrementalSales:
         """
         self.publish()
         batch = self._totals.batches()[-1] + 1
-        corrections = self._corrections(self._ledger.advance(batch, updates))
-        rows = self.read().unionByName(self._sales(corrections))
+        corrections = materialize(self._corrections(self._ledger.advance(batch, updates)))
+        affected = {
+            PAYMENTS: matching(self._tables.payments, corrections, "order_id"),
+            CUSTOMERS: matching(self._tables.customers, corrections, "customer_id"),
+        }
+        rows = self.read().unionByName(_sales(corrections, Tables(affected.__getitem__)))
         self._totals.write(batch, sum_by(rows, [STATE], MEASURES))
 
     def _corrections(self, changes: DataFrame) -> DataFrame:
-        """Changed orders as they were, with negative ``deliveries``, and as they are now."""
-        stored = self._tables.orders.selectExpr(
-            "order_id", "struct(order_status, customer_id) AS stored"
-        ).join(changes, "order_id", "left_semi")
-        changed = changes.withColumn("copies", F.lit(1))
-        rows = join_weighted(changed, stored, "order_id", ["stored"], ["copies"], "left")
-        return rows.selectExpr(
-            "order_id",
-            "stack(2, "
-            "-copies, coalesce(previous_status, stored.order_status), "
-            "nvl2(stored, stored.customer_id, previous_customer_id), "
-            "copies, order_status, nvl2(stored, stored.customer_id, customer_id)"
-            ") AS (deliveries, order_status, customer_id)",
+        """Changed order rows with -1 ``deliveries`` if they were delivered, and 1 if they are."""
+        orders = self._tables.orders
+        stored = orders.selectExpr("order_id", "struct(order_status, customer_id) AS stored")
+        updated = stored.join(changes, "order_id").withColumns(
+            {
+                "previous_status": F.coalesce("previous_status", "stored.order_status"),
+                "previous_customer_id": F.col("stored.customer_id"),
+                "customer_id": F.col("stored.customer_id"),
+            }
         )
-
-    def _sales(self, orders: DataFrame) -> DataFrame:
-        paid = facts.with_payment_totals(orders.where(is_delivered()), self._tables)
-        weighted = paid.withColumn("sales", F.expr("deliveries * payment_value"))
-        placed = facts.with_customers(weighted, self._tables, [STATE], MEASURES)
-        return placed.select(STATE, *MEASURES)
+        stored_ids = matching(orders, changes, "order_id").select("order_id").distinct()
+        added = changes.join(stored_ids, "order_id", "left_anti")
+        before_and_after = (
+            "stack(2, -1, previous_status, previous_customer_id, 1, order_status, customer_id)"
+            " AS (deliveries, order_status, customer_id)"
+        )
+        changed = added.unionByName(updated.drop("stored"))
+        return changed.selectExpr("order_id", before_and_after).where(is_delivered())
 
 
 def incremental_sales_refresh(spark: SparkSession, store: str) -> DataFrame:
@@ -101,3 +103,10 @@ def incremental_sales_refresh(spark: SparkSession, store: str) -> DataFrame:
     sales.apply(open_store(spark, store).updates)
     after = sales.read().selectExpr(STATE, "double(sales) AS sales_after")
     return before.join(after, STATE, "right").fillna(0.0, ["sales_before"])
+
+
+def _sales(orders: DataFrame, tables: Tables) -> DataFrame:
+    """The state of each order row, and its payments counted ``deliveries`` times."""
+    paid = facts.with_payment_totals(orders, tables)
+    weighted = paid.withColumn("sales", F.col("deliveries") * F.col("payment_value"))
+    return facts.with_customers(weighted, tables, [STATE], MEASURES).select(STATE, *MEASURES)

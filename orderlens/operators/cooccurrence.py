@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.joins import join_summary
 from orderlens.operators.ranking import largest_first, top_k_per_group
+from orderlens.operators.skew import forget_partitioning
 from orderlens.session import concurrently
 from orderlens.sources.scratch import materialize
 
@@ -30,6 +31,7 @@ class Baskets:
         crowded = materialize(rows.groupBy("basket").count().where(f"count > {wide}"))
         narrow = (
             rows.join(crowded, "basket", "left_anti")
+            .transform(forget_partitioning, "basket")
             .groupBy("basket")
             .agg(F.expr("sort_array(collect_set(item)) AS items"))
         )

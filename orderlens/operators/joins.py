@@ -70,6 +70,12 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inne
     return rows.join(forget_partitioning(summary, key), key, how)
 
 
+def matching(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in a batch. A small batch costs a scan of them, no shuffle."""
+    keys = batch.select(key).distinct()
+    return forget_partitioning(join_summary(rows, keys, key, "left_semi"), key)
+
+
 def join_weighted(
     rows: DataFrame,
     table: DataFrame,

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlens.operators.joins import join_summary
-from orderlens.operators.skew import forget_partitioning
+from orderlens.operators.joins import matching
 from orderlens.sources import filesystem
 
 BATCH = "batch"
@@ -114,8 +113,7 @@ class UpsertTable:
         if base:
             rows = rows.union(self._snapshots.read(base))
         if keys is not None:
-            (key,) = keys.columns
-            rows = forget_partitioning(join_summary(rows, keys.distinct(), key, "left_semi"), key)
+            rows = matching(rows, keys, *keys.columns)
         if len(base) + len(since) > 1:
             age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc(BATCH)))
             rows = rows.withColumn("_age", age).where("_age = 1")

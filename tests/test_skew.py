@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.catalog import all_queries
-from orderlens.operators.joins import join_stream, left_join
+from orderlens.operators.joins import join_stream, left_join, matching
 from orderlens.operators.skew import HOT_ROWS_SETTING, SALT, hot_keys
 from orderlens.plans import facts
 from tests.stores import lopsided_shop
@@ -71,3 +71,26 @@ def test_the_right_side_of_a_left_join_is_spread_over_tasks(spark):
         per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("id").alias("items"))
         largest, everything = per_task.agg(F.max("items"), F.sum("items")).first()
     assert everything == size and largest < size / 5
+
+
+def test_a_small_batch_picks_its_rows_without_shuffling_the_table(spark):
+    table = spark.range(10**9).selectExpr("id AS key", "id * 2 AS load")
+    plan = plan_of(matching(table, spark.range(3).toDF("key"), "key"))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_a_hot_key_is_split_even_if_an_aggregate_by_it_follows(spark):
+    small_partitions = {
+        "spark.sql.shuffle.partitions": 32,
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    rows = spark.range(200_000, numPartitions=8).selectExpr(
+        "nullif(if(id % 3 = 0, 0, id), 1) AS key", "xxhash64(id) AS load", "md5(string(id)) AS text"
+    )
+    with settings(spark, {**NOTHING_IS_SMALL, **small_partitions}):
+        kept = matching(rows, rows.where("key < 1000"), "key")
+        totals = kept.groupBy("key").agg(F.max("load"), F.max("text"))
+        totals.collect()
+        assert "skew=true" in plan_of(totals)
