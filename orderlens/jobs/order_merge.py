@@ -33,7 +33,7 @@ class OrderBook:
         self.spark = spark
         self.warehouse = Warehouse(spark, store)
         # On from the moment the pending table is complete until it has been written to the orders.
-        self._pending_flag = f"{self.warehouse.root}/_merging"
+        self._pending_flag = f"{self.warehouse.root}/_merge_flag"
 
     def create(self, orders: DataFrame) -> None:
         """Start the book from a copy of another store's orders."""

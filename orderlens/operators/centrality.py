@@ -106,6 +106,7 @@ def _solve(
             log.info("PageRank converged after %d passes", passes)
             scale = (1 - damping) / max(items, 1)
             return state.selectExpr("node", f"x * degree * {scale!r}D AS score")
+        # The method's beta and alpha: how much of the old direction to keep, and how far to go.
         carry = norm / last_norm if last_norm else 0.0
         step = norm / (curvature - (carry * norm / step if step else 0.0))
         state, last_norm = _advance(state, carry, step), norm

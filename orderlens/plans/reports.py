@@ -5,11 +5,11 @@ reference_value``. ``series`` is empty unless the chart has several, and ``refer
 height of its comparison line, if it has one.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.numbers import percent_label
-from orderlens.operators.columns import above_mean, relabel, scale_by_max
+from orderlens.functions.numbers import clearly_above, percent_label
+from orderlens.operators.columns import relabel, scale_by_max
 from orderlens.operators.ranking import largest_first, rank_summary, smallest_first
 from orderlens.plans import customers, failures, sales
 from orderlens.plans.failures import AVERAGE_RATE, RATE
@@ -81,7 +81,9 @@ def report_failure_ranking(spark: SparkSession, store: str) -> DataFrame:
 
 
 def _failure_bars(category_rates: DataFrame, title: str, order: list[Column]) -> DataFrame:
-    ranked = rank_summary(above_mean(category_rates, RATE, AVERAGE_RATE), order)
+    # The categories meet in one task to be ranked anyway, so their mean needs no pass of its own.
+    compared = category_rates.withColumn(AVERAGE_RATE, F.avg(RATE).over(Window.partitionBy()))
+    ranked = rank_summary(compared.where(clearly_above(RATE, AVERAGE_RATE)), order)
     heading = F.format_string(title, percent_label(AVERAGE_RATE))
     return _bars(ranked, heading, CATEGORY, RATE, line=AVERAGE_RATE)
 

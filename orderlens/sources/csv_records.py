@@ -63,7 +63,9 @@ IS_ROW = f"NOT ({IS_HEADER} OR {IS_MALFORMED})"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
+# Plain text, quoted fields, stray quotes and lone carriage returns, up to an unquoted line end.
 _RECORD = rf'(?:[^"\r\n]++|(?<![^,\n])"{_QUOTED_TEXT}"|"|\r(?!\n))++'
+# A field and the comma after it. The group is the field without its enclosing quotes.
 _FIELD = rf'"?((?<="){_QUOTED_TEXT}(?=",)|[^,]*+)"?,'
 _FIRST_RECORD = f"nullif(regexp_extract(opening, r'{_RECORD}', 0), '')"
 
@@ -128,6 +130,7 @@ class CsvFiles:
         return find_pieces(self._files.where(self._is_large), self._piece_bytes, tasks)
 
     def _tasks(self, size: int) -> int:
+        """How many tasks share ``size`` bytes of large files: enough to use every core."""
         pieces = math.ceil(size / self._piece_bytes)
         return max(min(pieces, self._cores), pieces // PIECES_PER_TASK)
 

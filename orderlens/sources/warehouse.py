@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from orderlens.sources import filesystem
 
 UNKNOWN_PARTITION = "unknown"
-RELOADING_FLAG = "_reloading"
+RELOADING_FLAG = "_reload_flag"
 
 
 class MissingTableError(ValueError):
