@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.grouping import known
-from orderlens.operators.skew import SALT, forget_partitioning, hot_keys, salted
+from orderlens.operators.skew import SALT, forget_partitioning, hot_keys, keys_to_salt, salted
 
 
 def left_join(
@@ -48,7 +48,7 @@ def join_stream(stream: DataFrame, table: DataFrame, key: str, history: DataFram
     A stream can't be sampled ahead, so its ``history``, earlier rows of its kind, stands in for it.
     """
     in_stream = hot_keys(history, key)
-    in_table = [value for value in hot_keys(table, key) if value not in in_stream]
+    in_table = [value for value in keys_to_salt(table, key) if value not in in_stream]
     salts = []
     if in_stream:
         stream, table = salted(stream, table, key, in_stream, "_stream_salt")

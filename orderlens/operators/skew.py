@@ -41,6 +41,11 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return [value for value, count in largest.items() if count * partitions > everything]
 
 
+def keys_to_salt(table: DataFrame, key: str) -> list:
+    """A stored table's :func:`hot_keys`; none, at no cost, if one task reads all of it anyway."""
+    return hot_keys(table, key) if table.rdd.getNumPartitions() > 1 else []
+
+
 def salted(
     crowded: DataFrame, other: DataFrame, key: str, hot: Sequence, salt: str = SALT
 ) -> tuple[DataFrame, DataFrame]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.outcomes import FAILED_STATUSES, flag, is_delivered, is_failed
 from orderlens.operators.grouping import grouped, known, sum_by
 from orderlens.operators.joins import join_summary, join_weighted, left_join
-from orderlens.operators.skew import hot_keys
+from orderlens.operators.skew import keys_to_salt
 from orderlens.schema import CATEGORY, PERSON, STATE
 from orderlens.session import concurrently
 from orderlens.sources.tables import Tables, open_store
@@ -98,7 +98,7 @@ def per_category(
 
 def attach(orders: DataFrame, **by_key: DataFrame) -> DataFrame:
     """Left-join each table in turn on the key it is passed under, spreading its hot keys."""
-    hot = concurrently(orders.sparkSession, lambda key: hot_keys(by_key[key], key), by_key)
+    hot = concurrently(orders.sparkSession, lambda key: keys_to_salt(by_key[key], key), by_key)
     for (key, table), crowded in zip(by_key.items(), hot, strict=True):
         orders = left_join(orders, table, key, hot=crowded)
     return orders

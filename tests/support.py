@@ -46,11 +46,12 @@ def arrow_table(table: str, rows: Iterable[Sequence | Mapping]) -> pa.Table:
     )
 
 
-def write_store(folder: Path, tables: Mapping[str, Iterable[Sequence | Mapping]]) -> str:
+def write_store(folder: Path, tables: Mapping[str, Iterable[Sequence | Mapping]], **options) -> str:
     """A store with the given rows; the tables that aren't given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for table in schema.COLUMNS:
-        pq.write_table(arrow_table(table, tables.get(table, ())), folder / f"{table}.parquet")
+        rows = arrow_table(table, tables.get(table, ()))
+        pq.write_table(rows, folder / f"{table}.parquet", **options)
     return str(folder)
 
 

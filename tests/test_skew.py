@@ -21,11 +21,12 @@ NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+EVERYTHING_IS_LARGE = {HOT_ROWS_SETTING: 1, "spark.sql.files.maxPartitionBytes": 1500}
 
 
 @pytest.fixture(scope="module")
 def lopsided(tmp_path_factory) -> str:
-    return write_store(tmp_path_factory.mktemp("lopsided"), lopsided_shop(seed=4))
+    return write_store(tmp_path_factory.mktemp("lopsided"), lopsided_shop(seed=4), row_group_size=9)
 
 
 @pytest.mark.parametrize(
@@ -40,12 +41,12 @@ def lopsided(tmp_path_factory) -> str:
     ],
 )
 def test_spreading_hot_keys_changes_no_result(spark, lopsided, name):
-    with settings(spark, {**NOTHING_IS_SMALL, HOT_ROWS_SETTING: 1}):
+    with settings(spark, {**NOTHING_IS_SMALL, **EVERYTHING_IS_LARGE}):
         assert_matches_definition(all_queries()[name](spark, lopsided), name, lopsided)
 
 
 def test_only_joins_with_a_hot_key_are_salted(spark, stores, lopsided):
-    with settings(spark, {HOT_ROWS_SETTING: 1}):
+    with settings(spark, EVERYTHING_IS_LARGE):
         assert SALT in plan_of(facts.payment_facts(spark, lopsided))
         assert SALT not in plan_of(facts.payment_facts(spark, stores["sample"]))
 
