@@ -11,6 +11,8 @@ COMMIT_MARKER = "_SUCCESS"
 # Writer options that produce the marker even where a cluster has turned it off.
 WITH_COMMIT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+_temporary_folders: set[str] = set()
+
 
 class FileStamp(NamedTuple):
     """What tells one version of a file from the next: bytes, and milliseconds since 1970."""
@@ -83,7 +85,17 @@ def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     if files.exists(location) or not files.mkdirs(location):
         raise OSError(f"Could not make a new folder in {parent}")
     files.deleteOnExit(location)
-    return files.makeQualified(location).toString()
+    folder = files.makeQualified(location).toString()
+    _temporary_folders.add(folder)
+    return folder
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that lies directly in one that :func:`create_temporary_folder` made."""
+    files, location = _resolve(spark, path)
+    if location.getParent().toString() not in _temporary_folders:
+        raise ValueError(f"{path} is not in a temporary folder of this application")
+    files.delete(location, True)
 
 
 def arrow_uri(spark: SparkSession, path: str) -> str:

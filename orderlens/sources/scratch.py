@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from orderlens.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -35,16 +38,24 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{folder}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as a scratch table.
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute ``rows`` once and return them as a scratch table, written with Parquet ``options``.
 
     This cuts lineage like a reliable checkpoint, but the result is compressed, can be pruned by
     column, and shows its true size to the planner when it chooses join strategies.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.options(**options).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _written[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that :func:`materialize` returned and nothing will read again."""
+    for table in tables:
+        filesystem.remove_own_folder(table.sparkSession, _written.pop(table))
 
 
 @contextmanager
