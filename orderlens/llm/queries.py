@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.credentials import CERTAIN_KINDS, find_secrets
 from orderlens.llm.exact_duplicates import mark_exact_duplicates
+from orderlens.llm.extraction import extract_main_text, fit_block_labeller
+from orderlens.llm.languages import declared_language, fit_text_model, identify_languages
+from orderlens.llm.lines import remove_repeated_lines
 from orderlens.llm.mixing import Mix, mix_allocation
+from orderlens.llm.near_duplicates import mark_near_duplicates
 from orderlens.llm.neighbours import nearest_neighbours
 from orderlens.llm.passages import remove_repeated_passages
 from orderlens.llm.tokenization import encode_documents, load_vocabulary
@@ -74,11 +78,43 @@ def substring_dedup(spark: SparkSession, store: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, store: str) -> DataFrame:
+    """Each document's language, from its text, any markup in it, and its source."""
+    docs = documents(spark, store)
+    clues = {"address": F.col("source"), "declared": declared_language("text")}
+    return identify_languages(docs, fit_text_model(docs), **clues, keep=["doc_id"])
+
+
+def page_languages(spark: SparkSession, store: str) -> DataFrame:
+    """Each page's language, from its article, its declared language and its address."""
+    pages = Warehouse(spark, store).read("pages").withColumn("declared", declared_language("html"))
+    ids = ["page_id", "url"]
+    articles = extract_main_text(pages, fit_block_labeller(pages), keep=[*ids, "declared"])
+    clues = {"address": F.col("url"), "declared": F.col("declared")}
+    return identify_languages(articles, fit_text_model(documents(spark, store)), **clues, keep=ids)
+
+
+def page_texts(spark: SparkSession, store: str) -> DataFrame:
+    """Each page's article as plain text."""
+    pages = Warehouse(spark, store).read("pages")
+    return extract_main_text(pages, fit_block_labeller(pages), keep=["page_id", "url"])
+
+
 def exact_dedup(spark: SparkSession, store: str) -> DataFrame:
     """Each document with the id of the one that stays of all that have its text."""
     return mark_exact_duplicates(documents(spark, store), keep=["doc_id"])
 
 
+def near_dedup(spark: SparkSession, store: str) -> DataFrame:
+    """Each document with its class of near copies, and whether it is the one that stays."""
+    return mark_near_duplicates(documents(spark, store), keep=["doc_id"])
+
+
+def line_dedup(spark: SparkSession, store: str) -> DataFrame:
+    """Each document's text without the lines that nearly repeat an earlier one."""
+    return remove_repeated_lines(documents(spark, store), keep=["doc_id"])
+
+
 def source_mix(spark: SparkSession, store: str) -> DataFrame:
     """How many words the training mix takes of each document."""
     return mix_allocation(documents(spark, store), TRAINING_MIX, keep=["doc_id"])
