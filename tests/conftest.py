@@ -1,8 +1,11 @@
+from unittest import mock
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from orderlens.session import build_session
 from tests.stores import SMALL_SHOP, messy_shop
-from tests.support import sample_store, write_store
+from tests.support import measure_and_write, sample_store, write_store
 
 
 @pytest.fixture(scope="session")
@@ -22,7 +25,8 @@ def spark():
             "spark.log.level": "ERROR",
         },
     )
-    yield session
+    with mock.patch.object(DataFrameWriter, "parquet", measure_and_write):
+        yield session
     session.stop()
 
 

@@ -4,17 +4,19 @@ import io
 import itertools
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from typing import NamedTuple
 from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from orderlens import schema
 from orderlens.definitions import sql_definition
@@ -142,6 +144,61 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+class Work(NamedTuple):
+    """A result's rows, and what all the plans that led to it did."""
+
+    rows: list[tuple]
+    joined: int
+    shuffled: int
+    ran_python: bool
+
+
+_MEASUREMENT = "tests.measurement"
+_written: dict[str, list[Work]] = {}
+_write_parquet = DataFrameWriter.parquet
+
+
+def measure_and_write(writer: DataFrameWriter, *args, **options) -> None:
+    """Stands in for ``DataFrameWriter.parquet``, so that :func:`work_done` sees stored steps."""
+    measurement = writer._spark.sparkContext.getLocalProperty(_MEASUREMENT)
+    if measurement:
+        _written[measurement].append(_run(writer._df))
+    _write_parquet(writer, *args, **options)
+
+
+def work_done(spark: SparkSession, compute: Callable[[], DataFrame]) -> Work:
+    """Measure a computation with the tables that it writes. Threads may measure side by side."""
+    measurement = uuid.uuid4().hex
+    _written[measurement] = []
+    spark.sparkContext.setLocalProperty(_MEASUREMENT, measurement)
+    try:
+        result = _run(compute())
+    finally:
+        spark.sparkContext.setLocalProperty(_MEASUREMENT, None)
+    _, joined, shuffled, ran_python = zip(result, *_written.pop(measurement))
+    return Work(result.rows, sum(joined), sum(shuffled), any(ran_python))
+
+
+def _run(frame: DataFrame) -> Work:
+    rows, joined, shuffled, ran_python = rows_of(frame), 0, 0, False
+    nodes = [frame._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif "Join" in name or "Cartesian" in name:
+            joined += node.longMetric("numOutputRows").value()
+        elif name == "Exchange":
+            shuffled += node.longMetric("shuffleRecordsWritten").value()
+        ran_python |= any(word in name for word in ("Python", "Pandas", "Arrow"))
+        children = node.children()
+        nodes += map(children.apply, range(children.size()))
+    return Work(rows, joined, shuffled, ran_python)
+
+
 def _typed(value: object, kind: str) -> object:
     if kind == schema.MONEY and value is not None:
         return Decimal(str(value))
