@@ -40,19 +40,22 @@ class Load:
         return reduce(DataFrame.union, counts)
 
 
-def reload_store(extracts: ExtractFolder, store: str) -> Load:
+def reload_store(extracts: ExtractFolder, store: str, infer_types: bool = True) -> Load:
     """Replace the store's tables with the content of the extracts.
 
     Nothing is written unless every table has a file and all files can be read. Each table is
     replaced whole, so a run that was stopped is repaired by the next one; until then, nothing can
     be published from the store. Records with more fields than their header are set aside in
-    ``malformed_records``; every other value is kept.
+    ``malformed_records``; every other value is kept. Without ``infer_types`` each keeps its exact
+    text too, such as the leading zeros of a zip code.
     """
     missing = extracts.missing_tables()
     if missing:
         raise FileNotFoundError(f"{extracts.path} has no CSV file for {', '.join(missing)}")
     profile = storage_profile(extracts.records)
     types = {table: storage_types(table, profile) for table in extracts.tables}
+    if not infer_types:
+        types = {table: dict.fromkeys(columns, schema.TEXT) for table, columns in types.items()}
     damaged = sorted({column.table_name for column in profile if column.malformed_count})
     if damaged:
         log.warning("Malformed records of %s go to %s", ", ".join(damaged), MALFORMED_TABLE)
@@ -89,7 +92,7 @@ def append_csv(spark: SparkSession, source: str, store: str, table: str) -> None
         if not types:
             raise ValueError(f"{source} has no header to create {table} from")
     else:
-        types = dict(stored.dtypes)
+        types = csv_records.header_types(stored)
         _refuse_new_columns(records, table, list(types))
     warehouse.append(PROBLEMS_TABLE, _problems(records, types))
     warehouse.append(table, as_rows(records, types))
@@ -103,11 +106,11 @@ def warehouse_reload(spark: SparkSession, store: str) -> DataFrame:
 def csv_table_round_trip(spark: SparkSession, store: str) -> DataFrame:
     """Dry run that stores the archived customers and orders, and reads both back by name.
 
-    Returns the orders, in which every value is still the text that the files hold.
+    In both tables every value is still the text that the files hold. Returns the orders.
     """
     tables = (schema.CUSTOMERS, schema.ORDERS)
     warehouse = Warehouse(spark, scratch_path(spark, "store"))
-    reload_store(restored_export(spark, store, tables), warehouse.root)
+    reload_store(restored_export(spark, store, tables), warehouse.root, infer_types=False)
     _, orders = map(warehouse.read, tables)
     return orders.selectExpr(
         *(
@@ -126,9 +129,10 @@ def csv_ingest_append(spark: SparkSession, store: str) -> DataFrame:
 
 
 def _count_nulls(table: str, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    stored = csv_records.stored_names(columns).values()
     filled = F.map_from_arrays(
         F.lit(list(columns)).cast("array<string>"),
-        F.array(*(F.count(named(name)) for name in columns)).cast("array<bigint>"),
+        F.array(*(F.count(named(name)) for name in stored)).cast("array<bigint>"),
     )
     return (
         rows.agg(F.expr("count(*) AS row_count"), filled.alias("filled"))
@@ -163,9 +167,10 @@ def _problems(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
     )
     texts = csv_records.as_text(flagged, list(typed), keep=["_place", "_overlong"])
     findings = [F.expr("array('malformed', NULL, _overlong)")]
-    for name, kind in typed.items():
-        rejected = F.when(F.isnull("_overlong") & parse(named(name), kind).isNull(), named(name))
-        findings.append(F.array(F.lit("invalid_value"), F.lit(name), rejected))
+    for header, name in csv_records.stored_names(typed).items():
+        is_invalid = F.isnull("_overlong") & parse(named(name), typed[header]).isNull()
+        rejected = F.when(is_invalid, named(name))
+        findings.append(F.array(F.lit("invalid_value"), F.lit(header), rejected))
     return (
         texts.select("_place", F.explode(F.array(*findings)).alias("finding"))
         .selectExpr(

@@ -1,13 +1,18 @@
 """Cutting large CSV files into pieces of whole records, without shuffling or copying their text.
 
-A line end closes a record only if an even number of quotes precedes it, which a task that starts in
-the middle of a file can't know. So a first pass inspects each block of bytes under both
-assumptions, and a running count of quotes over one row per block picks the right one (Ge et al.,
-2019). After that, any task can read any piece by its byte range.
+A line end closes a record only outside a quoted field, which a task that starts in the middle of a
+file can't tell. So a first pass inspects each block of bytes under both assumptions, and a window
+over one row per block picks the right one (Ge et al., 2019). After that, any task can read any
+piece by its byte range.
+
+Quotes follow the same rule as in a file that is read whole. An even run of them changes nothing. An
+odd run ends a quoted field; outside one it opens a field if it stands at the field's start and is
+not the last odd run of the file. Any other quote is just a character.
 """
 
 import codecs
 import io
+import re
 import string
 import sys
 from collections.abc import Iterator
@@ -28,11 +33,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Files up to this many bytes are parsed by one task each; larger ones are split.
 WHOLE_FILE_SETTING = "spark.orderlens.csv.wholeFileBytes"
 WHOLE_FILE_BYTES = 16 << 20
-UNSPLITTABLE = f"%s has a stray or unclosed quote; raise {WHOLE_FILE_SETTING} to read it unsplit"
 
 Batches = Iterator[pa.RecordBatch]
 
-_QUOTE, _CR, _LF = b'"\r\n'
+_QUOTE, _COMMA, _CR, _LF = b'",\r\n'
 
 
 def find_pieces(files: DataFrame, block_bytes: int, tasks: int) -> DataFrame:
@@ -48,19 +52,23 @@ def find_pieces(files: DataFrame, block_bytes: int, tasks: int) -> DataFrame:
         blocks.repartition(tasks).mapInArrow(
             _inspect_blocks,
             "uri string, length bigint, start bigint, stop bigint, "
-            "quotes bigint, first_starts array<bigint>, record_counts array<bigint>",
+            "odd_runs bigint, settles boolean, flips bigint, "
+            "first_starts array<bigint>, record_counts array<bigint>",
         )
     )
-    unclosed = inspected.groupBy("uri").agg(F.sum("quotes").alias("quotes")).where("quotes % 2 = 1")
-    for file in unclosed.head(1):
-        raise ValueError(UNSPLITTABLE % file.uri)
     in_file = Window.partitionBy("uri").orderBy("start")
-    in_quotes = ((F.sum("quotes").over(in_file) - F.col("quotes")) % 2).cast("int")
-    pieces = inspected.select(
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    settled_at = F.max(F.when(F.col("settles"), F.col("flips_before"))).over(earlier)
+    runs_left = F.sum("odd_runs").over(Window.partitionBy("uri").orderBy(F.desc("start")))
+    case = F.expr("int(runs_left > 0 AND flips_since % 2 = 1) + 2 * int(runs_left = odd_runs)")
+    placed = inspected.withColumns(
+        {"flips_before": F.sum("flips").over(in_file) - F.col("flips"), "runs_left": runs_left}
+    ).withColumn("flips_since", F.col("flips_before") - F.coalesce(settled_at, F.lit(0)))
+    pieces = placed.select(
         "uri",
         "length",
-        F.get("first_starts", in_quotes).alias("start"),
-        F.get("record_counts", in_quotes).alias("record_count"),
+        F.get("first_starts", case).alias("start"),
+        F.get("record_counts", case).alias("record_count"),
     ).where("record_count > 0")
     return pieces.select(
         "uri",
@@ -104,14 +112,20 @@ def _add_openings(batches: Batches) -> Batches:
 
 
 def _opening(uri: str) -> str:
-    lines, quotes = [], 0
+    """A file's text through its first record, which an unclosed quote doesn't prolong."""
     with io.TextIOWrapper(_open(uri), "utf-8-sig", errors="replace", newline="\n") as text:
+        in_quotes, length, end = False, 0, 0
         for line in text:
-            lines.append(line)
-            quotes += line.count('"')
-            if quotes % 2 == 0 and line not in ("\n", "\r\n"):
+            length += len(line)
+            odd_runs = [run.start() for run in re.finditer('"+', line) if len(run[0]) % 2]
+            if odd_runs or not in_quotes:
+                end = length
+            for start in odd_runs:
+                in_quotes = not in_quotes and (start == 0 or line[start - 1] == ",")
+            if not in_quotes and line not in ("\n", "\r\n"):
                 break
-    return "".join(lines)
+        text.seek(0)
+        return text.read(end)
 
 
 def _inspect_blocks(batches: Batches) -> Batches:
@@ -122,24 +136,50 @@ def _inspect_blocks(batches: Batches) -> Batches:
 
 
 def _inspect(uri: str, start: int, stop: int) -> dict[str, object]:
-    """A block's number of quotes, and where and how often a record follows one of its line ends.
+    """What a block's quotes do, and where and how often a record follows one of its line ends.
 
-    The lists have two entries: for a block that begins outside quotes, and for one inside them.
+    An odd run within a field ``settles`` that what follows is outside quotes; ``flips`` counts the
+    odd runs after the last such one. The lists have four entries: for a block that begins outside
+    quotes and for one inside them, and the same if no later block has an odd run.
     """
-    with _open(uri) as file:
-        data = file.read_at(stop - start + len(b"\r\n"), start)
-    if start == 0:
-        # The header follows no line end, so it is given an imaginary one.
-        marked, data = data, b"\n" + data.removeprefix(codecs.BOM_UTF8)
-        start = len(marked) - len(data)
+    data, origin = _with_surroundings(uri, start, stop)
     text = np.frombuffer(data + b"\0\0", np.uint8)
-    quotes = np.flatnonzero(text[: stop - start] == _QUOTE)
-    lines = np.flatnonzero(text[: stop - start] == _LF) + 1
+    own = range(1, stop - origin)
+    runs, ends = np.flatnonzero(np.diff(text == _QUOTE, prepend=False)).reshape(-1, 2).T
+    runs = runs[((ends - runs) % 2 == 1) & (runs >= own.start) & (runs < own.stop)]
+    lines = np.flatnonzero(text[own.start : own.stop] == _LF) + own.start + 1
     is_empty = (text[lines] == _LF) | ((text[lines] == _CR) & (text[lines + 1] == _LF))
     lines = lines[~is_empty & (lines < len(data))]
-    records = [lines[np.searchsorted(quotes, lines) % 2 == in_quotes] for in_quotes in (0, 1)]
+
+    passed = np.arange(len(runs) + 1)
+    within_field = np.append(False, ~np.isin(text[runs - 1], [_COMMA, _LF]))
+    settled = np.maximum.accumulate(passed * within_field)
+    behind = np.searchsorted(runs, lines)
+    flips, unsettled = (passed - settled)[behind], settled[behind] == 0
+    records = [
+        lines[((flips + unsettled * in_quotes) % 2 == 0) | (is_last & (behind == len(runs)))]
+        for is_last in (False, True)
+        for in_quotes in (0, 1)
+    ]
     return {
-        "quotes": len(quotes),
-        "first_starts": [start + int(found[0]) if len(found) else stop for found in records],
+        "odd_runs": len(runs),
+        "settles": bool(settled[-1]),
+        "flips": int(len(runs) - settled[-1]),
+        "first_starts": [origin + int(found[0]) if len(found) else stop for found in records],
         "record_counts": [len(found) for found in records],
     }
+
+
+def _with_surroundings(uri: str, start: int, stop: int) -> tuple[bytes, int]:
+    """A block with the byte before it and enough after it, and where in the file that begins."""
+    origin = max(start - 1, 0)
+    with _open(uri) as file:
+        data = file.read_at(stop - origin + len(b"\r\n"), origin)
+        # A run of quotes belongs to the block that it starts in.
+        while not data[stop - origin :].strip(b'"') and origin + len(data) < file.size():
+            data += file.read_at(len(data), origin + len(data))
+    if start == 0:
+        # The header follows no line end, so it is given an imaginary one.
+        marked, data = data, b"\n\n" + data.removeprefix(codecs.BOM_UTF8)
+        origin = len(marked) - len(data)
+    return data, origin

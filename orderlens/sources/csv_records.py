@@ -10,8 +10,9 @@ split a file that has multi-line fields. So files are read as text and cut up wi
 functions: small files whole, and large ones in pieces. Neither way shuffles any text.
 """
 
+import itertools
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +21,6 @@ from pyspark.sql import functions as F
 from orderlens.functions.parsing import named, parse
 from orderlens.schema import TEXT
 from orderlens.sources.csv_pieces import (
-    UNSPLITTABLE,
     WHOLE_FILE_BYTES,
     WHOLE_FILE_SETTING,
     find_pieces,
@@ -60,6 +60,7 @@ IS_HEADER = "record_number = 0"
 IS_MALFORMED = "size(fields) > size(header)"
 IS_ROW = f"NOT ({IS_HEADER} OR {IS_MALFORMED})"
 
+_HEADER_NAME = "header"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -164,22 +165,58 @@ def field_value(field: str) -> str:
     return f"if({is_short} AND {field} IN ({tokens}), NULL, {_unescaped(field)})"
 
 
+def stored_names(headers: Iterable[str]) -> dict[str, str]:
+    """A column name per header. Spark ignores case, so ``Note`` after ``note`` is ``Note_2``."""
+    names = {header: header for header in headers}
+    taken, seen = {header.lower() for header in names}, set()
+    for header in names:
+        if header.lower() in seen:
+            numbered = (f"{header}_{number}" for number in itertools.count(2))
+            names[header] = next(name for name in numbered if name.lower() not in taken)
+            taken.add(names[header].lower())
+        seen.add(header.lower())
+    return names
+
+
+def header_types(table: DataFrame) -> dict[str, str]:
+    """A loaded table's column types, under the names that its files gave them."""
+    return {
+        field.metadata.get(_HEADER_NAME, field.name): field.dataType.simpleString()
+        for field in table.schema
+    }
+
+
 def as_text(records: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The named columns of each record, after the ``keep`` columns. Absent fields are null."""
+    """The named columns of each record, after the ``keep`` columns. Absent fields are null.
+
+    The columns get their :func:`stored_names`; a renamed one keeps its header in its metadata.
+    """
     places = (F.array_position("header", name).cast("int") - 1 for name in columns)
     picked = [f"_field_{index}" for index in range(len(columns))]
+    values = (
+        F.expr(field_value(field)).alias(
+            name, metadata={} if name == header else {_HEADER_NAME: header}
+        )
+        for field, (header, name) in zip(picked, stored_names(columns).items(), strict=True)
+    )
     return (
         records.select(*keep, *(F.get("fields", place) for place in places))
         .toDF(*keep, *picked)
-        .selectExpr(*keep, *map(field_value, picked))
-        .toDF(*keep, *columns)
+        .select(*keep, *values)
     )
 
 
 def with_types(texts: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Parse text columns. A value that isn't valid for its type becomes null."""
-    typed = {name: parse(named(name), kind) for name, kind in types.items() if kind != TEXT}
-    return texts.withColumns(typed)
+    kinds = {name: types[header] for header, name in stored_names(types).items()}
+    return texts.select(
+        *(
+            parse(named(field.name), kinds.get(field.name, TEXT)).alias(
+                field.name, metadata=field.metadata
+            )
+            for field in texts.schema
+        )
+    )
 
 
 def as_rows(records: DataFrame, types: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
@@ -215,8 +252,8 @@ def _records(text: str) -> str:
 
 
 def _as_counted(pieces: DataFrame) -> DataFrame:
-    """Fail on a piece whose records aren't those counted in it: stray quotes misplaced the cuts."""
-    message = F.format_string(UNSPLITTABLE, "uri")
+    """Fail on a piece whose records aren't those counted in it, rather than misread it."""
+    message = F.format_string("%s changed while it was being read", "uri")
     as_counted = F.size("records") == F.col("record_count")
     records = F.when(as_counted, F.col("records")).otherwise(F.raise_error(message))
     return pieces.withColumn("records", records)

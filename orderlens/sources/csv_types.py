@@ -16,6 +16,9 @@ TEXT_COLUMNS = frozenset(
     for name, declared in columns.items()
     if declared in (schema.TEXT, schema.TIME)
 )
+# A double holds every whole number of up to this many digits. Longer ones are codes, not measures.
+_DOUBLE_DIGITS = 15
+_LONG_CODE = rf"\A[+-]?[0-9]{{{_DOUBLE_DIGITS + 1},}}\z"
 
 
 def profile_columns(records: DataFrame, unread: Collection[str] = ()) -> DataFrame:
@@ -27,6 +30,7 @@ def profile_columns(records: DataFrame, unread: Collection[str] = ()) -> DataFra
     """
     value, is_real = F.col("value"), F.col("is_real")
     is_short = F.octet_length(value) <= len("false")
+    is_long_code = (F.octet_length(value) > _DOUBLE_DIGITS) & value.rlike(_LONG_CODE)
     values = (
         records.selectExpr(
             "table_name",
@@ -47,6 +51,7 @@ def profile_columns(records: DataFrame, unread: Collection[str] = ()) -> DataFra
         _all(is_real & is_valid(value, schema.WHOLE)).alias("all_whole"),
         _all(is_real & is_valid(value, schema.MONEY)).alias("all_money"),
         _all(~is_real & is_short & is_valid(value, schema.BOOLEAN)).alias("all_boolean"),
+        _all(~is_long_code).alias("fit_double"),
         F.expr("if(bool_and(is_real), min(number), NULL) AS min_value"),
         F.expr("if(bool_and(is_real), max(number), NULL) AS max_value"),
     )
@@ -66,13 +71,11 @@ def storage_profile(records: DataFrame) -> list[Row]:
 def storage_types(table: str, profile: list[Row]) -> dict[str, str]:
     """The types in which a table's profiled columns can be stored without losing a value.
 
-    Ids and times stay text. Money is an exact decimal unless one of its values isn't an amount.
-    Known columns come first, in their usual order.
+    Ids, times and whole numbers that no numeric type holds stay text. Money is an exact decimal
+    unless one of its values isn't an amount. Known columns come first, in their usual order.
     """
     declared = schema.COLUMNS.get(table, {})
     columns = {column.column_name: column for column in profile if column.table_name == table}
-    if len({name.lower() for name in columns}) < len(columns):
-        raise ValueError(f"The files of {table} name columns that differ only in letter case")
     others = sorted(columns.keys() - declared, key=lambda name: (columns[name].position, name))
     return {
         name: _storage_type(columns[name], declared.get(name))
@@ -95,6 +98,8 @@ def _storage_type(column: Row, declared: str | None) -> str:
         return schema.TEXT
     if declared == schema.MONEY:
         return schema.MONEY if column.all_money else schema.TEXT
+    if column.inferred_type == schema.REAL and not column.fit_double:
+        return schema.TEXT
     return column.inferred_type
 
 

@@ -5,7 +5,6 @@ import io
 import random
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 
 from orderlens import schema
 from orderlens.sources.csv_pieces import WHOLE_FILE_SETTING
@@ -88,15 +87,33 @@ def test_random_files_agree_with_the_standard_library(spark, tmp_path, options):
     assert_same_rows(found, expected)
 
 
-def test_a_split_file_with_an_unclosed_quote_is_refused(spark, tmp_path):
-    with settings(spark, SPLIT_FILES), pytest.raises(ValueError, match="unclosed quote"):
-        read(spark, tmp_path, 'a,b\n"open,1\n' + "2,3\n" * 200)
+@pytest.mark.parametrize("options", [{}, SPLIT_FILES], ids=["whole", "split"])
+def test_stray_and_unclosed_quotes_are_plain_text_at_any_size(spark, tmp_path, options):
+    quoted = '"two\nlines",3\n' * 50
+    one_stray = f'a,b\n5" disk,1\n{quoted}'
+    two_stray = f'{one_stray}7" disk,2\n'
+    unclosed = f'a,b\n{quoted}x,"\n' + "2,3\n" * 200
+    with settings(spark, options):
+        found = read(spark, tmp_path, one_stray, two_stray, unclosed)
+    expected = [('5" disk', "1"), ('5" disk', "1"), ('7" disk', "2"), ("x", None)]
+    assert_same_rows(found, expected + [("two\nlines", "3")] * 150 + [("2", "3")] * 200)
+
+
+@pytest.mark.parametrize("piece_bytes", [5, 23])
+def test_any_jumble_of_quotes_reads_the_same_whole_and_split(spark, tmp_path, piece_bytes):
+    rng = random.Random(piece_bytes)
+    parts = ['"', '"', '""', '"' * 15, ",", ",", "\n", "\n", "\r\n", "\r", "a", "é"]
+    files = {
+        f"t-{number}.csv": "\N{BYTE ORDER MARK}" * (number % 2) + "".join(rng.choices(parts, k=40))
+        for number in range(100)
+    }
 
+    def records() -> list[tuple]:
+        return rows_of(ExtractFolder(spark, write_files(tmp_path, files), ["t"]).records)
 
-def test_stray_quotes_that_cancel_out_are_refused_rather_than_misread(spark, tmp_path):
-    text = 'a,b\n5" disk,1\n' + '"two\nlines",3\n' * 50 + '7" disk,2\n'
-    with settings(spark, SPLIT_FILES), pytest.raises(SparkRuntimeException, match="stray"):
-        read(spark, tmp_path, text)
+    whole = records()
+    with settings(spark, {WHOLE_FILE_SETTING: piece_bytes}):
+        assert_same_rows(records(), whole)
 
 
 def test_a_split_file_may_have_an_odd_path_and_a_field_longer_than_a_piece(spark, tmp_path):

@@ -10,7 +10,14 @@ from orderlens.sources.archive import restore_files
 from orderlens.sources.extracts import ExtractFolder
 from orderlens.sources.warehouse import MissingTableError, UnfinishedReloadError, Warehouse
 from tests.stores import EXPORT, numbered
-from tests.support import Interrupted, assert_same_rows, interrupting, rows_of, write_files
+from tests.support import (
+    Interrupted,
+    assert_same_rows,
+    interrupting,
+    rows_of,
+    write_files,
+    write_store,
+)
 
 
 def extracts(spark, folder, **changed) -> ExtractFolder:
@@ -55,11 +62,39 @@ def test_nothing_is_written_if_a_table_has_no_file(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["in"]
 
 
-def test_nothing_is_written_if_column_names_collide(spark, tmp_path):
-    source = extracts(spark, tmp_path / "in", sellers_dataset="seller_id,Seller_ID\ns1,s1\n")
-    with pytest.raises(ValueError, match="sellers_dataset"):
-        loading.reload_store(source, str(tmp_path / "store"))
-    assert not (tmp_path / "store").exists()
+def test_names_that_differ_only_in_case_are_both_stored_and_reported(spark, tmp_path):
+    store = Warehouse(spark, tmp_path / "store")
+    write_files(tmp_path / "in", {"sellers_dataset-2.csv": "seller_id,note,note_2\ns2,7,c\ns3,8,"})
+    source = extracts(spark, tmp_path / "in", sellers_dataset="seller_id,Note\ns1,a\n")
+    summary = loading.reload_store(source, store.root).summary()
+    assert_same_rows(
+        rows_of(summary.where(summary.table_name == schema.SELLERS).drop("table_name")),
+        [("seller_id", 3, 0), ("Note", 3, 2), ("note", 3, 1), ("note_2", 3, 2)],
+    )
+    write_files(tmp_path, {"more.csv": "note,Note\n9,b"})
+    loading.append_csv(spark, str(tmp_path / "more.csv"), store.root, schema.SELLERS)
+    sellers = store.read(schema.SELLERS)
+    assert sellers.columns == ["seller_id", "Note", "note_3", "note_2"]
+    assert_same_rows(
+        rows_of(sellers.drop("note_2")),
+        [("s1", "a", None), ("s2", None, 7), ("s3", None, 8), (None, "b", 9)],
+    )
+
+
+def test_long_codes_survive_a_reload(spark, tmp_path):
+    store, code, serial = Warehouse(spark, tmp_path / "store"), "12345678901234567890123", "9" * 17
+    sellers = f"code,mixed,whole\n{code},{serial},{serial}\n1,0.5,1\n"
+    loading.reload_store(extracts(spark, tmp_path / "in", sellers_dataset=sellers), store.root)
+    assert rows_of(store.read(schema.SELLERS)) == [(code, serial, int(serial)), ("1", "0.5", 1)]
+
+
+def test_the_round_trip_stores_customers_as_their_exact_text(spark, tmp_path, monkeypatch):
+    export = {**EXPORT, schema.CUSTOMERS: "customer_zip_code_prefix,vip\n01234,TRUE\n"}
+    files = [(f"dataset/{name}", None, text) for name, text in numbered(export).items()]
+    monkeypatch.setattr(loading, "scratch_path", lambda *_: str(tmp_path / "copy"))
+    loading.csv_table_round_trip(spark, write_store(tmp_path / "in", {schema.FILE_ARCHIVE: files}))
+    stored = Warehouse(spark, tmp_path / "copy").read(schema.CUSTOMERS)
+    assert rows_of(stored) == [("01234", "TRUE")]
 
 
 def test_nothing_is_published_from_a_store_whose_reload_was_stopped(spark, tmp_path):
