@@ -2,6 +2,10 @@
 
 Rules are learned from orders rather than from all that a person has ever bought. That predicts as
 well, and a reseller's thousands of unrelated purchases are never paired with one another.
+
+Ordinary orders give rules between two products. Bulk orders give rules that lead to a group of
+products, those that lie in the same bulk orders, so their pairs are never listed. In the same way,
+people who have the same customer records are advised only once.
 """
 
 from datetime import date
@@ -10,81 +14,128 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.models.fitting import DEFAULT_CUTOFF
-from orderlens.operators.cooccurrence import Baskets
+from orderlens.operators.cooccurrence import PAIR, Baskets
 from orderlens.operators.grouping import known
-from orderlens.operators.joins import join_summary
+from orderlens.operators.joins import join_summary, matching
 from orderlens.operators.ranking import TOP_ROWS, largest_first, rank_all, top_k_per_group
+from orderlens.operators.sets import twin_groups
 from orderlens.plans import facts
 from orderlens.schema import PERSON, PURCHASED_AT
+from orderlens.session import concurrently
 from orderlens.sources.scratch import materialize
 from orderlens.sources.tables import open_store
 
-# A rule needs this many orders with both products, which are this share of the first one's orders.
-MIN_SHARED_ORDERS = 2
-MIN_CONFIDENCE = 0.05
 # Imaginary orders that held nothing else; they damp the confidence of rarely sold products.
 PRIOR_ORDERS = 10
 POSITIONS_PER_ROW = 1024
 
 
 def product_recommendations(
-    spark: SparkSession, store: str, *, cutoff: date = DEFAULT_CUTOFF, k: int = TOP_ROWS
+    spark: SparkSession,
+    store: str,
+    *,
+    cutoff: date = DEFAULT_CUTOFF,
+    k: int = TOP_ROWS,
+    min_shared_orders: int = 2,
+    min_confidence: float = 0.05,
 ) -> DataFrame:
-    """For everyone who bought before ``cutoff``, ``k`` products new to them, best first."""
+    """For everyone who bought before ``cutoff``, ``k`` products new to them, best first.
+
+    A product scores the confidence of every rule that leads to it from something the person owns.
+    A rule needs ``min_shared_orders`` orders with both its sides, which are ``min_confidence`` of
+    those with the first. The most popular products also score the share of all people who bought
+    them, so that everyone gets a full list.
+    """
     tables = open_store(spark, store)
-    orders = facts.delivered_orders(tables).where(f"date({PURCHASED_AT}) < DATE '{cutoff}'")
-    buyers = facts.with_customers(orders, tables, [PERSON], []).select("order_id", PERSON)
-    purchases = join_summary(known(tables.items, "product_id"), buyers.distinct(), "order_id")
-    return recommend(materialize(purchases.select(PERSON, "order_id", "product_id")), k)
+    customers = known(tables.customers, "customer_id", PERSON)
+    past = facts.delivered_orders(tables).where(f"date({PURCHASED_AT}) < DATE '{cutoff}'")
+    orders = materialize(
+        matching(past, customers, "customer_id").select("order_id", "customer_id").distinct()
+    )
+    items = known(tables.items, "product_id").selectExpr("order_id", "product_id AS item")
+    lines = materialize(matching(items, orders, "order_id").distinct())
+    records = matching(customers, orders, "customer_id").select(PERSON, "customer_id").distinct()
+    people = twin_groups(records, PERSON, "customer_id").withColumnRenamed("group", "buyer")
+    bought = lines.join(orders, "order_id").select("customer_id", "item").distinct()
+    buyers = records.join(people.where(f"buyer = {PERSON}"), PERSON)
+    owned = buyers.join(bought, "customer_id").select("buyer", "members", "item").distinct()
 
+    baskets = Baskets(lines.withColumnRenamed("order_id", "basket"))
+    rules = [
+        pairs.join(baskets.supports, "item")
+        .selectExpr(*PAIR, f"shared / (baskets + {PRIOR_ORDERS}) AS score")
+        .where(F.col("score") >= min_confidence)
+        for pairs in _shared_orders(baskets, min_shared_orders)
+    ]
+    stored = concurrently(spark, materialize, [owned, *rules])
+    best = _best_products(*stored, baskets.wide_groups, k)
+    return join_summary(people, best, "buyer").selectExpr(PERSON, "position", "item AS product_id")
 
-def recommend(purchases: DataFrame, k: int = TOP_ROWS) -> DataFrame:
-    """The ``k`` best new products per person, from non-null rows of person, order and product.
 
-    A product scores the confidence of every rule that leads to it from something the person owns.
-    The most popular products also score the share of all people who bought them, so that everyone
-    gets a full list.
+def _shared_orders(baskets: Baskets, least: int) -> tuple[DataFrame, DataFrame]:
+    """The orders ``shared`` by each ``item`` and a ``partner``: a product, or in bulk a group."""
+    both_ways = ("stack(2, item, partner, partner, item) AS (item, partner)", "shared")
+    products = baskets.narrow_pairs().groupBy(PAIR).agg(F.expr("count(*) AS shared"))
+    bulk = Baskets(baskets.group_lines.select("basket", "item"))
+    groups = (
+        bulk.frequent_pairs(least)
+        .selectExpr(*both_ways)
+        .union(bulk.supports.where(f"baskets >= {least}").select("item", "item", "baskets"))
+        .withColumnRenamed("item", "group")
+    )
+    frequent = products.where(f"shared >= {least}").selectExpr(*both_ways)
+    return frequent, baskets.wide_groups.join(groups, "group")
+
+
+def _best_products(
+    owned: DataFrame, product_rules: DataFrame, group_rules: DataFrame, groups: DataFrame, k: int
+) -> DataFrame:
+    """The ``k`` best new products of each ``buyer``, who stands for ``members`` people.
+
+    Of the catalogue and of a group, someone who owns ``size`` products is offered the ``size + k``
+    most popular, so that ``k`` are new.
     """
-    owned = materialize(purchases.select(PERSON, "product_id").distinct())
-    related = owned.join(_rules(purchases), "product_id").select(PERSON, "partner", "score")
+    buyers = materialize(owned.groupBy("buyer", "members").agg(F.count("*").alias("size")))
+    people = buyers.agg(F.sum("members")).first()[0] or 1
+    products = owned.groupBy("item").agg((F.sum("members") / people).alias("share"))
+    popular = materialize(rank_all(products, largest_first("share", "item")))
+    grouped = popular.drop("position").join(groups, "item")
+    grouped = materialize(rank_all(grouped, [F.col("group"), *largest_first("share", "item")]))
+    ranges = grouped.groupBy("group").agg(
+        F.min("position").alias("first"), F.max("position").alias("last")
+    )
+    leanings = materialize(
+        owned.join(group_rules, "item")
+        .groupBy("buyer", F.col("partner").alias("group"))
+        .agg(F.sum("score").alias("leaning"))
+    )
+    from_groups = join_summary(leanings.join(buyers, "buyer"), ranges, "group").selectExpr(
+        "buyer", "first", f"least(last, first + size + {k - 1}) AS last"
+    )
+    from_catalogue = buyers.selectExpr("buyer", "0L AS first", f"size + {k - 1} AS last")
     # Owned products enter the sum as minus infinity, which saves a join to exclude them.
     totals = (
-        owned.withColumn("score", F.lit(float("-inf")))
-        .union(related)
-        .union(_popular_products(owned, k))
-        .groupBy(PERSON, "product_id")
-        .agg(F.expr("float(sum(score)) AS score"))
+        owned.select("buyer", "item", F.lit(float("-inf")).alias("score"))
+        .union(owned.join(product_rules, "item").select("buyer", "partner", "score"))
+        .union(_in_ranges(from_catalogue, popular).select("buyer", "item", "share"))
+        .union(_in_ranges(from_groups, grouped).selectExpr("buyer", "item", "0D"))
+        .groupBy("buyer", "item")
+        .agg(F.sum("score").alias("score"))
         .where("score >= 0")
+        .join(groups, "item", "left")
+        .join(leanings, ["buyer", "group"], "left")
+        .selectExpr("buyer", "item", "float(score + coalesce(leaning, 0)) AS score")
     )
-    best = top_k_per_group(totals, [PERSON], largest_first("score", "product_id"), k)
-    return best.select(PERSON, "position", "product_id")
-
-
-def _rules(purchases: DataFrame) -> DataFrame:
-    """Each ``product_id`` with a ``partner`` that it leads to, and the confidence as ``score``."""
-    orders = Baskets(purchases.selectExpr("order_id AS basket", "product_id AS item"))
-    both_ways = orders.frequent_pairs(MIN_SHARED_ORDERS).selectExpr(
-        "stack(2, item, partner, item_baskets, partner, item, partner_baskets)"
-        " AS (product_id, partner, orders)",
-        "shared",
-    )
-    confidence = F.col("shared") / (F.col("orders") + PRIOR_ORDERS)
-    rules = both_ways.select("product_id", "partner", confidence.alias("score"))
-    return materialize(rules.where(F.col("score") >= MIN_CONFIDENCE))
+    return top_k_per_group(totals, ["buyer"], largest_first("score", "item"), k)
 
 
-def _popular_products(owned: DataFrame, k: int) -> DataFrame:
-    """For someone who owns ``size`` products, the ``size + k`` most popular, so ``k`` are new."""
-    buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    ranked = materialize(rank_all(buyers, largest_first("buyers", "product_id")))
-    people = materialize(owned.groupBy(PERSON).agg(F.count("*").alias("size")))
+def _in_ranges(ranges: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Each ``buyer`` with the rows of ``ranked`` from position ``first`` through ``last``."""
     # Positions are listed in two steps, so that a reseller's are spread over many tasks.
-    firsts = f"sequence(0, size + {k - 1}, {POSITIONS_PER_ROW})"
-    last = f"least(first + {POSITIONS_PER_ROW}, size + {k}) - 1"
+    last = f"least(start + {POSITIONS_PER_ROW - 1}, last)"
     return (
-        people.selectExpr("*", f"explode({firsts}) AS first")
+        ranges.selectExpr("*", f"explode(sequence(first, last, {POSITIONS_PER_ROW})) AS start")
         .hint("rebalance")
-        .selectExpr(PERSON, f"explode(sequence(first, {last})) AS position")
+        .selectExpr("buyer", f"explode(sequence(start, {last})) AS position")
         .join(ranked, "position")
-        .select(PERSON, "product_id", F.col("buyers") / max(people.count(), 1))
     )

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.cooccurrence import Baskets
-from orderlens.sources.scratch import cached, materialize
+from orderlens.sources.scratch import cached, materialize, release
 
 log = logging.getLogger(__name__)
 
@@ -94,8 +94,11 @@ def _solve(
     """Solve the system for a jump of 1 per node, and scale the solution to scores."""
     state = nodes.selectExpr("*", "0D AS x", "1D AS residual", "0D AS direction", "0D AS pushed")
     last_norm = step = None
+    superseded = []
     for passes in range(MAX_PASSES):
         state = materialize(with_image(state))
+        release(*superseded)
+        superseded = [state]
         items, worst, norm, curvature = state.selectExpr(
             "count(*)",
             "max(abs(residual))",

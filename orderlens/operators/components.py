@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.joins import join_summary
-from orderlens.sources.scratch import materialize
+from orderlens.sources.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,7 +16,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
     links = materialize(links.where("node != other").distinct())
     while not _is_star_forest(links):
-        links = materialize(_small_star(_large_star(links)))
+        previous, links = links, materialize(_small_star(_large_star(links)))
+        release(previous)
     members = links.selectExpr("explode(array(node, other)) AS node", "other AS component")
     return members.distinct()
 

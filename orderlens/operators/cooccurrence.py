@@ -5,6 +5,9 @@ single row whose items have a bounded number of partners each. A *wide* one stay
 and each item *defers* its few widest baskets: it finds no partners through them, and they are
 consulted afterwards, by lookup, for just the partners found elsewhere (prefix filtering; Chaudhuri,
 Ganti and Kaushik, 2006). What remains of the wide baskets is paired in tiles across the cluster.
+
+Items that lie in the same wide baskets have the same partners there. Where pairs are only counted,
+one item stands in for each such *group*, so that wide baskets may overlap as much as they like.
 """
 
 from functools import cached_property
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.joins import join_summary
 from orderlens.operators.ranking import largest_first, top_k_per_group
+from orderlens.operators.sets import twin_groups
 from orderlens.operators.skew import forget_partitioning
 from orderlens.session import concurrently
 from orderlens.sources.scratch import materialize
@@ -57,6 +61,17 @@ class Baskets:
         """Each ``item`` with its number of ``baskets``."""
         return materialize(self.lines.groupBy("item").agg(F.expr("count(*) AS baskets")))
 
+    @cached_property
+    def wide_groups(self) -> DataFrame:
+        """Each ``item`` of a wide basket with its ``group`` and the number of ``members``."""
+        return twin_groups(self._wide, "item", "basket")
+
+    @cached_property
+    def group_lines(self) -> DataFrame:
+        """The lines of the wide baskets, with only the ``item`` that names each group."""
+        names = self.wide_groups.where("item = group").select("item")
+        return materialize(self._wide.join(names, "item"))
+
     def frequent_pairs(self, min_shared: int) -> DataFrame:
         """Each ``item`` and greater ``partner`` that share at least ``min_shared`` baskets.
 
@@ -64,9 +79,9 @@ class Baskets:
         own. Items defer ``min_shared - 1`` baskets, so the narrowest basket of a frequent pair is
         deferred by neither and the pair is always found.
         """
-        deferred, active = self._defer(min_shared - 1)
+        deferred, active = _defer(self._wide, min_shared - 1)
         candidates = materialize(
-            self._narrow_pairs()
+            self.narrow_pairs()
             .union(self._tiled_pairs(active, active).where("item < partner"))
             .groupBy(PAIR)
             .agg(F.expr("count(*) AS shared"))
@@ -92,32 +107,41 @@ class Baskets:
     def partner_counts(self) -> DataFrame:
         """Each ``item`` that shares a basket, with its number of distinct ``partners``.
 
-        An item's widest basket adds its size; only partners from outside it are listed and counted.
+        A group's widest basket adds its size; only groups from outside it are listed, and add their
+        members. Partners from narrow baskets count unless their group was reached in either way.
         """
-        deferred, active = self._defer(1)
-        listed = (
-            self._narrow_pairs()
-            .selectExpr("stack(2, item, partner, partner, item) AS (item, partner)")
-            .union(self._tiled_pairs(active, self._wide).where("item != partner"))
-            .distinct()
-            .join(deferred, "item", "left")
-            .join(_as_partner(self._wide), ["partner", "basket"], "left_anti")
+        groups, lines = self.wide_groups, self.group_lines
+        deferred, active = _defer(lines, 1)
+
+        def outside_widest(pairs: DataFrame) -> DataFrame:
+            with_widest = pairs.join(deferred, "item", "left")
+            return with_widest.join(_as_partner(lines), ["partner", "basket"], "left_anti")
+
+        met = materialize(outside_widest(self._tiled_pairs(active, lines).distinct()).select(PAIR))
+        reach = (
+            met.join(_as_partner(groups), "partner")
+            .selectExpr("item AS group", "members")
+            .union(deferred.where("size > 1").selectExpr("item", "size - 1"))
+            .groupBy("group")
+            .agg(F.expr("sum(members) AS partners"))
+        )
+        nearby = self.narrow_pairs().distinct().selectExpr(
+            "stack(2, item, item, partner, partner, partner, item) AS (counted, item, partner)"
         )
+        for side in PAIR:
+            nearby = nearby.join(groups.selectExpr(f"item AS {side}", "group"), side, "left")
+            nearby = nearby.withColumn(side, F.coalesce("group", side)).drop("group")
         return (
-            listed.selectExpr("item", "1L AS partners")
-            .union(deferred.where("size > 1").selectExpr("item", "size - 1"))
+            outside_widest(nearby)
+            .join(met, PAIR, "left_anti")
+            .selectExpr("counted AS item", "1L AS partners")
+            .union(join_summary(groups, reach, "group").select("item", "partners"))
             .groupBy("item")
             .agg(F.expr("sum(partners) AS partners"))
         )
 
-    def _defer(self, count: int) -> tuple[DataFrame, DataFrame]:
-        """The wide lines in two parts: each item's ``count`` widest baskets, and the rest."""
-        widest = top_k_per_group(self._wide, ["item"], largest_first("size", "basket"), count)
-        marked = materialize(self._wide.join(widest.drop("size"), ["item", "basket"], "left"))
-        deferred, active = marked.where("position IS NOT NULL"), marked.where("position IS NULL")
-        return deferred.drop("position"), active.drop("position")
-
-    def _narrow_pairs(self) -> DataFrame:
+    def narrow_pairs(self) -> DataFrame:
+        """Each ``item`` and greater ``partner``, once for every narrow basket that they share."""
         return self._narrow.selectExpr("items", "posexplode(items) AS (place, item)").selectExpr(
             "item", "explode(slice(items, place + 2, size(items))) AS partner"
         )
@@ -149,5 +173,13 @@ class Baskets:
         return left.join(right.hint("merge"), ["basket", "tile_row", "tile_column"]).select(PAIR)
 
 
+def _defer(lines: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """Wide lines in two parts: each item's ``count`` widest baskets, and the rest."""
+    widest = top_k_per_group(lines, ["item"], largest_first("size", "basket"), count)
+    marked = materialize(lines.join(widest.drop("size"), ["item", "basket"], "left"))
+    deferred, active = marked.where("position IS NOT NULL"), marked.where("position IS NULL")
+    return deferred.drop("position"), active.drop("position")
+
+
 def _as_partner(lines: DataFrame) -> DataFrame:
     return lines.withColumnRenamed("item", "partner")

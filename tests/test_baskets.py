@@ -11,7 +11,7 @@ from orderlens.operators.centrality import basket_pagerank
 from orderlens.operators.components import connected_components
 from orderlens.operators.cooccurrence import Baskets
 from orderlens.plans import baskets
-from tests.support import assert_same_rows, defined_rows, rows_of
+from tests.support import assert_same_rows, defined_rows, rows_of, work_done
 
 STORES = ("messy", "sample", "empty")
 
@@ -62,6 +62,22 @@ def test_partners_are_counted_once_across_wide_baskets(mostly_wide, random_baske
     assert_same_rows(rows_of(found), Counter(item for item, _ in pairs).items())
 
 
+def test_overlapping_giant_baskets_are_counted_by_groups(spark):
+    size = 20_000
+    lines = spark.range(size).selectExpr("explode(array('one', 'two')) AS basket", "id AS item")
+    lines = lines.union(spark.range(size // 2, 2 * size).selectExpr("'three'", "id"))
+    lines = lines.union(spark.createDataFrame([("narrow", item) for item in (0, 1, size)]))
+    work = work_done(spark, lambda: Baskets(lines).partner_counts().groupBy("partners").count())
+    assert dict(work.rows) == {
+        size - 1: size // 2 - 2,
+        size: 2,
+        2 * size - 1: size // 2,
+        3 * size // 2 - 1: size - 1,
+        3 * size // 2 + 1: 1,
+    }
+    assert work.joined < 30 * size
+
+
 def test_a_giant_basket_is_not_expanded_into_pairs(spark):
     size = 60_000
     lines = spark.range(size).selectExpr(
