@@ -3,14 +3,14 @@
 from datetime import date
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, HashingTF
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.text import distinct_words
 from orderlens.models.fitting import DEFAULT_CUTOFF, constant_probability
+from orderlens.models.topics import keywords, main_topics
 from orderlens.operators.grouping import grouped, known
 from orderlens.operators.joins import join_summary
 from orderlens.operators.ranking import largest_first, top_k_per_group
@@ -27,11 +27,10 @@ WORD_SMOOTHING = 0.3
 MIN_WORD_REVIEWS = 3
 MIN_WORD_LIFT = 2
 MIN_WORD_SIGNIFICANCE = 3
-VOCABULARY_SIZE = 20_000
 KEYWORDS = 6
-TOPIC_PASSES = 25
-# Online LDA learns from one mini-batch per pass; together they cover the reviews at least once.
-REVIEWS_PER_PASS = 4000
+# The topic and keywords of the reviews that hold no complaint word.
+UNASSIGNED_TOPIC = -1
+UNASSIGNED_KEYWORDS = "(unassigned)"
 
 
 def worded_reviews(tables: Tables) -> DataFrame:
@@ -74,7 +73,8 @@ def review_complaint_topics(spark: SparkSession, store: str, *, topics: int = 6)
     One row per category and ``topic``, with the topic's ``keywords``, its number of ``reviews``,
     their ``share`` of the category's complaints and its ``position`` by that. A ``lift`` above 1
     marks a complaint that is more common in this category than over all. A review counts once for
-    each category in its order, or under ``(unknown)`` if there is none.
+    each category in its order, or under ``(unknown)`` if there is none. Every low-scoring review
+    with a word counts; those that name no complaint come last, as topic -1.
     """
     tables = open_store(spark, store)
     complaints = complaint_topics(worded_reviews(tables), topics)
@@ -87,7 +87,8 @@ def review_complaint_topics(spark: SparkSession, store: str, *, topics: int = 6)
         .agg(F.expr("sum(count) AS reviews"))
         .withColumn("share", F.expr("reviews / sum(reviews) OVER (PARTITION BY category)"))
     )
-    ranked = top_k_per_group(counts, ["category"], largest_first("reviews", "topic"), topics)
+    order = [F.col("topic") == UNASSIGNED_TOPIC, *largest_first("reviews", "topic")]
+    ranked = top_k_per_group(counts, ["category"], order, topics + 1)
     return ranked.selectExpr(
         "category",
         "position",
@@ -100,41 +101,26 @@ def review_complaint_topics(spark: SparkSession, store: str, *, topics: int = 6)
 
 
 def complaint_topics(reviews: DataFrame, topics: int) -> DataFrame:
-    """The ``order_id``, main ``topic`` and its ``keywords`` of each review with a complaint word.
+    """The ``order_id``, main ``topic`` and its ``keywords`` of each low-scoring review with a word.
 
-    Latent Dirichlet allocation runs on the words that set low-scoring reviews apart from the rest.
+    Topics are made of the words that set low-scoring reviews apart from the rest.
     """
-    worded = reviews.where("size(words) > 0")
-    reviews = materialize(worded.select("order_id", "is_negative", "words"))
-    vocabulary = _complaint_words(reviews)
-    if not vocabulary:
-        return reviews.limit(0).selectExpr("order_id", "0L AS topic", "'' AS keywords")
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    complaints = materialize(
-        counter.transform(reviews.where("is_negative = 1")).select("order_id", "features")
-    )
-    model = LDA(
-        k=topics,
-        seed=1,
-        maxIter=TOPIC_PASSES,
-        subsamplingRate=min(1.0, max(REVIEWS_PER_PASS / complaints.count(), 1 / TOPIC_PASSES)),
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-    ).fit(complaints)
-    keywords = [
-        " ".join(vocabulary[term] for term in topic.termIndices)
-        for topic in sorted(model.describeTopics(KEYWORDS).collect())
-    ]
-    return (
-        model.transform(complaints)
-        .select("order_id", F.explode(F.array(vector_to_array("topicDistribution"))).alias("mix"))
-        .where("array_max(mix) > 0")
-        .selectExpr("order_id", "array_position(mix, array_max(mix)) - 1 AS topic")
-        .withColumn("keywords", F.get(F.lit(keywords), F.col("topic").cast("int")))
+    worded = reviews.where("size(words) > 0").withColumn("text", F.monotonically_increasing_id())
+    reviews = materialize(worded.select("text", "order_id", "is_negative", "words"))
+    complaints = reviews.where("is_negative = 1")
+    used = complaints.selectExpr("text", "explode(words) AS word")
+    used = materialize(join_summary(used, _complaint_words(reviews), "word", "left_semi"))
+    assigned = materialize(main_topics(used, topics))
+    names = keywords(used.join(assigned, "text"), KEYWORDS)
+    named = join_summary(assigned, names, "topic", "left").fillna({"keywords": ""})
+    return complaints.join(named, "text", "left").select(
+        "order_id",
+        F.coalesce("topic", F.lit(UNASSIGNED_TOPIC)).alias("topic"),
+        F.coalesce("keywords", F.lit(UNASSIGNED_KEYWORDS)).alias("keywords"),
     )
 
 
-def _complaint_words(reviews: DataFrame) -> list[str]:
+def _complaint_words(reviews: DataFrame) -> DataFrame:
     """The words that are markedly, and not by chance, more common in low-scoring reviews."""
     negatives, others = reviews.selectExpr(
         "count_if(is_negative = 1)", "count_if(is_negative = 0)"
@@ -144,10 +130,8 @@ def _complaint_words(reviews: DataFrame) -> list[str]:
     )
     share = negatives / max(negatives + others, 1)
     expected = f"(negative + other) * {share!r}D"
-    telling = usage.where(
+    return usage.where(
         f"negative >= {MIN_WORD_REVIEWS}"
         f" AND negative * {others}D >= {MIN_WORD_LIFT} * other * {negatives}D"
         f" AND negative - {expected} >= {MIN_WORD_SIGNIFICANCE} * sqrt({expected} * {1 - share!r}D)"
     )
-    commonest = telling.orderBy(*largest_first("negative", "word")).limit(VOCABULARY_SIZE)
-    return [row.word for row in commonest.collect()]

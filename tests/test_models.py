@@ -20,7 +20,14 @@ from orderlens.models.recommendations import product_recommendations
 from orderlens.models.reviews import review_complaint_topics, review_sentiment_model
 from orderlens.models.segments import customer_segments
 from tests.stores import items, messy_shop, rows
-from tests.support import assert_same_rows, defined_rows, rows_of, sample_store, write_store
+from tests.support import (
+    assert_same_rows,
+    defined_rows,
+    rows_of,
+    sample_store,
+    work_done,
+    write_store,
+)
 
 CUTOFF = datetime(2024, 10, 1)
 # For each predictor, the definition of its rows without the prediction, which is the last column.
@@ -168,6 +175,23 @@ def test_everyone_gets_five_new_products_or_all_that_are_left(spark, tmp_path):
         assert advice.product_id.is_unique and set(advice.product_id) <= new
 
 
+def test_two_like_bulk_orders_lead_to_their_products_without_listing_pairs(spark, tmp_path):
+    size = 20_000
+    baskets = {f"bulk{n}": [f"p{item:05}" for item in range(size)] for n in range(2)}
+    baskets |= {f"other{n}": [f"q{item}" for item in range(5)] for n in range(4)}
+    baskets |= {f"lone{n}": [f"r{n}"] for n in range(50)} | {"small": ["p00002"]}
+    shop = {
+        schema.CUSTOMERS: [(name, name) for name in baskets],
+        schema.ORDERS: [(name, name, "delivered", "2024-01-01") for name in baskets],
+        schema.ITEMS: [(name, 1, item) for name, basket in baskets.items() for item in basket],
+    }
+    work = work_done(spark, lambda: product_recommendations(spark, write_store(tmp_path, shop)))
+    advice = pd.DataFrame(sorted(work.rows)).groupby(0)[2].agg(list)
+    assert advice["small"] == ["p00000", "p00001", "p00003", "p00004", "p00005"]
+    assert advice["bulk0"] == advice["lone0"] == baskets["other0"]
+    assert len(work.rows) == 5 * len(baskets) and work.joined < 100 * size
+
+
 def test_categories_are_predicted_well(spark, large_store):
     found = table(spark, missing_category_model, large_store)
     assert found.predicted_category.notna().all()
@@ -229,6 +253,40 @@ def test_planted_complaints_are_found_in_their_categories(spark, tmp_path):
     assert (leading["pots"].reviews, leading["pots"].share, leading["pots"].lift) == (60, 1, 2)
 
 
+def test_every_complaint_counts_and_a_rare_theme_is_found_among_many_words(spark, tmp_path):
+    # These reviews are made up for the test: 4,300 complaints that use over 21,000 words.
+    rng = random.Random(3)
+
+    def text(theme: str) -> str:
+        return " ".join(f"{theme}{word}" for word in rng.sample(range(6), 4))
+
+    def jargon(number: int) -> str:
+        return " ".join(f"j{number // 3}x{word}" for word in range(15))
+
+    reviews = [(None, "p1", 1, text("broken"), jargon(n)) for n in range(2100)]
+    reviews += [(None, "p2", 2, text("late"), jargon(n)) for n in range(2100, 4200)]
+    reviews += [(None, "p3", 1, None, text("smell")) for _ in range(60)]
+    reviews += [(None, "p3", 1, None, "fine")] * 40 + [(None, "p1", 5, None, "fine")] * 15_000
+    shop = {
+        schema.REVIEWS: reviews,
+        schema.ITEMS: items("p1,p1; p2,p2; p3,p3"),
+        schema.PRODUCTS: rows("p1,k1; p2,k2; p3,k3"),
+        schema.TRANSLATION: rows("k1,broken; k2,late; k3,smell"),
+    }
+    found = review_complaint_topics(spark, write_store(tmp_path, shop)).collect()
+    assert sum(row.reviews for row in found) == 4300
+    assert [row.reviews for row in found if row.topic == -1] == [40]
+    for row in found:
+        if row.position == 0:
+            assert set(row.keywords.split()) == {f"{row.category}{word}" for word in range(6)}
+
+
+def test_no_keyword_is_in_every_topic(spark, large_store):
+    found = table(spark, review_complaint_topics, large_store)
+    keywords = [set(words.split()) for words in found[found.topic >= 0].keywords.unique()]
+    assert len(keywords) > 1 and not set.intersection(*keywords)
+
+
 def test_planted_unusual_orders_are_the_only_ones_flagged(spark, tmp_path):
     prices = {f"o{n}": [20 + n % 40] for n in range(200)}
     prices |= {"dear": [90_000], "bulk": [0.25] * 160, "split": [40], "short": [50]}
