@@ -95,7 +95,8 @@ def csv_type_inference(spark: SparkSession, store: str) -> DataFrame:
 
 def csv_schema_discovery(spark: SparkSession, store: str) -> DataFrame:
     """The column names of every CSV file of the archived export, in each file's own order."""
-    return list_headers(spark, restored_folder(spark, store, FULL_EXPORT))
+    own_csv_files = rf"\A{FULL_EXPORT}/[^/]*\.csv\z"
+    return list_headers(spark, restored_folder(spark, store, FULL_EXPORT, own_csv_files))
 
 
 def kpi_review_from_csv(spark: SparkSession, store: str) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.grouping import known
 from orderlens.operators.joins import join_summary
-from orderlens.plans.orders import MONTH, order_summaries
+from orderlens.plans import facts
+from orderlens.plans.orders import MONTH, order_summaries, purchase_month
 from orderlens.plans.statuses import status_history
-from orderlens.schema import PERSON, PURCHASED_AT, STATE
-from orderlens.sources.scratch import scratch_path
+from orderlens.schema import ITEMS, ORDERS, PAYMENTS, PERSON, PURCHASED_AT, STATE
+from orderlens.sources.scratch import materialize, scratch_path
 from orderlens.sources.tables import Tables, open_store
 from orderlens.sources.warehouse import UNKNOWN_PARTITION, Warehouse
 
@@ -28,7 +29,7 @@ def customer_profiles(tables: Tables) -> DataFrame:
     records = known(tables.customers, PERSON).select(PERSON, "customer_id", STATE).distinct()
     orders = (
         known(tables.orders, "customer_id")
-        .groupBy("customer_id", "order_id")
+        .groupBy("customer_id")
         .agg(F.expr(f"min({PURCHASED_AT}) AS first"), F.expr(f"max({PURCHASED_AT}) AS last"))
     )
     newest_first = f"struct(TIMESTAMP_NTZ '1970-01-01' - last, {STATE})"
@@ -37,7 +38,6 @@ def customer_profiles(tables: Tables) -> DataFrame:
         join_summary(records, orders, "customer_id")
         .groupBy(PERSON)
         .agg(
-            F.expr("count(DISTINCT order_id) AS order_count"),
             F.expr("min(first) AS first_purchase"),
             F.expr("max(last) AS last_purchase"),
             F.expr(f"min(if({dated_and_placed}, {newest_first}, NULL)).{STATE} AS latest_state"),
@@ -47,7 +47,8 @@ def customer_profiles(tables: Tables) -> DataFrame:
         F.expr("count(DISTINCT customer_id) AS record_count"),
         F.expr(f"count(DISTINCT {STATE}) AS state_count"),
     )
-    return people.join(purchases, PERSON, "left").fillna(0, ["order_count"])
+    counted = people.join(facts.order_counts(tables.orders, tables), PERSON, "left")
+    return counted.join(purchases, PERSON, "left").fillna(0, ["order_count"])
 
 
 def write_customer_profiles(spark: SparkSession, store: str, output: str) -> DataFrame:
@@ -67,7 +68,11 @@ def rebuild_summary_month(spark: SparkSession, store: str, output: str, month: s
     """Replace one month (``YYYY-MM`` or ``unknown``) of ``order_summary`` and touch no other."""
     if not re.fullmatch(rf"\d{{4}}-\d\d|{UNKNOWN_PARTITION}", month):
         raise ValueError(f"{month!r} is not a month of the form YYYY-MM")
-    summaries = order_summaries(open_store(spark, store)).where(F.col(MONTH) == month)
+    tables = open_store(spark, store)
+    # An order with a row in this month may still belong to an earlier one, by another of its rows.
+    seen = materialize(tables.orders.where(purchase_month() == month).select("order_id"))
+    affected = tables.restricted(seen, "order_id", ORDERS, ITEMS, PAYMENTS)
+    summaries = order_summaries(affected).where(F.col(MONTH) == month)
     Warehouse(spark, output).replace_partition(SUMMARY_TABLE, summaries, MONTH, month)
 
 

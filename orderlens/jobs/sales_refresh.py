@@ -67,11 +67,9 @@ class IncrementalSales:
         self.publish()
         batch = self._totals.batches()[-1] + 1
         corrections = materialize(self._corrections(self._ledger.advance(batch, updates)))
-        affected = {
-            PAYMENTS: matching(self._tables.payments, corrections, "order_id"),
-            CUSTOMERS: matching(self._tables.customers, corrections, "customer_id"),
-        }
-        rows = self.read().unionByName(_sales(corrections, Tables(affected.__getitem__)))
+        affected = self._tables.restricted(corrections, "order_id", PAYMENTS)
+        affected = affected.restricted(corrections, "customer_id", CUSTOMERS)
+        rows = self.read().unionByName(_sales(corrections, affected))
         self._totals.write(batch, sum_by(rows, [STATE], MEASURES))
 
     def _corrections(self, changes: DataFrame) -> DataFrame:

@@ -25,9 +25,8 @@ SPIKE_LIMIT = 1.6
 
 def daily_sales(tables: Tables, key: str, cutoff: date) -> DataFrame:
     """Exact ``sales`` per customer column ``key`` and ``day``, counted from 0 at ``cutoff``."""
-    sales = facts.customer_sales(tables, key).selectExpr(
-        key, f"datediff(date({PURCHASED_AT}), DATE '{cutoff}') AS day", "payment_value AS sales"
-    )
+    day = F.datediff(F.to_date(PURCHASED_AT), F.lit(cutoff))
+    sales = facts.customer_sales(tables, key, day=day).withColumnRenamed("payment_value", "sales")
     return materialize(sum_by(sales, [key, "day"], ["sales"]))
 
 
@@ -69,23 +68,31 @@ def customer_value_forecast(
 
 
 def state_sales_forecast(
-    spark: SparkSession, store: str, *, cutoff: date = SALES_CUTOFF, days: int = 28
+    spark: SparkSession,
+    store: str,
+    *,
+    cutoff: date = SALES_CUTOFF,
+    days: int = 28,
+    pattern_days: int = PATTERN_DAYS,
+    share_days: int = SHARE_DAYS,
+    level_days: int = LEVEL_DAYS,
 ) -> DataFrame:
     """Each state's daily sales for the ``days`` from ``cutoff`` on, beside what they came to.
 
     Single states are too noisy to show a pattern, so level, trend and weekly rhythm are estimated
-    for the whole market and shared out by each state's recent part in it.
+    for the whole market and shared out by each state's recent part in it. Trend and rhythm look
+    back ``pattern_days``, the states' parts ``share_days`` and the level ``level_days``.
     """
     daily = daily_sales(open_store(spark, store), STATE, cutoff)
     history = daily.where("day < 0")
     shares = (
         history.groupBy(STATE)
-        .agg(F.expr(f"greatest(double(sum(if(day >= -{SHARE_DAYS}, sales, 0))), 0) AS recent"))
+        .agg(F.expr(f"greatest(double(sum(if(day >= -{share_days}, sales, 0))), 0) AS recent"))
         .selectExpr(STATE, "try_divide(recent, sum(recent) OVER ()) AS share")
     )
     market = "(market.level + market.trend * (day - market.centre)) * market.rhythm[pmod(day, 7)]"
     return (
-        shares.withColumn("market", _market_pattern(history).scalar())
+        shares.withColumn("market", _market_pattern(history, pattern_days, level_days).scalar())
         .selectExpr("*", f"explode(sequence(0, {days - 1})) AS day")
         .join(daily, [STATE, "day"], "left")
         .selectExpr(
@@ -97,12 +104,12 @@ def state_sales_forecast(
     )
 
 
-def _market_pattern(history: DataFrame) -> DataFrame:
+def _market_pattern(history: DataFrame, pattern_days: int, level_days: int) -> DataFrame:
     """One struct: the market's ``level`` on day ``centre``, daily ``trend`` and weekly ``rhythm``.
 
-    All windows here run over one row per day of the last year.
+    All windows here run over one row for each of the last ``pattern_days``.
     """
-    first_day = f"least(greatest(min(day), -{PATTERN_DAYS}), -7)"
+    first_day = f"least(greatest(min(day), -{pattern_days}), -7)"
     calendar = history.selectExpr(f"explode(sequence({first_day}, -1)) AS day")
     limit = f"nullif({SPIKE_LIMIT} * median(sales) OVER (PARTITION BY weekday), 0)"
     rhythm = "try_divide(avg(sales) OVER (PARTITION BY weekday), avg(sales) OVER ())"
@@ -114,9 +121,9 @@ def _market_pattern(history: DataFrame) -> DataFrame:
         .withColumn("rhythm", F.expr(rhythm))
         .withColumn("adjusted", F.expr("try_divide(sales, rhythm)"))
         .selectExpr(
-            f"avg(adjusted) FILTER (WHERE day >= -{LEVEL_DAYS}) AS level",
-            f"avg(day) FILTER (WHERE day >= -{LEVEL_DAYS}) AS centre",
-            f"if(count(adjusted) > {LEVEL_DAYS}, regr_slope(adjusted, day), 0) AS trend",
+            f"avg(adjusted) FILTER (WHERE day >= -{level_days}) AS level",
+            f"avg(day) FILTER (WHERE day >= -{level_days}) AS centre",
+            f"if(count(adjusted) > {level_days}, regr_slope(adjusted, day), 0) AS trend",
             f"sort_array({last_week}).rhythm AS rhythm",
         )
         .selectExpr("struct(*)")

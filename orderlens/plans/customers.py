@@ -63,10 +63,11 @@ def state_kpis(tables: Tables) -> DataFrame:
     Records without a person count in sales only, so ``customer_count`` can be 0.
     """
     paid = facts.with_payment_totals(facts.delivered_orders(tables), tables)
+    records = facts.per_record(paid, measures=["payment_value"])
     placed = known(tables.customers, STATE)
     of_people = f"sum(payment_value) FILTER (WHERE {PERSON} IS NOT NULL)"
     return (
-        join_weighted(paid, placed, "customer_id", [STATE, PERSON], ["payment_value"])
+        join_weighted(records, placed, "customer_id", [STATE, PERSON], ["payment_value"])
         .groupBy(STATE, PERSON)
         .agg(total("payment_value"))
         .groupBy(STATE)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.outcomes import is_failed
 from orderlens.functions.times import day_number
-from orderlens.operators.grouping import grouped, known
+from orderlens.operators.grouping import grouped
 from orderlens.plans import facts
 from orderlens.plans.customers import VALUE, lifetime_values
 from orderlens.schema import PERSON, PURCHASED_AT, STATE
+from orderlens.sources.scratch import materialize
 from orderlens.sources.tables import Tables, open_store
 
 # A HyperLogLog sketch of people with 2^14 registers, for a standard error of 0.8%. Ids are hashed
@@ -18,13 +19,11 @@ from orderlens.sources.tables import Tables, open_store
 PEOPLE_SKETCH = f"hll_sketch_agg(xxhash64({PERSON}), 14)"
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 5000
-# A frequent-items sketch overcounts by at most 3.5 * rows / counters. With this many counters for
-# each product that could reach the wanted share, the error stays below half of that share.
-COUNTERS_PER_PRODUCT = 8
 
 
-def _buyers(tables: Tables) -> DataFrame:
-    return facts.with_customers(facts.delivered_orders(tables), tables, [STATE, PERSON], [])
+def _buyers(tables: Tables, *by: str) -> DataFrame:
+    orders = facts.delivered_orders(tables).withColumn("purchase_date", F.to_date(PURCHASED_AT))
+    return facts.with_customers(facts.per_record(orders, by), tables, [STATE, PERSON], [])
 
 
 def approx_customer_count_by_state(spark: SparkSession, store: str) -> DataFrame:
@@ -43,7 +42,7 @@ def approx_rolling_active_customers(
 
     Each day is sketched once, and a window merges the daily sketches.
     """
-    dated = _buyers(open_store(spark, store)).withColumn("purchase_date", F.to_date(PURCHASED_AT))
+    dated = _buyers(open_store(spark, store), "purchase_date")
     daily = grouped(dated, STATE, "purchase_date").agg(F.expr(f"{PEOPLE_SKETCH} AS people"))
     trailing = (
         Window.partitionBy(STATE).orderBy(day_number("purchase_date")).rangeBetween(1 - days, 0)
@@ -71,15 +70,13 @@ def approx_customer_value_quantiles(
 def approx_frequent_failed_products(
     spark: SparkSession, store: str, *, one_in: int = 1000
 ) -> DataFrame:
-    """The products behind at least one in ``one_in`` failed items, with estimated counts.
+    """The products behind at least one in ``one_in`` failed items.
 
-    None of them is missed, and no listed product has less than half that share.
+    The counts are in fact exact. A sketch would need one row per failed order row and item, while
+    here each item carries the number of its order's failed rows as a weight.
     """
     tables = open_store(spark, store)
-    failed = known(tables.items, "product_id").join(tables.orders.where(is_failed()), "order_id")
-    leaders = f"approx_top_k(product_id, {2 * one_in}, {COUNTERS_PER_PRODUCT * one_in})"
-    return (
-        failed.selectExpr(f"{leaders} AS leaders", "count(*) AS total_failed")
-        .selectExpr("inline(leaders) AS (product_id, is_failed)", "total_failed")
-        .where(f"is_failed * {one_in} >= total_failed")
-    )
+    orders = facts.order_outcomes(tables.orders.where(is_failed()))
+    failed = materialize(facts.per_product(orders, tables.items, measures=["is_failed"]))
+    with_total = failed.withColumn("total_failed", failed.agg(F.sum("is_failed")).scalar())
+    return with_total.where(f"is_failed * {one_in} >= total_failed")

@@ -12,10 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.functions.numbers import total
 from orderlens.functions.outcomes import FAILED_STATUSES, flag, is_delivered, is_failed
 from orderlens.operators.grouping import grouped, known, sum_by
 from orderlens.operators.joins import join_summary, join_weighted, left_join
-from orderlens.operators.skew import keys_to_salt
+from orderlens.operators.sets import union_sizes
+from orderlens.operators.skew import forget_partitioning, keys_to_salt
 from orderlens.schema import CATEGORY, PERSON, STATE
 from orderlens.session import concurrently
 from orderlens.sources.tables import Tables, open_store
@@ -43,12 +45,37 @@ def with_customers(
     return join_weighted(orders, customers, "customer_id", columns, measures)
 
 
-def customer_sales(tables: Tables, *customer_columns: str) -> DataFrame:
-    """Delivered orders with their ``payment_value`` and the given, non-null customer columns."""
-    paid = with_payment_totals(delivered_orders(tables), tables)
+def per_record(
+    orders: DataFrame, by: Sequence[str] = (), measures: Sequence[str] = ()
+) -> DataFrame:
+    """Orders reduced to one row per ``customer_id`` and ``by``, with their ``measures`` summed.
+
+    One id may stand for any number of people. Reducing first gives each of them a few sums instead
+    of a copy of every order.
+    """
+    rows, keys = known(orders, "customer_id"), ["customer_id", *by]
+    summed = rows.groupBy(keys).agg(*map(total, measures)) if measures else rows[keys].distinct()
+    return forget_partitioning(summed, "customer_id")
+
+
+def customer_sales(tables: Tables, *customer_columns: str, **periods: Column) -> DataFrame:
+    """Parts of the delivered orders' ``payment_value``, with the given, non-null customer columns.
+
+    ``periods`` are further columns, such as the month, that are computed from each order.
+    """
+    paid = with_payment_totals(delivered_orders(tables), tables).withColumns(periods)
+    if PERSON in customer_columns:
+        paid = per_record(paid, list(periods), ["payment_value"])
     return with_customers(paid, tables, customer_columns, ["payment_value"])
 
 
+def order_counts(orders: DataFrame, tables: Tables) -> DataFrame:
+    """Each person's ``order_count``, the distinct ids among ``orders``, if they have any."""
+    records = tables.customers.select(PERSON, "customer_id")
+    sizes = union_sizes(records, orders.select("customer_id", "order_id"))
+    return sizes.toDF(PERSON, "order_count")
+
+
 def with_outcome_flags(orders: DataFrame) -> DataFrame:
     """Add ``is_failed`` and ``is_delivered`` as 1 or 0."""
     flags = {"is_failed": flag(is_failed()), "is_delivered": flag(is_delivered())}

@@ -16,7 +16,7 @@ from orderlens.operators.grouping import grouped, sum_by
 from orderlens.operators.joins import join_summary
 from orderlens.operators.ranking import TOP_ROWS, largest_first, rank_all, rank_summary, top_k
 from orderlens.plans import facts
-from orderlens.schema import CATEGORY, PURCHASED_AT, STATE
+from orderlens.schema import CATEGORY, ORDERS, PURCHASED_AT, STATE
 from orderlens.sources.tables import Tables, open_store
 
 RATE = "failed_rate_pct"
@@ -113,8 +113,10 @@ def products_without_outcome(spark: SparkSession, store: str) -> DataFrame:
 def product_failure_lookup(
     spark: SparkSession, store: str, *, product_ids: Sequence[str] = WATCHED_PRODUCTS
 ) -> DataFrame:
-    """Counts and rate of the named products. The filter reaches the item and product scans."""
-    return product_rates(open_store(spark, store)).where(F.col("product_id").isin(*product_ids))
+    """Counts and rate of the named products. Only the orders that hold them are counted."""
+    tables, wanted = open_store(spark, store), F.col("product_id").isin(*product_ids)
+    affected = tables.restricted(tables.items.where(wanted), "order_id", ORDERS)
+    return product_rates(affected).where(wanted)
 
 
 def failure_hotspots_by_state(spark: SparkSession, store: str) -> DataFrame:

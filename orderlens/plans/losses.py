@@ -82,7 +82,8 @@ def lost_sales_by_category(spark: SparkSession, store: str) -> DataFrame:
 def failure_by_payment_method(spark: SparkSession, store: str) -> DataFrame:
     """How often orders fail by means of payment, and the money taken on those that did.
 
-    An order that was paid in several ways counts once under each of them.
+    An order that was paid in several ways counts once under each of them. Payments without a type
+    form no group.
     """
     tables = open_store(spark, store)
     method = ["payment_type", "in_installments"]

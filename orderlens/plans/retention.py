@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from orderlens.functions.numbers import money_mean, total
 from orderlens.functions.times import month_start
 from orderlens.operators.columns import as_double
-from orderlens.operators.grouping import known, sum_by
+from orderlens.operators.grouping import grouped, known, sum_by
 from orderlens.operators.quantiles import nearest_rank, values_at_ranks
+from orderlens.operators.skew import forget_partitioning
 from orderlens.plans import facts
 from orderlens.plans.customers import VALUE
 from orderlens.schema import PERSON, PURCHASED_AT
@@ -19,13 +20,17 @@ SCORE_LEVELS = 5
 
 def purchase_habits(tables: Tables) -> DataFrame:
     """Per person: days from their last purchase to the newest of all, orders and exact value."""
-    sales = known(facts.customer_sales(tables, PERSON), PURCHASED_AT)
+    orders = known(facts.delivered_orders(tables), PURCHASED_AT)
+    records = grouped(facts.with_payment_totals(orders, tables), "customer_id").agg(
+        total("payment_value"), F.expr(f"max(date({PURCHASED_AT})) AS last_day")
+    )
+    records = forget_partitioning(records, "customer_id")
     people = materialize(
-        sales.groupBy(PERSON).agg(
-            F.expr(f"max(date({PURCHASED_AT})) AS last_day"),
-            F.expr("count(DISTINCT order_id) AS order_count"),
-            F.expr(f"coalesce(sum(payment_value), 0) AS {VALUE}"),
-        )
+        facts.with_customers(records, tables, [PERSON], ["payment_value"])
+        .groupBy(PERSON)
+        .agg(F.expr("max(last_day) AS last_day"), F.expr(f"sum(payment_value) AS {VALUE}"))
+        .join(facts.order_counts(orders, tables), PERSON, "left")
+        .fillna(0, ["order_count"])
     )
     newest = people.agg(F.max("last_day")).scalar()
     recency = F.datediff(newest, "last_day").cast("bigint")
@@ -37,9 +42,9 @@ def cohort_lifetime_value(spark: SparkSession, store: str) -> DataFrame:
 
     ``value_per_customer`` is the cohort's sales so far over its size.
     """
-    sales = facts.customer_sales(open_store(spark, store), PERSON).select(
-        PERSON, month_start(PURCHASED_AT).alias("month"), F.expr("payment_value AS sales")
-    )
+    sales = facts.customer_sales(
+        open_store(spark, store), PERSON, month=month_start(PURCHASED_AT)
+    ).withColumnRenamed("payment_value", "sales")
     # One row per month of a person, so the window stays small even for a reseller.
     active = sum_by(sales, [PERSON, "month"], ["sales"]).withColumn(
         "cohort_month", F.min("month").over(Window.partitionBy(PERSON))
@@ -113,10 +118,11 @@ def customer_rfm_scores(spark: SparkSession, store: str) -> DataFrame:
 def _waits_for_second_purchase(tables: Tables) -> DataFrame:
     """Per person, the days until their ``second_day`` of buying, or until the records end."""
     orders = known(facts.delivered_orders(tables), PURCHASED_AT)
+    visits = facts.per_record(orders.withColumn("day", F.to_date(PURCHASED_AT)), ["day"])
     # A set of days, so the calendar bounds what is gathered even for a reseller.
-    days = F.sort_array(F.collect_set(F.to_date(PURCHASED_AT)))
+    days = F.sort_array(F.collect_set("day"))
     people = materialize(
-        facts.with_customers(orders, tables, [PERSON], [])
+        facts.with_customers(visits, tables, [PERSON], [])
         .groupBy(PERSON)
         .agg(days.alias("days"))
         .select(

@@ -36,9 +36,9 @@ def monthly_sales_by_state(spark: SparkSession, store: str) -> DataFrame:
 
     Growth is null if the previous calendar month had no sales.
     """
-    orders = facts.customer_sales(open_store(spark, store), STATE).select(
-        STATE, month_start(PURCHASED_AT).alias("purchase_month"), F.expr("payment_value AS sales")
-    )
+    orders = facts.customer_sales(
+        open_store(spark, store), STATE, purchase_month=month_start(PURCHASED_AT)
+    ).withColumnRenamed("payment_value", "sales")
     months = Window.partitionBy(STATE).orderBy("purchase_month")
     follows_on = F.lag("purchase_month").over(months) == F.add_months("purchase_month", -1)
     return (
@@ -71,21 +71,29 @@ def sales_cube(spark: SparkSession, store: str) -> DataFrame:
     orders = facts.delivered_orders(tables).selectExpr(
         "order_id", "customer_id", f"bigint(year({PURCHASED_AT})) AS purchase_year"
     )
+    paid = join_summary(orders, payments, "order_id", "left")
     sales = join_weighted(
-        join_summary(orders, payments, "order_id", "left"),
+        facts.per_record(paid, dimensions[1:], ["payment_value"]),
         known(tables.customers, STATE),
         "customer_id",
         [STATE, PERSON],
         ["payment_value"],
     )
+    subtotals = {
+        name: F.expr(f"if(total_level & {bit} = 0, {name}, NULL)")
+        for name, bit in zip(dimensions, (4, 2, 1), strict=True)
+    }
+    # Each person's few cells are gathered first, so that the eight levels are made in place.
     return (
-        sales.cube(*dimensions)
-        .agg(
-            F.expr("bigint(grouping_id()) AS total_level"),
-            F.expr("double(coalesce(sum(payment_value), 0)) AS sales"),
-            F.expr(f"count(DISTINCT {PERSON}) AS customer_count"),
-        )
-        .select("total_level", *dimensions, "sales", "customer_count")
+        sales.groupBy(PERSON, *dimensions)
+        .agg(total("payment_value"))
+        .repartition(PERSON)
+        .withColumn("total_level", F.expr("explode(sequence(0L, 7L))"))
+        .withColumns(subtotals)
+        .groupBy(PERSON, "total_level", *dimensions)
+        .agg(total("payment_value"))
+        .groupBy("total_level", *dimensions)
+        .agg(F.expr("double(sum(payment_value)) AS sales"), F.count(PERSON).alias("customer_count"))
     )
 
 

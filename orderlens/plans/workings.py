@@ -156,10 +156,9 @@ def product_failure_ratios(spark: SparkSession, store: str) -> DataFrame:
 
 
 def marked_failure_ratios(spark: SparkSession, store: str) -> DataFrame:
-    """The plain ratios, with infinite ones replaced by -1 so that they stand out."""
+    """The plain ratios, with -1 for those that have no bound, so that they stand out."""
     ratios = product_failure_ratios(spark, store)
-    unbounded = update_where(ratios, RATE, F.expr(ONLY_FAILED), float("inf"))
-    return unbounded.replace(float("inf"), UNBOUNDED_RATE_MARK, [RATE])
+    return update_where(ratios, RATE, F.expr(ONLY_FAILED), UNBOUNDED_RATE_MARK)
 
 
 def completed_failure_ratios(spark: SparkSession, store: str) -> DataFrame:

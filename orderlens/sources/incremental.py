@@ -6,7 +6,8 @@ repeated at any point without losing or doubling a row.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,13 +28,22 @@ class BatchTable:
         self.path = path
         self.columns = columns
 
-    def batches(self, before: int | None = None) -> list[int]:
-        """The numbers of the complete batches, ascending."""
+    def batches(self) -> list[int]:
+        """The numbers of all complete batches, ascending. This lists the table's whole history."""
         markers = filesystem.matching(
             self.spark, f"{self.path}/{BATCH}=*/{filesystem.COMMIT_MARKER}"
         )
-        numbers = (int(re.search(r"=(\d+)/[^/]+$", marker)[1]) for marker in markers)
-        return sorted(number for number in numbers if before is None or number < before)
+        return sorted(int(re.search(r"=(\d+)/[^/]+$", marker)[1]) for marker in markers)
+
+    def newest_first(self, before: int | None = None) -> Iterator[int]:
+        """The complete batches from the last one back. Counting down from ``before`` lists none."""
+        if before is None:
+            return reversed(self.batches())
+        return filter(self.has, reversed(range(before)))
+
+    def has(self, batch: int) -> bool:
+        """Whether a batch is complete."""
+        return filesystem.exists(self.spark, f"{self._folder(batch)}/{filesystem.COMMIT_MARKER}")
 
     def write(self, batch: int, rows: DataFrame) -> None:
         """Store a batch, in place of whatever an earlier attempt left under its number."""
@@ -52,7 +62,7 @@ class BatchTable:
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The last batch alone, for small tables that are rewritten whole each time."""
-        return self.read(self.batches(before)[-1:]).drop(BATCH)
+        return self.read(list(islice(self.newest_first(before), 1))).drop(BATCH)
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/{BATCH}={batch}"
@@ -107,8 +117,12 @@ class UpsertTable:
     def _merged(
         self, snapshot_before: int | None, changes_before: int | None, keys: DataFrame | None = None
     ) -> DataFrame:
-        base = self._snapshots.batches(snapshot_before)[-1:]
-        since = [n for n in self._changes.batches(changes_before) if not base or n > base[0]]
+        base, since = [], []
+        for batch in self._changes.newest_first(changes_before):
+            if batch != snapshot_before and self._snapshots.has(batch):
+                base = [batch]
+                break
+            since.append(batch)
         rows = self._changes.read(since)
         if base:
             rows = rows.union(self._snapshots.read(base))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orderlens import schema
 from orderlens.functions.parsing import named, parse
+from orderlens.operators.joins import matching
 from orderlens.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -41,6 +42,10 @@ class Tables:
             self._opened[name] = conform(self._read(name), name)
         return self._opened[name]
 
+    def restricted(self, keys: DataFrame, key: str, *names: str) -> "Tables":
+        """These tables, with the named ones cut to the rows whose ``key`` is among ``keys``."""
+        return Tables(lambda name: matching(self[name], keys, key) if name in names else self[name])
+
 
 def open_store(spark: SparkSession, store: str) -> Tables:
     """The tables of a store."""

@@ -1,12 +1,14 @@
 """What the streaming jobs share: how they are started, and how history is replayed through them."""
 
 import math
+import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.schema import ddl
+from orderlens.session import defaults
 from orderlens.sources import filesystem
 from orderlens.sources.scratch import scratch_path
 
@@ -14,6 +16,15 @@ from orderlens.sources.scratch import scratch_path
 ACCEPT_OLD_FILES = {"maxFileAge": "36500d"}
 FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
+# No job drops late rows, so state grows with the feed. By default Spark would keep it on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_starting = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -44,14 +55,16 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process new input every ``interval``, or, without one, only what is there now."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.write_batch)
             .option("checkpointLocation", f"{self.output}/_progress")
             .trigger(**trigger)
-            .start()
         )
+        # A query takes its own copy of the session's settings as it starts.
+        with _starting, defaults(self.spark, STATE_ON_DISK):
+            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all input that hasn't been processed yet, and return the result."""

@@ -15,9 +15,9 @@ from orderlens.operators.joins import join_summary
 from orderlens.operators.skew import forget_partitioning
 from orderlens.plans import facts
 from orderlens.plans.failures import RATE, with_rate
-from orderlens.schema import CATEGORY, UPDATES
+from orderlens.schema import CATEGORY, PRODUCTS, UPDATES
 from orderlens.sources.incremental import DELETED, BatchTable, UpsertTable
-from orderlens.sources.scratch import scratch_path
+from orderlens.sources.scratch import materialize, release, scratch_path
 from orderlens.sources.tables import open_store
 from orderlens.streaming.job import StreamJob, replay
 
@@ -46,9 +46,12 @@ class CategoryFailureRates(StreamJob):
             (flag(is_failed()) - flag(is_failed("previous_status"))).alias("is_failed"),
             (flag(is_delivered()) - flag(is_delivered("previous_status"))).alias("is_delivered"),
         )
-        moved = facts.per_category(facts.per_product(moves, self._tables.items), self._tables)
+        products = materialize(facts.per_product(moves, self._tables.items))
+        affected = self._tables.restricted(products, "product_id", PRODUCTS)
+        moved = facts.per_category(products, affected)
         counts = self._rates.latest(before=batch).drop(RATE).unionByName(moved)
         self._rates.write(batch, with_rate(sum_by(counts, [CATEGORY], facts.OUTCOMES)))
+        release(products)
 
     def read(self) -> DataFrame:
         """Counts and rate per category."""
@@ -129,7 +132,7 @@ class OverdueShipments(StreamJob):
         overdue = F.expr(self._deadline) < self._advance_clock(updates, batch)
         self._milestones.upsert(batch, _milestones(updates))
         touched = self._milestones.changes(batch).select("order_id").distinct()
-        reassessed = _shipments(self._milestones.lookup(touched))
+        reassessed = _shipments(self._milestones.lookup(touched, before=batch + 1))
         expired = (
             self._watchlist.read(before=batch)
             .where(~F.col("overdue") & overdue)
@@ -150,7 +153,7 @@ class OverdueShipments(StreamJob):
         """Store and return the latest change time of the feed so far."""
         times = updates.select("updated_at").union(self._clock.latest(before=batch))
         self._clock.write(batch, times.agg(F.max("updated_at").alias("updated_at")))
-        return self._clock.latest().scalar()
+        return self._clock.latest(before=batch + 1).scalar()
 
 
 def stream_category_failure_rates(spark: SparkSession, store: str) -> DataFrame:

@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from orderlens.functions.numbers import total
 from orderlens.operators.columns import as_double
 from orderlens.operators.grouping import sum_by
-from orderlens.operators.joins import join_stream
+from orderlens.operators.joins import join_weighted
 from orderlens.plans import facts
 from orderlens.plans.customers import VALUE
-from orderlens.schema import COLUMNS, PAYMENTS, PERSON, STATE, ddl
+from orderlens.schema import COLUMNS, CUSTOMERS, ORDERS, PAYMENTS, PERSON, STATE, ddl
 from orderlens.sources.archive import INCOMING, restored_folder
 from orderlens.sources.csv_records import CsvFiles, as_rows, malformed_records
 from orderlens.sources.extracts import child_pattern, file_name_pattern
 from orderlens.sources.incremental import BatchTable, UpsertTable
-from orderlens.sources.scratch import materialize, scratch_path
+from orderlens.sources.scratch import materialize, release, scratch_path
 from orderlens.sources.tables import open_store
 from orderlens.streaming.job import (
     ACCEPT_OLD_FILES,
@@ -75,13 +75,11 @@ class PaymentFileIngest(StreamJob):
 class LifetimeValues(StreamJob):
     """Keeps each person's payment count and lifetime value per state from a stream of payments.
 
-    The store's orders and customers are taken as they are when the job starts, and its payments
-    show which order ids to spread over many tasks. There is no watermark, so a payment counts
-    however late it comes.
+    The store's orders and customers are taken as they are at the job's first batch. A batch is
+    summed per order and then per customer record before it is added to the people's stored totals.
+    Spark keeps no state, and a payment counts however late it comes.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, store: str, output: str):
         super().__init__(spark, output)
         self._tables = open_store(spark, store)
@@ -92,23 +90,20 @@ class LifetimeValues(StreamJob):
             key=[STATE, PERSON],
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """Keep running totals of the payments per buyer and state."""
-        orders = facts.delivered_orders(self._tables).withColumn("copies", F.lit(1))
-        placed = facts.with_customers(orders, self._tables, [STATE, PERSON], ["copies"])
-        buyers = materialize(sum_by(placed, ["order_id", STATE, PERSON], ["copies"]))
-        return (
-            join_stream(stream, buyers, "order_id", history=self._tables.payments)
-            .groupBy(STATE, PERSON)
-            .agg(
-                F.expr("sum(copies) AS payment_count"),
-                F.expr(f"coalesce(sum(copies * payment_value), 0) AS {VALUE}"),
-            )
-        )
-
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        """Store the people whose totals changed."""
-        self._values.upsert(batch, rows)
+        """Add the batch's payments to the totals of their buyers."""
+        measures, buyer = ["payment_count", VALUE], [STATE, PERSON]
+        payments = rows.selectExpr("order_id", "1 AS payment_count", f"payment_value AS {VALUE}")
+        paid = materialize(sum_by(payments, ["order_id"], measures))
+        orders = facts.delivered_orders(self._tables.restricted(paid, "order_id", ORDERS))
+        placed = join_weighted(paid, orders, "order_id", ["customer_id"], measures)
+        records = materialize(facts.per_record(placed, measures=measures))
+        affected = self._tables.restricted(records, "customer_id", CUSTOMERS)
+        added = facts.with_customers(records, affected, buyer, measures)
+        added = materialize(sum_by(added, buyer, measures))
+        stored = self._values.lookup(added.select(PERSON), before=batch)
+        self._values.upsert(batch, sum_by(stored.unionByName(added), buyer, measures))
+        release(paid, records, added)
 
     def read(self) -> DataFrame:
         """Payment count and lifetime value of everyone who has paid."""

@@ -42,9 +42,11 @@ def test_sales_read_only_the_rows_and_columns_they_need(spark, stores):
     ]
 
 
-def test_a_product_lookup_is_pushed_to_both_scans(spark, stores):
+def test_a_product_lookup_is_pushed_to_every_scan_of_products_and_items(spark, stores):
     plan = plan_of(failures.product_failure_lookup(spark, stores["small"]))
-    assert len(re.findall(r"PushedFilters: \[[^\n]*In\(product_id", plan)) == 2
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "product_id" in line]
+    assert len(scans) >= 2
+    assert all(re.search(r"PushedFilters: \[.*In\(product_id", scan) for scan in scans)
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark, stores):

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderlens import schema
+from orderlens.sources import filesystem
 from orderlens.sources.incremental import UpsertTable
 from orderlens.streaming.job import table_stream
 from orderlens.streaming.outcomes import CategoryFailureRates, HourlyOutcomes, OverdueShipments
@@ -105,3 +106,26 @@ def test_an_upsert_table_follows_a_dictionary_through_snapshots(spark, tmp_path)
             table.upsert(batch, changed)
         assert dict(table.read().collect()) == expected
         assert dict(table.read(before=batch).collect()) == before
+
+
+def test_a_batch_finds_the_last_snapshot_without_listing_history(spark, tmp_path, monkeypatch):
+    table = UpsertTable(spark, str(tmp_path), "id bigint", ["id"], snapshot_every=2)
+    monkeypatch.delattr(filesystem, "matching")
+    for batch in range(3):
+        table.upsert(batch, spark.range(batch, batch + 1))
+    assert sorted(rows_of(table.read(before=3))) == [(0,), (1,), (2,)]
+
+
+@pytest.mark.parametrize("chosen", [False, True])
+def test_state_is_kept_on_disk_unless_the_caller_chose_a_store(spark, tmp_path, chosen):
+    plain, provider = spark.newSession(), "spark.sql.streaming.stateStore.providerClass"
+    on_heap = plain.conf.get(provider)
+    if chosen:
+        plain.conf.set(provider, on_heap)
+    inbox = Inbox(plain, tmp_path / "in", schema.UPDATES)
+    stream = inbox.land([(1, "o", None, None, "2024-01-01")])
+    query = HourlyOutcomes(plain, str(tmp_path / "out")).start(stream)
+    query.awaitTermination()
+    metrics = query.lastProgress.stateOperators[0].customMetrics
+    assert any(name.startswith("rocksdb") for name in metrics) != chosen
+    assert plain.conf.get(provider) == on_heap
