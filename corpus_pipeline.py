@@ -25,13 +25,15 @@ from orderlens.sources.scratch import release
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that aren't clearly in a language of the store's labelled documents."""
     model = fit_text_model(documents(spark, sf_dir))
-    return drop_unidentified(docs, model, address=F.col("source"), declared=declared_language("text"))
+    clues = {"address": F.col("source"), "declared": declared_language("text")}
+    return drop_unidentified(docs, model, **clues)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines that nearly repeat an earlier one. Documents without a word left go too."""
     extras = Extras(docs, None, beside=["doc_id", "text"])
-    cut = remove_repeated_lines(docs.select("doc_id", "text", extras.packed), keep=["doc_id", EXTRAS])
+    texts = docs.select("doc_id", "text", extras.packed)
+    cut = remove_repeated_lines(texts, keep=["doc_id", EXTRAS])
     left = cut.where(F.col("text").rlike(WORD)).withColumn("n_chars", F.length("text").cast("long"))
     return extras.restore(left, "n_chars")
 
@@ -51,7 +53,8 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")
     described = ["doc_id", "lang", "source"]
     texts = docs.select(*described, "text", digest)
-    encoded = encode_documents(texts, load_vocabulary(), round_trip=True, keep=[*described, "digest"])
+    kept = [*described, "digest"]
+    encoded = encode_documents(texts, load_vocabulary(), round_trip=True, keep=kept)
     return encoded.selectExpr(
         *described,
         "token_ids",
