@@ -181,7 +181,7 @@ def _fuse(
 
     def with_prior(vote: Column, language: Column) -> Column:
         # The document's own vote is taken out at every level, so that its text counts only once.
-        prior = (F.lit(corpus)[language] - vote + 1) / (sum(corpus) + len(corpus))
+        prior = (F.lit(corpus)[language] - vote + 1) / max(sum(corpus) - 1 + len(corpus), 1)
         of_country = (languages[language] == F.col("country_language")).cast("double")
         prior = F.coalesce(evidence.suffix * of_country + (1 - evidence.suffix) * prior, prior)
         for level in _LEVELS:
