@@ -64,7 +64,9 @@ RULES = (
         r"[\w.@+-]{3,}",
     ),
     Rule("identifier", f"://({_USER})(?=:{_PASSWORD}@)", ("://",)),
-    _assignment("endpoint", f"{_NAME_START}(?:host(?:name)?|server|endpoint)", rf"(?!\w+://){_HOST}"),
+    _assignment(
+        "endpoint", f"{_NAME_START}(?:host|hostname|server|endpoint)", rf"(?!\w+://){_HOST}"
+    ),
     Rule("endpoint", f"://(?:{_USER}(?::{_PASSWORD})?@)?({_HOST})", ("://",)),
     # A scope ends at an empty line, a [section] heading or a --- separator.
     Rule(_BREAK, r"(\n)(?=[ \t\r]*\n|\[[^\]\n]{1,80}\]|---)", ("\n",)),
@@ -155,7 +157,8 @@ def _locate(scanned: DataFrame) -> DataFrame:
         .select("row", "pos", "col.*")
         .repartition("row")
         .withColumns({"end": end, "kind": F.when(too_short, "secret").otherwise(F.col("kind"))})
-        .withColumns({"start": F.expr("end - length"), "certain": F.col("kind").isin(*CERTAIN_KINDS)})
+        .withColumn("start", F.expr("end - length"))
+        .withColumn("certain", F.col("kind").isin(*CERTAIN_KINDS))
         .withColumn("scope", F.count_if(F.col("kind") == _BREAK).over(in_row.orderBy("start")))
         .withColumn("known", F.max("certain").over(Window.partitionBy("row", "start", "end")))
         .where((F.col("kind") != _BREAK) & F.expr("certain OR NOT known"))

@@ -53,7 +53,8 @@ class BiLstm:
     def logits(self, inputs: np.ndarray, mask: np.ndarray, trace: list | None = None) -> np.ndarray:
         """Scores by step and sequence. ``trace`` receives what the gradients need of each step."""
         weights, size = self.weights, self.hidden
-        arriving = _in_reading_order(*(inputs @ side for side in weights["input"])) + weights["bias"]
+        arriving = _in_reading_order(*(inputs @ side for side in weights["input"]))
+        arriving += weights["bias"]
         present = _in_reading_order(mask, mask)[..., None]
         states = np.empty((*present.shape[:3], size))
         state = cell = np.zeros(states.shape[1:])
@@ -89,11 +90,12 @@ class BiLstm:
             slopes["state"] += old_state.swapaxes(1, 2) @ totals[step]
             by_state = totals[step] @ weights["state"].swapaxes(1, 2)
             by_cell = by_cell * gates[..., size:-size]
-        by_input = [np.tensordot(inputs, t, ((0, 1),) * 2) for t in (totals[:, 0], totals[::-1, 1])]
+        in_step_order = totals[:, 0], totals[::-1, 1]
+        by_input = [(inputs.swapaxes(1, 2) @ side).sum(axis=0) for side in in_step_order]
         return slopes | {
             "input": np.stack(by_input),
             "bias": totals.sum(axis=(0, 2))[:, None],
-            "direct": np.tensordot(errors, inputs),
+            "direct": np.einsum("tb,tbf->f", errors, inputs),
         }
 
 

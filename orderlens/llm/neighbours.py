@@ -73,7 +73,8 @@ def nearest_neighbours(
     stored = _in_tiles(candidates, ("shard", shards), ("block", blocks)).groupBy(*tile)
     sought = _in_tiles(queries, ("block", blocks), ("shard", shards)).groupBy(*tile)
     per_shard = stored.cogroup(sought).applyInArrow(search, _FOUND)
-    best = top_k_per_group(per_shard, ["query_id", "query_hash"], largest_first("score", "vec_id"), k)
+    nearest_first = largest_first("score", "vec_id")
+    best = top_k_per_group(per_shard, ["query_id", "query_hash"], nearest_first, k)
     return best.selectExpr("query_id", "int(position + 1) AS rank", "vec_id", "score")
 
 

@@ -142,7 +142,7 @@ class _Level(NamedTuple):
         return self._print(block, words, np.flatnonzero(repeated[:-step] & repeated[step:]))
 
     def _print(self, docs: pa.Table | pa.RecordBatch, words: Words, starts: np.ndarray) -> pa.Table:
-        """Fingerprint the windows at ``starts`` that lie within a text, and deal them to buckets."""
+        """Fingerprint the windows at ``starts`` that lie in one text, and deal them to buckets."""
         text = np.repeat(np.arange(len(docs)), np.diff(words.text_words))
         starts = starts[starts + self.length <= words.text_words[1:][text[starts]]]
         hashes = words.hashes()

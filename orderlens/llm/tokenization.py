@@ -5,7 +5,7 @@ All three are narrow steps: the vocabulary travels to the tasks and no text is s
 
 import os
 from array import array
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
