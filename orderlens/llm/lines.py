@@ -8,6 +8,8 @@ distributed union-find keeps one line of each component. Everything runs as Data
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +17,17 @@ from pyspark.sql import functions as F
 from orderlens.llm.linking import BITMAP_WORDS, both_sides, link_buckets, shared_buckets
 from orderlens.llm.staging import Extras, stage, stage_numbered
 from orderlens.operators.joins import join_summary
+from orderlens.session import defaults
 from orderlens.sources.scratch import release
 
 _PADDING = " \t\r\f\v"
 # With this many hashes per bin, under 2% of a signature's bins stay empty.
 _HASHES_PER_BIN = 4
-_EMPTY_BIN = 2**62
+# A minimum takes this many bits. Its lowest four also go into the line's sketch.
+_VALUE_BITS = 48
+_PROBE_BYTES = 12
+# A task has a dozen groups per line; this lets them all stay in Spark's quicker hash table.
+_MANY_GROUPS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
 
 
 @dataclass(frozen=True)
@@ -37,8 +44,8 @@ class LineSimilarity:
     rows: int = 5
 
     def __post_init__(self) -> None:
-        if not (0 < self.threshold <= 1 and self.shingle > 0 and 0 < self.bins <= 64):
-            raise ValueError("Expected a threshold in (0, 1], a shingle, and 1 to 64 minima")
+        if not 0 < self.threshold <= 1 or not 0 < self.rows < 8 or min(self.shingle, self.bins) < 1:
+            raise ValueError("Expected a threshold in (0, 1], a shingle, and bands of 1 to 7 rows")
 
     @property
     def bins(self) -> int:
@@ -63,16 +70,19 @@ def remove_repeated_lines(
     with no lines, and an empty table gives an empty result.
     """
     extras = Extras(docs, keep, beside=["doc_id", "text"])
-    stored = stage_numbered(docs.select("doc_id", "text", extras.packed))
-    signatures = stage(_signatures(_distinct_lines(stored), similarity))
-    entries = signatures.select("node", F.explode("buckets").alias("bucket"))
-    members = shared_buckets(entries.where("bucket IS NOT NULL"))
-    candidates = stage(_with_text(signatures.join(members, "node", "left_semi"), stored))
+    lines = F.split("text", "\n").alias("lines")
+    stored = stage_numbered(docs.select("doc_id", lines, extras.packed))
+    with defaults(docs.sparkSession, _MANY_GROUPS):
+        signatures = stage_numbered(_signatures(_distinct_lines(stored), similarity), "node")
+    members = shared_buckets(signatures)
+    sketched = signatures.select("node", "row", "number", _sketch(similarity))
+    candidates = stage(_with_text(sketched.join(members, "node", "left_semi"), stored))
     components = link_buckets(
-        members,
+        members.join(candidates.select("node", "sketch"), "node"),
         verify=lambda pairs: _alike(both_sides(pairs, candidates), similarity),
         summarize=lambda nodes: _bitmaps(candidates.join(nodes, "node"), similarity),
         jaccard=similarity.threshold,
+        resemble=lambda a, b: _resemble(a, b, similarity),
     )
     staying = stage(
         signatures.join(_later_lines(components.join(candidates, "node")), "node", "left_anti")
@@ -84,7 +94,9 @@ def remove_repeated_lines(
 
 
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(_PADDING))
+    """Trimming by a set of characters walks the whole line, so only padded lines go through it."""
+    is_padded = reduce(or_, [line < "!", *map(line.endswith, _PADDING)])
+    return F.when(is_padded, F.btrim(line, F.lit(_PADDING))).otherwise(line)
 
 
 def _place() -> Column:
@@ -95,7 +107,7 @@ def _place() -> Column:
 def _distinct_lines(docs: DataFrame) -> DataFrame:
     """Each line as it is compared, under a 128-bit ``key`` and ``check``, where it first occurs."""
     return (
-        docs.select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+        docs.select("doc_id", "row", F.posexplode("lines").alias("number", "line"))
         .where(_trimmed(F.col("line")) != "")
         .withColumn("line", F.lower(_trimmed(F.col("line"))))
         .groupBy(F.expr("xxhash64(line) AS key"), F.expr("xxhash64(1, line) AS check"))
@@ -118,41 +130,78 @@ def _shingle_rows(lines: DataFrame, shingle: int, at_least: int = 1) -> DataFram
     )
 
 
+def _repeats_itself() -> Column:
+    """Whether the stretch that ends at a line's middle, third quarter or end has come before."""
+    data, probes = F.col("line").cast("binary"), []
+    for part in (0.5, 0.75, 1):
+        start = F.greatest((F.octet_length("line") * part).cast("int") - _PROBE_BYTES, F.lit(1))
+        stretch = F.substring(data, start, _PROBE_BYTES)
+        probes.append(F.contains(F.substring(data, 1, start), stretch))
+    return reduce(or_, probes)
+
+
 def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each line as a ``node`` with its bands' ``buckets`` and a ``sketch`` of one bit per minimum.
+    """Each line's ``row`` and ``number``, and the ``buckets`` of its bands.
 
-    A shingle's hash picks the one bin that it competes in, so it costs one update instead of one
-    per minimum. Short lines go round again with other hashes to fill their bins; an earlier lap
-    always wins (Dahlgaard et al., 2017). The lines already lie by key, so no shingle is shuffled.
+    A shingle's hash picks the one bin that it competes in, so it costs one lookup however many
+    minima there are. Short lines go round again with other hashes to fill their bins; an earlier
+    lap always wins (Dahlgaard et al., 2017). Values too high to win are dropped unseen, which
+    leaves as many of a long line as of a short one; only a line that repeats itself needs all the
+    few that it has. The lines already lie by key, so no shingle is shuffled.
     """
-    bands, rows = similarity.bands, similarity.rows
-    minima = [f"min(if(slot = {slot}, value, {_EMPTY_BIN}))" for slot in range(rows)]
-    bits = " | ".join(f"shiftleft({least} & 1, {slot})" for slot, least in enumerate(minima))
+    bands, rows, draws = similarity.bands, similarity.rows, _HASHES_PER_BIN * similarity.bins
+    # In any slot but its own, a value is raised above all real ones.
+    minima = [
+        f"least(min(shiftleft(slot ^ {slot}, {_VALUE_BITS}) | value), {1 << _VALUE_BITS})"
+        for slot in range(rows)
+    ]
+    digits = [f"shiftleft({least} & 15, {4 * slot})" for slot, least in enumerate(minima)]
+    bucket = " | ".join([f"shiftleft(xxhash64({', '.join(minima)}), {4 * rows})", *digits])
     buckets = ", ".join(f"max(if(band = {band}, bucket, NULL))" for band in range(bands))
-    place = [F.max(name).alias(name) for name in ("row", "number")]
+    line = ["key", "check", "row", "number"]
+    # The partition id adds nothing, but keeps the filter from hashing each shingle a second time.
+    hashed = F.expr("xxhash64(lap, shingle) + 0 * spark_partition_id()")
+    repetitive = (F.octet_length("line") > draws) & _repeats_itself()
     return (
-        _shingle_rows(lines, similarity.shingle, _HASHES_PER_BIN * similarity.bins)
-        .withColumn("hash", F.xxhash64("lap", "shingle"))
+        _shingle_rows(lines.withColumn("repetitive", repetitive), similarity.shingle, draws)
+        .select(*line, "lap", "offset", "shingles", "repetitive", hashed.alias("hash"))
+        .withColumn("value", F.expr("shiftleft(lap, 32) | shiftrightunsigned(hash, 32)"))
+        .where(f"value * shingles < {draws << 32} OR repetitive OR offset = 1")
         .withColumn("band", F.expr(f"shiftright((hash & 65535) * {bands}, 16)"))
         .withColumn("slot", F.expr(f"shiftright((shiftright(hash, 16) & 65535) * {rows}, 16)"))
-        .withColumn("value", F.expr("shiftleft(lap, 32) | shiftrightunsigned(hash, 32)"))
-        .groupBy("key", "check", "band")
-        .agg(F.expr(f"xxhash64({', '.join(minima)}) AS bucket"), F.expr(bits).alias("bits"), *place)
-        .groupBy("key", "check")
-        .agg(
-            F.expr(f"array({buckets}) AS buckets"),
-            F.expr(f"bit_or(shiftleft(bits, int(band * {rows}))) AS sketch"),
-            *place,
-        )
-        .select(F.monotonically_increasing_id().alias("node"), "row", "number", "sketch", "buckets")
+        .groupBy(*line, "band")
+        .agg(F.expr(f"{bucket} AS bucket"))
+        .groupBy(*line)
+        .agg(F.expr(f"array({buckets}) AS buckets"))
+        .drop("key", "check")
     )
 
 
+def _sketch(similarity: LineSimilarity) -> Column:
+    """The hexadecimal digit of each minimum that its bucket ends in, packed sixteen to a number."""
+    width = 4 * similarity.rows
+    digits = [f"coalesce(buckets[{n}], 0) & {(1 << width) - 1}" for n in range(similarity.bands)]
+    groups = (digits[first : first + 64 // width] for first in range(0, len(digits), 64 // width))
+    packed = (" | ".join(f"shiftleft({d}, {n * width})" for n, d in enumerate(g)) for g in groups)
+    return F.array(*map(F.expr, packed)).alias("sketch")
+
+
+def _resemble(a: Column, b: Column, similarity: LineSimilarity) -> Column:
+    """Whether two sketches mostly agree. Those of alike lines fail less than once in 100,000."""
+    differing = F.lit(0)
+    for place in range(math.ceil(similarity.bands / (16 // similarity.rows))):
+        bits = a[place].bitwiseXOR(b[place])
+        for shift in (1, 2):
+            bits = bits.bitwiseOR(F.shiftright(bits, shift))
+        differing += F.bit_count(bits.bitwiseAND(0x1111111111111111))
+    expected = similarity.bins * (1 - similarity.threshold)
+    return differing <= expected + 4.5 * math.sqrt(expected * similarity.threshold) + 1
+
+
 def _with_text(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     wanted = nodes.groupBy("row").agg(F.expr("collect_list(struct(node, number, sketch)) AS nodes"))
     return (
         docs.join(wanted, "row")
-        .withColumn("lines", F.split("text", "\n"))
         .select("doc_id", "row", "lines", F.inline("nodes"))
         .withColumn("line", F.lower(_trimmed(F.expr("lines[number]"))))
         .drop("lines")
@@ -160,14 +209,7 @@ def _with_text(nodes: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _alike(pairs: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The pairs whose sets of shingles reach the threshold.
-
-    Chance meetings are dropped first by their sketches, which an alike pair fails less than once in
-    100,000 times.
-    """
-    differs = (1 - similarity.threshold) / 2
-    expected = similarity.bins * differs
-    most = math.ceil(expected + 4.5 * math.sqrt(expected * (1 - differs))) + 1
+    """The pairs whose sets of shingles reach the threshold."""
     runs = F.lit(f"(?s)(?=(.{{{similarity.shingle}}}))")
     shingles = (F.regexp_extract_all(f"line_{side}", runs, 1).alias(side) for side in "ab")
 
@@ -177,14 +219,15 @@ def _alike(pairs: DataFrame, similarity: LineSimilarity) -> DataFrame:
         return F.try_divide(shared, either) >= similarity.threshold
 
     # As a lambda's argument the shingles are cut once, wherever the optimizer moves this test.
-    exact = F.exists(F.array(F.struct(*shingles)), reaches_threshold)
-    return pairs.where(F.when(F.expr(f"bit_count(sketch_a ^ sketch_b) <= {most}"), exact))["a", "b"]
+    return pairs.where(F.exists(F.array(F.struct(*shingles)), reaches_threshold)).select("a", "b")
 
 
 def _bitmaps(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """A bitmap of the shingles of each line that is too short to fill one."""
+    short = lines.where(F.length("line") <= 2 * 64 * BITMAP_WORDS)
     words = ", ".join(f"bit_or(if(word = {word}, bits, 0))" for word in range(BITMAP_WORDS))
     return (
-        _shingle_rows(lines.repartition("node"), similarity.shingle)
+        _shingle_rows(short.repartition("node"), similarity.shingle)
         .select("node", F.xxhash64("shingle").alias("hash"))
         .distinct()
         .groupBy("node", F.expr(f"pmod(shiftright(hash, 6), {BITMAP_WORDS}) AS word"))
@@ -204,14 +247,12 @@ def _cut(docs: DataFrame) -> DataFrame:
     lines = F.col("lines")
     blank = F.array_compact(F.transform(lines, lambda line, at: F.when(_trimmed(line) == "", at)))
     left = F.sort_array(F.concat(F.coalesce("staying", F.array()), blank))
-    return (
-        docs.withColumn("lines", F.split("text", "\n"))
-        .withColumn("left", F.transform(left, lambda number: lines[number]))
-        .withColumns(
-            {
-                "text": F.array_join("left", "\n"),
-                "n_lines": F.expr("coalesce(array_size(lines), 0L)"),
-                "n_removed": F.expr("coalesce(array_size(lines) - array_size(`left`), 0L)"),
-            }
-        )
+    is_whole = F.array_size("staying") == F.array_size(lines)
+    rest = F.when(is_whole, lines).otherwise(F.transform(left, lambda number: lines[number]))
+    return docs.withColumn("rest", rest).withColumns(
+        {
+            "text": F.array_join("rest", "\n"),
+            "n_lines": F.expr("coalesce(array_size(lines), 0L)"),
+            "n_removed": F.expr("coalesce(array_size(lines) - array_size(rest), 0L)"),
+        }
     )

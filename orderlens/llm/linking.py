@@ -3,56 +3,83 @@
 Every member of a bucket is first compared with the bucket's leader, and a distributed union-find
 joins the matches. That settles a group of any number of near copies in linear work. Members that
 still lie in different groups of one bucket are then held against each other, so the groups come out
-as if all pairs had been verified. In a crowded bucket that happens in tiles, and behind a test on
-bitmaps that can only rule out dissimilar pairs.
+as if all pairs had been verified. That happens in tiles, and where many members resemble one
+another, behind a test on bitmaps that can only rule out dissimilar pairs.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.staging import stage
 from orderlens.operators.components import connected_components
 from orderlens.operators.joins import join_summary
-from orderlens.operators.skew import hot_keys
+from orderlens.operators.skew import HOT_ROWS, hot_keys
 from orderlens.sources.scratch import release
 
 BITMAP_WORDS = 32
 CROWDED_BUCKET = 16
 _TILE_MEMBERS = 256
-# Leaders are drawn in a few different orders, lest one outlier lead all the buckets of its group.
-_LEADER_ORDERS = 3
 
 Step = Callable[[DataFrame], DataFrame]
+SketchTest = Callable[[Column, Column], Column]
 
 
-def shared_buckets(entries: DataFrame) -> DataFrame:
-    """Store those rows of ``bucket`` and ``node`` whose bucket holds more than one."""
-    is_hot = F.col("bucket").isin(hot_keys(entries, "bucket"))
-    spread = entries.withColumn("salt", F.when(is_hot, F.col("node")))
-    company = F.count("*").over(Window.partitionBy("bucket", "salt"))
-    shared = spread.withColumn("company", company).where("company > 1 OR salt IS NOT NULL")
-    return stage(shared.select("bucket", "node"))
+def shared_buckets(nodes: DataFrame) -> DataFrame:
+    """Store each ``node`` once for every ``bucket`` among its ``buckets`` that has another one.
 
+    The nodes of a hot bucket are known to have company, so they are spread instead of counted.
+    A node's ``company`` is the size of all its buckets. It is largest for the original of many
+    copies, which makes the best leader.
+    """
+    entries = nodes.select("node", F.explode("buckets").alias("bucket")).where("bucket IS NOT NULL")
+    hot = F.when(F.col("bucket").isin(hot_keys(entries, "bucket")), F.col("bucket"))
+    return stage(
+        entries.withColumn("hot", hot)
+        .selectExpr("node", "hot", "if(hot IS NULL, bucket, xxhash64(node)) AS key")
+        .selectExpr("*", f"if(hot IS NULL, count(*) OVER (PARTITION BY key), {HOT_ROWS}) AS size")
+        .where("size > 1")
+        .selectExpr(
+            "coalesce(hot, key) AS bucket", "node", "sum(size) OVER (PARTITION BY node) AS company"
+        )
+    )
 
-def link_buckets(members: DataFrame, verify: Step, summarize: Step, jaccard: float) -> DataFrame:
+
+def link_buckets(
+    members: DataFrame,
+    verify: Step,
+    summarize: Step,
+    jaccard: float,
+    resemble: SketchTest | None = None,
+) -> DataFrame:
     """Each ``node`` that is similar to another of one of its buckets, with its ``component``.
 
-    ``verify`` keeps the similar ones among pairs of nodes ``a`` and ``b``. ``summarize`` gives each
+    ``verify`` keeps the similar ones among pairs of nodes ``a`` and ``b``. ``summarize`` gives any
     ``node`` of a list the ``size`` of a set and a ``bitmap`` of ``BITMAP_WORDS`` numbers in which
     each element sets one bit. Similar nodes' sets must have a Jaccard index of ``jaccard`` or more.
+    If members have a ``sketch``, only those whose sketches ``resemble`` each other are verified.
     """
-    order = f"xxhash64(node, pmod(bucket, {_LEADER_ORDERS}))"
-    leaders = members.groupBy("bucket").agg(F.expr(f"min_by(node, {order}) AS leader"))
-    led = _distinct_pairs(join_summary(members, leaders, "bucket"), "node", "leader")
-    components = stage(connected_components(verify(led)))
-
-    contested = _contested(members, components)
-    crowded = contested.where(f"members > {CROWDED_BUCKET}").select("node").distinct()
-    summaries = stage(summarize(crowded))
-    links = stage(verify(_rivals(contested.join(summaries, "node", "left"), jaccard)))
-    release(contested, summaries)
+    if resemble is None:
+        members, resemble = members.withColumn("sketch", F.lit(0)), lambda a, b: F.lit(True)
+    leaders = members.groupBy("bucket").agg(
+        F.expr("min(struct(-company, node, sketch)) AS leader")
+    )
+    followers = stage(
+        join_summary(members, leaders, "bucket")
+        .where("node != leader.node")
+        .withColumn("near_leader", resemble(F.col("sketch"), F.col("leader.sketch")))
+        .withColumn("leader", F.col("leader.node"))
+        .drop("company")
+    )
+    led = _distinct_pairs(followers.where("near_leader"), "node", "leader")
+    components = connected_components(verify(led))
+
+    contested = _contested(followers, components)
+    summaries = stage(summarize(contested.where("crowded").select("node").distinct()))
+    rivals = _rivals(contested.join(summaries, "node", "left"), resemble, jaccard)
+    links = stage(verify(rivals))
+    release(followers, contested, summaries)
     return components if links.isEmpty() else connected_components(components.union(links))
 
 
@@ -69,21 +96,22 @@ def _distinct_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
     return ordered.where("a != b").distinct()
 
 
-def _contested(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of the buckets that span several components, and each bucket's largest one."""
+def _contested(followers: DataFrame, components: DataFrame) -> DataFrame:
+    """The followers that span several components of a bucket, and each bucket's largest one."""
     placed = stage(
-        members.join(components, "node", "left").selectExpr(
-            "bucket", "node", "coalesce(component, node) AS component"
+        followers.join(components, "node", "left").withColumn(
+            "component", F.coalesce("component", "node")
         )
     )
     buckets = (
         placed.groupBy("bucket", "component")
-        .count()
+        .agg(F.expr("count(*) AS count"), F.expr("count_if(near_leader) AS near"))
         .groupBy("bucket")
         .agg(
             F.expr("max_by(component, struct(count, component)) AS largest"),
             F.expr("sum(count) AS members"),
             F.expr("count(*) AS components"),
+            F.expr(f"sum(near) > {CROWDED_BUCKET} AS crowded"),
         )
         .where("components > 1")
     )
@@ -92,7 +120,7 @@ def _contested(members: DataFrame, components: DataFrame) -> DataFrame:
     return contested
 
 
-def _rivals(contested: DataFrame, jaccard: float) -> DataFrame:
+def _rivals(contested: DataFrame, resemble: SketchTest, jaccard: float) -> DataFrame:
     """The pairs from different components of a bucket that may yet be similar."""
     tiles = f"ceil(members / {_TILE_MEMBERS})"
     anyone = contested.withColumn("tile", F.expr(f"pmod(xxhash64(node), {tiles})"))
@@ -103,7 +131,8 @@ def _rivals(contested: DataFrame, jaccard: float) -> DataFrame:
         """a.bucket = b.bucket AND a.tile = b.tile AND a.component != b.component
         AND (b.component = b.largest OR a.node < b.node)"""
     )
-    met = outsider.alias("a").join(anyone.alias("b"), meet & _bitmaps_allow(jaccard))
+    plausible = resemble(F.col("a.sketch"), F.col("b.sketch")) & _bitmaps_allow(jaccard)
+    met = outsider.alias("a").join(anyone.alias("b"), meet & plausible)
     return _distinct_pairs(met, "a.node", "b.node")
 
 

@@ -99,7 +99,9 @@ def mark_near_duplicates(
     return extras.restore(_classify(docs, similarity, extras), "class_id", "class_size", "kept")
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: EditSimilarity = EditSimilarity()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, similarity: EditSimilarity = EditSimilarity()
+) -> DataFrame:
     """The rows that :func:`mark_near_duplicates` keeps, unchanged."""
     extras = Extras(docs, None, beside=["doc_id", "text"])
     return extras.restore(_classify(docs, similarity, extras).where("kept"))
@@ -111,14 +113,13 @@ def _classify(docs: DataFrame, similarity: EditSimilarity, extras: Extras) -> Da
     sketches = stage(
         map_column(unsketched, "text", similarity.sketch, "digest binary, buckets array<long>")
     )
-    distinct = stage(
-        sketches.groupBy("digest").agg(F.expr("min(row) AS node"), F.first("buckets").alias("all"))
-    )
-    members = shared_buckets(distinct.select("node", F.explode("all").alias("bucket")))
+    first = [F.min("row").alias("node"), F.first("buckets").alias("buckets")]
+    distinct = stage(sketches.groupBy("digest").agg(*first))
+    members = shared_buckets(distinct)
     texts = stage(matching(stored.selectExpr("row AS node", "text AS text"), members, "node"))
     components = link_buckets(
         members,
-        verify=lambda pairs: both_sides(pairs, texts).mapInArrow(similarity.verify, "a long, b long"),
+        verify=lambda pairs: both_sides(pairs, texts).mapInArrow(similarity.verify, pairs.schema),
         summarize=lambda nodes: map_column(
             texts.join(nodes, "node"), "text", _word_bitmaps, "size long, bitmap array<long>"
         ),

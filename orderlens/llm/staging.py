@@ -9,6 +9,12 @@ from orderlens.functions.parsing import named
 from orderlens.sources.scratch import materialize
 
 EXTRAS = "extras"
+# Texts and hashes gain nothing from dictionaries, and little from slower compression.
+_SMALL_AND_QUICK = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+}
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -22,7 +28,7 @@ def stage(rows: DataFrame) -> DataFrame:
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows, compression="zstd")
+        return materialize(rows, **_SMALL_AND_QUICK)
     finally:
         # Steps may overlap in threads; only one that found the setting off turns it off again.
         if before != "true":
