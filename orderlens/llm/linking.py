@@ -9,7 +9,7 @@ another, behind a test on bitmaps that can only rule out dissimilar pairs.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.staging import stage
@@ -18,7 +18,7 @@ from orderlens.operators.joins import join_summary
 from orderlens.operators.skew import HOT_ROWS, hot_keys
 from orderlens.sources.scratch import release
 
-BITMAP_WORDS = 32
+BITMAP_WORDS = 64
 CROWDED_BUCKET = 16
 _TILE_MEMBERS = 256
 
@@ -72,7 +72,7 @@ def link_buckets(
         .withColumn("leader", F.col("leader.node"))
         .drop("company")
     )
-    led = _distinct_pairs(followers.where("near_leader"), "node", "leader")
+    led = followers.where("near_leader").selectExpr("node AS a", "leader AS b").distinct()
     components = connected_components(verify(led))
 
     contested = _contested(followers, components)
@@ -91,11 +91,6 @@ def both_sides(pairs: DataFrame, details: DataFrame) -> DataFrame:
     return pairs
 
 
-def _distinct_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
-    ordered = rows.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
-    return ordered.where("a != b").distinct()
-
-
 def _contested(followers: DataFrame, components: DataFrame) -> DataFrame:
     """The followers that span several components of a bucket, and each bucket's largest one."""
     placed = stage(
@@ -121,7 +116,13 @@ def _contested(followers: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _rivals(contested: DataFrame, resemble: SketchTest, jaccard: float) -> DataFrame:
-    """The pairs from different components of a bucket that may yet be similar."""
+    """The pairs from different components of a bucket that may yet be similar.
+
+    A pair that shares several buckets is listed in the first of them only.
+    """
+    contested = contested.withColumn(
+        "buckets", F.collect_list("bucket").over(Window.partitionBy("node"))
+    )
     tiles = f"ceil(members / {_TILE_MEMBERS})"
     anyone = contested.withColumn("tile", F.expr(f"pmod(xxhash64(node), {tiles})"))
     outsider = contested.where("component != largest").withColumn(
@@ -132,8 +133,9 @@ def _rivals(contested: DataFrame, resemble: SketchTest, jaccard: float) -> DataF
         AND (b.component = b.largest OR a.node < b.node)"""
     )
     plausible = resemble(F.col("a.sketch"), F.col("b.sketch")) & _bitmaps_allow(jaccard)
-    met = outsider.alias("a").join(anyone.alias("b"), meet & plausible)
-    return _distinct_pairs(met, "a.node", "b.node")
+    met_before = F.expr("exists(a.buckets, x -> x < a.bucket AND array_contains(b.buckets, x))")
+    met = outsider.alias("a").join(anyone.alias("b"), meet & plausible & ~met_before)
+    return met.selectExpr("a.node AS a", "b.node AS b")
 
 
 def _bitmaps_allow(jaccard: float) -> Column:
