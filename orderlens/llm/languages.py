@@ -171,12 +171,15 @@ def _fuse(
         return likelihood * F.when(agrees, evidence.declared).otherwise(mistaken)
 
     # A document's vote is its posterior before anything is known of its host.
-    voted = stage(
+    voted = (
         map_column(clues, "text", model.likelihoods, "likelihoods array<double>, legible boolean")
         .withColumn("joint", F.zip_with("likelihoods", languages, with_markup))
         .withColumn("vote", _normalized("joint"))
         .drop("likelihoods", "joint", "declared")
     )
+    # Votes are needed twice. Scoring texts again is cheaper than storing a copy of them.
+    if "text" not in extras:
+        voted = stage(voted)
     places, corpus = _votes_by_place(voted.where("legible"), len(model.languages))
 
     def with_prior(vote: Column, language: Column) -> Column:

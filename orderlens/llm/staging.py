@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.parsing import named
+from orderlens.session import defaults
 from orderlens.sources.scratch import materialize
 
 EXTRAS = "extras"
@@ -15,7 +16,7 @@ _SMALL_AND_QUICK = {
     "parquet.compression.codec.zstd.level": "1",
     "parquet.enable.dictionary": "false",
 }
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -24,15 +25,8 @@ def stage(rows: DataFrame) -> DataFrame:
     The stored table replaces the step's shuffle files, so they are freed at once. Otherwise an
     operator's disk use would be the sum of its steps rather than the largest of them.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with defaults(rows.sparkSession, _FREE_SHUFFLE_FILES):
         return materialize(rows, **_SMALL_AND_QUICK)
-    finally:
-        # Steps may overlap in threads; only one that found the setting off turns it off again.
-        if before != "true":
-            settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def stage_numbered(rows: DataFrame, name: str = "row") -> DataFrame:
@@ -53,6 +47,9 @@ class Extras:
         packed = [name for name in self._kept if name.lower() not in beside]
         self._fields = {name: f"field_{place}" for place, name in enumerate(packed)}
 
+    def __contains__(self, name: str) -> bool:
+        return name in self._fields
+
     @property
     def packed(self) -> Column:
         """The struct. It has one spare field, since Parquet can't store an empty struct."""
