@@ -4,11 +4,12 @@ A page is a sequence of leaf blocks. Each block is a vector of its tag path and
 and a bidirectional LSTM decides for each, in the light of the whole page, whether it belongs to the
 article.
 
-The labeller needs no hand-made labels. It learns from the pages whose authors marked the article
-and the furniture around it. In some of its lessons those marks are hidden, so it also learns to
-tell the two apart on pages that have none.
+The labeller needs no hand-made labels. It learns from a sample of the pages themselves: from how
+their authors marked the article and the furniture around it, or else from where most of their text
+stands. In some lessons the marks are hidden, so that it learns to do without them.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -29,6 +30,7 @@ _FEATURES = markup.PATH_BITS + _WORD_BUCKETS + 4
 _NAMES = slice(markup.PLAIN_BITS, markup.PATH_BITS - 3)
 _MARKS = slice(markup.PLAIN_BITS, markup.PATH_BITS)
 _FURNITURE = markup.FURNITURE.bit_length() - 1
+_ARTICLE_MARKS = [mark.bit_length() - 1 for mark in (markup.ARTICLE, markup.CONTENT)]
 _HIDDEN = 12
 _BATCH_PAGES = 16
 
@@ -69,8 +71,8 @@ def fit_block_labeller(
     """Train a labeller on at most ``sample_pages`` pages, drawn by a hash of their markup.
 
     Tasks turn them into vectors, of a long page the ``lesson_blocks`` at its two ends, and only
-    those are collected. If no page marks its article, whatever is neither furniture nor links is
-    taught as the article. The same pages and seed give the same labeller.
+    those are collected. Pages whose article is unclear are used only if there are no others. The
+    same pages and seed give the same labeller.
     """
     lessons = _lessons(pages, sample_pages, lesson_blocks, seed)
     random = np.random.default_rng(seed)
@@ -107,13 +109,29 @@ def block_vectors(pages: Sequence[Sequence[Block]]) -> list[np.ndarray]:
     return np.split(vectors, running_total([*map(len, pages)])[1:-1])
 
 
-def marked_labels(blocks: Sequence[Block]) -> tuple[list[bool], bool]:
-    """Which blocks a page's own markup calls the article, and whether it says so at all."""
+def presumed_labels(blocks: Sequence[Block]) -> tuple[list[bool], bool]:
+    """Which blocks a page's markup points to as the article, and whether it does so clearly.
+
+    On a page without marks that is the container with the most prose, less any boxes set into it.
+    """
     for mark in (markup.ARTICLE, markup.CONTENT):
         labels = [block.path & (mark | markup.FURNITURE) == mark for block in blocks]
         if any(labels):
             return labels, True
-    return [not block.path & markup.FURNITURE and block.linked < 0.5 for block in blocks], False
+    prose = [block for block in blocks if not block.path & markup.FURNITURE and block.linked < 0.5]
+    if not prose:
+        return [False] * len(blocks), True
+    lengths: Counter[int] = Counter()
+    for block in prose:
+        lengths[block.container] += len(block.text)
+    main = max(prose, key=lambda block: (lengths[block.container], len(block.text)))
+    labels = [
+        block.container == main.container
+        and not block.path & markup.FURNITURE
+        and (block.tag != "div" or block.path == main.path)
+        for block in blocks
+    ]
+    return labels, 2 * lengths[main.container] > lengths.total()
 
 
 def _lessons(
@@ -122,13 +140,13 @@ def _lessons(
     def prepare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for page in (page for part in in_slices(batches, "html") for page in part.to_pylist()):
             blocks = leaf_blocks(page["html"])
-            labels, marked = marked_labels(blocks)
+            labels, clear = presumed_labels(blocks)
             middle = slice(lesson_blocks // 2, -lesson_blocks // 2)
             del blocks[middle], labels[middle]
             if blocks:
                 vectors = block_vectors([blocks])[0].astype(np.float16).tobytes()
-                lesson = {"lot": page["lot"], "marked": marked, "labels": labels}
-                yield pa.RecordBatch.from_pylist([lesson | {"vectors": vectors}])
+                lesson = {"lot": page["lot"], "clear": clear, "labels": labels, "vectors": vectors}
+                yield pa.RecordBatch.from_pylist([lesson])
 
     # A filter on the hash leaves about twice the sample, so that few pages meet for the limit.
     one_in = max(pages.count() // (2 * sample_pages), 1)
@@ -136,14 +154,14 @@ def _lessons(
         pages.select(F.xxhash64(F.lit(seed), "html").alias("lot"), "html")
         .where(F.col("lot") % one_in == 0)
         .dropDuplicates(["lot"])
-        .mapInArrow(prepare, "lot long, marked boolean, labels array<boolean>, vectors binary")
-        .orderBy(F.desc("marked"), "lot")
+        .mapInArrow(prepare, "lot long, clear boolean, labels array<boolean>, vectors binary")
+        .orderBy(F.desc("clear"), "lot")
         .head(sample_pages)
     )
     return [
         (np.frombuffer(row.vectors, np.float16).reshape(-1, _FEATURES), np.array(row.labels))
         for row in sample
-        if row.marked == sample[0].marked
+        if row.clear == sample[0].clear
     ]
 
 
@@ -164,7 +182,7 @@ def _varied(
         # Some blocks are marked as furniture, however much they read like the article.
         furniture = random.random(len(labels)) < random.random() ** 2
         vectors[furniture, _FURNITURE], labels[furniture] = 1, False
-    if naming < 0.5:
+    if naming < 0.5 and vectors[:, _ARTICLE_MARKS].any():
         # Tags and names are ones that the sample doesn't have.
         vectors[:, : _NAMES.stop] = random.random((len(labels), _NAMES.stop)) < 0.05
     return vectors, labels

@@ -29,6 +29,8 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that end where the next of their kind starts, and those that may stand in a paragraph.
 _ENDED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
 _PHRASING = _INLINE | frozenset("audio button canvas label object picture select svg video".split())
+# Elements that only group paragraphs, without setting them apart from those around them.
+_GROUPS = frozenset("blockquote dl figure ol ul".split())
 _SECTIONS = frozenset("article aside footer header main nav section".split())
 # Tags, and words in ids, classes and roles, by which authors mark what isn't the article.
 _FURNITURE_TAGS = frozenset(
@@ -55,12 +57,15 @@ class Block(NamedTuple):
     """A stretch of text without block-level tags, the part of it in links, and the way to it.
 
     ``climb`` is the number of elements that were left between the block before and this one.
+    Blocks whose elements are siblings have the same ``container``.
     """
 
     text: str
     linked: float
     path: int
     climb: int
+    tag: str
+    container: int
 
 
 def leaf_blocks(page: str | None) -> list[Block]:
@@ -85,6 +90,7 @@ class _Reader:
     def __init__(self):
         self.blocks: list[Block] = []
         self._stack = [("", 0)]
+        self._numbers, self._elements = [0, 0], 0
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._in_link = False
@@ -115,6 +121,8 @@ class _Reader:
             path &= ~FURNITURE
         self._stack.append((tag, path | _own_bits(tag, names)))
         self._open[tag] += 1
+        self._elements += 1
+        self._numbers.append(self._numbers[-1] if tag in _GROUPS else self._elements)
 
     def close(self, tag: str) -> None:
         if self._open.get(tag):
@@ -127,8 +135,9 @@ class _Reader:
     def end_block(self) -> None:
         raw = "".join(self._pieces)
         if text := " ".join(raw.split()):
-            path, climb = self._stack[-1][1], self._depth - self._lowest
-            self.blocks.append(Block(text, self._linked / len(raw), path, climb))
+            tag, path = self._stack[-1]
+            linked, climb = self._linked / len(raw), self._depth - self._lowest
+            self.blocks.append(Block(text, linked, path, climb, tag, self._numbers[-2]))
             self._depth = self._lowest = len(self._stack)
         self._pieces, self._linked = [], 0
 
@@ -137,6 +146,7 @@ class _Reader:
         while left != tag:
             left, _ = self._stack.pop()
             self._open[left] -= 1
+            self._numbers.pop()
         self._lowest = min(self._lowest, len(self._stack))
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.llm import queries
-from orderlens.llm.extraction import extract_main_text, fit_block_labeller, marked_labels
+from orderlens.llm.extraction import extract_main_text, fit_block_labeller, presumed_labels
 from orderlens.llm.lstm import BiLstm, padded
 from orderlens.llm.markup import leaf_blocks
 from tests.llm.corpora import prose
@@ -69,7 +69,15 @@ def test_marks_name_the_article_and_its_headline():
     page = """<body class="sidebar"><div class="has-sidebar">a<article><header><h1>b</h1>c</header>
         <p>d<span class="share">e</span><p hidden>f<p>g</article><aside><article>h"""
     blocks = leaf_blocks(page)
-    assert [block.text for block, kept in zip(blocks, marked_labels(blocks)[0]) if kept] == [*"bdg"]
+    labels, _ = presumed_labels(blocks)
+    assert [block.text for block, kept in zip(blocks, labels) if kept] == [*"bdg"]
+
+
+def test_without_marks_the_fullest_container_is_taught_as_the_article():
+    page = """<div><a href="/">a very long link indeed</a></div><td><h1>b</h1><p>ccccccccc</p>
+        <div>d</div><ul><li>e<li>f</ul></td><div><p>ggggg</div>"""
+    labels, clear = presumed_labels(leaf_blocks(page))
+    assert clear and labels == [False, True, True, False, True, True, False]
 
 
 def test_gradients_agree_with_finite_differences():
