@@ -81,7 +81,7 @@ def remove_repeated_lines(
         members.join(candidates.select("node", "sketch"), "node"),
         verify=lambda pairs: _alike(both_sides(pairs, candidates), similarity),
         summarize=lambda nodes: _bitmaps(candidates.join(nodes, "node"), similarity),
-        jaccard=similarity.threshold,
+        least_overlap=lambda a, b: (a + b) * similarity.threshold / (1 + similarity.threshold),
         resemble=lambda a, b: _resemble(a, b, similarity),
     )
     staying = stage(

@@ -21,9 +21,10 @@ from orderlens.sources.scratch import release
 BITMAP_WORDS = 64
 CROWDED_BUCKET = 16
 _TILE_MEMBERS = 256
+_ROUNDING = 1e-3
 
 Step = Callable[[DataFrame], DataFrame]
-SketchTest = Callable[[Column, Column], Column]
+OfPair = Callable[[Column, Column], Column]
 
 
 def shared_buckets(nodes: DataFrame) -> DataFrame:
@@ -50,15 +51,15 @@ def link_buckets(
     members: DataFrame,
     verify: Step,
     summarize: Step,
-    jaccard: float,
-    resemble: SketchTest | None = None,
+    least_overlap: OfPair,
+    resemble: OfPair | None = None,
 ) -> DataFrame:
     """Each ``node`` that is similar to another of one of its buckets, with its ``component``.
 
     ``verify`` keeps the similar ones among pairs of nodes ``a`` and ``b``. ``summarize`` gives any
     ``node`` of a list the ``size`` of a set and a ``bitmap`` of ``BITMAP_WORDS`` numbers in which
-    each element sets one bit. Similar nodes' sets must have a Jaccard index of ``jaccard`` or more.
-    If members have a ``sketch``, only those whose sketches ``resemble`` each other are verified.
+    each element sets one bit. Similar nodes' sets must share at least the ``least_overlap`` of
+    their sizes. If members have a ``sketch``, only those that ``resemble`` each other are verified.
     """
     if resemble is None:
         members, resemble = members.withColumn("sketch", F.lit(0)), lambda a, b: F.lit(True)
@@ -77,7 +78,7 @@ def link_buckets(
 
     contested = _contested(followers, components)
     summaries = stage(summarize(contested.where("crowded").select("node").distinct()))
-    rivals = _rivals(contested.join(summaries, "node", "left"), resemble, jaccard)
+    rivals = _rivals(contested.join(summaries, "node", "left"), resemble, least_overlap)
     links = stage(verify(rivals))
     release(followers, contested, summaries)
     return components if links.isEmpty() else connected_components(components.union(links))
@@ -115,7 +116,7 @@ def _contested(followers: DataFrame, components: DataFrame) -> DataFrame:
     return contested
 
 
-def _rivals(contested: DataFrame, resemble: SketchTest, jaccard: float) -> DataFrame:
+def _rivals(contested: DataFrame, resemble: OfPair, least_overlap: OfPair) -> DataFrame:
     """The pairs from different components of a bucket that may yet be similar.
 
     A pair that shares several buckets is listed in the first of them only.
@@ -132,14 +133,16 @@ def _rivals(contested: DataFrame, resemble: SketchTest, jaccard: float) -> DataF
         """a.bucket = b.bucket AND a.tile = b.tile AND a.component != b.component
         AND (b.component = b.largest OR a.node < b.node)"""
     )
-    plausible = resemble(F.col("a.sketch"), F.col("b.sketch")) & _bitmaps_allow(jaccard)
+    plausible = resemble(F.col("a.sketch"), F.col("b.sketch")) & _bitmaps_allow(least_overlap)
     met_before = F.expr("exists(a.buckets, x -> x < a.bucket AND array_contains(b.buckets, x))")
     met = outsider.alias("a").join(anyone.alias("b"), meet & plausible & ~met_before)
     return met.selectExpr("a.node AS a", "b.node AS b")
 
 
-def _bitmaps_allow(jaccard: float) -> Column:
+def _bitmaps_allow(least_overlap: OfPair) -> Column:
     """Each bit in which two bitmaps differ stands for an element that only one of the sets has."""
     differing = " + ".join(f"bit_count(a.bitmap[{i}] ^ b.bitmap[{i}])" for i in range(BITMAP_WORDS))
-    allowed = F.expr("a.size + b.size") * ((1 - jaccard) / (1 + jaccard)) + 1
-    return F.coalesce(F.expr(f"greatest(abs(a.size - b.size), {differing})") < allowed, F.lit(True))
+    needed = least_overlap(F.col("a.size"), F.col("b.size")) - _ROUNDING
+    by_size = F.least("a.size", "b.size") >= needed
+    by_bits = F.expr(f"(a.size + b.size - ({differing})) / 2") >= needed
+    return F.expr("a.size IS NULL OR b.size IS NULL") | (by_size & by_bits)

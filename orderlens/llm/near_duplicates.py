@@ -123,7 +123,7 @@ def _classify(docs: DataFrame, similarity: EditSimilarity, extras: Extras) -> Da
         summarize=lambda nodes: map_column(
             texts.join(nodes, "node"), "text", _word_bitmaps, "size long, bitmap array<long>"
         ),
-        jaccard=similarity.threshold / (2 - similarity.threshold),
+        least_overlap=lambda a, b: F.greatest(a, b) * similarity.threshold,
     )
     placed = stage(
         sketches.join(distinct.join(components, "node", "left"), "digest").selectExpr(
