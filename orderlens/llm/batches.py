@@ -1,5 +1,6 @@
 """Whole-batch text helpers for Arrow tasks: bounded slices, words, hashes and packed arrays."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
@@ -7,7 +8,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 # Working arrays take some thirty times the size of their text, so tasks work on this much at once.
@@ -55,6 +57,20 @@ def map_column(
     return rows.mapInArrow(apply, schema)
 
 
+def once_per_worker(spark: SparkSession, value: object) -> Broadcast:
+    """Send an object of bounded size to each Python worker, which keeps it from task to task."""
+    return spark.sparkContext.broadcast(_WithItsCode(value))
+
+
+class _WithItsCode(NamedTuple):
+    """Unpickles as its value. A plain broadcast would need this package on the executors."""
+
+    value: object
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
 def pack(values: np.ndarray, offsets: Sequence[int]) -> pa.Array:
     """One binary value for each stretch of an array; Spark moves these without parsing them."""
     bounds = (np.asarray(offsets, np.int64) * values.itemsize).astype(np.int32)

@@ -14,7 +14,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.batches import map_column, running_total
+from orderlens.llm.batches import map_column, once_per_worker, running_total
 from orderlens.llm.staging import Extras
 from orderlens.llm.vocabulary import Vocabulary
 
@@ -26,7 +26,8 @@ PIECE = regex.compile(
 # A space after a visible ASCII character starts a piece, whatever stands further left or right.
 _NEXT_SEAM = regex.compile(rb"[!-~] ")
 _LAST_SEAM = regex.compile(rb"(?r)[!-~] ")
-_REMEMBERED_PIECES = 400_000
+# About 200 MB per worker.
+_REMEMBERED_PIECES = 1_250_000
 _LONGEST_REMEMBERED = 64
 
 
@@ -49,12 +50,12 @@ def encode_documents(
     ``decoded``. A null or empty text has no ids. Each row is encoded alone, whatever its id and
     however often it is repeated, and an empty table gives an empty result.
     """
-    codec = _Codec(vocabulary)
+    codec = once_per_worker(docs.sparkSession, _Codec(vocabulary))
     results = {"token_ids": "array<int>"} | ({"decoded": "binary"} if round_trip else {})
 
     def encode(texts: pa.Array) -> list[pa.Array]:
-        ids = _id_lists(codec.encode(text or "") for text in texts.to_pylist())
-        return [ids, codec.decode(ids)] if round_trip else [ids]
+        ids = _id_lists(codec.value.encode(text or "") for text in texts.to_pylist())
+        return [ids, codec.value.decode(ids)] if round_trip else [ids]
 
     extras = Extras(docs, keep)
     added = ", ".join(map(" ".join, results.items()))
@@ -68,11 +69,11 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     They are null where the list is null or holds a null or unknown id. They are bytes rather than
     text because a list that was cut short may end inside a character.
     """
-    codec = _Codec(vocabulary)
+    codec = once_per_worker(encoded.sparkSession, _Codec(vocabulary))
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        return codec.decode(ids)
+        return codec.value.decode(ids)
 
     return encoded.withColumn("decoded", decode("token_ids"))
 
@@ -85,12 +86,12 @@ def splice_documents(edits: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     exactly those of the edited text. A null ``start``, or one beyond the text, appends. A null
     ``end`` inserts, a null ``replacement`` deletes, and null ids are an empty text.
     """
-    codec = _Codec(vocabulary)
+    codec = once_per_worker(edits.sparkSession, _Codec(vocabulary))
 
     @F.arrow_udf("array<int>")
     def splice(ids: pa.Array, start: pa.Array, end: pa.Array, new: pa.Array) -> pa.Array:
         rows = zip(ids, start.to_pylist(), end.to_pylist(), new.to_pylist())
-        return _id_lists(codec.splice(old.as_py() or [], *edit) for old, *edit in rows)
+        return _id_lists(codec.value.splice(old.as_py() or [], *edit) for old, *edit in rows)
 
     return edits.withColumn("token_ids", splice("token_ids", "start", "end", "replacement"))
 
@@ -102,7 +103,7 @@ def _id_lists(packed: Iterable[bytes]) -> pa.Array:
 
 
 class _Codec(dict):
-    """A task's encoder. As a dictionary it remembers the packed ids of recent pieces."""
+    """A worker's encoder. As a dictionary it remembers the packed ids of recent pieces."""
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()

@@ -12,7 +12,7 @@ from collections.abc import Iterable, Mapping
 
 import ahocorasick
 
-_NO_TOKEN = -1
+_REMEMBERED_PAIRS = 1_000_000
 
 
 class Vocabulary:
@@ -25,7 +25,7 @@ class Vocabulary:
         self._halves: list[tuple[int, int] | None] = [None] * len(self.tokens)
         self._merged: dict[tuple[int, int], int] = {}
         self._longest = max(map(len, ranks))
-        self._finder = None
+        self._finder, self._pairs_judged = None, 0
         for token in sorted(ranks, key=ranks.get):
             self.tokens[ranks[token]] = token
             if len(token) > 1:
@@ -68,16 +68,22 @@ class Vocabulary:
         Entry ``i`` belongs to the first ``i + 1`` bytes. After an edit, cut the table at the first
         changed byte and extend it again.
         """
-        if self._finder is None:
-            self._finder = self._build_finder()
-        stay_apart, filled = self.stay_apart, len(last_tokens)
+        if self._finder is None or self._pairs_judged > _REMEMBERED_PAIRS:
+            self._finder, self._pairs_judged = self._build_finder(), 0
+        filled = len(last_tokens)
         resume = max(filled - self._longest, 0)
-        for end, (token, length) in self._finder.iter(data[resume:].decode("latin-1")):
-            if end + resume == filled:
-                before = last_tokens[-length] if length <= filled else _NO_TOKEN
-                if before == _NO_TOKEN or stay_apart(before, token):
-                    last_tokens.append(token)
-                    filled += 1
+        for end, (token, length, may_follow) in self._finder.iter(data[resume:].decode("latin-1")):
+            if end + resume != filled:
+                continue
+            if length <= filled:
+                valid = may_follow.get(before := last_tokens[-length])
+                if valid is None:
+                    valid = may_follow[before] = self.stay_apart(before, token)
+                    self._pairs_judged += 1
+                if not valid:
+                    continue
+            last_tokens.append(token)
+            filled += 1
 
     def read_back(self, last_tokens: list[int], length: int) -> list[int]:
         """The encoding of the first ``length`` bytes that a table covers."""
@@ -94,10 +100,13 @@ class Vocabulary:
         return self.read_back(last_tokens, len(data))
 
     def _build_finder(self) -> ahocorasick.Automaton:
-        """An automaton that lists the tokens that end at each byte, longest first."""
+        """An automaton that lists the tokens that end at each byte, longest first.
+
+        Each comes with its length and a dictionary for the verdicts on what it may follow.
+        """
         finder = ahocorasick.Automaton()
         for rank, token in enumerate(self.tokens):
             if token:
-                finder.add_word(token.decode("latin-1"), (rank, len(token)))
+                finder.add_word(token.decode("latin-1"), (rank, len(token), {}))
         finder.make_automaton()
         return finder
