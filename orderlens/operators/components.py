@@ -4,20 +4,27 @@ The number of passes grows with the logarithm of a component's size rather than
 its longest chain, and the edge list never grows.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.joins import join_summary
 from orderlens.sources.scratch import materialize, release
 
+LINKS_PER_TASK = 250_000
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For a two-column list of edges, each linked ``node`` and its ``component``'s least node."""
     links = edges.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
-    links = materialize(links.where("node != other").distinct())
-    while not _is_star_forest(links):
-        previous, links = links, materialize(_small_star(_large_star(links)))
-        release(previous)
+    stored = materialize(links.where("node != other").distinct())
+    # The passes are many, so their tasks follow the number of links, not the session's setting.
+    tasks = max(math.ceil(stored.count() / links_per_task), 1)
+    while not _is_star_forest(links := stored.coalesce(tasks)):
+        for step in (_large_star, _small_star):
+            previous, stored = stored, materialize(step(stored.coalesce(tasks)))
+            release(previous)
     members = links.selectExpr("explode(array(node, other)) AS node", "other AS component")
     return members.distinct()
 

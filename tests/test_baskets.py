@@ -91,14 +91,15 @@ def test_a_giant_basket_is_not_expanded_into_pairs(spark):
     assert rows_of(partners) == [(size - 1,)]
 
 
-def test_components_of_a_long_chain_a_star_and_a_ring(spark):
+@pytest.mark.parametrize("links_per_task", [100, 1000])
+def test_components_of_a_long_chain_a_star_and_a_ring(spark, links_per_task):
     nodes = random.Random(1).sample(range(400), 400)
     edges = [
         *zip(nodes[:299], nodes[1:300]),
         *((nodes[300], leaf) for leaf in nodes[301:390]),
         *zip(nodes[390:], nodes[391:] + [nodes[390]]),
     ]
-    found = connected_components(spark.createDataFrame(edges, "a int, b int"))
+    found = connected_components(spark.createDataFrame(edges, "a int, b int"), links_per_task)
     assert_same_rows(rows_of(found), smallest_reachable(nodes, edges).items())
 
 
