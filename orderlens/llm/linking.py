@@ -135,8 +135,9 @@ def _rivals(contested: DataFrame, resemble: OfPair, least_overlap: OfPair) -> Da
     )
     plausible = resemble(F.col("a.sketch"), F.col("b.sketch")) & _bitmaps_allow(least_overlap)
     met_before = F.expr("exists(a.buckets, x -> x < a.bucket AND array_contains(b.buckets, x))")
-    met = outsider.alias("a").join(anyone.alias("b"), meet & plausible & ~met_before)
-    return met.selectExpr("a.node AS a", "b.node AS b")
+    # Tiles already divide a hot bucket. Adaptive execution would only copy them again to split it.
+    a, b = (side.repartition("bucket", "tile") for side in (outsider.alias("a"), anyone.alias("b")))
+    return a.join(b, meet & plausible & ~met_before).selectExpr("a.node AS a", "b.node AS b")
 
 
 def _bitmaps_allow(least_overlap: OfPair) -> Column:
