@@ -102,7 +102,7 @@ class Vocabulary:
     def _build_finder(self) -> ahocorasick.Automaton:
         """An automaton that lists the tokens that end at each byte, longest first.
 
-        Each comes with its length and a dictionary for the verdicts on what it may follow.
+        Each comes with its length and a dictionary that remembers what it may follow.
         """
         finder = ahocorasick.Automaton()
         for rank, token in enumerate(self.tokens):

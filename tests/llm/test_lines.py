@@ -1,11 +1,12 @@
 """Fuzzy line removal against the Jaccard index of every pair."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
-from orderlens.llm.lines import LineSimilarity, remove_repeated_lines
+from orderlens.llm.lines import remove_repeated_lines
 from tests.llm.corpora import corpus, groups_of, prose
-from tests.support import assert_same_rows, rows_of, work_done
+from tests.support import Work, assert_same_rows, rows_of, work_done
 
 
 @cache
@@ -75,10 +76,15 @@ def test_blank_short_and_repeated_lines(spark):
 
 
 def test_a_large_group_of_near_copies_takes_linear_work_and_no_python(spark):
-    line, size = prose(random.Random(7), 40), 3000
-    docs = corpus(spark, [(n, f"{line} {n}") for n in range(size)])
-    work = work_done(
-        spark, lambda: remove_repeated_lines(docs, keep=["doc_id"]).where("n_removed = 0")
-    )
-    assert work.rows == [(0, f"{line} 0", 1, 0)]
-    assert work.joined < 5 * LineSimilarity().bands * size and not work.ran_python
+    line = prose(random.Random(7), 40)
+
+    def measure(size: int) -> Work:
+        docs = corpus(spark, [(n, f"{line} {n}") for n in range(size)])
+        return work_done(
+            spark, lambda: remove_repeated_lines(docs, keep=["doc_id"]).where("n_removed = 0")
+        )
+
+    with ThreadPoolExecutor() as pool:
+        small, large = pool.map(measure, (1500, 3000))
+    assert small.rows == large.rows == [(0, f"{line} 0", 1, 0)]
+    assert large.joined <= 2.1 * small.joined and not large.ran_python

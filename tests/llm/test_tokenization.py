@@ -25,7 +25,7 @@ from tests.support import assert_same_rows, plan_of, rows_of
 PARTS = [*" \n\x1c\xa0'saé語😀=!", "  ", "'ll", "the", "12"]
 
 
-def oracle(vocabulary: Vocabulary, pattern: str = PIECE.pattern) -> tiktoken.Encoding:
+def as_tiktoken(vocabulary: Vocabulary, pattern: str = PIECE.pattern) -> tiktoken.Encoding:
     ranks = {token: rank for rank, token in enumerate(vocabulary.tokens)}
     return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
@@ -38,7 +38,7 @@ def vocabulary():
 @pytest.fixture(scope="module", params=["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def unsplit(request):
     vocabulary = load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], request.param))
-    return vocabulary, oracle(vocabulary, r"(?s).+")
+    return vocabulary, as_tiktoken(vocabulary, r"(?s).+")
 
 
 @settings(deadline=None, database=None, derandomize=True)
@@ -54,7 +54,7 @@ def test_appending_keeps_the_encoding_of_every_prefix(unsplit, parts):
 
 @pytest.mark.parametrize("store", ["sample", "odd", "empty"])
 def test_query_reports_the_ids_and_an_exact_round_trip(spark, corpus_stores, vocabulary, store):
-    encoding, expected = oracle(vocabulary), []
+    encoding, expected = as_tiktoken(vocabulary), []
     for doc in pq.read_table(f"{corpus_stores[store]}/documents.parquet").to_pylist():
         ids = encoding.encode_ordinary(text := doc["text"] or "")
         digests = (sha256(value.encode()).hexdigest() for value in (" ".join(map(str, ids)), text))
@@ -65,7 +65,7 @@ def test_query_reports_the_ids_and_an_exact_round_trip(spark, corpus_stores, voc
 
 
 def test_awkward_texts_are_split_as_by_tiktoken(spark, vocabulary):
-    rng, encoding = random.Random(1), oracle(vocabulary)
+    rng, encoding = random.Random(1), as_tiktoken(vocabulary)
     texts = ["<|endoftext|>", *("".join(rng.choices(PARTS, k=30)) for _ in range(200))]
     encoded = encode_documents(corpus(spark, enumerate(texts)), vocabulary)
     for row in decode_documents(encoded, vocabulary).collect():
@@ -80,7 +80,7 @@ def test_lists_with_unknown_ids_decode_to_null(spark, vocabulary):
 
 
 def test_edits_give_the_ids_of_the_edited_text(spark, vocabulary):
-    rng, encode = random.Random(2), oracle(vocabulary).encode_ordinary
+    rng, encode = random.Random(2), as_tiktoken(vocabulary).encode_ordinary
     edits = [
         (None, None, None, "new", encode("new")),
         (encode("we'l"), None, None, "l", encode("we'll")),
