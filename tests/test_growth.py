@@ -97,7 +97,7 @@ def test_a_one_row_batch_shuffles_no_table(spark, crowded, tmp_path):
         job.write_batch(open_store(spark, crowded[0]).updates, 0)
         return job.read()
 
-    work = work_done(one_batch)
+    work = work_done(spark, one_batch)
     assert work.rows == [("pots", SIZE, 0, 100.0)] and work.shuffled < 20
 
 
