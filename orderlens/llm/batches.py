@@ -43,14 +43,18 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 
 
 def map_column(
-    rows: DataFrame, column: str, compute: Callable[[pa.Array], Sequence[pa.Array]], added: str
+    rows: DataFrame,
+    column: str,
+    compute: Callable[[pa.Array], Sequence[pa.Array]],
+    added: str,
+    size: int = SLICE_BYTES,
 ) -> DataFrame:
     """Replace a text column by the ``added`` ones, which ``compute`` makes from each slice."""
     schema = StructType([*rows.drop(column).schema, *StructType.fromDDL(added)])
     names = schema.names
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in in_slices(batches, column):
+        for part in in_slices(batches, column, size):
             others = part.drop_columns([column]).columns
             yield pa.record_batch([*others, *compute(part[column])], names=names)
 

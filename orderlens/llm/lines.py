@@ -1,56 +1,38 @@
 """Removing lines that nearly repeat an earlier one, by MinHash over character shingles.
 
-Equal lines are folded first, so a line that is everywhere is hashed once. Each distinct line gets a
+Equal lines are folded first, so a line that is everywhere counts once. Each distinct line has a
 banded signature, lines that share a band are verified by their exact Jaccard index, and a
-distributed union-find keeps one line of each component. Everything runs as DataFrame operations.
+distributed union-find keeps one line of each component. The steps that look at shingles come from
+``line_arrays`` or, as built-in functions only, from ``line_expressions``.
 """
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.linking import BITMAP_WORDS, both_sides, link_buckets, shared_buckets
+from orderlens.llm import line_arrays, line_expressions
+from orderlens.llm.line_similarity import LineSimilarity
+from orderlens.llm.linking import (
+    BITMAP_WORDS,
+    both_sides,
+    link_buckets,
+    shared_buckets,
+    without_lone_buckets,
+)
 from orderlens.llm.staging import Extras, stage, stage_numbered
 from orderlens.operators.joins import join_summary
 from orderlens.session import defaults
 from orderlens.sources.scratch import release
 
 _PADDING = " \t\r\f\v"
-# With this many hashes per bin, under 2% of a signature's bins stay empty.
-_HASHES_PER_BIN = 4
-# A minimum takes this many bits. Its lowest four also go into the line's sketch.
-_VALUE_BITS = 48
-_PROBE_BYTES = 12
 # A task has a dozen groups per line; this lets them all stay in Spark's quicker hash table.
 _MANY_GROUPS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
-
-
-@dataclass(frozen=True)
-class LineSimilarity:
-    """Lines are alike from a Jaccard index of ``threshold`` on their ``shingle``-character runs.
-
-    Two lines with index ``j`` share one of the ``bands`` of ``rows`` minima with a chance of
-    ``1 - (1 - j ** rows) ** bands``: by default 99% at 0.8, and 99.99% from 0.88 on.
-    """
-
-    threshold: float = 0.8
-    shingle: int = 5
-    bands: int = 12
-    rows: int = 5
-
-    def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1 or not 0 < self.rows < 8 or min(self.shingle, self.bins) < 1:
-            raise ValueError("Expected a threshold in (0, 1], a shingle, and bands of 1 to 7 rows")
-
-    @property
-    def bins(self) -> int:
-        """The number of minima in a signature."""
-        return self.bands * self.rows
+# A longer line would set nearly every bit of a bitmap.
+_BITMAP_CHARACTERS = 2 * 64 * BITMAP_WORDS
 
 
 def remove_repeated_lines(
@@ -58,6 +40,7 @@ def remove_repeated_lines(
     similarity: LineSimilarity = LineSimilarity(),
     *,
     keep: Sequence[str] | None = None,
+    native: bool = True,
 ) -> DataFrame:
     """Every row with its ``text`` cut, its ``n_lines`` before, and the ``n_removed`` of them.
 
@@ -68,28 +51,36 @@ def remove_repeated_lines(
 
     Blank lines always stay. A line shorter than a shingle is like its equals only. Null stays null,
     with no lines, and an empty table gives an empty result.
+
+    With ``native``, tasks run no Python. Without it shingles are handled in NumPy, which is faster.
+    The hash functions differ, so the rare pair that MinHash misses may be another one.
     """
+    steps = line_expressions if native else line_arrays
     extras = Extras(docs, keep, beside=["doc_id", "text"])
     lines = F.split("text", "\n").alias("lines")
     stored = stage_numbered(docs.select("doc_id", lines, extras.packed))
-    with defaults(docs.sparkSession, _MANY_GROUPS):
-        signatures = stage_numbered(_signatures(_distinct_lines(stored), similarity), "node")
-    members = shared_buckets(signatures)
+    with defaults(docs.sparkSession, _MANY_GROUPS if native else {}):
+        signatures = stage_numbered(steps.signatures(_compared_lines(stored), similarity), "node")
+    members = shared_buckets(signatures if native else without_lone_buckets(signatures))
     sketched = signatures.select("node", "row", "number", _sketch(similarity))
-    candidates = stage(_with_text(sketched.join(members, "node", "left_semi"), stored))
+    wanted = stage(sketched.join(members.select("node").distinct(), "node"))
+    distinct = stage(signatures.drop("buckets"))
+    release(signatures)
+    candidates = stage(_with_text(wanted, stored))
+    short = candidates.where(F.length("line") <= _BITMAP_CHARACTERS)
     components = link_buckets(
         members.join(candidates.select("node", "sketch"), "node"),
-        verify=lambda pairs: _alike(both_sides(pairs, candidates), similarity),
-        summarize=lambda nodes: _bitmaps(candidates.join(nodes, "node"), similarity),
+        verify=lambda pairs: steps.alike(both_sides(pairs, candidates), similarity),
+        summarize=lambda nodes: steps.bitmaps(short.join(nodes, "node"), similarity),
         least_overlap=lambda a, b: (a + b) * similarity.threshold / (1 + similarity.threshold),
         resemble=lambda a, b: _resemble(a, b, similarity),
     )
     staying = stage(
-        signatures.join(_later_lines(components.join(candidates, "node")), "node", "left_anti")
+        distinct.join(_later_lines(components.join(candidates, "node")), "node", "left_anti")
         .groupBy("row")
         .agg(F.collect_list("number").alias("staying"))
     )
-    release(signatures, members, candidates)
+    release(distinct, members, wanted, candidates)
     return extras.restore(_cut(stored.join(staying, "row", "left")), "text", "n_lines", "n_removed")
 
 
@@ -104,76 +95,13 @@ def _place() -> Column:
     return F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row", "number")
 
 
-def _distinct_lines(docs: DataFrame) -> DataFrame:
-    """Each line as it is compared, under a 128-bit ``key`` and ``check``, where it first occurs."""
+def _compared_lines(docs: DataFrame) -> DataFrame:
+    """Each ``line`` as it is compared, with its ``place`` and a 128-bit ``key`` and ``check``."""
     return (
         docs.select("doc_id", "row", F.posexplode("lines").alias("number", "line"))
         .where(_trimmed(F.col("line")) != "")
-        .withColumn("line", F.lower(_trimmed(F.col("line"))))
-        .groupBy(F.expr("xxhash64(line) AS key"), F.expr("xxhash64(1, line) AS check"))
-        .agg(F.min(_place()).alias("first"), F.first("line").alias("line"))
-        .select("key", "check", "line", "first.row", "first.number")
-    )
-
-
-def _shingle_rows(lines: DataFrame, shingle: int, at_least: int = 1) -> DataFrame:
-    """One row per ``shingle`` of each line, in as many ``lap``s as make ``at_least`` rows.
-
-    In UTF-32 a run of characters is a fixed range of bytes, and costs the same anywhere in a line.
-    """
-    return (
-        lines.withColumn("wide", F.encode("line", "UTF-32"))
-        .withColumn("shingles", F.greatest(F.length("line") - shingle + 1, F.lit(1)))
-        .withColumn("lap", F.expr(f"explode(sequence(0, {at_least - 1} DIV shingles))"))
-        .withColumn("offset", F.expr("explode(sequence(1, 4 * shingles, 4))"))
-        .withColumn("shingle", F.expr(f"substring(wide, offset, {4 * shingle})"))
-    )
-
-
-def _repeats_itself() -> Column:
-    """Whether the stretch that ends at a line's middle, third quarter or end has come before."""
-    data, probes = F.col("line").cast("binary"), []
-    for part in (0.5, 0.75, 1):
-        start = F.greatest((F.octet_length("line") * part).cast("int") - _PROBE_BYTES, F.lit(1))
-        stretch = F.substring(data, start, _PROBE_BYTES)
-        probes.append(F.contains(F.substring(data, 1, start), stretch))
-    return reduce(or_, probes)
-
-
-def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each line's ``row`` and ``number``, and the ``buckets`` of its bands.
-
-    A shingle's hash picks the one bin that it competes in, so it costs one lookup however many
-    minima there are. Short lines go round again with other hashes to fill their bins; an earlier
-    lap always wins (Dahlgaard et al., 2017). Values too high to win are dropped unseen, which
-    leaves as many of a long line as of a short one; only a line that repeats itself needs all the
-    few that it has. The lines already lie by key, so no shingle is shuffled.
-    """
-    bands, rows, draws = similarity.bands, similarity.rows, _HASHES_PER_BIN * similarity.bins
-    # In any slot but its own, a value is raised above all real ones.
-    minima = [
-        f"least(min(shiftleft(slot ^ {slot}, {_VALUE_BITS}) | value), {1 << _VALUE_BITS})"
-        for slot in range(rows)
-    ]
-    digits = [f"shiftleft({least} & 15, {4 * slot})" for slot, least in enumerate(minima)]
-    bucket = " | ".join([f"shiftleft(xxhash64({', '.join(minima)}), {4 * rows})", *digits])
-    buckets = ", ".join(f"max(if(band = {band}, bucket, NULL))" for band in range(bands))
-    line = ["key", "check", "row", "number"]
-    # The partition id adds nothing, but keeps the filter from hashing each shingle a second time.
-    hashed = F.expr("xxhash64(lap, shingle) + 0 * spark_partition_id()")
-    repetitive = (F.octet_length("line") > draws) & _repeats_itself()
-    return (
-        _shingle_rows(lines.withColumn("repetitive", repetitive), similarity.shingle, draws)
-        .select(*line, "lap", "offset", "shingles", "repetitive", hashed.alias("hash"))
-        .withColumn("value", F.expr("shiftleft(lap, 32) | shiftrightunsigned(hash, 32)"))
-        .where(f"value * shingles < {draws << 32} OR repetitive OR offset = 1")
-        .withColumn("band", F.expr(f"shiftright((hash & 65535) * {bands}, 16)"))
-        .withColumn("slot", F.expr(f"shiftright((shiftright(hash, 16) & 65535) * {rows}, 16)"))
-        .groupBy(*line, "band")
-        .agg(F.expr(f"{bucket} AS bucket"))
-        .groupBy(*line)
-        .agg(F.expr(f"array({buckets}) AS buckets"))
-        .drop("key", "check")
+        .select(_place().alias("place"), F.lower(_trimmed(F.col("line"))).alias("line"))
+        .selectExpr("*", "xxhash64(line) AS key", "xxhash64(1, line) AS check")
     )
 
 
@@ -208,35 +136,6 @@ def _with_text(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
-def _alike(pairs: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The pairs whose sets of shingles reach the threshold."""
-    runs = F.lit(f"(?s)(?=(.{{{similarity.shingle}}}))")
-    shingles = (F.regexp_extract_all(f"line_{side}", runs, 1).alias(side) for side in "ab")
-
-    def reaches_threshold(sets: Column) -> Column:
-        shared = F.size(F.array_intersect(sets["a"], sets["b"]))
-        either = F.size(F.array_union(sets["a"], sets["b"]))
-        return F.try_divide(shared, either) >= similarity.threshold
-
-    # As a lambda's argument the shingles are cut once, wherever the optimizer moves this test.
-    return pairs.where(F.exists(F.array(F.struct(*shingles)), reaches_threshold)).select("a", "b")
-
-
-def _bitmaps(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """A bitmap of the shingles of each line that is too short to fill one."""
-    short = lines.where(F.length("line") <= 2 * 64 * BITMAP_WORDS)
-    words = ", ".join(f"bit_or(if(word = {word}, bits, 0))" for word in range(BITMAP_WORDS))
-    return (
-        _shingle_rows(short.repartition("node"), similarity.shingle)
-        .select("node", F.xxhash64("shingle").alias("hash"))
-        .distinct()
-        .groupBy("node", F.expr(f"pmod(shiftright(hash, 6), {BITMAP_WORDS}) AS word"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(hash & 63))) AS bits"), F.expr("count(*) AS size"))
-        .groupBy("node")
-        .agg(F.expr("sum(size) AS size"), F.expr(f"array({words}) AS bitmap"))
-    )
-
-
 def _later_lines(linked: DataFrame) -> DataFrame:
     """The nodes that aren't the first of their component."""
     firsts = linked.groupBy("component").agg(F.min_by("node", _place()).alias("first"))

@@ -7,11 +7,14 @@ as if all pairs had been verified. That happens in tiles, and where many members
 another, behind a test on bitmaps that can only rule out dissimilar pairs.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.llm.batches import as_lists, mix, pack, run_starts, unpack
 from orderlens.llm.staging import stage
 from orderlens.operators.components import connected_components
 from orderlens.operators.joins import join_summary
@@ -22,11 +25,51 @@ BITMAP_WORDS = 64
 CROWDED_BUCKET = 16
 _TILE_MEMBERS = 256
 _ROUNDING = 1e-3
+_SHARD_NODES = 1 << 15
 
 Step = Callable[[DataFrame], DataFrame]
 OfPair = Callable[[Column, Column], Column]
 
 
+def without_lone_buckets(nodes: DataFrame, shard_nodes: int = _SHARD_NODES) -> DataFrame:
+    """A row of ``node`` and ``buckets`` for each bucket of a stored node that occurs again.
+
+    Nearly all buckets occur once, so they are shuffled as packed arrays rather than as rows, into
+    shards with the buckets of about ``shard_nodes`` nodes. A bucket that repeats within a batch is
+    settled there: one witness goes to its shard, and its other nodes are spread over all shards.
+    """
+    shards = nodes.count() // shard_nodes + 1
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch["buckets"]
+            owners = np.repeat(batch["node"].to_numpy(), lists.value_lengths().to_numpy())
+            entries = _mark_repeats(np.stack([lists.flatten().to_numpy(), owners], axis=1))
+            keys = np.where(run_starts(entries[:, 0]), entries[:, 0], entries[:, 1])
+            shard = (mix(keys.view(np.uint64)) % shards).astype(np.min_scalar_type(shards))
+            order = np.argsort(shard, kind="stable")
+            firsts = np.flatnonzero(run_starts(shard[order]))
+            packed = pack(entries.take(order, axis=0).ravel(), 2 * np.append(firsts, len(order)))
+            yield pa.record_batch({"shard": shard[order[firsts]].astype(np.int64), "data": packed})
+
+    def sift(shard: pa.Table) -> pa.Table:
+        entries = _mark_repeats(unpack(shard["data"], np.int64)[0].reshape(-1, 2))
+        repeated = entries[entries[:, 1] < 0]
+        return pa.table({"node": ~repeated[:, 1], "buckets": as_lists(repeated[:, :1])})
+
+    dealt = nodes.select("node", "buckets").mapInArrow(deal, "shard long, data binary")
+    return stage(dealt.groupBy("shard").applyInArrow(sift, "node long, buckets array<long>"))
+
+
+def _mark_repeats(entries: np.ndarray) -> np.ndarray:
+    """Sort pairs of bucket and node; where a bucket repeats, its nodes become ``~node``."""
+    entries = entries.take(np.argsort(entries[:, 0]), axis=0)
+    starts, node = run_starts(entries[:, 0]), entries[:, 1]
+    is_lone = starts & np.roll(starts, -1)
+    entries[:, 1] = np.where(is_lone | (node < 0), node, ~node)
+    return entries
+
+
 def shared_buckets(nodes: DataFrame) -> DataFrame:
     """Store each ``node`` once for every ``bucket`` among its ``buckets`` that has another one.
 

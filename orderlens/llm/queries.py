@@ -112,7 +112,7 @@ def near_dedup(spark: SparkSession, store: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, store: str) -> DataFrame:
     """Each document's text without the lines that nearly repeat an earlier one."""
-    return remove_repeated_lines(documents(spark, store), keep=["doc_id"])
+    return remove_repeated_lines(documents(spark, store), keep=["doc_id"], native=False)
 
 
 def source_mix(spark: SparkSession, store: str) -> DataFrame:

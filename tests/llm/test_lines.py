@@ -2,8 +2,14 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
+from functools import cache, partial
 
+import pyarrow as pa
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from orderlens.llm.line_arrays import jaccard
 from orderlens.llm.lines import remove_repeated_lines
 from tests.llm.corpora import corpus, groups_of, prose
 from tests.support import Work, assert_same_rows, rows_of, work_done
@@ -19,7 +25,31 @@ def alike(a: str, b: str) -> bool:
     return 5 * len(shingles(a) & shingles(b)) >= 4 * len(shingles(a) | shingles(b))
 
 
-def test_the_first_line_of_each_component_stays(spark):
+@pytest.fixture(params=[False, True], ids=["arrays", "native"])
+def native(request) -> bool:
+    return request.param
+
+
+@pytest.fixture
+def remove(native):
+    return partial(remove_repeated_lines, keep=["doc_id"], native=native)
+
+
+LINES = st.text("ab é\0\U0001f600", min_size=1, max_size=60)
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(LINES, LINES), min_size=1, max_size=5), st.sampled_from([1, 2, 5, 30]))
+def test_the_jaccard_index_of_a_batch_is_exact(pairs, length):
+    def runs(line: str) -> set[str]:
+        return {line[at : at + length] for at in range(max(len(line) - length + 1, 1))}
+
+    pairs = [*pairs, *((a + b, a + b + a) for a, b in pairs)]
+    expected = [len(runs(a) & runs(b)) / len(runs(a) | runs(b)) for a, b in pairs]
+    assert list(jaccard(*map(pa.array, zip(*pairs)), length)) == expected
+
+
+def test_the_first_line_of_each_component_stays(spark, remove):
     rng, lines = random.Random(5), []
     for _ in range(40):
         words = prose(rng, 90, rng.choice(["en", "de", "fr"])).split()
@@ -33,12 +63,12 @@ def test_the_first_line_of_each_component_stays(spark):
     rows = [(doc_id, "\n".join(lines[at] for at in own)) for doc_id, own in docs.items()]
     left = {doc_id: [lines[at] for at in own if stays[at]] for doc_id, own in docs.items()}
     assert_same_rows(
-        rows_of(remove_repeated_lines(corpus(spark, rows[::-1]), keep=["doc_id"])),
+        rows_of(remove(corpus(spark, rows[::-1]))),
         [(doc_id, "\n".join(own), 5, 5 - len(own)) for doc_id, own in left.items()],
     )
 
 
-def test_pairs_on_the_threshold_are_nearly_all_found_and_none_below_it(spark):
+def test_pairs_on_the_threshold_are_nearly_all_found_and_none_below_it(spark, remove):
     rng, rows = random.Random(6), []
     for shared in (16, 40, 400) * 100:
         for reaches in (True, False):
@@ -46,12 +76,12 @@ def test_pairs_on_the_threshold_are_nearly_all_found_and_none_below_it(spark):
             pair = [text, text[: shared + 3 + reaches]]
             assert alike(*pair) == reaches
             rows.append((int(reaches), "\n".join(pair)))
-    removed = remove_repeated_lines(corpus(spark, rows)).groupBy("doc_id").avg("n_removed")
+    removed = remove(corpus(spark, rows)).groupBy("doc_id").avg("n_removed")
     shares = dict(removed.collect())
     assert shares[0] == 0 and shares[1] >= 0.97
 
 
-def test_blank_short_and_repeated_lines(spark):
+def test_blank_short_and_repeated_lines(spark, remove):
     rows = [
         (None, "one\nunnumbered"),
         (2, "one\n\nOne \n \ntwo\none"),
@@ -72,19 +102,17 @@ def test_blank_short_and_repeated_lines(spark):
         (6, "on\nones", 2, 0),
         (7, "\n".join(["ha " * 100, "ho " * 9000]), 3, 1),
     ]
-    assert_same_rows(rows_of(remove_repeated_lines(corpus(spark, rows), keep=["doc_id"])), expected)
+    assert_same_rows(rows_of(remove(corpus(spark, rows))), expected)
 
 
-def test_a_large_group_of_near_copies_takes_linear_work_and_no_python(spark):
+def test_a_large_group_of_near_copies_takes_linear_work(spark, remove, native):
     line = prose(random.Random(7), 40)
 
     def measure(size: int) -> Work:
         docs = corpus(spark, [(n, f"{line} {n}") for n in range(size)])
-        return work_done(
-            spark, lambda: remove_repeated_lines(docs, keep=["doc_id"]).where("n_removed = 0")
-        )
+        return work_done(spark, lambda: remove(docs).where("n_removed = 0"))
 
     with ThreadPoolExecutor() as pool:
         small, large = pool.map(measure, (1500, 3000))
     assert small.rows == large.rows == [(0, f"{line} 0", 1, 0)]
-    assert large.joined <= 2.1 * small.joined and not large.ran_python
+    assert large.joined <= 2.1 * small.joined and large.ran_python != native

@@ -1,13 +1,14 @@
 """Leaders, rivals and tiles against trying every pair of every bucket."""
 
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from orderlens.llm.linking import BITMAP_WORDS, link_buckets, shared_buckets
+from orderlens.llm.linking import BITMAP_WORDS, link_buckets, shared_buckets, without_lone_buckets
 from orderlens.operators.skew import HOT_ROWS_SETTING
 from tests.llm.corpora import groups_of
-from tests.support import settings
+from tests.support import rows_of, settings
 
 
 def test_no_link_is_lost_where_leaders_match_hardly_anyone(spark):
@@ -28,3 +29,14 @@ def test_no_link_is_lost_where_leaders_match_hardly_anyone(spark):
     expected = groups_of(range(700), lambda a, b: b == a + 1 and b % 4 and buckets[a] & buckets[b])
     components = dict(found.collect())
     assert [components.get(node, node) for node in range(700)] == expected
+
+
+def test_lone_buckets_go_however_the_others_fall_into_batches_and_shards(spark):
+    rng = random.Random(8)
+    buckets = [[rng.randrange(-900, -1), 0 if node % 3 else node + 1] for node in range(600)]
+    nodes = spark.createDataFrame(enumerate(buckets), "node long, buckets array<long>")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 25}):
+        left = rows_of(without_lone_buckets(nodes, shard_nodes=40))
+    sizes = Counter(bucket for own in buckets for bucket in own)
+    expected = [(node, [one]) for node, own in enumerate(buckets) for one in own if sizes[one] > 1]
+    assert sorted(left) == sorted(expected)
