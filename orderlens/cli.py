@@ -12,7 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens import schema
 from orderlens.catalog import all_queries
-from orderlens.jobs import exploration, loading, marts, publishing, validation
+from orderlens.jobs import (
+    drift,
+    erasure,
+    exploration,
+    loading,
+    marts,
+    publishing,
+    star_schema,
+    validation,
+)
 from orderlens.jobs.order_merge import OrderBook
 from orderlens.jobs.sales_refresh import IncrementalSales
 from orderlens.session import build_session
@@ -57,6 +66,22 @@ def refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     return publishing.refresh(_extracts(spark, args), args.store, args.output)
 
 
+def check_drift(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show how far each column of the CSV extracts departs from the stored one, furthest first."""
+    found = drift.column_drift(_extracts(spark, args), open_store(spark, args.store))
+    return found.orderBy(found["distance"].desc_nulls_first())
+
+
+def publish_star(spark: SparkSession, args: Arguments) -> None:
+    """Replace the star schema's facts and dimensions, keeping every id's key."""
+    star_schema.write_star_schema(spark, args.store, args.output)
+
+
+def erase(spark: SparkSession, args: Arguments) -> None:
+    """Erase, for good, the details and review texts of people who have stopped buying."""
+    erasure.erase_inactive(spark, args.store, args.before)
+
+
 def append(spark: SparkSession, args: Arguments) -> None:
     """Add a CSV file, or a folder's files of one table, to a stored table."""
     loading.append_csv(spark, args.source, args.store, args.table)
@@ -157,6 +182,7 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     for command in (
+        add(check_drift, "source", "store"),
         add(reload, "source", "store"),
         add(refresh, "source", "store", "output"),
         add(review, "source", "output"),
@@ -168,6 +194,13 @@ def build_parser() -> argparse.ArgumentParser:
             help="read <table>.csv instead of <table>-<digits>.csv",
         )
     add(publish, "store", "output")
+    add(publish_star, "store", "output")
+    add(erase, "store").add_argument(
+        "--before",
+        type=date.fromisoformat,
+        required=True,
+        help="erase the people whose latest purchase is before this day (YYYY-MM-DD)",
+    )
     add(append, "source", "store").add_argument("table", help="name of the stored table")
     add(headers, "source")
     add(validate, "store", "output")

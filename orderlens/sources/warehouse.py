@@ -12,6 +12,7 @@ from orderlens.sources import filesystem
 
 UNKNOWN_PARTITION = "unknown"
 RELOADING_FLAG = "_reload_flag"
+REWRITE_FOLDER = "_rewrite"
 
 
 class MissingTableError(ValueError):
@@ -29,6 +30,13 @@ class UnfinishedReloadError(ValueError):
         super().__init__(f"The last reload of {store} has not finished")
 
 
+class UnfinishedRewriteError(ValueError):
+    """A table is being rewritten, or that was stopped, so it may be incomplete."""
+
+    def __init__(self, store: str, table: str):
+        super().__init__(f"The last rewrite of {table} in {store} has not finished")
+
+
 class Warehouse:
     """Reads and writes the tables ``<root>/<name>.parquet``."""
 
@@ -64,9 +72,11 @@ class Warehouse:
             return None
 
     def require(self, *names: str) -> None:
-        """Fail if a reload is unfinished, or with one error that names every missing table."""
+        """Fail if a reload or rewrite is unfinished, or with one error for all missing tables."""
         if filesystem.is_flagged(self.spark, f"{self.root}/{RELOADING_FLAG}"):
             raise UnfinishedReloadError(self.root)
+        for name in filter(self._is_being_rewritten, names):
+            raise UnfinishedRewriteError(self.root, name)
         missing = [name for name in names if not filesystem.exists(self.spark, self.path(name))]
         if missing:
             raise MissingTableError(self.root, *missing)
@@ -85,8 +95,27 @@ class Warehouse:
         if partition_by and not filesystem.matching(self.spark, f"{path}/{partition_by}=*"):
             # Without a single file, an empty table would lose its schema.
             self.replace_partition(name, rows.limit(0), partition_by, UNKNOWN_PARTITION)
+        if self._is_being_rewritten(name):
+            filesystem.set_flag(self.spark, self._rewrite_flag(name), False)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def rewrite(self, name: str, rows: DataFrame) -> None:
+        """Replace a table with ``rows`` that are computed from it, so that no stop can lose it.
+
+        The rows are first saved beside the table. After a stop, call :meth:`finish_rewrite`.
+        """
+        self._drafts().replace(name, rows)
+        filesystem.set_flag(self.spark, self._rewrite_flag(name), True)
+        self.finish_rewrite(name)
+
+    def finish_rewrite(self, name: str) -> None:
+        """Complete a table's pending rewrite, if it has one, and leave no rows in its draft."""
+        drafts = self._drafts()
+        if self._is_being_rewritten(name):
+            self.replace(name, drafts.read(name))
+        if filesystem.exists(self.spark, drafts.path(name)):
+            drafts.replace(name, self.read(name).limit(0))
+
     def replace_partition(self, name: str, rows: DataFrame, column: str, value: str) -> None:
         """Make ``rows`` the content of one partition, even if that leaves it empty."""
         _writer(rows.drop(column)).parquet(f"{self.path(name)}/{column}={value}")
@@ -99,6 +128,15 @@ class Warehouse:
         """Add rows that already have the table's schema, creating the table if it is absent."""
         rows.write.mode("append").parquet(self.path(name))
 
+    def _drafts(self) -> "Warehouse":
+        return Warehouse(self.spark, f"{self.root}/{REWRITE_FOLDER}")
+
+    def _rewrite_flag(self, name: str) -> str:
+        return f"{self.root}/{REWRITE_FOLDER}/{name}.flag"
+
+    def _is_being_rewritten(self, name: str) -> bool:
+        return filesystem.is_flagged(self.spark, self._rewrite_flag(name))
+
 
 def _writer(rows: DataFrame, partition_by: str | None = None) -> DataFrameWriter:
     if partition_by:
