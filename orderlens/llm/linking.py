@@ -37,6 +37,9 @@ def without_lone_buckets(nodes: DataFrame, shard_nodes: int = _SHARD_NODES) -> D
     Nearly all buckets occur once, so they are shuffled as packed arrays rather than as rows, into
     shards with the buckets of about ``shard_nodes`` nodes. A bucket that repeats within a batch is
     settled there: one witness goes to its shard, and its other nodes are spread over all shards.
+
+    Any other bucket is renamed after its set of nodes. Near copies meet in most of their bands, and
+    all those buckets become one.
     """
     shards = nodes.count() // shard_nodes + 1
 
@@ -44,8 +47,10 @@ def without_lone_buckets(nodes: DataFrame, shard_nodes: int = _SHARD_NODES) -> D
         for batch in batches:
             lists = batch["buckets"]
             owners = np.repeat(batch["node"].to_numpy(), lists.value_lengths().to_numpy())
-            entries = _mark_repeats(np.stack([lists.flatten().to_numpy(), owners], axis=1))
-            keys = np.where(run_starts(entries[:, 0]), entries[:, 0], entries[:, 1])
+            buckets, owners, repeats = _by_bucket(lists.flatten().to_numpy(), owners)
+            # The nodes of a settled bucket travel as their complement, which is negative.
+            entries = np.stack([buckets, np.where(repeats, ~owners, owners)], axis=1)
+            keys = np.where(run_starts(buckets), buckets, owners)
             shard = (mix(keys.view(np.uint64)) % shards).astype(np.min_scalar_type(shards))
             order = np.argsort(shard, kind="stable")
             firsts = np.flatnonzero(run_starts(shard[order]))
@@ -53,21 +58,26 @@ def without_lone_buckets(nodes: DataFrame, shard_nodes: int = _SHARD_NODES) -> D
             yield pa.record_batch({"shard": shard[order[firsts]].astype(np.int64), "data": packed})
 
     def sift(shard: pa.Table) -> pa.Table:
-        entries = _mark_repeats(unpack(shard["data"], np.int64)[0].reshape(-1, 2))
-        repeated = entries[entries[:, 1] < 0]
-        return pa.table({"node": ~repeated[:, 1], "buckets": as_lists(repeated[:, :1])})
+        buckets, owners, repeats = _by_bucket(*unpack(shard["data"], np.int64)[0].reshape(-1, 2).T)
+        shared = repeats | (owners < 0)
+        buckets, owners = buckets[shared], owners[shared]
+        members, starts = np.maximum(owners, ~owners), run_starts(buckets)
+        firsts = np.flatnonzero(starts)
+        digests = np.add.reduceat(mix((~members).view(np.uint64)), firsts).view(np.int64)
+        names = np.where(np.minimum.reduceat(owners, firsts) < 0, buckets[firsts], digests)
+        return pa.table({"node": members, "bucket": names[np.cumsum(starts) - 1]})
 
     dealt = nodes.select("node", "buckets").mapInArrow(deal, "shard long, data binary")
-    return stage(dealt.groupBy("shard").applyInArrow(sift, "node long, buckets array<long>"))
+    sifted = dealt.groupBy("shard").applyInArrow(sift, "node long, bucket long")
+    return stage(sifted.distinct().selectExpr("node", "array(bucket) AS buckets"))
 
 
-def _mark_repeats(entries: np.ndarray) -> np.ndarray:
-    """Sort pairs of bucket and node; where a bucket repeats, its nodes become ``~node``."""
-    entries = entries.take(np.argsort(entries[:, 0]), axis=0)
-    starts, node = run_starts(entries[:, 0]), entries[:, 1]
-    is_lone = starts & np.roll(starts, -1)
-    entries[:, 1] = np.where(is_lone | (node < 0), node, ~node)
-    return entries
+def _by_bucket(buckets: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Buckets in order, their nodes, and whether each bucket occurs more than once."""
+    order = np.argsort(buckets)
+    buckets = buckets[order]
+    starts = run_starts(buckets)
+    return buckets, nodes[order], ~(starts & np.roll(starts, -1))
 
 
 def shared_buckets(nodes: DataFrame) -> DataFrame:

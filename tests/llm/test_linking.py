@@ -1,7 +1,7 @@
 """Leaders, rivals and tiles against trying every pair of every bucket."""
 
 import random
-from collections import Counter
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
@@ -34,9 +34,18 @@ def test_no_link_is_lost_where_leaders_match_hardly_anyone(spark):
 def test_lone_buckets_go_however_the_others_fall_into_batches_and_shards(spark):
     rng = random.Random(8)
     buckets = [[rng.randrange(-900, -1), 0 if node % 3 else node + 1] for node in range(600)]
+    for twin in (0, 599):
+        buckets[twin] += [1000, 1001, 1002]
     nodes = spark.createDataFrame(enumerate(buckets), "node long, buckets array<long>")
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 25}):
         left = rows_of(without_lone_buckets(nodes, shard_nodes=40))
-    sizes = Counter(bucket for own in buckets for bucket in own)
-    expected = [(node, [one]) for node, own in enumerate(buckets) for one in own if sizes[one] > 1]
-    assert sorted(left) == sorted(expected)
+    expected = {members for members in member_sets(enumerate(buckets)) if len(members) > 1}
+    assert sorted(member_sets(left)) == sorted(expected) and (0, 599) in expected
+
+
+def member_sets(nodes) -> list[tuple]:
+    members = defaultdict(list)
+    for node, buckets in sorted(nodes):
+        for bucket in buckets:
+            members[bucket].append(node)
+    return list(map(tuple, members.values()))

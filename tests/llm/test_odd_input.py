@@ -33,6 +33,7 @@ OPERATORS = {
     "copies": (mark_exact_duplicates, "keep_id group_size kept text_sha256"),
     "near copies": (mark_near_duplicates, "class_id class_size kept"),
     "lines": (remove_repeated_lines, "n_lines n_removed"),
+    "line arrays": (lambda docs: remove_repeated_lines(docs, native=False), "n_lines n_removed"),
     "mix": (lambda docs: mix_allocation(docs, Mix([2, 1])), "size source_size target taken"),
 }
 # Every name that the package's code quotes, and some that are awkward in themselves.
