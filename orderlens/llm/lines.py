@@ -33,6 +33,7 @@ _PADDING = " \t\r\f\v"
 _MANY_GROUPS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
 # A longer line would set nearly every bit of a bitmap.
 _BITMAP_CHARACTERS = 2 * 64 * BITMAP_WORDS
+_LOW_BITS = 0x1111111111111111
 
 
 def remove_repeated_lines(
@@ -62,7 +63,7 @@ def remove_repeated_lines(
     with defaults(docs.sparkSession, _MANY_GROUPS if native else {}):
         signatures = stage_numbered(steps.signatures(_compared_lines(stored), similarity), "node")
     members = shared_buckets(signatures if native else without_lone_buckets(signatures))
-    sketched = signatures.select("node", "row", "number", _sketch(similarity))
+    sketched = _with_sketch(signatures, similarity)
     wanted = stage(sketched.join(members.select("node").distinct(), "node"))
     distinct = stage(signatures.drop("buckets"))
     release(signatures)
@@ -105,23 +106,39 @@ def _compared_lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _sketch(similarity: LineSimilarity) -> Column:
-    """The hexadecimal digit of each minimum that its bucket ends in, packed sixteen to a number."""
+def _with_sketch(signatures: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Reduce ``buckets`` to a ``sketch`` of the hexadecimal digit of each minimum that they end in.
+
+    Every 64 digits take four numbers, one for each of their bits, and so are compared all at once.
+    """
     width = 4 * similarity.rows
     digits = [f"coalesce(buckets[{n}], 0) & {(1 << width) - 1}" for n in range(similarity.bands)]
-    groups = (digits[first : first + 64 // width] for first in range(0, len(digits), 64 // width))
-    packed = (" | ".join(f"shiftleft({d}, {n * width})" for n, d in enumerate(g)) for g in groups)
-    return F.array(*map(F.expr, packed)).alias("sketch")
+    words = _packed(digits, 64 // width, width)
+    planes = (
+        _packed([f"shiftright(words[{n}], {bit}) & {_LOW_BITS}" for n in range(len(words))], 4, 1)
+        for bit in range(4)
+    )
+    return (
+        signatures.withColumn("words", F.array(*map(F.expr, words)))
+        .withColumn("sketch", F.array(*(F.expr(plane) for four in zip(*planes) for plane in four)))
+        .drop("buckets", "words")
+    )
+
+
+def _packed(values: list[str], count: int, step: int) -> list[str]:
+    """SQL numbers that each hold ``count`` of the ``values``, shifted ``step`` bits apart."""
+    groups = (values[first : first + count] for first in range(0, len(values), count))
+    return [" | ".join(f"shiftleft({v}, {n * step})" for n, v in enumerate(g)) for g in groups]
 
 
 def _resemble(a: Column, b: Column, similarity: LineSimilarity) -> Column:
     """Whether two sketches mostly agree. Those of alike lines fail less than once in 100,000."""
     differing = F.lit(0)
-    for place in range(math.ceil(similarity.bands / (16 // similarity.rows))):
-        bits = a[place].bitwiseXOR(b[place])
-        for shift in (1, 2):
-            bits = bits.bitwiseOR(F.shiftright(bits, shift))
-        differing += F.bit_count(bits.bitwiseAND(0x1111111111111111))
+    for first in range(0, math.ceil(similarity.bands / (16 // similarity.rows)), 4):
+        bits = F.lit(0)
+        for plane in range(first, first + 4):
+            bits = bits.bitwiseOR(a[plane].bitwiseXOR(b[plane]))
+        differing += F.bit_count(bits)
     expected = similarity.bins * (1 - similarity.threshold)
     return differing <= expected + 4.5 * math.sqrt(expected * similarity.threshold) + 1
 
