@@ -31,6 +31,8 @@ from orderlens.sources.scratch import release
 _PADDING = " \t\r\f\v"
 # A task has a dozen groups per line; this lets them all stay in Spark's quicker hash table.
 _MANY_GROUPS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
+# Where one side of a join measures small, this spares the texts on the other side a sort.
+_HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 # A longer line would set nearly every bit of a bitmap.
 _BITMAP_CHARACTERS = 2 * 64 * BITMAP_WORDS
 _LOW_BITS = 0x1111111111111111
@@ -56,11 +58,18 @@ def remove_repeated_lines(
     With ``native``, tasks run no Python. Without it shingles are handled in NumPy, which is faster.
     The hash functions differ, so the rare pair that MinHash misses may be another one.
     """
-    steps = line_expressions if native else line_arrays
     extras = Extras(docs, keep, beside=["doc_id", "text"])
     lines = F.split("text", "\n").alias("lines")
     stored = stage_numbered(docs.select("doc_id", lines, extras.packed))
-    with defaults(docs.sparkSession, _MANY_GROUPS if native else {}):
+    with defaults(docs.sparkSession, {} if native else _HASH_JOINS):
+        staying = _staying_lines(stored, similarity, native)
+    return extras.restore(_cut(stored.join(staying, "row", "left")), "text", "n_lines", "n_removed")
+
+
+def _staying_lines(stored: DataFrame, similarity: LineSimilarity, native: bool) -> DataFrame:
+    """Each ``row`` that keeps any line but blank ones, with the numbers of those ``staying``."""
+    steps = line_expressions if native else line_arrays
+    with defaults(stored.sparkSession, _MANY_GROUPS if native else {}):
         signatures = stage_numbered(steps.signatures(_compared_lines(stored), similarity), "node")
     members = shared_buckets(signatures if native else without_lone_buckets(signatures))
     sketched = _with_sketch(signatures, similarity)
@@ -82,7 +91,7 @@ def remove_repeated_lines(
         .agg(F.collect_list("number").alias("staying"))
     )
     release(distinct, members, wanted, candidates)
-    return extras.restore(_cut(stored.join(staying, "row", "left")), "text", "n_lines", "n_removed")
+    return staying
 
 
 def _trimmed(line: Column) -> Column:
