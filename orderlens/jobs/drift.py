@@ -72,7 +72,7 @@ def _typed(name: str, data_type: str) -> Column:
 
 
 def _cells(rows: DataFrame, side: str, first_number: int) -> DataFrame:
-    """One row per value, with its column's ``number``, so that all columns share one aggregation."""
+    """One row per value, with its column's ``number``, so that all share one aggregation."""
     values = F.array(*(_comparable(named(name), kind) for name, kind in rows.dtypes))
     return rows.select(F.posexplode(values)).select(
         F.lit(side).alias("side"), (F.col("pos") + first_number).alias("number"), "col.*"

@@ -66,7 +66,7 @@ def erase_inactive(
 def inactive_customer_erasure(
     spark: SparkSession, store: str, *, cut_off: date = CUT_OFF
 ) -> DataFrame:
-    """Dry run of the erasure on copies: every customers row after it, with its review texts left."""
+    """Dry run of the erasure on copies: every customers row, with its review texts left."""
     source, copy = Warehouse(spark, store), Warehouse(spark, scratch_path(spark, "store"))
     concurrently(spark, lambda table: copy.replace(table, source.read(table)), [CUSTOMERS, REVIEWS])
     orders = open_store(spark, store).orders

@@ -20,7 +20,11 @@ _MEDIAN_ACCURACY = 100
 
 
 def nearest_in_group(
-    queries: DataFrame, candidates: DataFrame, axes: Sequence[str], k: int, cell_rows: int = CELL_ROWS
+    queries: DataFrame,
+    candidates: DataFrame,
+    axes: Sequence[str],
+    k: int,
+    cell_rows: int = CELL_ROWS,
 ) -> DataFrame:
     """Each query's ``k`` nearest candidates of its group, or all of them if there are fewer.
 

@@ -33,7 +33,7 @@ def test_drift_of_numbers_times_and_text(spark, tmp_path):
         schema.GEOLOCATION: [(2**53, float("nan"), 0.0), (2**53, 1.5, 0.0)],
     }
     files = {
-        f"{schema.PAYMENTS}-1.csv": "payment_type,payment_value\ncard,3\nCash,3x\ntoo,many,fields\n",
+        f"{schema.PAYMENTS}-1.csv": "payment_type,payment_value\ncard,3\nCash,3x\none,too,many\n",
         f"{schema.PAYMENTS}-2.csv": "payment_value,payment_type\n4.0,card\n,card\n",
         f"{schema.ORDERS}-1.csv": f"{schema.PURCHASED_AT}\n2024-03-10 03:30:00\n2024-03-10\n",
         f"{schema.GEOLOCATION}-1.csv": (
@@ -84,7 +84,10 @@ PEOPLE = {
         "shared,c1,delivered,2023-12-31 23:59:59; shared,c2,delivered,2023-01-01;"
         "old,c2,delivered,2023-01-01; new,c3,canceled,2024-01-01; never,c4,delivered,-"
     ),
-    schema.REVIEWS: [("r1", "shared", 1, "secret title", "secret text"), ("r2", "old", 5, "a", "b")],
+    schema.REVIEWS: [
+        ("r1", "shared", 1, "secret title", "secret text"),
+        ("r2", "old", 5, "a", "b"),
+    ],
 }
 
 
