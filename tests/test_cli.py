@@ -36,6 +36,7 @@ def inputs(stores, tmp_path_factory) -> dict[str, str]:
     ("command", "shown", "written"),
     [
         ("headers {source}", "customer_unique_id", ""),
+        ("check-drift {source} {store}", "extract_nulls", ""),
         ("append {source} {output} sellers_dataset", "", "sellers_dataset.parquet"),
         ("validate {store} {output}", "unknown_customer", "quarantined_orders.parquet"),
         ("screen {source} {store} {output}", "reason", "accepted_payments.parquet"),
