@@ -1,19 +1,18 @@
 """The shingle steps of line removal in built-in functions only, for executors without Python."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.line_similarity import LineSimilarity
 from orderlens.llm.linking import BITMAP_WORDS
 
-# With this many hashes per bin, under 2% of a signature's bins stay empty.
-_HASHES_PER_BIN = 4
+# With this many hashes per bin, about 2% of the lines are left with an empty bin.
+_HASHES_PER_BIN = 8
+# With this many, about two in a billion are, and those lose only that bin's band.
+_AMPLE_HASHES_PER_BIN = 24
 # A minimum takes this many bits. Its lowest four also go into the line's sketch.
 _VALUE_BITS = 48
-_PROBE_BYTES = 12
+_LINE = ["key", "check", "row", "number"]
 
 
 def signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -21,40 +20,30 @@ def signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
     A shingle's hash picks the one bin that it competes in, so it costs one lookup however many
     minima there are. Short lines go round again with other hashes to fill their bins; an earlier
-    lap always wins (Dahlgaard et al., 2017). Values too high to win are dropped unseen, which
-    leaves as many of a long line as of a short one; only a line that repeats itself needs all the
-    few that it has. The lines already lie by key, so no shingle is shuffled.
+    lap always wins (Dahlgaard et al., 2017). At first only a line's lowest values compete, which
+    gives the true minimum of each bin that they reach. A line left with an empty bin is signed
+    again from all its shingles, so a signature depends on nothing but their set. The lines already
+    lie by key, so no shingle is shuffled.
     """
-    bands, rows, draws = similarity.bands, similarity.rows, _HASHES_PER_BIN * similarity.bins
-    # In any slot but its own, a value is raised above all real ones.
-    minima = [
-        f"least(min(shiftleft(slot ^ {slot}, {_VALUE_BITS}) | value), {1 << _VALUE_BITS})"
-        for slot in range(rows)
-    ]
-    digits = [f"shiftleft({least} & 15, {4 * slot})" for slot, least in enumerate(minima)]
-    bucket = " | ".join([f"shiftleft(xxhash64({', '.join(minima)}), {4 * rows})", *digits])
-    buckets = ", ".join(f"max(if(band = {band}, bucket, NULL))" for band in range(bands))
-    line = ["key", "check", "row", "number"]
-    # The partition id adds nothing, but keeps the filter from hashing each shingle a second time.
-    hashed = F.expr("xxhash64(lap, shingle) + 0 * spark_partition_id()")
-    repetitive = (F.octet_length("line") > draws) & _repeats_itself()
     distinct = (
         lines.groupBy("key", "check")
         .agg(F.min("place").alias("first"), F.first("line").alias("line"))
-        .select("key", "check", "line", "first.row", "first.number", repetitive.alias("repetitive"))
+        .select("key", "check", "line", "first.row", "first.number")
+    )
+    signature = F.struct("row", "number", "buckets")
+    settled = (
+        _with_buckets(_lowest_draws(distinct, similarity), _LINE, similarity)
+        .where(F.col("filled") == similarity.bands)
+        .select("key", "check", signature.alias("settled"))
+    )
+    # A settled line gives up its text, and passes the second signing as a single row.
+    marked = distinct.join(settled.hint("merge"), ["key", "check"], "left").withColumn(
+        "line", F.when(F.isnull("settled"), F.col("line"))
     )
     return (
-        _shingle_rows(distinct, similarity.shingle, draws)
-        .select(*line, "lap", "offset", "shingles", "repetitive", hashed.alias("hash"))
-        .withColumn("value", F.expr("shiftleft(lap, 32) | shiftrightunsigned(hash, 32)"))
-        .where(f"value * shingles < {draws << 32} OR repetitive OR offset = 1")
-        .withColumn("band", F.expr(f"shiftright((hash & 65535) * {bands}, 16)"))
-        .withColumn("slot", F.expr(f"shiftright((shiftright(hash, 16) & 65535) * {rows}, 16)"))
-        .groupBy(*line, "band")
-        .agg(F.expr(f"{bucket} AS bucket"))
-        .groupBy(*line)
-        .agg(F.expr(f"array({buckets}) AS buckets"))
-        .drop("key", "check")
+        _with_buckets(_all_draws(marked, similarity), [*_LINE, "settled"], similarity)
+        .select(F.coalesce("settled", signature).alias("signature"))
+        .select("signature.*")
     )
 
 
@@ -100,11 +89,48 @@ def _shingle_rows(lines: DataFrame, shingle: int, at_least: int = 1) -> DataFram
     )
 
 
-def _repeats_itself() -> Column:
-    """Whether the stretch that ends at a line's middle, third quarter or end has come before."""
-    data, probes = F.col("line").cast("binary"), []
-    for part in (0.5, 0.75, 1):
-        start = F.greatest((F.octet_length("line") * part).cast("int") - _PROBE_BYTES, F.lit(1))
-        stretch = F.substring(data, start, _PROBE_BYTES)
-        probes.append(F.contains(F.substring(data, 1, start), stretch))
-    return reduce(or_, probes)
+def _lowest_draws(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The draws below a bound that leaves at most as many of a long line as of a short one."""
+    draws = _HASHES_PER_BIN * similarity.bins
+    shingles = _shingle_rows(lines, similarity.shingle, draws)
+    drawn = _draw(shingles.withColumn("digest", F.xxhash64("shingle")))
+    return drawn.where(f"value * shingles < {draws << 32}")
+
+
+def _all_draws(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The draws of every distinct shingle, in enough laps to fill all bins."""
+    draws, shingle = _AMPLE_HASHES_PER_BIN * similarity.bins, similarity.shingle
+    offsets = f"sequence(1, 4 * greatest(length(line) - {shingle - 1}, 1), 4)"
+    digests = f"transform({offsets}, at -> xxhash64(substring(wide, at, {4 * shingle})))"
+    # As a lambda's argument the line is encoded once, not once for each shingle.
+    distinct = f"transform(array(encode(line, 'UTF-32')), wide -> array_distinct({digests}))[0]"
+    return _draw(
+        lines.withColumn("digests", F.when(F.isnotnull("line"), F.expr(distinct)))
+        .selectExpr("*", f"explode_outer(sequence(0, {draws - 1} DIV array_size(digests))) AS lap")
+        .withColumn("digest", F.explode_outer("digests"))
+    )
+
+
+def _draw(shingles: DataFrame) -> DataFrame:
+    """Give each ``lap`` and ``digest`` a ``hash`` that picks its bin, and its ``value`` there."""
+    # The partition id adds nothing, but keeps a filter from hashing each shingle a second time.
+    hashed = shingles.withColumn("hash", F.expr("xxhash64(lap, digest) + 0 * spark_partition_id()"))
+    return hashed.withColumn("value", F.expr("shiftleft(lap, 32) | shiftrightunsigned(hash, 32)"))
+
+
+def _with_buckets(draws: DataFrame, line: list[str], similarity: LineSimilarity) -> DataFrame:
+    """Each line's ``buckets``, null for a band with an empty bin, and how many are ``filled``."""
+    bands, rows = similarity.bands, similarity.rows
+    # In any slot but its own, a value is raised above all real ones.
+    minima = [f"min(shiftleft(slot ^ {slot}, {_VALUE_BITS}) | value)" for slot in range(rows)]
+    digits = [f"shiftleft({least} & 15, {4 * slot})" for slot, least in enumerate(minima)]
+    bucket = " | ".join([f"shiftleft(xxhash64({', '.join(minima)}), {4 * rows})", *digits])
+    buckets = ", ".join(f"max(if(band = {band}, bucket, NULL))" for band in range(bands))
+    return (
+        draws.withColumn("band", F.expr(f"shiftright((hash & 65535) * {bands}, 16)"))
+        .withColumn("slot", F.expr(f"shiftright((shiftright(hash, 16) & 65535) * {rows}, 16)"))
+        .groupBy(*line, "band")
+        .agg(F.expr(f"if(({' | '.join(minima)}) < {1 << _VALUE_BITS}, {bucket}, NULL) AS bucket"))
+        .groupBy(*line)
+        .agg(F.expr(f"array({buckets}) AS buckets"), F.count("bucket").alias("filled"))
+    )

@@ -3,6 +3,7 @@
 import random
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache, partial
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
@@ -116,3 +117,22 @@ def test_a_large_group_of_near_copies_takes_linear_work(spark, remove, native):
         small, large = pool.map(measure, (1500, 3000))
     assert small.rows == large.rows == [(0, f"{line} 0", 1, 0)]
     assert large.joined <= 2.1 * small.joined and large.ran_python != native
+
+
+@pytest.mark.parametrize("length", [20_000, 60_000])
+def test_near_copies_of_very_long_lines_are_found(spark, remove, length):
+    rng, rows = random.Random(8), []
+    for doc_id in range(6):
+        vocabulary = ["".join(rng.choices(ascii_lowercase, k=4)) for _ in range(60)]
+        line = " ".join(rng.choices(vocabulary, k=length))
+        pair = [f"{line} {line[:40]}", f"{line} with an ending of its own"]
+        assert alike(*pair)
+        rows.append((doc_id, "\n".join(pair)))
+    assert [row.n_removed for row in remove(corpus(spark, rows)).collect()] == [1] * len(rows)
+
+
+def test_a_signature_does_not_depend_on_how_often_shingles_repeat(spark, remove):
+    rng = random.Random(9)
+    phrases = [prose(rng, 6) for _ in range(30)]
+    rows = [(n, f"{phrase} " * 2 + "\n" + f"{phrase} " * 30) for n, phrase in enumerate(phrases)]
+    assert [row.n_removed for row in remove(corpus(spark, rows)).collect()] == [1] * len(rows)
