@@ -5,12 +5,16 @@ several hash functions the smallest few are drawn and kept in text order. Two te
 list only if they share those runs in the same order, so the sketch follows edit similarity: a text
 with its paragraphs shuffled has the same shingles, yet is no copy. Texts that share a list are
 verified by aligning their words.
+
+Scattered edits can break every run of five words, so further lists are drawn from pairs of words.
+Texts too short to draw from are matched by what is left of them when words are deleted.
 """
 
 import hashlib
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,28 +23,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.alignment import occurrence_labelled, within_edits
-from orderlens.llm.batches import Words, as_lists, in_slices, map_column, mix, window_hashes
-from orderlens.llm.linking import BITMAP_WORDS, both_sides, link_buckets, shared_buckets
+from orderlens.llm.batches import (
+    Words,
+    as_lists,
+    in_slices,
+    map_column,
+    mix,
+    running_total,
+    window_hashes,
+)
+from orderlens.llm.linking import (
+    BITMAP_WORDS,
+    both_sides,
+    link_buckets,
+    shared_buckets,
+    without_lone_buckets,
+)
 from orderlens.llm.staging import Extras, stage, stage_numbered
 from orderlens.operators.joins import join_summary, matching
 from orderlens.sources.scratch import release
 
 _RANKS_AT_ONCE = 1 << 22
+_SHARD_BUCKETS = 1 << 19
+# Texts of up to this many words have few pairs to draw from, and get more bands with fewer picks.
+_SHORT_WORDS = 64
+# Up to this many words, every way to delete the allowed edits is listed: by default 106 at most.
+_TINY_WORDS = 14
 
 
 @dataclass(frozen=True)
 class EditSimilarity:
     """Texts are alike if word edits leave at least ``threshold`` of the longer one untouched.
 
-    Each of the ``bands`` draws ``picks`` runs of ``shingle`` words. Texts that share a part ``j``
-    of their runs, in order, are compared with a chance of ``1 - (1 - j ** picks) ** bands``. By
-    default that is over 99.99% if a fifth of a text was rewritten in one place, and about 90% if a
-    tenth of its words were changed at random.
+    A fifth of the ``bands`` draw ``picks`` runs of ``shingle`` words, and the others one pick more
+    from pairs of words. A band of ``p`` picks joins texts that share a part ``j`` of their runs, in
+    order, with a chance of ``j ** p``. An edit breaks at most two pairs, so with a fifth of the
+    words changed ``j`` is still 3/7. By default such texts are compared with a chance of over
+    99.99% if they were rewritten in one place, over 99% if at random, and about 98% if every fifth
+    word differs. Alike texts of up to 14 words always are. A lower threshold needs more bands.
     """
 
     threshold: float = 0.8
     shingle: int = 5
-    bands: int = 32
+    bands: int = 160
     picks: int = 3
 
     def __post_init__(self) -> None:
@@ -48,37 +73,44 @@ class EditSimilarity:
             raise ValueError("Expected a threshold in (0, 1], and shingles, bands and picks")
 
     def sketch(self, texts: pa.Array) -> list[pa.Array]:
-        """For each text a digest of its words, and one bucket per band."""
+        """For each text a digest of its words, and a bucket per band; a short text has more."""
         words = Words.of(pc.utf8_lower(texts))
         hashes = words.hashes()
-        runs = window_hashes(hashes, self.shingle)
-        seeds = mix(np.arange(1, self.bands + 1, dtype=np.uint64))
-        factors = (seeds.astype(np.uint32) | 1)[:, None]
-        digests, drawn = [], np.empty((len(texts), self.bands, self.picks), np.uint64)
-        for text, (start, stop) in enumerate(pairwise(words.text_words)):
+        seeds = mix(np.arange(1, self.bands + self.bands // 2 + 1, dtype=np.uint64))
+        of_runs, of_pairs, of_short = np.split(seeds, [math.ceil(self.bands / 5), self.bands])
+        runs, pairs = window_hashes(hashes, self.shingle), window_hashes(hashes, 2)
+        digests, buckets, deletions = [], [], {}
+        for start, stop in pairwise(words.text_words):
             digests.append(hashlib.blake2b(hashes[start:stop], digest_size=16).digest())
-            if stop - start < self.shingle:
-                drawn[text] = np.frombuffer(digests[-1], np.uint64)[0]
-                continue
-            own = runs[start : stop - self.shingle + 1]
-            labelled = occurrence_labelled(own).astype(np.uint32)
-            step = max(_RANKS_AT_ONCE // len(own), 1)
-            for bands in (slice(first, first + step) for first in range(0, self.bands, step)):
-                drawn[text, bands] = own[_smallest_in_order(factors[bands] * labelled, self.picks)]
-        buckets = seeds
-        for pick in range(self.picks):
-            buckets = mix(buckets + drawn[:, :, pick])
-        return [pa.array(digests, pa.binary()), as_lists(buckets.view(np.int64))]
+            size, own = stop - start, []
+            if size >= self.shingle:
+                own.append(_draw(runs[start : stop - self.shingle + 1], of_runs, self.picks))
+            if size >= 2:
+                own.append(_draw(pairs[start : stop - 1], of_pairs, self.picks + 1))
+            if 2 <= size <= _SHORT_WORDS:
+                own.append(_draw(pairs[start : stop - 1], of_short, self.picks))
+            if size <= _TINY_WORDS:
+                if size not in deletions:
+                    deletions[size] = _deletions(size, self._edits(size))
+                own.append(np.unique(deletions[size] @ hashes[start:stop]))
+            buckets.append(np.concatenate(own).view(np.int64))
+        offsets = running_total([*map(len, buckets)]).astype(np.int32)
+        lists = pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int64), *buckets]))
+        return [pa.array(digests, pa.binary()), lists]
 
     def verify(self, pairs: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The nodes ``a`` and ``b`` of the pairs whose ``text_a`` and ``text_b`` are alike."""
         for part in in_slices(in_slices(pairs, "text_a"), "text_b"):
             alike = [
-                within_edits(a, b, int(max(len(a), len(b)) * (1 - self.threshold) + 1e-6))
+                within_edits(a, b, self._edits(max(len(a), len(b))))
                 for a, b in zip(_word_hashes(part["text_a"]), _word_hashes(part["text_b"]))
             ]
             yield part.select(["a", "b"]).filter(alike)
 
+    def _edits(self, words: int) -> int:
+        """How many edits are allowed if the longer text has so many ``words``."""
+        return int(words * (1 - self.threshold) + 1e-6)
+
 
 def mark_near_duplicates(
     docs: DataFrame,
@@ -92,8 +124,8 @@ def mark_near_duplicates(
     white space and compared in lower case. The row with the smallest ``doc_id`` is kept and names
     the class; null ids come last, and of equal ids the row read first is kept.
 
-    Repeated rows are copies of each other, and so are all null and blank texts. A text shorter than
-    a shingle is like its equals only. An empty table gives an empty result.
+    Repeated rows are copies of each other, and so are all null and blank texts. By default a text
+    needs five words to allow one edit. An empty table gives an empty result.
     """
     extras = Extras(docs, keep, beside=["doc_id", "text"])
     return extras.restore(_classify(docs, similarity, extras), "class_id", "class_size", "kept")
@@ -115,7 +147,9 @@ def _classify(docs: DataFrame, similarity: EditSimilarity, extras: Extras) -> Da
     )
     first = [F.min("row").alias("node"), F.first("buckets").alias("buckets")]
     distinct = stage(sketches.groupBy("digest").agg(*first))
-    members = shared_buckets(distinct)
+    sifted = without_lone_buckets(distinct, math.ceil(_SHARD_BUCKETS / similarity.bands))
+    members = shared_buckets(sifted)
+    release(sifted)
     texts = stage(matching(stored.selectExpr("row AS node", "text AS text"), members, "node"))
     components = link_buckets(
         members,
@@ -141,6 +175,29 @@ def _classify(docs: DataFrame, similarity: EditSimilarity, extras: Extras) -> Da
     return stored.join(decided, "row")
 
 
+def _draw(runs: np.ndarray, seeds: np.ndarray, picks: int) -> np.ndarray:
+    """For each seed a bucket: the hash of the ``picks`` runs that it ranks first, in text order."""
+    factors = (seeds.astype(np.uint32) | 1)[:, None]
+    labelled = occurrence_labelled(runs).astype(np.uint32)
+    drawn, step = np.empty((len(seeds), picks), np.uint64), max(_RANKS_AT_ONCE // len(runs), 1)
+    for bands in (slice(first, first + step) for first in range(0, len(seeds), step)):
+        drawn[bands] = runs[_smallest_in_order(factors[bands] * labelled, picks)]
+    buckets = seeds
+    for pick in range(picks):
+        buckets = mix(buckets + drawn[:, pick])
+    return buckets
+
+
+def _deletions(words: int, edits: int) -> np.ndarray:
+    """For each way to delete up to ``edits`` words, factors that hash the others in their order."""
+    factors = mix(np.arange(1, words + 1, dtype=np.uint64)) | 1
+    ways = [kept for lost in range(edits + 1) for kept in combinations(range(words), words - lost)]
+    rows = np.zeros((len(ways), words), np.uint64)
+    for row, kept in zip(rows, ways):
+        row[list(kept)] = factors[: len(kept)]
+    return rows
+
+
 def _smallest_in_order(ranks: np.ndarray, picks: int) -> np.ndarray:
     """Where each row has its ``picks`` smallest ranks, from left to right. Uses up ``ranks``."""
     places = np.empty((len(ranks), picks), np.intp)

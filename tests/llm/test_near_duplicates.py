@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -93,3 +94,34 @@ def test_a_large_group_of_near_copies_takes_linear_work(spark):
     work = work_done(spark, lambda: mark_near_duplicates(corpus(spark, enumerate(texts)), keep=[]))
     assert set(work.rows) == {(0, size, True), (0, size, False)}
     assert work.joined < 5 * EditSimilarity().bands * size
+
+
+def edited(rng: random.Random, words: list[str], evenly: bool) -> list[str]:
+    """The words with a fifth of them replaced."""
+    count = len(words) // 5
+    places = range(2, 5 * count, 5) if evenly else rng.sample(range(len(words)), count)
+    return [f"new{rng.random()}" if at in places else word for at, word in enumerate(words)]
+
+
+@pytest.mark.parametrize("evenly", [False, True])
+@pytest.mark.parametrize("length", [5, 7, 14, 15, 30, 100, 1000])
+def test_texts_with_scattered_edits_share_a_bucket(length, evenly):
+    rng = random.Random(4)
+    originals = [prose(rng, length).split() for _ in range(200)]
+    sides = originals, [edited(rng, words, evenly) for words in originals]
+    a, b = (EditSimilarity().sketch(pa.array(map(" ".join, side)))[1].to_pylist() for side in sides)
+    recall = np.mean([not set(own).isdisjoint(other) for own, other in zip(a, b)])
+    assert recall >= (1 if length <= 14 else 0.96)
+
+
+def test_classes_with_scattered_edits_are_those_of_comparing_every_pair(spark):
+    rng, texts = random.Random(5), []
+    for length in (4, 5, 6, 7, 10, 14, 15, 20, 40, 70):
+        for evenly in (False, True):
+            words = prose(rng, length).split()
+            texts += [words, edited(rng, words, evenly)]
+        words = prose(rng, length).split()
+        texts += [words, [word for at, word in enumerate(words) if at % 5 != 2]]
+    classes = groups_of(texts, alike)
+    found = mark_near_duplicates(corpus(spark, enumerate(map(" ".join, texts))), keep=["doc_id"])
+    assert_same_rows(rows_of(found.select("doc_id", "class_id")), list(enumerate(classes)))
