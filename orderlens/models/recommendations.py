@@ -4,17 +4,18 @@ Rules are learned from orders rather than from all that a person has ever bought
 well, and a reseller's thousands of unrelated purchases are never paired with one another.
 
 Ordinary orders give rules between two products. Bulk orders give rules that lead to a group of
-products, those that lie in the same bulk orders, so their pairs are never listed. In the same way,
-people who have the same customer records are advised only once.
+products, those that lie in the same bulk orders, so their pairs are never listed. A pair that is in
+both kinds of orders is judged by their sum. People who have the same customer records are advised
+only once.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.models.fitting import DEFAULT_CUTOFF
-from orderlens.operators.cooccurrence import PAIR, Baskets
+from orderlens.operators.cooccurrence import PAIR, WIDE_BASKET, Baskets
 from orderlens.operators.grouping import known
 from orderlens.operators.joins import join_summary, matching
 from orderlens.operators.ranking import TOP_ROWS, largest_first, rank_all, top_k_per_group
@@ -28,6 +29,7 @@ from orderlens.sources.tables import open_store
 # Imaginary orders that held nothing else; they damp the confidence of rarely sold products.
 PRIOR_ORDERS = 10
 POSITIONS_PER_ROW = 1024
+_BOTH_WAYS = "stack(2, item, partner, partner, item) AS (item, partner)"
 
 
 def product_recommendations(
@@ -38,13 +40,15 @@ def product_recommendations(
     k: int = TOP_ROWS,
     min_shared_orders: int = 2,
     min_confidence: float = 0.05,
+    wide: int = WIDE_BASKET,
 ) -> DataFrame:
     """For everyone who bought before ``cutoff``, ``k`` products new to them, best first.
 
     A product scores the confidence of every rule that leads to it from something the person owns.
     A rule needs ``min_shared_orders`` orders with both its sides, which are ``min_confidence`` of
     those with the first. The most popular products also score the share of all people who bought
-    them, so that everyone gets a full list.
+    them, so that everyone gets a full list. Orders of more than ``wide`` products are handled in
+    bulk, which changes the work but not the result.
     """
     tables = open_store(spark, store)
     customers = known(tables.customers, "customer_id", PERSON)
@@ -60,31 +64,59 @@ def product_recommendations(
     buyers = records.join(people.where(f"buyer = {PERSON}"), PERSON)
     owned = buyers.join(bought, "customer_id").select("buyer", "members", "item").distinct()
 
-    baskets = Baskets(lines.withColumnRenamed("order_id", "basket"))
+    def confidence(shared: str) -> Column:
+        share = F.col(shared) / (F.col("baskets") + PRIOR_ORDERS)
+        is_rule = (F.col(shared) >= min_shared_orders) & (share >= min_confidence)
+        return F.when(is_rule, share).otherwise(0.0)
+
+    baskets = Baskets(lines.withColumnRenamed("order_id", "basket"), wide)
+    # A rule for a product adds only what the rule for its group doesn't give already.
     rules = [
-        pairs.join(baskets.supports, "item")
-        .selectExpr(*PAIR, f"shared / (baskets + {PRIOR_ORDERS}) AS score")
-        .where(F.col("score") >= min_confidence)
-        for pairs in _shared_orders(baskets, min_shared_orders)
+        pairs.join(baskets.supports, "item").select(*PAIR, score.alias("score")).where("score > 0")
+        for pairs, score in (
+            (_product_pairs(baskets, min_shared_orders), confidence("shared") - confidence("bulk")),
+            (_group_pairs(baskets, min_shared_orders), confidence("shared")),
+        )
     ]
     stored = concurrently(spark, materialize, [owned, *rules])
     best = _best_products(*stored, baskets.wide_groups, k)
     return join_summary(people, best, "buyer").selectExpr(PERSON, "position", "item AS product_id")
 
 
-def _shared_orders(baskets: Baskets, least: int) -> tuple[DataFrame, DataFrame]:
-    """The orders ``shared`` by each ``item`` and a ``partner``: a product, or in bulk a group."""
-    both_ways = ("stack(2, item, partner, partner, item) AS (item, partner)", "shared")
-    products = baskets.narrow_pairs().groupBy(PAIR).agg(F.expr("count(*) AS shared"))
+def _product_pairs(baskets: Baskets, least: int) -> DataFrame:
+    """Each pair from an ordinary order, with all its ``shared`` orders and the ``bulk`` ones."""
+    ordinary = materialize(baskets.narrow_pairs().groupBy(PAIR).count())
+    grouped, groups = ordinary, [f"{side}_group" for side in PAIR]
+    for side, group in zip(PAIR, groups):
+        grouped = grouped.join(baskets.wide_groups.select("item", "group").toDF(side, group), side)
+    own, other = (baskets.group_lines.selectExpr("basket", f"item AS {group}") for group in groups)
+    counts = (
+        grouped.select(groups)
+        .distinct()
+        .join(own, "item_group")
+        .join(other, ["partner_group", "basket"], "left_semi")
+        .groupBy(groups)
+        .agg(F.expr("count(*) AS bulk"))
+    )
+    return (
+        ordinary.join(grouped.join(counts, groups).select(*PAIR, "bulk"), PAIR, "left")
+        .fillna(0, "bulk")
+        .withColumn("shared", F.expr("count + bulk"))
+        .where(f"shared >= {least}")
+        .selectExpr(_BOTH_WAYS, "shared", "bulk")
+    )
+
+
+def _group_pairs(baskets: Baskets, least: int) -> DataFrame:
+    """The bulk orders ``shared`` by each ``item`` and a ``partner``, which is a group."""
     bulk = Baskets(baskets.group_lines.select("basket", "item"))
     groups = (
         bulk.frequent_pairs(least)
-        .selectExpr(*both_ways)
+        .selectExpr(_BOTH_WAYS, "shared")
         .union(bulk.supports.where(f"baskets >= {least}").select("item", "item", "baskets"))
         .withColumnRenamed("item", "group")
     )
-    frequent = products.where(f"shared >= {least}").selectExpr(*both_ways)
-    return frequent, baskets.wide_groups.join(groups, "group")
+    return baskets.wide_groups.join(groups, "group")
 
 
 def _best_products(
@@ -92,15 +124,14 @@ def _best_products(
 ) -> DataFrame:
     """The ``k`` best new products of each ``buyer``, who stands for ``members`` people.
 
-    Of the catalogue and of a group, someone who owns ``size`` products is offered the ``size + k``
-    most popular, so that ``k`` are new.
+    Someone who owns ``size`` products is offered ``size + k``, so that ``k`` are new: the most
+    popular of the catalogue, and of a group those with the smallest ids, which win its ties.
     """
     buyers = materialize(owned.groupBy("buyer", "members").agg(F.count("*").alias("size")))
     people = buyers.agg(F.sum("members")).first()[0] or 1
     products = owned.groupBy("item").agg((F.sum("members") / people).alias("share"))
     popular = materialize(rank_all(products, largest_first("share", "item")))
-    grouped = popular.drop("position").join(groups, "item")
-    grouped = materialize(rank_all(grouped, [F.col("group"), *largest_first("share", "item")]))
+    grouped = materialize(rank_all(groups, [F.col("group"), F.col("item")]))
     ranges = grouped.groupBy("group").agg(
         F.min("position").alias("first"), F.max("position").alias("last")
     )

@@ -192,6 +192,36 @@ def test_two_like_bulk_orders_lead_to_their_products_without_listing_pairs(spark
     assert len(work.rows) == 5 * len(baskets) and work.joined < 100 * size
 
 
+def store_of_baskets(folder, baskets: dict[str, list[str]]) -> str:
+    """A store in which each basket is the only order of a person of its name."""
+    shop = {
+        schema.CUSTOMERS: [(name, name) for name in baskets],
+        schema.ORDERS: [(name, name, "delivered", "2024-01-01") for name in baskets],
+        schema.ITEMS: [(name, 1, item) for name, basket in baskets.items() for item in basket],
+    }
+    return write_store(folder, shop)
+
+
+def test_an_ordinary_and_a_bulk_order_make_a_rule_together(spark, tmp_path):
+    baskets = {"bulk": ["x", "y", *(f"p{n}" for n in range(70))], "both": ["x", "y"], "one": ["x"]}
+    baskets |= {f"fan{n}": ["hit"] for n in range(3)} | {f"lone{n}": [f"r{n}"] for n in range(20)}
+    found = product_recommendations(spark, store_of_baskets(tmp_path, baskets), k=1)
+    assert ("one", 0, "y") in rows_of(found)
+
+
+def test_recommendations_do_not_depend_on_which_orders_count_as_bulk(spark, tmp_path):
+    rng, products = random.Random(1), [f"p{n:02}" for n in range(60)]
+    sizes = [1, 2, 3, 5] * 15 + [12, 20, 40, 40]
+    baskets = {f"o{n}": rng.sample(products, size) for n, size in enumerate(sizes)}
+    store = store_of_baskets(tmp_path, baskets)
+    plain, *others = (
+        rows_of(product_recommendations(spark, store, min_confidence=0.13, wide=wide))
+        for wide in (100, 15, 2)
+    )
+    for found in others:
+        assert_same_rows(found, plain)
+
+
 def test_categories_are_predicted_well(spark, large_store):
     found = table(spark, missing_category_model, large_store)
     assert found.predicted_category.notna().all()
