@@ -24,7 +24,6 @@ from orderlens.llm.markup import Block, leaf_blocks
 from orderlens.llm.staging import Extras
 
 SAMPLE_PAGES = 600
-LESSON_BLOCKS = 48
 _WORD_BUCKETS = 32
 _FEATURES = markup.PATH_BITS + _WORD_BUCKETS + 4
 _NAMES = slice(markup.PLAIN_BITS, markup.PATH_BITS - 3)
@@ -64,17 +63,15 @@ def fit_block_labeller(
     pages: DataFrame,
     *,
     sample_pages: int = SAMPLE_PAGES,
-    lesson_blocks: int = LESSON_BLOCKS,
     steps: int = 400,
     seed: int = 0,
 ) -> BiLstm:
     """Train a labeller on at most ``sample_pages`` pages, drawn by a hash of their markup.
 
-    Tasks turn them into vectors, of a long page the ``lesson_blocks`` at its two ends, and only
-    those are collected. Pages whose article is unclear are used only if there are no others. The
-    same pages and seed give the same labeller.
+    Tasks turn all their blocks into vectors, and only those are collected. Pages whose article is
+    unclear are used only if there are no others. The same pages and seed give the same labeller.
     """
-    lessons = _lessons(pages, sample_pages, lesson_blocks, seed)
+    lessons = _lessons(pages, sample_pages, seed)
     random = np.random.default_rng(seed)
 
     def draw() -> tuple[Sequence, Sequence]:
@@ -134,15 +131,11 @@ def presumed_labels(blocks: Sequence[Block]) -> tuple[list[bool], bool]:
     return labels, 2 * lengths[main.container] > lengths.total()
 
 
-def _lessons(
-    pages: DataFrame, sample_pages: int, lesson_blocks: int, seed: int
-) -> list[tuple[np.ndarray, np.ndarray]]:
+def _lessons(pages: DataFrame, sample_pages: int, seed: int) -> list[tuple[np.ndarray, np.ndarray]]:
     def prepare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for page in (page for part in in_slices(batches, "html") for page in part.to_pylist()):
             blocks = leaf_blocks(page["html"])
             labels, clear = presumed_labels(blocks)
-            middle = slice(lesson_blocks // 2, -lesson_blocks // 2)
-            del blocks[middle], labels[middle]
             if blocks:
                 vectors = block_vectors([blocks])[0].astype(np.float16).tobytes()
                 lesson = {"lot": page["lot"], "clear": clear, "labels": labels, "vectors": vectors}

@@ -133,3 +133,19 @@ def test_held_out_pages_with_and_without_marks(spark):
     found = extract_main_text(spark.createDataFrame(pages, columns), fit_block_labeller(lessons))
     exact = dict(found.groupBy("marked").agg(F.expr("avg(int(text = article))")).collect())
     assert exact[True] == 1 and exact[False] >= 0.9
+
+
+def test_articles_between_long_menus_and_many_comments_are_learned(spark):
+    rng, columns = random.Random(4), "html string, article string"
+
+    def page() -> tuple[str, str]:
+        body = [prose(rng, rng.randint(10, 60)) for _ in range(rng.randint(2, 9))]
+        menu = "".join(f'<li><a href="/">{prose(rng, 2)}</a>' for _ in range(40))
+        article = "".join(f"<p>{text}</p>" for text in body)
+        comments = "".join(f"<p>{prose(rng, 20)}</p>" for _ in range(40))
+        top = f"<nav><ul>{menu}</ul></nav><article>{article}</article>"
+        return f'{top}<section id="comments">{comments}</section>', " ".join(body)
+
+    lessons, pages = (spark.createDataFrame([page() for _ in range(n)], columns) for n in (60, 30))
+    found = extract_main_text(pages, fit_block_labeller(lessons))
+    assert found.where("text = article").count() == 30
