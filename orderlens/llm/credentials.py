@@ -38,8 +38,9 @@ def _assignment(kind: str, names: str, value: str) -> Rule:
 
 _NAME_START = "(?<![a-z])"
 _BASE64 = "[A-Za-z0-9+/]"
-_USER = r"[^\s:/@]{1,64}"
-_PASSWORD = r"[^\s/@]{1,128}"
+# Both follow "://" and stop at a slash, so the scan stays linear however long they are.
+_USER = r"[^\s:/@]++"
+_PASSWORD = r"[^\s/@]++"
 _HOST = r"[A-Za-z0-9][A-Za-z0-9.-]*[A-Za-z0-9](?::[0-9]{1,5})?"
 
 RULES = (

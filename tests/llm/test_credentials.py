@@ -76,3 +76,13 @@ def test_redaction_masks_overlapping_spans_once(spark):
     texts = [f'😀 token = "{HEX}", user=bob.', "clean", None]
     redacted = redact_secrets(corpus(spark, enumerate(texts)), mask="*").select("doc_id", "text")
     assert_same_rows(rows_of(redacted), [(0, '😀 token = "*", user=*'), (1, "clean"), (2, None)])
+
+
+def test_credentials_in_an_address_may_have_any_length(spark):
+    # The names and tokens are made up for this test.
+    logins = [("deploy", "MadeUpXy" * 25), ("robot" * 20, "fake"), ("deploy", "MadeUp" * 50_000)]
+    texts = [f"https://{user}:{token}@example.com/" for user, token in logins]
+    unfinished = "://" + "x:" * 100_000
+    redacted = redact_secrets(corpus(spark, enumerate([*texts, unfinished])), mask="*")
+    *masked, untouched = (row.text for row in redacted.orderBy("doc_id").collect())
+    assert masked.count("https://*:*@*/") == len(logins) and untouched == unfinished
