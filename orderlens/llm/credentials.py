@@ -75,20 +75,26 @@ RULES = (
 
 
 def find_secrets(
-    docs: DataFrame, *, reach: int = REACH, keep: Sequence[str] | None = None
+    docs: DataFrame,
+    *,
+    reach: int = REACH,
+    keep: Sequence[str] | None = None,
+    with_names: bool = False,
 ) -> DataFrame:
     """Every row with ``spans``: the ``kind``, ``start`` and ``end`` of each part in its text.
 
     Offsets count code points from 0, the end is exclusive, and a span covers the value without the
-    name it is assigned to. Spans are ordered by start, then by kind as in ``CERTAIN_KINDS`` and
-    ``WEAK_KINDS``. An assigned value of under six characters is only a weak ``secret``. Parts are
-    linked when they don't overlap and at most ``reach`` characters lie between them.
+    name it is assigned to; ``with_names`` makes an ``assign`` span start at that name. Spans are
+    ordered by start, then by kind as in ``CERTAIN_KINDS`` and ``WEAK_KINDS``. An assigned value of
+    under six characters is only a weak ``secret``. Parts are linked when their values don't overlap
+    and at most ``reach`` characters lie between them.
 
     Each row is judged alone, whatever its id and however often it is repeated. A null or empty text
     has no spans, and an empty table gives an empty result.
     """
     extras = Extras(docs, keep)
-    return extras.restore(_with_spans(docs.select("text", extras.packed), reach, "text"), "spans")
+    found = _with_spans(docs.select("text", extras.packed), reach, "text", with_names=with_names)
+    return extras.restore(found, "spans")
 
 
 def redact_secrets(docs: DataFrame, *, reach: int = REACH, mask: str = "[REDACTED]") -> DataFrame:
@@ -113,11 +119,13 @@ def redact_secrets(docs: DataFrame, *, reach: int = REACH, mask: str = "[REDACTE
     return extras.restore(found.withColumn("text", masked))
 
 
-def _with_spans(docs: DataFrame, reach: int, *unneeded: str) -> DataFrame:
+def _with_spans(docs: DataFrame, reach: int, *unneeded: str, with_names: bool = False) -> DataFrame:
     matches = F.concat(*(_matches(number, rule) for number, rule in enumerate(RULES)))
     scanned = stage_numbered(docs.withColumn("matches", matches).drop(*unneeded))
     parts = _locate(scanned)
     reported = parts.where("certain").unionByName(_linked(parts, reach))
+    if with_names:
+        reported = reported.withColumn("start", F.expr("if(kind = 'assign', end - named, start)"))
     order = F.array_position(F.lit([*CERTAIN_KINDS, *WEAK_KINDS]), F.col("kind")).alias("order")
     spans = F.transform(
         F.sort_array(F.collect_set(F.struct("start", order, "end", "kind"))),
@@ -131,7 +139,12 @@ def _matches(number: int, rule: Rule) -> Column:
     """For each match of a rule, its part's length and how far it ends after the match before.
 
     Spark doesn't tell where matches lie, so each is extracted along with the text that leads to it.
+    An ``assign`` part also has its length when ``named``, which is that of the whole match.
     """
+
+    def named(stretch: Column, part: Column) -> Column:
+        return F.regexp_extract(stretch, rule.pattern, 0) if rule.kind == "assign" else part
+
     text = F.col("text")
     found = F.zip_with(
         F.regexp_extract_all(text, F.lit(rf"\G(?s:.*?){rule.pattern}"), 0),
@@ -141,6 +154,7 @@ def _matches(number: int, rule: Rule) -> Column:
             F.lit(rule.kind).alias("kind"),
             F.length(stretch).alias("advance"),
             F.length(part).alias("length"),
+            F.length(named(stretch, part)).alias("named"),
         ),
     )
     possible = reduce(or_, map(text.contains, rule.needs)) & text.rlike(rule.pattern)
@@ -163,7 +177,7 @@ def _locate(scanned: DataFrame) -> DataFrame:
         .withColumn("scope", F.count_if(F.col("kind") == _BREAK).over(in_row.orderBy("start")))
         .withColumn("known", F.max("certain").over(Window.partitionBy("row", "start", "end")))
         .where((F.col("kind") != _BREAK) & F.expr("certain OR NOT known"))
-        .select("row", "scope", "kind", "certain", "start", "end")
+        .select("row", "scope", "kind", "certain", "start", "end", "named")
     )
 
 

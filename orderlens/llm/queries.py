@@ -52,7 +52,10 @@ def token_round_trip(spark: SparkSession, store: str, *, ranks: str | None = Non
 
 
 def secret_scan(spark: SparkSession, store: str) -> DataFrame:
-    """Each document's certain secrets, counted by kind and as a digest, and all its spans."""
+    """Each document's certain secrets, counted by kind and as a digest, and all its spans.
+
+    An ``assign`` span is the whole assignment, from the name through the value.
+    """
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -61,7 +64,7 @@ def secret_scan(spark: SparkSession, store: str) -> DataFrame:
         items = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(items, ",")
 
-    return find_secrets(documents(spark, store), keep=["doc_id"]).select(
+    return find_secrets(documents(spark, store), keep=["doc_id"], with_names=True).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in CERTAIN_KINDS),
         F.sha2(listed(of_kind(*CERTAIN_KINDS)), 256).alias("base_sha256"),

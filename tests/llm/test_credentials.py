@@ -24,7 +24,7 @@ BASE = {
 
 def base_report(doc_id: int | None, text: str | None) -> tuple:
     spans = sorted(
-        (match.start(1), order, kind, match.end(1))
+        (match.start(), order, kind, match.end())
         for order, (kind, (pattern, shortest)) in enumerate(BASE.items())
         for match in pattern.finditer(text or "")
         if len(match[1]) >= shortest
@@ -44,6 +44,14 @@ def test_certain_spans_are_those_of_plain_regular_expressions(spark, tmp_path):
     assert_same_rows(rows_of(found), [base_report(*row[:2]) for row in rows])
 
 
+def test_the_scan_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    rows = [(0, f'😀 my_Token = "{HEX}"'), (1, "user=bob password=fake")]
+    pq.write_table(document_table(rows), tmp_path / "documents.parquet")
+    found = queries.secret_scan(spark, str(tmp_path)).select("doc_id", "n_assign", "spans")
+    expected = [(0, 1, "assign:5:46,hex:14:46"), (1, 0, "identifier:5:8,secret:18:22")]
+    assert_same_rows(rows_of(found), expected)
+
+
 def test_weak_parts_are_reported_only_beside_a_complement(spark):
     linked = [("identifier", "bob"), ("secret", "fake")]
     cases = {
