@@ -2,15 +2,14 @@
 
 Two items are linked by the number of baskets they share. What an item receives from its neighbours
 is the sum, over its baskets, of the basket's total less its own part, so one multiplication by the
-graph costs two joins with the basket lines, however large a basket is.
+graph costs two sums along the basket lines, however large a basket is.
 
 With ``x = score / degree``, PageRank is the linear system ``(degree - damping * links) x = jump``.
 Links are undirected, so the system is symmetric and positive definite, and conjugate gradients
-solve it in about a fifth of the passes of power iteration. The variant used here (Chronopoulos and
-Gear, 1989) needs one stored table and one set of sums per pass.
+solve it in about a fifth of the passes of power iteration. Each pass stores one table.
 
-The lines are laid out once for each of the two joins and then stay in place; a pass moves only
-numbers to them. A best seller's lines, or a huge basket's, are cut into *shards* for many tasks.
+The lines are packed into tiles once for each of the two sums and then stay in place, so a pass
+neither joins nor shuffles a row per line. The solver's vectors have one row per block of items.
 """
 
 import logging
@@ -21,6 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.cooccurrence import Baskets
+from orderlens.operators.tiles import (
+    SHARD_LINKS,
+    by_block,
+    by_end,
+    receive,
+    send,
+    tiled,
+    with_shards,
+)
+from orderlens.operators.windows import ROW, cut_into_slices
 from orderlens.sources.scratch import cached, materialize, release
 
 log = logging.getLogger(__name__)
@@ -28,16 +37,15 @@ log = logging.getLogger(__name__)
 DAMPING = 0.85
 TOLERANCE = 1e-7
 MAX_PASSES = 200
-SHARD_LINES = 5000
-BY_NODE = ["node", "node_shard"]
-BY_HUB = ["hub", "hub_shard"]
+# The numbers of a pass hardly ever repeat.
+_NO_DICTIONARY = {"parquet.enable.dictionary": "false"}
 
 
 def basket_pagerank(
     baskets: Baskets,
     damping: float = DAMPING,
     tolerance: float = TOLERANCE,
-    shard_lines: int = SHARD_LINES,
+    shard_lines: int = SHARD_LINKS,
 ) -> DataFrame:
     """Each ``item`` that shares a basket, with its ``score``.
 
@@ -46,8 +54,8 @@ def basket_pagerank(
     """
     items, lines = _numbered(baskets, shard_lines)
     with (
-        cached(_laid_out(lines.drop("hub_shard"), BY_NODE)) as by_node,
-        cached(_laid_out(lines.select("node", *BY_HUB), BY_HUB)) as by_hub,
+        cached(tiled(lines, "node", "hub")) as by_node,
+        cached(tiled(lines, "hub", "node")) as by_hub,
     ):
         with_image = partial(_with_image, by_node=by_node, by_hub=by_hub, damping=damping)
         scores = _solve(items.drop("item"), with_image, damping, tolerance)
@@ -57,94 +65,73 @@ def basket_pagerank(
 def _numbered(baskets: Baskets, shard_lines: int) -> tuple[DataFrame, DataFrame]:
     """Items as numbered *nodes*, and their lines to baskets as numbered *hubs*.
 
-    Integers are far cheaper to shuffle and compare than text ids.
+    Integers are far cheaper to shuffle and compare than text ids. Baskets with the same first item
+    get consecutive numbers, so that what they send to it is added up before it is shuffled.
     """
-    number = F.monotonically_increasing_id()
     shared = baskets.lines.where("size > 1")
     items = materialize(
         shared.groupBy("item")
         .agg(F.expr("double(sum(size - 1)) AS degree"), F.expr("count(*) AS baskets"))
-        .withColumns({"node": number, "node_shards": F.ceil(F.col("baskets") / shard_lines)})
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    hubs = materialize(baskets.sizes.where("size > 1").select("basket", number.alias("hub")))
-    hub_shards = F.ceil(F.col("size") / shard_lines)
+    firsts = baskets.first_items().where("size > 1").withColumn("item", F.hash("item"))
+    hubs = cut_into_slices(firsts, ["item", "basket"]).selectExpr("basket", "size", f"{ROW} AS hub")
+    items = with_shards(items, "node", "baskets", shard_lines)
     lines = (
-        shared.join(items, "item")
-        .join(hubs, "basket")
-        .select(
-            "node",
-            "hub",
-            F.pmod(F.hash("hub"), "node_shards").alias("node_shard"),
-            F.pmod(F.hash("node"), hub_shards).alias("hub_shard"),
-            hub_shards.alias("hub_shards"),
-        )
+        shared.join(with_shards(hubs, "hub", "size", shard_lines), "basket")
+        .join(items, "item")
+        .select("node", "node_shards", "hub", "hub_shards")
     )
     return items, materialize(lines)
 
 
-def _laid_out(lines: DataFrame, key: list[str]) -> DataFrame:
-    """Stored lines, partitioned and sorted as a join on ``key`` needs them."""
-    tasks = max(lines.rdd.getNumPartitions(), 1)
-    return lines.repartition(tasks, *key).sortWithinPartitions(*key)
-
-
 def _solve(
     nodes: DataFrame, with_image: Callable[[DataFrame], DataFrame], damping: float, tolerance: float
 ) -> DataFrame:
     """Solve the system for a jump of 1 per node, and scale the solution to scores."""
-    state = nodes.selectExpr("*", "0D AS x", "1D AS residual", "0D AS direction", "0D AS pushed")
-    last_norm = step = None
-    superseded = []
+    start = {"x": 0.0, "residual": 1.0, "direction": 0.0}
+    vectors = {name: F.array_repeat(F.lit(start[name]), F.size("places")) for name in start}
+    state = materialize(by_block(nodes, "node", "degree", "baskets").withColumns(vectors))
+    last_norm, superseded = None, state
     for passes in range(MAX_PASSES):
-        state = materialize(with_image(state))
-        release(*superseded)
-        superseded = [state]
-        items, worst, norm, curvature = state.selectExpr(
-            "count(*)",
-            "max(abs(residual))",
-            "sum(residual * residual / degree)",
-            "sum(image * residual / degree)",
+        residuals = by_end(state, "node", "residual", "degree")
+        items, worst, norm = residuals.selectExpr(
+            "count(*)", "max(abs(residual))", "sum(residual * residual / degree)"
         ).first()
         if not items or worst <= tolerance:
             log.info("PageRank converged after %d passes", passes)
             scale = (1 - damping) / max(items, 1)
-            return state.selectExpr("node", f"x * degree * {scale!r}D AS score")
+            solution = by_end(state, "node", "x", "degree")
+            return solution.selectExpr("node", f"x * degree * {scale!r}D AS score")
         # The method's beta and alpha: how much of the old direction to keep, and how far to go.
         carry = norm / last_norm if last_norm else 0.0
-        step = norm / (curvature - (carry * norm / step if step else 0.0))
-        state, last_norm = _advance(state, carry, step), norm
+        stored = materialize(with_image(_turn(state, carry)), **_NO_DICTIONARY)
+        release(superseded)
+        images = by_end(stored, "node", "direction", "image")
+        step = norm / images.selectExpr("sum(direction * image)").first()[0]
+        state, last_norm, superseded = _advance(stored, step), norm, stored
     raise RuntimeError(f"PageRank did not converge in {MAX_PASSES} passes")
 
 
+def _turn(state: DataFrame, carry: float) -> DataFrame:
+    """Turn the search direction towards the residual."""
+    turned = f"transform(residual, (r, i) -> r / degree[i] + {carry!r}D * direction[i])"
+    return state.withColumn("direction", F.expr(turned))
+
+
 def _with_image(
     state: DataFrame, by_node: DataFrame, by_hub: DataFrame, damping: float
 ) -> DataFrame:
-    """Add ``image``: the system's matrix applied to ``residual / degree``."""
-    parts = state.selectExpr(
-        "node", "explode(sequence(0, node_shards - 1)) AS node_shard", "residual / degree AS part"
-    )
-    totals = (
-        by_node.join(parts, BY_NODE)
-        .groupBy("hub", "hub_shards")
-        .agg(F.expr("sum(part) AS total"))
-        .selectExpr("hub", "explode(sequence(0, hub_shards - 1)) AS hub_shard", "total")
-    )
-    gathered = by_hub.join(totals, BY_HUB).groupBy("node").agg(F.expr("sum(total) AS gathered"))
-    image = F.expr(f"residual - {damping!r}D * (gathered - baskets * residual / degree)")
-    return gathered.join(state, "node").withColumn("image", image).drop("gathered")
-
-
-def _advance(state: DataFrame, carry: float, step: float) -> DataFrame:
-    """Turn the search direction and move along it. ``pushed`` is the matrix times the direction."""
-    direction = f"(residual / degree + {carry!r}D * direction)"
-    pushed = f"(image + {carry!r}D * pushed)"
-    return state.selectExpr(
-        "node",
-        "node_shards",
-        "degree",
-        "baskets",
-        f"x + {step!r}D * {direction} AS x",
-        f"residual - {step!r}D * {pushed} AS residual",
-        f"{direction} AS direction",
-        f"{pushed} AS pushed",
-    )
+    """Add ``image``: the system's matrix applied to ``direction``."""
+    totals = send(state.withColumnRenamed("direction", "sums"), by_node)
+    gathered = receive(state, send(totals, by_hub))
+    entry = f"degree[i] * d - {damping!r}D * (received[i] - baskets[i] * d)"
+    image = F.expr(f"transform(direction, (d, i) -> {entry})")
+    return gathered.withColumn("image", image).drop("received")
+
+
+def _advance(state: DataFrame, step: float) -> DataFrame:
+    """Move along the search direction."""
+    x = F.expr(f"zip_with(x, direction, (old, change) -> old + {step!r}D * change)")
+    residual = F.expr(f"zip_with(residual, image, (old, change) -> old - {step!r}D * change)")
+    return state.withColumns({"x": x, "residual": residual}).drop("image")

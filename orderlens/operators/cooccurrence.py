@@ -72,6 +72,11 @@ class Baskets:
         names = self.wide_groups.where("item = group").select("item")
         return materialize(self._wide.join(names, "item"))
 
+    def first_items(self) -> DataFrame:
+        """Each ``basket`` with its ``size`` and its least ``item``."""
+        wide = self._wide.groupBy("basket", "size").agg(F.min("item").alias("item"))
+        return wide.union(self._narrow.selectExpr("basket", "size(items)", "items[0]"))
+
     def frequent_pairs(self, min_shared: int) -> DataFrame:
         """Each ``item`` and greater ``partner`` that share at least ``min_shared`` baskets.
 

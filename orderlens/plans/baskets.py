@@ -11,6 +11,7 @@ from orderlens.operators.grouping import grouped, known
 from orderlens.operators.joins import join_summary
 from orderlens.plans import facts
 from orderlens.schema import CATEGORY
+from orderlens.session import concurrently
 from orderlens.sources.scratch import materialize
 from orderlens.sources.tables import Tables, open_store
 
@@ -68,7 +69,10 @@ def copurchase_product_rank(spark: SparkSession, store: str) -> DataFrame:
     it was ever bought with. Products that were only bought alone are left out.
     """
     baskets = order_baskets(open_store(spark, store))
-    ranked = baskets.partner_counts().join(basket_pagerank(baskets), "item")
+    # The short passes of PageRank leave cores idle, which count the partners meanwhile.
+    steps = [lambda: materialize(baskets.partner_counts()), lambda: basket_pagerank(baskets)]
+    partners, scores = concurrently(spark, lambda step: step(), steps)
+    ranked = partners.join(scores, "item")
     return ranked.selectExpr("item AS product_id", "partners AS neighbours", "score")
 
 

@@ -140,3 +140,20 @@ def test_frequent_category_sets(spark, stores, store):
             expected.append(("|".join(chosen), len(chosen), count, count / len(orders)))
             candidates += [[*chosen, name] for name in names if name > chosen[-1]]
     assert_same_rows(rows_of(baskets.frequent_category_baskets(spark, stores[store])), expected)
+
+
+def test_passes_of_pagerank_join_no_lines(spark):
+    size, rng = 40_000, random.Random(2)
+    held = np.array([rng.sample(range(size), 4) for _ in range(size)])
+    rows = spark.createDataFrame(enumerate(held.tolist()), "basket int, items array<int>")
+    bought = Baskets(rows.selectExpr("basket", "explode(items) AS item"))
+    work = work_done(spark, lambda: basket_pagerank(bought, tolerance=1e-3, shard_lines=50_000))
+
+    items, held, counts = np.unique(held, return_inverse=True, return_counts=True)
+    scores = np.full(len(items), 1 / len(items))
+    for _ in range(100):
+        parts = (scores / (3 * counts))[held]
+        from_others = parts.sum(axis=1, keepdims=True) - parts
+        scores = 0.15 / len(items) + 0.85 * np.bincount(held.ravel(), from_others.ravel())
+    assert_same_rows(work.rows, zip(items.tolist(), scores.tolist()), tolerance=1e-3)
+    assert work.joined < 4 * held.size and work.shuffled < 15 * held.size
