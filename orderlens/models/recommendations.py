@@ -6,10 +6,11 @@ well, and a reseller's thousands of unrelated purchases are never paired with on
 Ordinary orders give rules between two products. Bulk orders give rules that lead to a group of
 products, those that lie in the same bulk orders, so their pairs are never listed. A pair that is in
 both kinds of orders is judged by their sum. People who have the same customer records are advised
-only once.
+only once. All of this works on numbers, which are far cheaper to shuffle than text ids.
 """
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +19,19 @@ from orderlens.models.fitting import DEFAULT_CUTOFF
 from orderlens.operators.cooccurrence import PAIR, WIDE_BASKET, Baskets
 from orderlens.operators.grouping import known
 from orderlens.operators.joins import join_summary, matching
-from orderlens.operators.ranking import TOP_ROWS, largest_first, rank_all, top_k_per_group
+from orderlens.operators.ranking import (
+    TOP_ROWS,
+    largest_first,
+    rank_all,
+    smallest_first,
+    top_k_per_group,
+)
 from orderlens.operators.sets import twin_groups
 from orderlens.plans import facts
 from orderlens.schema import PERSON, PURCHASED_AT
 from orderlens.session import concurrently
 from orderlens.sources.scratch import materialize
-from orderlens.sources.tables import open_store
+from orderlens.sources.tables import Tables, open_store
 
 # Imaginary orders that held nothing else; they damp the confidence of rarely sold products.
 PRIOR_ORDERS = 10
@@ -32,6 +39,19 @@ POSITIONS_PER_ROW = 1024
 _BOTH_WAYS = "stack(2, item, partner, partner, item) AS (item, partner)"
 
 
+class History(NamedTuple):
+    """Past purchases as distinct rows of numbers, and the ids that a result needs back.
+
+    Items are numbered in the order of their ids, so they break ties in the same way.
+    """
+
+    records: DataFrame  # person, record
+    orders: DataFrame  # basket, record
+    lines: DataFrame  # basket, item
+    person_ids: DataFrame
+    product_ids: DataFrame
+
+
 def product_recommendations(
     spark: SparkSession,
     store: str,
@@ -50,26 +70,18 @@ def product_recommendations(
     them, so that everyone gets a full list. Orders of more than ``wide`` products are handled in
     bulk, which changes the work but not the result.
     """
-    tables = open_store(spark, store)
-    customers = known(tables.customers, "customer_id", PERSON)
-    past = facts.delivered_orders(tables).where(f"date({PURCHASED_AT}) < DATE '{cutoff}'")
-    orders = materialize(
-        matching(past, customers, "customer_id").select("order_id", "customer_id").distinct()
-    )
-    items = known(tables.items, "product_id").selectExpr("order_id", "product_id AS item")
-    lines = materialize(matching(items, orders, "order_id").distinct())
-    records = matching(customers, orders, "customer_id").select(PERSON, "customer_id").distinct()
-    people = twin_groups(records, PERSON, "customer_id").withColumnRenamed("group", "buyer")
-    bought = lines.join(orders, "order_id").select("customer_id", "item").distinct()
-    buyers = records.join(people.where(f"buyer = {PERSON}"), PERSON)
-    owned = buyers.join(bought, "customer_id").select("buyer", "members", "item").distinct()
+    records, orders, lines, person_ids, product_ids = _history(open_store(spark, store), cutoff)
+    people = twin_groups(records, "person", "record").withColumnRenamed("group", "buyer")
+    bought = lines.join(orders, "basket").select("record", "item").distinct()
+    buyers = records.join(people.where("buyer = person"), "person")
+    owned = buyers.join(bought, "record").select("buyer", "members", "item").distinct()
 
     def confidence(shared: str) -> Column:
         share = F.col(shared) / (F.col("baskets") + PRIOR_ORDERS)
         is_rule = (F.col(shared) >= min_shared_orders) & (share >= min_confidence)
         return F.when(is_rule, share).otherwise(0.0)
 
-    baskets = Baskets(lines.withColumnRenamed("order_id", "basket"), wide)
+    baskets = Baskets(lines, wide)
     # A rule for a product adds only what the rule for its group doesn't give already.
     rules = [
         pairs.join(baskets.supports, "item").select(*PAIR, score.alias("score")).where("score > 0")
@@ -80,7 +92,47 @@ def product_recommendations(
     ]
     stored = concurrently(spark, materialize, [owned, *rules])
     best = _best_products(*stored, baskets.wide_groups, k)
-    return join_summary(people, best, "buyer").selectExpr(PERSON, "position", "item AS product_id")
+    advice = best.join(product_ids, "item").join(people.join(person_ids, "person"), "buyer")
+    return advice.select(PERSON, "position", "product_id")
+
+
+def _history(tables: Tables, cutoff: date) -> History:
+    """The delivered orders of known people from before ``cutoff``."""
+    customers = known(tables.customers, "customer_id", PERSON).select("customer_id", PERSON)
+    items = known(tables.items, "product_id").select("order_id", "product_id")
+    past = facts.delivered_orders(tables).where(f"date({PURCHASED_AT}) < DATE '{cutoff}'")
+    products = rank_all(items.select("product_id").distinct(), smallest_first("product_id"))
+
+    def stored(*steps: DataFrame) -> list[DataFrame]:
+        return concurrently(items.sparkSession, materialize, steps)
+
+    record_ids, person_ids, product_ids = stored(
+        _numbered(customers, "customer_id", "record"),
+        _numbered(customers, PERSON, "person"),
+        products.withColumnRenamed("position", "item"),
+    )
+    placed, records = stored(
+        past.select("order_id", "customer_id").join(record_ids, "customer_id").drop("customer_id"),
+        _exchanged(customers, record_ids, person_ids),
+    )
+    order_ids = materialize(_numbered(placed, "order_id", "basket"))
+    orders, lines = stored(_exchanged(placed, order_ids), _exchanged(items, order_ids, product_ids))
+    records = materialize(matching(records, orders, "record"))
+    return History(records, orders, lines, person_ids, product_ids)
+
+
+def _numbered(rows: DataFrame, key: str, number: str) -> DataFrame:
+    """Each known ``key`` with a ``number`` of its own, which is fixed once the rows are stored."""
+    keys = known(rows, key).select(key).distinct()
+    return keys.withColumn(number, F.monotonically_increasing_id())
+
+
+def _exchanged(rows: DataFrame, *numberings: DataFrame) -> DataFrame:
+    """The distinct rows, with a number in place of the id that each numbering shares with them."""
+    for numbering in numberings:
+        (key,) = set(rows.columns) & set(numbering.columns)
+        rows = rows.join(numbering, key).drop(key)
+    return rows.distinct()
 
 
 def _product_pairs(baskets: Baskets, least: int) -> DataFrame:
@@ -128,9 +180,10 @@ def _best_products(
     popular of the catalogue, and of a group those with the smallest ids, which win its ties.
     """
     buyers = materialize(owned.groupBy("buyer", "members").agg(F.count("*").alias("size")))
-    people = buyers.agg(F.sum("members")).first()[0] or 1
+    people, most = buyers.selectExpr("coalesce(sum(members), 1)", "coalesce(max(size), 0)").first()
     products = owned.groupBy("item").agg((F.sum("members") / people).alias("share"))
-    popular = materialize(rank_all(products, largest_first("share", "item")))
+    catalogue = rank_all(products, largest_first("share", "item"))
+    popular = materialize(catalogue.where(f"position < {most + k}"))
     grouped = materialize(rank_all(groups, [F.col("group"), F.col("item")]))
     ranges = grouped.groupBy("group").agg(
         F.min("position").alias("first"), F.max("position").alias("last")

@@ -151,6 +151,7 @@ class Work(NamedTuple):
     joined: int
     shuffled: int
     ran_python: bool
+    shuffled_bytes: int
 
 
 _MEASUREMENT = "tests.measurement"
@@ -175,12 +176,12 @@ def work_done(spark: SparkSession, compute: Callable[[], DataFrame]) -> Work:
         result = _run(compute())
     finally:
         spark.sparkContext.setLocalProperty(_MEASUREMENT, None)
-    _, joined, shuffled, ran_python = zip(result, *_written.pop(measurement))
-    return Work(result.rows, sum(joined), sum(shuffled), any(ran_python))
+    _, joined, shuffled, ran_python, shuffled_bytes = zip(result, *_written.pop(measurement))
+    return Work(result.rows, sum(joined), sum(shuffled), any(ran_python), sum(shuffled_bytes))
 
 
 def _run(frame: DataFrame) -> Work:
-    rows, joined, shuffled, ran_python = rows_of(frame), 0, 0, False
+    rows, joined, shuffled, ran_python, shuffled_bytes = rows_of(frame), 0, 0, False, 0
     nodes = [frame._jdf.queryExecution().executedPlan()]
     while nodes:
         node = nodes.pop()
@@ -193,10 +194,11 @@ def _run(frame: DataFrame) -> Work:
             joined += node.longMetric("numOutputRows").value()
         elif name == "Exchange":
             shuffled += node.longMetric("shuffleRecordsWritten").value()
+            shuffled_bytes += node.longMetric("dataSize").value()
         ran_python |= any(word in name for word in ("Python", "Pandas", "Arrow"))
         children = node.children()
         nodes += map(children.apply, range(children.size()))
-    return Work(rows, joined, shuffled, ran_python)
+    return Work(rows, joined, shuffled, ran_python, shuffled_bytes)
 
 
 def _typed(value: object, kind: str) -> object:

@@ -25,6 +25,7 @@ from tests.support import (
     defined_rows,
     rows_of,
     sample_store,
+    settings,
     work_done,
     write_store,
 )
@@ -222,6 +223,17 @@ def test_recommendations_do_not_depend_on_which_orders_count_as_bulk(spark, tmp_
         assert_same_rows(found, plain)
 
 
+def test_recommendations_shuffle_text_ids_only_to_number_and_to_name(spark, tmp_path):
+    rng, width, size = random.Random(2), 4000, 200
+    products = [f"p{n}".ljust(width, "x") for n in range(40)]
+    baskets = {f"o{n}".ljust(width, "x"): rng.sample(products, 8) for n in range(size)}
+    store = store_of_baskets(tmp_path, baskets)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        work = work_done(spark, lambda: product_recommendations(spark, store))
+    ids_per_line = work.shuffled_bytes / width / (8 * size)
+    assert len(work.rows) == 5 * size and ids_per_line < 7
+
+
 def test_categories_are_predicted_well(spark, large_store):
     found = table(spark, missing_category_model, large_store)
     assert found.predicted_category.notna().all()
