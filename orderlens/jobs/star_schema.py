@@ -15,7 +15,7 @@ from orderlens.operators.grouping import grouped
 from orderlens.operators.joins import join_summary
 from orderlens.operators.ranking import rank_all, smallest_first
 from orderlens.schema import CATEGORY, KPI_TABLES, PURCHASED_AT, SELLERS, STATE
-from orderlens.session import concurrently
+from orderlens.session import concurrently, defaults
 from orderlens.sources.incremental import BATCH, BatchTable
 from orderlens.sources.scratch import materialize, release, scratch_path
 from orderlens.sources.tables import Tables, open_store
@@ -39,6 +39,10 @@ PRODUCT = Dimension("dim_product", "product_key", "product_id", "category")
 SELLER = Dimension("dim_seller", "seller_key", "seller_id", "seller_state")
 DIMENSIONS = (CUSTOMER, PRODUCT, SELLER)
 FACT_TABLES = {"item": "fact_item", "payment": "fact_payment"}
+# The dimensions that each kind of fact has. In the others it always has the unknown key.
+_DESCRIBED_BY = {"item": DIMENSIONS, "payment": (CUSTOMER,)}
+# Most of the bytes are random ids, which the default codec can't shorten.
+_SMALL_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
 
 
 def write_star_schema(spark: SparkSession, store: str, output: str) -> None:
@@ -55,26 +59,33 @@ def write_star_schema(spark: SparkSession, store: str, output: str) -> None:
         PRODUCT: translated.select("product_id", F.col(CATEGORY).alias(PRODUCT.attribute)),
         SELLER: tables.sellers,
     }
-    written = concurrently(spark, lambda each: _write_dimension(star, each, sources[each]), sources)
-    dimensions, facts = dict(zip(sources, written, strict=True)), _facts(tables)
 
-    def write_facts(fact: str) -> None:
-        star.replace(FACT_TABLES[fact], _with_keys(facts[fact], dimensions))
+    def write_dimension(dimension: Dimension) -> DataFrame:
+        return _joinable(dimension, _write_dimension(star, dimension, sources[dimension]))
 
-    concurrently(spark, write_facts, facts)
+    with defaults(spark, _SMALL_FILES):
+        written = concurrently(spark, write_dimension, sources)
+        facts = _facts(tables, dict(zip(sources, written, strict=True)))
+        concurrently(spark, lambda fact: star.replace(FACT_TABLES[fact], facts[fact]), facts)
 
 
 def read_star_schema(spark: SparkSession, output: str) -> DataFrame:
     """The published facts of both kinds, joined to the three dimensions."""
     star = Warehouse(spark, output)
-    items, payments = (
-        star.read(table).withColumn("fact", F.lit(fact)) for fact, table in FACT_TABLES.items()
-    )
-    rows, described = items.unionByName(payments), []
-    for dimension in DIMENSIONS:
-        rows = rows.join(star.read(dimension.table), dimension.key)
-        described += [dimension.key, dimension.id, dimension.attribute]
-    return rows.select("fact", "order_id", "purchase_date", "outcome", *described, "amount")
+    dimensions = {each: _joinable(each, star.read(each.table)) for each in DIMENSIONS}
+
+    def joined(fact: str) -> DataFrame:
+        rows, described = star.read(FACT_TABLES[fact]).withColumn("fact", F.lit(fact)), []
+        for dimension, members in dimensions.items():
+            if dimension not in _DESCRIBED_BY[fact]:
+                # A shuffle would send all these facts to one task, to meet a single row.
+                members = F.broadcast(members.where(F.col(dimension.key) == UNKNOWN_KEY))
+            rows = rows.join(members, dimension.key)
+            described += [dimension.key, dimension.id, dimension.attribute]
+        return rows.select("fact", "order_id", "purchase_date", "outcome", *described, "amount")
+
+    items, payments = map(joined, FACT_TABLES)
+    return items.unionByName(payments)
 
 
 def publish_star_schema(spark: SparkSession, store: str) -> DataFrame:
@@ -84,56 +95,71 @@ def publish_star_schema(spark: SparkSession, store: str) -> DataFrame:
     return read_star_schema(spark, output)
 
 
+def _joinable(dimension: Dimension, members: DataFrame) -> DataFrame:
+    """Customers, like orders, are too many to broadcast, however small their files look."""
+    return members.hint("merge") if dimension == CUSTOMER else members
+
+
 def _write_dimension(star: Warehouse, dimension: Dimension, source: DataFrame) -> DataFrame:
     smallest = F.min(dimension.attribute).alias(dimension.attribute)
     members = materialize(grouped(source, dimension.id).agg(smallest))
-    keys = _register(star, dimension, members.select(dimension.id))
-    rows = keys.join(members, dimension.id).select(dimension.key, *members.columns)
+    rows = _register(star, dimension, members).select(dimension.key, *members.columns)
     unknown = star.spark.range(1, numPartitions=1).select(F.lit(UNKNOWN_KEY).alias(dimension.key))
     stored = star.replace(dimension.table, rows.unionByName(unknown, allowMissingColumns=True))
     release(members)
     return stored
 
 
-def _register(star: Warehouse, dimension: Dimension, ids: DataFrame) -> DataFrame:
-    """Number the new ``ids`` from the highest key on, and return every id and key so far."""
-    columns = f"{dimension.id} {dict(ids.dtypes)[dimension.id]}, {dimension.key} bigint"
+def _register(star: Warehouse, dimension: Dimension, members: DataFrame) -> DataFrame:
+    """The ``members`` with their keys. New ones are registered from the highest key on."""
+    columns = f"{dimension.id} {dict(members.dtypes)[dimension.id]}, {dimension.key} bigint"
     register = BatchTable(star.spark, f"{star.root}/keys/{dimension.table}", columns)
     batches = register.batches()
-    issued = register.read(batches)
+    issued = register.read(batches).drop(BATCH)
     highest = issued.agg(F.max(dimension.key)).first()[0] or UNKNOWN_KEY
-    new = rank_all(ids.join(issued, dimension.id, "left_anti"), smallest_first(dimension.id))
-    numbered = new.withColumn(dimension.key, F.col("position") + highest + 1)
+    new = rank_all(members.join(issued, dimension.id, "left_anti"), smallest_first(dimension.id))
+    numbered = new.withColumn(dimension.key, F.col("position") + highest + 1).drop("position")
     register.write(max(batches, default=-1) + 1, numbered)
-    return register.read().drop(BATCH)
+    return issued.join(members, dimension.id).unionByName(numbered)
 
 
-def _facts(tables: Tables) -> dict[str, DataFrame]:
-    """Items and payments with what all the rows of their order say together."""
+def _facts(tables: Tables, dimensions: dict[Dimension, DataFrame]) -> dict[str, DataFrame]:
+    """Items and payments with their keys, and with what all the rows of their order say together.
+
+    Ids are exchanged for keys as early as possible, so that later shuffles move narrow rows. A
+    customer is looked up once per order, not once per fact.
+    """
+
+    def with_keys(rows: DataFrame, *wanted: Dimension) -> DataFrame:
+        for dimension in wanted:
+            keys = dimensions[dimension].select(dimension.id, dimension.key)
+            rows = rows.join(keys, dimension.id, "left").drop(dimension.id)
+        return rows
+
     outcome = F.when(F.bool_or(is_failed()), "failed").when(F.bool_or(is_delivered()), "delivered")
-    orders = materialize(
-        grouped(tables.orders, "order_id").agg(
-            F.min(PURCHASED_AT).cast("date").alias("purchase_date"),
-            outcome.alias("outcome"),
-            F.min("customer_id").alias("customer_id"),
-        )
+    summaries = grouped(tables.orders, "order_id").agg(
+        F.min(PURCHASED_AT).cast("date").alias("purchase_date"),
+        outcome.alias("outcome"),
+        F.min("customer_id").alias("customer_id"),
     )
+    orders = materialize(with_keys(summaries, CUSTOMER)).hint("merge")
+    items = tables.items.selectExpr("order_id", "product_id", "seller_id", "price AS amount")
     amounts = {
-        "item": tables.items.selectExpr("order_id", "product_id", "seller_id", "price AS amount"),
+        "item": with_keys(items, SELLER, PRODUCT),
         "payment": tables.payments.selectExpr("order_id", "payment_value AS amount"),
     }
     return {
-        fact: join_summary(rows, orders, "order_id", "left").fillna(OTHER_OUTCOME, ["outcome"])
+        fact: _completed(join_summary(rows, orders, "order_id", "left"))
         for fact, rows in amounts.items()
     }
 
 
-def _with_keys(facts: DataFrame, dimensions: dict[Dimension, DataFrame]) -> DataFrame:
-    """Exchange each id for its key. Facts without such a column get the unknown key."""
-    for dimension, members in dimensions.items():
-        key = F.lit(UNKNOWN_KEY).cast("bigint")
-        if dimension.id in facts.columns:
-            facts = facts.join(members.select(dimension.id, dimension.key), dimension.id, "left")
-            key = F.coalesce(dimension.key, key)
-        facts = facts.withColumn(dimension.key, key).drop(dimension.id)
-    return facts
+def _completed(facts: DataFrame) -> DataFrame:
+    """A fact table's columns. A key that is null or has no column becomes the unknown key."""
+    unknown = F.lit(UNKNOWN_KEY).cast("bigint")
+    keys = (
+        (F.coalesce(each.key, unknown) if each.key in facts.columns else unknown).alias(each.key)
+        for each in DIMENSIONS
+    )
+    rows = facts.select("order_id", "amount", "purchase_date", "outcome", *keys)
+    return rows.fillna(OTHER_OUTCOME, ["outcome"])

@@ -11,7 +11,7 @@ from orderlens import schema
 from orderlens.cli import main
 from orderlens.jobs.drift import column_drift
 from orderlens.jobs.erasure import CUT_OFF, erase_inactive
-from orderlens.jobs.star_schema import CUSTOMER, read_star_schema
+from orderlens.jobs.star_schema import CUSTOMER, publish_star_schema, read_star_schema
 from orderlens.sources.extracts import ExtractFolder
 from orderlens.sources.tables import open_store
 from orderlens.sources.warehouse import UnfinishedRewriteError, Warehouse
@@ -21,6 +21,8 @@ from tests.support import (
     assert_same_rows,
     interrupting,
     rows_of,
+    settings,
+    work_done,
     write_files,
     write_store,
 )
@@ -114,3 +116,21 @@ def test_a_stopped_erasure_is_completed_and_leaves_no_trace(spark, tmp_path, tab
         )
     files = [path for path in tmp_path.rglob("*.parquet") if path.is_file()]
     assert not any("secret" in str(pq.read_table(path).to_pylist()) for path in files)
+
+
+@pytest.mark.parametrize(
+    ("table", "row", "shuffles"),
+    [(schema.ITEMS, ("o", 1, "p", "s"), 6), (schema.PAYMENTS, ("o", 1, "card", 1, 5), 2)],
+)
+def test_facts_are_shuffled_only_by_keys_of_their_own(spark, tmp_path, table, row, shuffles):
+    size = 1000
+    shop = {
+        schema.CUSTOMERS: rows("c"),
+        schema.PRODUCTS: rows("p"),
+        schema.SELLERS: rows("s"),
+        schema.ORDERS: rows("o,c,delivered"),
+        table: [row] * size,
+    }
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        work = work_done(spark, lambda: publish_star_schema(spark, write_store(tmp_path, shop)))
+    assert len(work.rows) == size and work.shuffled < (shuffles + 0.5) * size
