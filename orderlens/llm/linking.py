@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.batches import as_lists, mix, pack, run_starts, unpack
@@ -131,7 +131,7 @@ def link_buckets(
 
     contested = _contested(followers, components)
     summaries = stage(summarize(contested.where("crowded").select("node").distinct()))
-    rivals = _rivals(contested.join(summaries, "node", "left"), resemble, least_overlap)
+    rivals = _rivals(_with_summaries(contested, summaries), resemble, least_overlap)
     links = stage(verify(rivals))
     release(followers, contested, summaries)
     return components if links.isEmpty() else connected_components(components.union(links))
@@ -169,14 +169,27 @@ def _contested(followers: DataFrame, components: DataFrame) -> DataFrame:
     return contested
 
 
+def _with_summaries(contested: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Each member with all the contested ``buckets`` of its node, and any summary that it has.
+
+    A near copy sits in a bucket for most of its bands, but looks up its summary only once.
+    """
+    return (
+        contested.repartition("node")
+        .groupBy("node", "component", "sketch")
+        .agg(F.expr("collect_list(struct(bucket, largest, members)) AS seats"))
+        .join(summaries, "node", "left")
+        .select("*", F.col("seats.bucket").alias("buckets"))
+        .select("*", F.inline("seats"))
+        .drop("seats")
+    )
+
+
 def _rivals(contested: DataFrame, resemble: OfPair, least_overlap: OfPair) -> DataFrame:
     """The pairs from different components of a bucket that may yet be similar.
 
     A pair that shares several buckets is listed in the first of them only.
     """
-    contested = contested.withColumn(
-        "buckets", F.collect_list("bucket").over(Window.partitionBy("node"))
-    )
     tiles = f"ceil(members / {_TILE_MEMBERS})"
     anyone = contested.withColumn("tile", F.expr(f"pmod(xxhash64(node), {tiles})"))
     outsider = contested.where("component != largest").withColumn(

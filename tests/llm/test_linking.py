@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.llm.linking import BITMAP_WORDS, link_buckets, shared_buckets, without_lone_buckets
 from orderlens.operators.skew import HOT_ROWS_SETTING
 from tests.llm.corpora import groups_of
-from tests.support import rows_of, settings
+from tests.support import rows_of, settings, work_done
 
 
 def test_no_link_is_lost_where_leaders_match_hardly_anyone(spark):
@@ -31,6 +31,22 @@ def test_no_link_is_lost_where_leaders_match_hardly_anyone(spark):
     assert [components.get(node, node) for node in range(700)] == expected
 
 
+def test_a_node_looks_up_its_summary_once_for_all_its_buckets(spark):
+    size, bands = 40, 50
+    nodes = spark.range(size).selectExpr("id AS node", f"sequence(1L, {bands}) AS buckets")
+    members = shared_buckets(nodes)
+
+    def summarize(listed):
+        bitmap = F.array_repeat(F.expr("shiftleft(1L, int(node))"), BITMAP_WORDS)
+        return listed.select("node", F.lit(BITMAP_WORDS).alias("size"), bitmap.alias("bitmap"))
+
+    def verify(pairs):
+        return pairs.where("a + b = 1")
+
+    work = work_done(spark, lambda: link_buckets(members, verify, summarize, F.greatest))
+    assert sorted(work.rows) == [(0, 0), (1, 0)] and work.joined < 3.5 * size * bands
+
+
 def test_lone_buckets_go_however_the_others_fall_into_batches_and_shards(spark):
     rng = random.Random(8)
     buckets = [[rng.randrange(-900, -1), 0 if node % 3 else node + 1] for node in range(600)]
