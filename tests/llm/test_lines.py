@@ -6,13 +6,15 @@ from functools import cache, partial
 from string import ascii_lowercase
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from orderlens.llm.line_arrays import jaccard
 from orderlens.llm.lines import remove_repeated_lines
-from tests.llm.corpora import corpus, groups_of, prose
+from orderlens.llm.queries import line_dedup
+from tests.llm.corpora import corpus, document_table, groups_of, prose
 from tests.support import Work, assert_same_rows, rows_of, work_done
 
 
@@ -136,3 +138,11 @@ def test_a_signature_does_not_depend_on_how_often_shingles_repeat(spark, remove)
     phrases = [prose(rng, 6) for _ in range(30)]
     rows = [(n, f"{phrase} " * 2 + "\n" + f"{phrase} " * 30) for n, phrase in enumerate(phrases)]
     assert [row.n_removed for row in remove(corpus(spark, rows)).collect()] == [1] * len(rows)
+
+
+def test_a_stores_lines_are_removed_without_python_in_tasks(spark, tmp_path):
+    line = prose(random.Random(10), 40)
+    rows = [(1, line), (2, f"{line}!\nown")]
+    pq.write_table(document_table(rows), tmp_path / "documents.parquet")
+    work = work_done(spark, lambda: line_dedup(spark, str(tmp_path)))
+    assert sorted(work.rows) == [(1, line, 1, 0), (2, "own", 2, 1)] and not work.ran_python
