@@ -10,9 +10,11 @@ from orderlens.llm.linking import BITMAP_WORDS
 _HASHES_PER_BIN = 8
 # With this many, about two in a billion are, and those lose only that bin's band.
 _AMPLE_HASHES_PER_BIN = 24
+# Long lines repeat their shingles more, so one in this many of the further ones competes as well.
+_SPARE_SHARE = 8
 # A minimum takes this many bits. Its lowest four also go into the line's sketch.
 _VALUE_BITS = 48
-_LINE = ["key", "check", "row", "number"]
+_LINE = ["key", "check"]
 
 
 def signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -21,52 +23,50 @@ def signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     A shingle's hash picks the one bin that it competes in, so it costs one lookup however many
     minima there are. Short lines go round again with other hashes to fill their bins; an earlier
     lap always wins (Dahlgaard et al., 2017). At first only a line's lowest values compete, which
-    gives the true minimum of each bin that they reach. A line left with an empty bin is signed
-    again from all its shingles, so a signature depends on nothing but their set. The lines already
-    lie by key, so no shingle is shuffled.
+    gives the true minimum of each bin that they reach. A band left with an empty bin is signed
+    again from all the line's shingles, so a signature depends on nothing but their set. The lines
+    already lie by key, so no shingle is shuffled.
     """
+    # Every line has a first place. Asking for it makes both signings read one and the same shuffle.
+    line = F.when(F.isnotnull("first"), F.col("line")).alias("line")
     distinct = (
-        lines.groupBy("key", "check")
+        lines.groupBy(*_LINE)
         .agg(F.min("place").alias("first"), F.first("line").alias("line"))
-        .select("key", "check", "line", "first.row", "first.number")
+        .select(*_LINE, line, "first.row", "first.number")
     )
-    signature = F.struct("row", "number", "buckets")
-    settled = (
-        _with_buckets(_lowest_draws(distinct, similarity), _LINE, similarity)
-        .where(F.col("filled") == similarity.bands)
-        .select("key", "check", signature.alias("settled"))
-    )
-    # A settled line gives up its text, and passes the second signing as a single row.
-    marked = distinct.join(settled.hint("merge"), ["key", "check"], "left").withColumn(
-        "line", F.when(F.isnull("settled"), F.col("line"))
-    )
-    return (
-        _with_buckets(_all_draws(marked, similarity), [*_LINE, "settled"], similarity)
-        .select(F.coalesce("settled", signature).alias("signature"))
-        .select("signature.*")
+    settled = _with_buckets(_lowest_draws(distinct, similarity), _LINE, similarity)
+    # A line with all its bands gives up its text, and passes the second signing as a single row.
+    marked = (
+        distinct.join(settled.withColumnRenamed("buckets", "settled").hint("merge"), _LINE, "left")
+        .withColumn("line", F.expr(f"if(filled = {similarity.bands}, NULL, line)"))
+        .drop("filled")
     )
+    wanted = _all_draws(marked, similarity).where("lap IS NULL OR settled[int(band)] IS NULL")
+    buckets = ", ".join(f"coalesce(settled[{n}], buckets[{n}])" for n in range(similarity.bands))
+    signed = _with_buckets(wanted, [*_LINE, "row", "number", "settled"], similarity)
+    return signed.selectExpr("row", "number", f"array({buckets}) AS buckets")
 
 
 def alike(pairs: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The pairs whose sets of shingles reach the threshold."""
-    runs = F.lit(f"(?s)(?=(.{{{similarity.shingle}}}))")
-    shingles = (F.regexp_extract_all(f"line_{side}", runs, 1).alias(side) for side in "ab")
-
-    def reaches_threshold(sets: Column) -> Column:
-        shared = F.size(F.array_intersect(sets["a"], sets["b"]))
-        either = F.size(F.array_union(sets["a"], sets["b"]))
-        return F.try_divide(shared, either) >= similarity.threshold
-
-    # As a lambda's argument the shingles are cut once, wherever the optimizer moves this test.
-    return pairs.where(F.exists(F.array(F.struct(*shingles)), reaches_threshold)).select("a", "b")
+    """The pairs whose sets of shingles, told apart by 64-bit digests, reach the threshold."""
+    sets = (_digests(f"line_{side}", similarity.shingle).alias(f"set_{side}") for side in "ab")
+    either = "size(array_union(set_a, set_b))"
+    sizes = "size(array_distinct(set_a)) + size(array_distinct(set_b))"
+    # A generator's columns are computed once, since no filter is moved in front of it.
+    return (
+        pairs.select("a", "b", F.inline(F.array(F.struct(*sets))))
+        .selectExpr("a", "b", f"inline(array(struct({either} AS either, {sizes} AS sizes)))")
+        .where(F.expr("(sizes - either) / either") >= similarity.threshold)
+        .select("a", "b")
+    )
 
 
 def bitmaps(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The number of each line's distinct shingles, and a bitmap of them."""
     words = ", ".join(f"bit_or(if(word = {word}, bits, 0))" for word in range(BITMAP_WORDS))
     return (
-        _shingle_rows(lines.repartition("node"), similarity.shingle)
-        .select("node", F.xxhash64("shingle").alias("hash"))
+        _digest_rows(_widened(lines.repartition("node"), similarity.shingle), similarity.shingle)
+        .selectExpr("node", "digest AS hash")
         .distinct()
         .groupBy("node", F.expr(f"pmod(shiftright(hash, 6), {BITMAP_WORDS}) AS word"))
         .agg(F.expr("bit_or(shiftleft(1L, int(hash & 63))) AS bits"), F.expr("count(*) AS size"))
@@ -75,47 +75,67 @@ def bitmaps(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     )
 
 
-def _shingle_rows(lines: DataFrame, shingle: int, at_least: int = 1) -> DataFrame:
-    """One row per ``shingle`` of each line, in as many ``lap``s as make ``at_least`` rows.
+def _digests(line: str, shingle: int) -> Column:
+    """The digests of all the shingles in the column ``line``, as an array."""
+    offsets = f"sequence(1, greatest(length(wide) - {4 * shingle - 1}, 1), 4)"
+    digests = f"transform({offsets}, at -> xxhash64(substring(wide, at, {4 * shingle})))"
+    # As a lambda's argument the line is encoded once, not once for each shingle.
+    return F.expr(f"transform(array(encode({line}, 'UTF-32')), wide -> {digests})[0]")
+
+
+def _widened(lines: DataFrame, shingle: int) -> DataFrame:
+    """Each line as ``wide`` characters, with its number of ``shingles``.
 
     In UTF-32 a run of characters is a fixed range of bytes, and costs the same anywhere in a line.
     """
-    return (
-        lines.withColumn("wide", F.encode("line", "UTF-32"))
-        .withColumn("shingles", F.greatest(F.length("line") - shingle + 1, F.lit(1)))
-        .withColumn("lap", F.expr(f"explode(sequence(0, {at_least - 1} DIV shingles))"))
-        .withColumn("offset", F.expr("explode(sequence(1, 4 * shingles, 4))"))
-        .withColumn("shingle", F.expr(f"substring(wide, offset, {4 * shingle})"))
-    )
+    shingles = F.expr(f"greatest(shiftright(length(wide), 2) - {shingle - 1}, 1)")
+    return lines.withColumn("wide", F.encode("line", "UTF-32")).withColumn("shingles", shingles)
+
+
+def _digest_rows(widened: DataFrame, shingle: int) -> DataFrame:
+    """One row with the ``digest`` of each shingle."""
+    offsets = widened.withColumn("offset", F.expr("explode(sequence(1, 4 * shingles, 4))"))
+    return offsets.withColumn("digest", F.expr(f"xxhash64(substring(wide, offset, {4 * shingle}))"))
 
 
 def _lowest_draws(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The draws below a bound that leaves at most as many of a long line as of a short one."""
-    draws = _HASHES_PER_BIN * similarity.bins
-    shingles = _shingle_rows(lines, similarity.shingle, draws)
-    drawn = _draw(shingles.withColumn("digest", F.xxhash64("shingle")))
-    return drawn.where(f"value * shingles < {draws << 32}")
+    """The draws up to a bound that, as a rule, leaves enough to fill a line's bins.
+
+    A shingle is cut and digested once, however many laps it runs.
+    """
+    least = _HASHES_PER_BIN * similarity.bins
+    draws = f"{least} + greatest(shingles - {least}, 0) DIV {_SPARE_SHARE}"
+    bounded = (
+        _widened(lines, similarity.shingle)
+        .withColumn("bound", F.expr(f"(shiftleft({draws}, 32) - 1) DIV shingles"))
+        .withColumn("laps", F.expr("sequence(0, shiftright(bound, 32))"))
+    )
+    laps = _digest_rows(bounded, similarity.shingle).withColumn("lap", F.explode("laps"))
+    return _draw(laps, similarity).where("value <= bound")
 
 
 def _all_draws(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The draws of every distinct shingle, in enough laps to fill all bins."""
-    draws, shingle = _AMPLE_HASHES_PER_BIN * similarity.bins, similarity.shingle
-    offsets = f"sequence(1, 4 * greatest(length(line) - {shingle - 1}, 1), 4)"
-    digests = f"transform({offsets}, at -> xxhash64(substring(wide, at, {4 * shingle})))"
-    # As a lambda's argument the line is encoded once, not once for each shingle.
-    distinct = f"transform(array(encode(line, 'UTF-32')), wide -> array_distinct({digests}))[0]"
-    return _draw(
-        lines.withColumn("digests", F.when(F.isnotnull("line"), F.expr(distinct)))
+    draws = _AMPLE_HASHES_PER_BIN * similarity.bins
+    distinct = F.array_distinct(_digests("line", similarity.shingle))
+    laps = (
+        lines.withColumn("digests", F.when(F.isnotnull("line"), distinct))
         .selectExpr("*", f"explode_outer(sequence(0, {draws - 1} DIV array_size(digests))) AS lap")
         .withColumn("digest", F.explode_outer("digests"))
     )
+    return _draw(laps, similarity)
 
 
-def _draw(shingles: DataFrame) -> DataFrame:
-    """Give each ``lap`` and ``digest`` a ``hash`` that picks its bin, and its ``value`` there."""
+def _draw(laps: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Give each ``lap`` and ``digest`` a bin, by ``band`` and ``slot``, and its ``value`` there."""
     # The partition id adds nothing, but keeps a filter from hashing each shingle a second time.
-    hashed = shingles.withColumn("hash", F.expr("xxhash64(lap, digest) + 0 * spark_partition_id()"))
-    return hashed.withColumn("value", F.expr("shiftleft(lap, 32) | shiftrightunsigned(hash, 32)"))
+    hashed = laps.withColumn("hash", F.expr("xxhash64(lap, digest) | (0 & spark_partition_id())"))
+    return hashed.selectExpr(
+        "*",
+        f"shiftright((hash & 65535) * {similarity.bands}, 16) AS band",
+        f"shiftright((shiftright(hash, 16) & 65535) * {similarity.rows}, 16) AS slot",
+        "shiftleft(lap, 32) | shiftrightunsigned(hash, 32) AS value",
+    )
 
 
 def _with_buckets(draws: DataFrame, line: list[str], similarity: LineSimilarity) -> DataFrame:
@@ -127,9 +147,7 @@ def _with_buckets(draws: DataFrame, line: list[str], similarity: LineSimilarity)
     bucket = " | ".join([f"shiftleft(xxhash64({', '.join(minima)}), {4 * rows})", *digits])
     buckets = ", ".join(f"max(if(band = {band}, bucket, NULL))" for band in range(bands))
     return (
-        draws.withColumn("band", F.expr(f"shiftright((hash & 65535) * {bands}, 16)"))
-        .withColumn("slot", F.expr(f"shiftright((shiftright(hash, 16) & 65535) * {rows}, 16)"))
-        .groupBy(*line, "band")
+        draws.groupBy("band", *line)
         .agg(F.expr(f"if(({' | '.join(minima)}) < {1 << _VALUE_BITS}, {bucket}, NULL) AS bucket"))
         .groupBy(*line)
         .agg(F.expr(f"array({buckets}) AS buckets"), F.count("bucket").alias("filled"))

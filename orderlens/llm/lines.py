@@ -8,10 +8,10 @@ distributed union-find keeps one line of each component. The steps that look at
 
 import math
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import line_arrays, line_expressions
@@ -20,17 +20,16 @@ from orderlens.llm.linking import (
     BITMAP_WORDS,
     both_sides,
     link_buckets,
-    shared_buckets,
+    plausible_members,
     without_lone_buckets,
 )
 from orderlens.llm.staging import Extras, stage, stage_numbered
 from orderlens.operators.joins import join_summary
+from orderlens.operators.skew import shuffle_partitions
 from orderlens.session import defaults
 from orderlens.sources.scratch import release
 
 _PADDING = " \t\r\f\v"
-# A task has a dozen groups per line; this lets them all stay in Spark's quicker hash table.
-_MANY_GROUPS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
 # Where one side of a join measures small, this spares the texts on the other side a sort.
 _HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 # A longer line would set nearly every bit of a bitmap.
@@ -61,7 +60,7 @@ def remove_repeated_lines(
     extras = Extras(docs, keep, beside=["doc_id", "text"])
     lines = F.split("text", "\n").alias("lines")
     stored = stage_numbered(docs.select("doc_id", lines, extras.packed))
-    with defaults(docs.sparkSession, {} if native else _HASH_JOINS):
+    with defaults(docs.sparkSession, _HASH_JOINS):
         staying = _staying_lines(stored, similarity, native)
     return extras.restore(_cut(stored.join(staying, "row", "left")), "text", "n_lines", "n_removed")
 
@@ -69,31 +68,40 @@ def remove_repeated_lines(
 def _staying_lines(stored: DataFrame, similarity: LineSimilarity, native: bool) -> DataFrame:
     """Each ``row`` that keeps any line but blank ones, with the numbers of those ``staying``."""
     steps = line_expressions if native else line_arrays
-    with defaults(stored.sparkSession, _MANY_GROUPS if native else {}):
+    with defaults(stored.sparkSession, _many_groups(stored.sparkSession) if native else {}):
         signatures = stage_numbered(steps.signatures(_compared_lines(stored), similarity), "node")
-    members = shared_buckets(signatures if native else without_lone_buckets(signatures))
-    sketched = _with_sketch(signatures, similarity)
-    wanted = stage(sketched.join(members.select("node").distinct(), "node"))
+    resemble = partial(_resemble, similarity=similarity)
+    nodes = signatures if native else without_lone_buckets(signatures)
+    members = plausible_members(nodes, _with_sketch(signatures, similarity), resemble)
     distinct = stage(signatures.drop("buckets"))
     release(signatures)
-    candidates = stage(_with_text(wanted, stored))
+    candidates = stage(_with_text(members, stored))
     short = candidates.where(F.length("line") <= _BITMAP_CHARACTERS)
     components = link_buckets(
-        members.join(candidates.select("node", "sketch"), "node"),
+        members.drop("row", "number"),
         verify=lambda pairs: steps.alike(both_sides(pairs, candidates), similarity),
         summarize=lambda nodes: steps.bitmaps(short.join(nodes, "node"), similarity),
         least_overlap=lambda a, b: (a + b) * similarity.threshold / (1 + similarity.threshold),
-        resemble=lambda a, b: _resemble(a, b, similarity),
+        resemble=resemble,
     )
     staying = stage(
         distinct.join(_later_lines(components.join(candidates, "node")), "node", "left_anti")
         .groupBy("row")
         .agg(F.collect_list("number").alias("staying"))
     )
-    release(distinct, members, wanted, candidates)
+    release(distinct, members, candidates)
     return staying
 
 
+def _many_groups(spark: SparkSession) -> dict[str, str]:
+    """A line has a dozen groups. More room and smaller tasks keep them in the fast hash table."""
+    partitions = 4 * shuffle_partitions(spark)
+    return {
+        "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+    }
+
+
 def _trimmed(line: Column) -> Column:
     """Trimming by a set of characters walks the whole line, so only padded lines go through it."""
     is_padded = reduce(or_, [line < "!", *map(line.endswith, _PADDING)])
@@ -153,7 +161,7 @@ def _resemble(a: Column, b: Column, similarity: LineSimilarity) -> Column:
 
 
 def _with_text(nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    wanted = nodes.groupBy("row").agg(F.expr("collect_list(struct(node, number, sketch)) AS nodes"))
+    wanted = nodes.groupBy("row").agg(F.expr("collect_set(struct(node, number)) AS nodes"))
     return (
         docs.join(wanted, "row")
         .select("doc_id", "row", "lines", F.inline("nodes"))

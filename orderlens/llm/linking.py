@@ -26,6 +26,7 @@ CROWDED_BUCKET = 16
 _TILE_MEMBERS = 256
 _ROUNDING = 1e-3
 _SHARD_NODES = 1 << 15
+_COMPANY = "sum(size) OVER (PARTITION BY node) AS company"
 
 Step = Callable[[DataFrame], DataFrame]
 OfPair = Callable[[Column, Column], Column]
@@ -87,16 +88,38 @@ def shared_buckets(nodes: DataFrame) -> DataFrame:
     A node's ``company`` is the size of all its buckets. It is largest for the original of many
     copies, which makes the best leader.
     """
+    entries = _shared_entries(nodes)
+    return stage(entries.selectExpr("coalesce(hot, key) AS bucket", "node", _COMPANY))
+
+
+def plausible_members(nodes: DataFrame, details: DataFrame, resemble: OfPair) -> DataFrame:
+    """Store the rows of :func:`shared_buckets` that can add a link, with their nodes' ``details``.
+
+    Buckets that hold the same nodes become one. A member whose ``sketch`` doesn't ``resemble`` any
+    other in its bucket would never be verified there, so it leaves. Buckets larger than a tile stay
+    whole, which bounds the comparisons of a member.
+    """
+    name = "coalesce(hot, bit_xor(xxhash64(node)) OVER (PARTITION BY key)) AS bucket"
+    merged = _shared_entries(nodes).selectExpr(name, "node", "size").selectExpr("*", _COMPANY)
+    seated = stage(merged.distinct().join(details, "node"))
+    is_small = F.col("size") <= _TILE_MEMBERS
+    a, b = (seated.where(is_small).alias(side) for side in "ab")
+    meet = F.expr("a.bucket = b.bucket AND a.node != b.node")
+    matched = a.join(b, meet & resemble(F.col("a.sketch"), F.col("b.sketch")), "left_semi")
+    members = stage(matched.union(seated.where(~is_small)).drop("size"))
+    release(seated)
+    return members
+
+
+def _shared_entries(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` of a shared bucket with its ``size``. The bucket is ``hot``, else ``key``."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket")).where("bucket IS NOT NULL")
     hot = F.when(F.col("bucket").isin(hot_keys(entries, "bucket")), F.col("bucket"))
-    return stage(
+    return (
         entries.withColumn("hot", hot)
         .selectExpr("node", "hot", "if(hot IS NULL, bucket, xxhash64(node)) AS key")
         .selectExpr("*", f"if(hot IS NULL, count(*) OVER (PARTITION BY key), {HOT_ROWS}) AS size")
         .where("size > 1")
-        .selectExpr(
-            "coalesce(hot, key) AS bucket", "node", "sum(size) OVER (PARTITION BY node) AS company"
-        )
     )
 
 

@@ -12,6 +12,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from orderlens.llm.line_arrays import jaccard
+from orderlens.llm.line_expressions import signatures
+from orderlens.llm.line_similarity import LineSimilarity
 from orderlens.llm.lines import remove_repeated_lines
 from orderlens.llm.queries import line_dedup
 from tests.llm.corpora import corpus, document_table, groups_of, prose
@@ -121,6 +123,27 @@ def test_a_large_group_of_near_copies_takes_linear_work(spark, remove, native):
     assert large.joined <= 2.1 * small.joined and large.ran_python != native
 
 
+def test_lines_that_meet_in_every_band_are_linked_once(spark):
+    rng = random.Random(11)
+    phrases = [f"{prose(rng, 12)} " for _ in range(100)]
+    docs = corpus(spark, [(n, f"{phrase * 2}\n{phrase * 3}") for n, phrase in enumerate(phrases)])
+    work = work_done(spark, lambda: remove_repeated_lines(docs).select("n_removed"))
+    assert work.rows == [(1,)] * len(phrases)
+    assert work.joined < 2 * len(phrases) * LineSimilarity().bands
+
+
+def test_bands_that_are_signed_again_complete_the_same_signature(spark):
+    rng = random.Random(12)
+    phrases = [f"{prose(rng, words)} " for words in (3, 10, 40, 300)]
+    rows = [(phrase * times, n, times) for n, phrase in enumerate(phrases) for times in (2, 3, 50)]
+    lines = spark.createDataFrame(rows, "line string, key long, check long").selectExpr(
+        "*", "struct(key AS row, check AS number) AS place"
+    )
+    signed = signatures(lines, LineSimilarity()).collect()
+    assert len(signed) == len(rows) and all(None not in line.buckets for line in signed)
+    assert len({(line.row, *line.buckets) for line in signed}) == len(phrases)
+
+
 @pytest.mark.parametrize("length", [20_000, 60_000])
 def test_near_copies_of_very_long_lines_are_found(spark, remove, length):
     rng, rows = random.Random(8), []

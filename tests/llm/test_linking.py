@@ -5,7 +5,13 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from orderlens.llm.linking import BITMAP_WORDS, link_buckets, shared_buckets, without_lone_buckets
+from orderlens.llm.linking import (
+    BITMAP_WORDS,
+    link_buckets,
+    plausible_members,
+    shared_buckets,
+    without_lone_buckets,
+)
 from orderlens.operators.skew import HOT_ROWS_SETTING
 from tests.llm.corpora import groups_of
 from tests.support import rows_of, settings, work_done
@@ -59,6 +65,15 @@ def test_lone_buckets_go_however_the_others_fall_into_batches_and_shards(spark):
     assert sorted(member_sets(left)) == sorted(expected) and (0, 599) in expected
 
 
+def test_equal_buckets_merge_and_only_small_ones_lose_their_strangers(spark):
+    small = [(0, [1, 2, 3], 7), (1, [1, 2], 7), (2, [1, 2, 4], 8), (3, [3, 4, 5], 8), (4, [3], 9)]
+    large = [(node, [6], node) for node in range(100, 400)]
+    nodes = spark.createDataFrame(small + large, "node long, buckets array<long>, sketch long")
+    members = plausible_members(nodes, nodes.drop("buckets"), lambda a, b: a == b)
+    left = member_sets(rows_of(members.select("node", F.array("bucket"))))
+    assert sorted(left) == [(0, 1), (2, 3), tuple(range(100, 400))]
+
+
 def member_sets(nodes) -> list[tuple]:
     members = defaultdict(list)
     for node, buckets in sorted(nodes):
