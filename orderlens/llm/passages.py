@@ -3,7 +3,8 @@
 A window of words can only be repeated if both its halves are. The first level fingerprints all
 short windows and finds the repeated ones. Each further level looks only at the windows of twice the
 length whose halves survived, until none are left or the length sought is reached; longer repeats
-consist of repeated windows of that length, so they need no level of their own.
+consist of repeated windows of that length, so they need no level of their own. A level hands the
+next one only the *stretches* of text that survived, so the rest isn't moved or hashed again.
 
 Documents are stored in *blocks* of a few megabytes, and a window is known by its block and the
 number of its first word there. Fingerprints are shuffled as one packed array per block and hash
@@ -34,8 +35,11 @@ WINDOW = 35
 # Shorter windows repeat by chance too often to rule anything out.
 SHORTEST_LEVEL = 8
 _BUCKET_WINDOWS = 1 << 20
+# The working arrays for this much text fit the processor's cache, and need no fresh memory pages.
+_PIECE_BYTES = 1 << 17
 _PRINTS = "bucket long, block long, prints binary, places binary"
-_REPEATS = "block long, places binary, windows long"
+_REPEATS = "block long, places binary"
+_STRETCHES = "block long, first_word long, n_words long, text string"
 
 
 def remove_repeated_passages(
@@ -59,20 +63,10 @@ def remove_repeated_passages(
         raise ValueError("A window has at least one word")
     extras = Extras(docs, keep, beside=["text"])
     blocks = _stage_in_blocks(docs.select("text", extras.packed), block_bytes)
-    windows = blocks.agg(F.sum("n_words")).first()[0] or 0
-    repeats, half = None, 0
-    for length in level_lengths(window):
-        buckets = max(math.ceil(windows / _BUCKET_WINDOWS), shuffle_partitions(docs.sparkSession))
-        level = _Level(length, half, buckets, is_last=length == window)
-        halves, repeats, half = repeats, stage(level.repeats(blocks, repeats)), length
-        if halves is not None:
-            release(halves)
-        windows = repeats.agg(F.sum("windows")).first()[0]
-        if not windows:
-            break
+    repeats = _repeated_windows(blocks, window)
 
     def cut(block: pa.Table, found: pa.Table) -> pa.Table:
-        return _cut(block.sort_by("first_word"), unpack(found["places"], np.int32)[0], window)
+        return _cut(_in_order(block), _places(found), window)
 
     counts = StructType.fromDDL("n_words long, n_removed long")
     schema = StructType([*blocks.select("text", EXTRAS).schema, *counts])
@@ -93,68 +87,108 @@ def _stage_in_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     def number(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_block = TaskContext.get().partitionId() << 32
         for block, part in enumerate(batches.in_slices(rows, "text", block_bytes), first_block):
-            offsets = Words.of(part["text"]).text_words
-            numbers = [np.full(len(part), block), offsets[:-1], np.diff(offsets)]
+            sizes = np.concatenate([np.diff(words.text_words) for _, words in _in_pieces(part)])
+            numbers = [np.full(len(part), block), running_total(sizes)[:-1], sizes]
             yield pa.record_batch([*part.columns, *numbers], names=schema.names)
 
     return stage(docs.mapInArrow(number, schema))
 
 
+def _in_pieces(texts: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Words]]:
+    for piece in batches.in_slices([texts], "text", _PIECE_BYTES):
+        yield piece, Words.of(piece["text"])
+
+
 def _by_block(blocks: DataFrame, repeats: DataFrame) -> PandasCogroupedOps:
     return blocks.groupBy("block").cogroup(repeats.groupBy("block"))
 
 
+def _repeated_windows(blocks: DataFrame, window: int) -> DataFrame:
+    """Store the ``places`` in each ``block`` where a repeated run of ``window`` words starts."""
+    texts, stored = blocks.select("block", "first_word", "n_words", "text"), []
+    for length in level_lengths(window):
+        words = texts.agg(F.sum("n_words")).first()[0] or 0
+        buckets = max(math.ceil(words / _BUCKET_WINDOWS), shuffle_partitions(blocks.sparkSession))
+        level = _Level(length, window, buckets)
+        repeats = stage(level.repeats(texts))
+        if level.is_last or repeats.isEmpty():
+            break
+        texts = stage(level.stretches(texts, repeats))
+        release(repeats, *stored)
+        stored = [texts]
+    release(*stored)
+    return repeats
+
+
 class _Level(NamedTuple):
-    """The search for repeated windows of one length, whose halves are ``half`` words long.
+    """The search for repeated windows of one ``length``, on the way to those of ``window`` words.
 
     A chance match before the last level only keeps a window in the running, so those levels make
     do with 32 bits beside the bucket's number. The last one has 64 from a second hash.
     """
 
     length: int
-    half: int
+    window: int
     buckets: int
-    is_last: bool
 
-    def repeats(self, blocks: DataFrame, halves: DataFrame | None) -> DataFrame:
+    @property
+    def is_last(self) -> bool:
+        """Whether this level's windows have the length sought."""
+        return self.length == self.window
+
+    def repeats(self, texts: DataFrame) -> DataFrame:
         """The ``places`` of the repeated windows in each ``block``, in any number of rows."""
-        texts = blocks.select("block", "first_word", "text")
-        if halves is None:
-            prints = texts.mapInArrow(self._print_all, _PRINTS)
-        else:
-            prints = _by_block(texts, halves).applyInArrow(
-                lambda block, found: self._print_extended(block, found), _PRINTS
-            )
+        prints = texts.mapInArrow(self._print_all, _PRINTS)
         return prints.groupBy("bucket").applyInArrow(lambda rows: self._match(rows), _REPEATS)
 
+    def stretches(self, texts: DataFrame, repeats: DataFrame) -> DataFrame:
+        """The runs of at least ``window`` words in which every window of this level is repeated."""
+        return _by_block(texts, repeats).applyInArrow(
+            lambda block, found: self._stretches(_in_order(block), _places(found)), _STRETCHES
+        )
+
+    def _stretches(self, block: pa.Table, places: np.ndarray) -> pa.Table:
+        runs = np.flatnonzero(batches.run_starts(places - np.arange(len(places))))
+        sizes = np.diff(runs, append=len(places)) + self.length - 1
+        firsts, sizes = places[runs[sizes >= self.window]], sizes[sizes >= self.window]
+        _, words, starts = _holders(block, firsts)
+        spans = zip(words.starts[starts], words.ends[starts + sizes - 1])
+        texts = [words.data[start:end].tobytes() for start, end in spans]
+        return pa.table(
+            {
+                "block": np.full(len(firsts), block["block"][0].as_py()),
+                "first_word": firsts,
+                "n_words": sizes,
+                "text": pa.array(texts, block["text"].type),
+            }
+        )
+
     def _print_all(self, rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             for part in batches.in_runs(batch, batch["block"].to_numpy()):
-                words = Words.of(part["text"])
-                yield from self._print(part, words, np.arange(len(words.starts))).to_batches()
-
-    def _print_extended(self, block: pa.Table, halves: pa.Table) -> pa.Table:
-        block = block.sort_by("first_word")
-        words = Words.of(block["text"])
-        step = self.length - self.half
-        repeated = np.zeros(len(words.starts), bool)
-        repeated[unpack(halves["places"], np.int32)[0]] = True
-        return self._print(block, words, np.flatnonzero(repeated[:-step] & repeated[step:]))
-
-    def _print(self, docs: pa.Table | pa.RecordBatch, words: Words, starts: np.ndarray) -> pa.Table:
-        """Fingerprint the windows at ``starts`` that lie in one text, and deal them to buckets."""
-        text = np.repeat(np.arange(len(docs)), np.diff(words.text_words))
-        starts = starts[starts + self.length <= words.text_words[1:][text[starts]]]
+                yield from self._print(part).to_batches()
+
+    def _windows(self, texts: pa.RecordBatch, words: Words) -> tuple[np.ndarray, ...]:
+        """The key, fingerprint and place of each window that lies in one text."""
+        counts = np.maximum(np.diff(words.text_words) - self.length + 1, 0)
+        within = np.arange(counts.sum()) - np.repeat(running_total(counts)[:-1], counts)
+        starts = np.repeat(words.text_words[:-1], counts) + within
+        places = np.repeat(texts["first_word"].to_numpy(), counts) + within
         hashes = words.hashes()
         keys = batches.window_hashes(hashes, self.length)[starts]
-        order = np.argsort(keys)
-        keys, starts = keys[order], starts[order]
         if self.is_last:
             prints = batches.window_hashes(batches.mix(~hashes), self.length)[starts]
         else:
             prints = keys.astype(np.uint32)
-        shifts = docs["first_word"].to_numpy() - words.text_words[:-1]
-        places = (starts + shifts[text[starts]]).astype(np.int32)
+        return keys, prints, places.astype(np.int32)
+
+    def _print(self, docs: pa.RecordBatch) -> pa.Table:
+        """Fingerprint the windows of a block's texts, and deal them to buckets."""
+        pieces = (self._windows(*piece) for piece in _in_pieces(docs))
+        keys, prints, places = map(np.concatenate, zip(*pieces))
+        # Equal keys that this leaves apart are each sent, and meet in their bucket.
+        order = _order_by_high_bits(keys)
+        keys, prints, places = keys[order], prints[order], places[order]
 
         first = batches.run_starts(keys) | batches.run_starts(prints)
         alone = first & np.roll(first, -1)
@@ -178,32 +212,70 @@ class _Level(NamedTuple):
         places, offsets = unpack(bucket["places"], np.int32)
         if bucket["bucket"][0].as_py() >= 0:
             prints, _ = unpack(bucket["prints"], np.uint64 if self.is_last else np.uint32)
-            order = np.argsort(prints)
+            order = np.argsort(prints) if self.is_last else _order_by_high_bits(prints)
             first = batches.run_starts(prints[order])
             repeated = np.sort(order[~(first & np.roll(first, -1))])
             places, offsets = places[repeated], np.searchsorted(repeated, offsets)
-        found = {"block": bucket["block"], "places": pack(places, offsets)}
-        return pa.table(found | {"windows": np.diff(offsets)}).filter(np.diff(offsets) > 0)
+        found = pa.table({"block": bucket["block"], "places": pack(places, offsets)})
+        return found.filter(np.diff(offsets) > 0)
+
+
+def _order_by_high_bits(values: np.ndarray) -> np.ndarray:
+    """The order of unsigned values by their highest 32 bits.
+
+    Sorting numbers that carry their own index is several times faster than ``argsort``.
+    """
+    indexed = np.empty((len(values), 2), "<u4")
+    indexed[:, 0] = np.arange(len(values), dtype=np.uint32)
+    np.right_shift(values, 8 * values.itemsize - 32, out=indexed[:, 1])
+    order = indexed.view("<u8").ravel()
+    order.sort()
+    order &= 0xFFFFFFFF
+    return order.view("<i8")
+
+
+def _in_order(block: pa.Table) -> pa.Table:
+    """A text without words has the ``first_word`` of the next one, and stands before it."""
+    return block.sort_by([("first_word", "ascending"), ("n_words", "ascending")])
+
+
+def _places(repeats: pa.Table) -> np.ndarray:
+    """A block's places in order, each once."""
+    places = np.sort(unpack(repeats["places"], np.int32)[0])
+    return places[batches.run_starts(places)].astype(np.int64)
+
+
+def _holders(block: pa.Table, places: np.ndarray) -> tuple[np.ndarray, Words, np.ndarray]:
+    """Which texts hold any of the ordered ``places``, their words, and the places among those."""
+    first_words = block["first_word"].to_numpy()
+    counts = np.diff(np.searchsorted(places, first_words), append=len(places))
+    holds = counts > 0
+    words = Words.of(block["text"].filter(holds))
+    shifts = words.text_words[:-1] - first_words[holds]
+    return holds, words, places + np.repeat(shifts, counts[holds])
 
 
-def _cut(block: pa.Table, starts: np.ndarray, window: int) -> pa.Table:
-    """A block's documents without the words of the windows at ``starts``."""
-    words = Words.of(block["text"])
+def _cut(block: pa.Table, places: np.ndarray, window: int) -> pa.Table:
+    """A block's documents without the words of the windows at ``places``."""
+    holds, words, starts = _holders(block, places)
     removed = _covered(len(words.starts), starts, starts + window)
     # A removed word takes the space after it along, unless a kept word or another text follows.
-    goes_on = np.append(removed, False)
+    goes_on = np.append(removed, False) & np.append(False, removed)
     goes_on[words.text_words] = False
-    ends = np.where(goes_on[1:], np.roll(words.starts, -1), words.ends)
-    kept = ~_covered(len(words.data), words.starts[removed], ends[removed])
+    passages = words.starts[removed & ~goes_on[:-1]], words.ends[removed & ~goes_on[1:]]
+    in_turn = np.diff(np.stack(passages, axis=1).ravel(), prepend=0, append=len(words.data))
+    kept = np.repeat(np.arange(len(in_turn)) % 2 == 0, in_turn)
     kept[words.text_bytes[1:] - 1] = False
-    sizes = np.add.reduceat(kept, words.text_bytes[:-1], dtype=np.int64)
+    sizes = np.add.reduceat(kept, words.text_bytes[:-1], dtype=np.int32)
     texts = pack(words.data[kept], running_total(sizes)).cast(block["text"].type)
+    n_removed = np.zeros(len(block), np.int64)
+    n_removed[holds] = np.diff(running_total(removed)[words.text_words])
     return pa.table(
         {
-            "text": pc.if_else(pc.is_valid(block["text"]), texts, None),
+            "text": pc.replace_with_mask(block["text"].combine_chunks(), holds, texts),
             EXTRAS: block[EXTRAS],
             "n_words": block["n_words"],
-            "n_removed": np.diff(running_total(removed)[words.text_words]),
+            "n_removed": n_removed,
         }
     )
 

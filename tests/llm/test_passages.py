@@ -9,7 +9,7 @@ import pytest
 from orderlens.llm import queries
 from orderlens.llm.passages import level_lengths, remove_repeated_passages
 from tests.llm.corpora import corpus, defined_rows, prose, words_of
-from tests.support import assert_same_rows, rows_of, settings
+from tests.support import assert_same_rows, rows_of, settings, work_done
 
 
 def test_levels_double_up_to_the_window():
@@ -48,3 +48,21 @@ def test_only_whole_windows_within_a_text_go_and_spacing_stays(spark):
     found = remove_repeated_passages(corpus(spark, enumerate(texts), parts=1), window=3)
     expected = ["x\n\n\ny", "", "A b c", "p q", "r", "p q r", "", None]
     assert_same_rows(rows_of(found.select("doc_id", "text")), enumerate(expected))
+
+
+def test_later_levels_move_only_the_text_that_may_be_repeated(spark):
+    texts = [" ".join(f"w{n}.{at}" for at in range(40)) for n in range(1000)]
+    docs = corpus(spark, enumerate([*texts, texts[0]]))
+    work = work_done(spark, lambda: remove_repeated_passages(docs).select("doc_id", "n_removed"))
+    assert sorted(row for row in work.rows if row[1]) == [(0, 40), (len(texts), 40)]
+    assert work.shuffled < 2.5 * len(texts)
+
+
+def test_stretches_that_overlap_are_judged_each_on_its_own(spark):
+    words = [f"wörd{n}" for n in range(150)]
+    spans = [(0, 150), (0, 40), (35, 69), (64, 110), (100, 134), (0, 0)]
+    texts = [" ".join(words[start:stop]) for start, stop in spans]
+    found = remove_repeated_passages(corpus(spark, enumerate([None, *texts]), parts=1))
+    left = [*words[40:64], *words[110:]]
+    expected = [[], left, [], words[35:69], [], words[100:134], []]
+    assert [(row.text or "").split() for row in found.orderBy("doc_id").collect()] == expected
