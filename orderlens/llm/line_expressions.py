@@ -12,8 +12,6 @@ _HASHES_PER_BIN = 8
 _AMPLE_HASHES_PER_BIN = 24
 # Long lines repeat their shingles more, so one in this many of the further ones competes as well.
 _SPARE_SHARE = 8
-# A minimum takes this many bits. Its lowest four also go into the line's sketch.
-_VALUE_BITS = 48
 _LINE = ["key", "check"]
 
 
@@ -48,22 +46,31 @@ def signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 
 def alike(pairs: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The pairs whose sets of shingles, told apart by 64-bit digests, reach the threshold."""
-    sets = (_digests(f"line_{side}", similarity.shingle).alias(f"set_{side}") for side in "ab")
-    either = "size(array_union(set_a, set_b))"
-    sizes = "size(array_distinct(set_a)) + size(array_distinct(set_b))"
+    """The pairs whose sets of shingles, told apart by 64-bit digests, reach the threshold.
+
+    A union keeps its elements in order, so a zero between the two lines' digests counts the first
+    set on the way. The second is counted only if the first is a large enough part of the union.
+    """
+    in_order = "octet_length(line_a) <= octet_length(line_b)"
+    sets = (
+        _digests(f"if({in_order}, line_a, line_b)", similarity.shingle).alias("shorter"),
+        _digests(f"if({in_order}, line_b, line_a)", similarity.shingle).alias("longer"),
+    )
+    union = F.expr("array_union(concat(shorter, array(0L)), longer)")
+    own, either = F.expr("array_position(united, 0L) - 1"), F.size("united") - 1
+    shared = own + F.size(F.array_distinct("longer")) - either
     # A generator's columns are computed once, since no filter is moved in front of it.
     return (
         pairs.select("a", "b", F.inline(F.array(F.struct(*sets))))
-        .selectExpr("a", "b", f"inline(array(struct({either} AS either, {sizes} AS sizes)))")
-        .where(F.expr("(sizes - either) / either") >= similarity.threshold)
+        .select("a", "b", "longer", F.explode(F.array(union)).alias("united"))
+        .where((own / either >= similarity.threshold) & (shared / either >= similarity.threshold))
         .select("a", "b")
     )
 
 
 def bitmaps(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The number of each line's distinct shingles, and a bitmap of them."""
-    words = ", ".join(f"bit_or(if(word = {word}, bits, 0))" for word in range(BITMAP_WORDS))
+    words = (f"coalesce(bit_or(bits) FILTER (WHERE word = {n}), 0)" for n in range(BITMAP_WORDS))
     return (
         _digest_rows(_widened(lines.repartition("node"), similarity.shingle), similarity.shingle)
         .selectExpr("node", "digest AS hash")
@@ -71,7 +78,7 @@ def bitmaps(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         .groupBy("node", F.expr(f"pmod(shiftright(hash, 6), {BITMAP_WORDS}) AS word"))
         .agg(F.expr("bit_or(shiftleft(1L, int(hash & 63))) AS bits"), F.expr("count(*) AS size"))
         .groupBy("node")
-        .agg(F.expr("sum(size) AS size"), F.expr(f"array({words}) AS bitmap"))
+        .agg(F.expr("sum(size) AS size"), F.array(*map(F.expr, words)).alias("bitmap"))
     )
 
 
@@ -141,14 +148,15 @@ def _draw(laps: DataFrame, similarity: LineSimilarity) -> DataFrame:
 def _with_buckets(draws: DataFrame, line: list[str], similarity: LineSimilarity) -> DataFrame:
     """Each line's ``buckets``, null for a band with an empty bin, and how many are ``filled``."""
     bands, rows = similarity.bands, similarity.rows
-    # In any slot but its own, a value is raised above all real ones.
-    minima = [f"min(shiftleft(slot ^ {slot}, {_VALUE_BITS}) | value)" for slot in range(rows)]
+    # A filter spares a draw the minima of the other slots; a condition would rewrite them all.
+    minima = [f"min(value) FILTER (WHERE slot = {slot})" for slot in range(rows)]
+    # The lowest four bits of each minimum also go into the line's sketch.
     digits = [f"shiftleft({least} & 15, {4 * slot})" for slot, least in enumerate(minima)]
     bucket = " | ".join([f"shiftleft(xxhash64({', '.join(minima)}), {4 * rows})", *digits])
-    buckets = ", ".join(f"max(if(band = {band}, bucket, NULL))" for band in range(bands))
+    buckets = ", ".join(f"max(bucket) FILTER (WHERE band = {band})" for band in range(bands))
     return (
         draws.groupBy("band", *line)
-        .agg(F.expr(f"if(({' | '.join(minima)}) < {1 << _VALUE_BITS}, {bucket}, NULL) AS bucket"))
+        .agg(F.expr(f"{bucket} AS bucket"))
         .groupBy(*line)
         .agg(F.expr(f"array({buckets}) AS buckets"), F.count("bucket").alias("filled"))
     )

@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from orderlens.llm import line_expressions
 from orderlens.llm.line_arrays import jaccard
 from orderlens.llm.line_expressions import signatures
 from orderlens.llm.line_similarity import LineSimilarity
@@ -54,6 +55,20 @@ def test_the_jaccard_index_of_a_batch_is_exact(pairs, length):
     assert list(jaccard(*map(pa.array, zip(*pairs)), length)) == expected
 
 
+def test_built_in_functions_verify_exactly_the_alike_pairs(spark):
+    line = prose(random.Random(13), 30)
+    lines = [line[start:stop] for start in (0, 3, 11) for stop in (12, 14, 83, 84, 104, 120)]
+    lines += [line[:60] * 2, line[:60] * 9, "ha " * 200, "é\U0001f600" * 4, "é\U0001f600" * 9]
+    # This step gets its lines already trimmed and in lower case, and never a blank one.
+    lines = [text.strip().lower() for text in lines if text.strip()]
+    pairs = [(a, b, one, other) for a, one in enumerate(lines) for b, other in enumerate(lines)]
+    given_pairs = spark.createDataFrame(pairs, "a long, b long, line_a string, line_b string")
+    assert_same_rows(
+        rows_of(line_expressions.alike(given_pairs, LineSimilarity())),
+        [(a, b) for a, b, one, other in pairs if alike(one, other)],
+    )
+
+
 def test_the_first_line_of_each_component_stays(spark, remove):
     rng, lines = random.Random(5), []
     for _ in range(40):
