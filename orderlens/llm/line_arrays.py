@@ -21,6 +21,7 @@ from orderlens.llm.batches import (
 )
 from orderlens.llm.line_similarity import LineSimilarity
 from orderlens.llm.linking import BITMAP_WORDS
+from orderlens.llm.staging import stage_numbered
 
 # Short lines are hashed many times over, so their slices are smaller than those of whole texts.
 _SLICE_BYTES = 1 << 19
@@ -29,17 +30,18 @@ _LAPS = 4
 
 
 def signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each distinct line's first ``row`` and ``number``, and the ``buckets`` of its bands.
+    """Store each distinct line as a ``node``: its first ``row`` and ``number``, and ``buckets``.
 
     Lines are hashed where they are read, so equal ones are folded without shuffling any text.
     """
     sign = partial(_buckets, similarity=similarity)
-    return (
+    distinct = (
         map_column(lines, "line", sign, "buckets array<long>", _SLICE_BYTES)
         .groupBy("key", "check")
         .agg(F.min("place").alias("first"), F.first("buckets").alias("buckets"))
         .select("first.row", "first.number", "buckets")
     )
+    return stage_numbered(distinct, "node")
 
 
 def alike(pairs: DataFrame, similarity: LineSimilarity) -> DataFrame:

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.line_similarity import LineSimilarity
 from orderlens.llm.linking import BITMAP_WORDS
+from orderlens.llm.staging import stage, stage_numbered
+from orderlens.sources.scratch import owning
 
 # With this many hashes per bin, about 2% of the lines are left with an empty bin.
 _HASHES_PER_BIN = 8
@@ -13,10 +15,11 @@ _AMPLE_HASHES_PER_BIN = 24
 # Long lines repeat their shingles more, so one in this many of the further ones competes as well.
 _SPARE_SHARE = 8
 _LINE = ["key", "check"]
+_NODE = ["node", "row", "number"]
 
 
 def signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each distinct line's first ``row`` and ``number``, and the ``buckets`` of its bands.
+    """Store each distinct line as a ``node``: its first ``row`` and ``number``, and ``buckets``.
 
     A shingle's hash picks the one bin that it competes in, so it costs one lookup however many
     minima there are. Short lines go round again with other hashes to fill their bins; an earlier
@@ -25,7 +28,7 @@ def signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     again from all the line's shingles, so a signature depends on nothing but their set. The lines
     already lie by key, so no shingle is shuffled.
     """
-    # Every line has a first place. Asking for it makes both signings read one and the same shuffle.
+    # Every line has a first place. Asking for it makes both sides of the join read one shuffle.
     line = F.when(F.isnotnull("first"), F.col("line")).alias("line")
     distinct = (
         lines.groupBy(*_LINE)
@@ -33,16 +36,18 @@ def signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         .select(*_LINE, line, "first.row", "first.number")
     )
     settled = _with_buckets(_lowest_draws(distinct, similarity), _LINE, similarity)
-    # A line with all its bands gives up its text, and passes the second signing as a single row.
+    # Plain columns spare Parquet the nesting levels of an array's elements.
+    bands = {f"band_{n}": F.col("buckets")[n] for n in range(similarity.bands)}
+    # A line with all its bands gives up its text, and takes no part in the second signing.
     marked = (
-        distinct.join(settled.withColumnRenamed("buckets", "settled").hint("merge"), _LINE, "left")
-        .withColumn("line", F.expr(f"if(filled = {similarity.bands}, NULL, line)"))
-        .drop("filled")
+        distinct.join(settled.hint("merge"), _LINE, "left")
+        .withColumns({"line": F.expr(f"if(filled = {similarity.bands}, NULL, line)"), **bands})
+        .select("row", "number", "line", *bands)
     )
-    wanted = _all_draws(marked, similarity).where("lap IS NULL OR settled[int(band)] IS NULL")
-    buckets = ", ".join(f"coalesce(settled[{n}], buckets[{n}])" for n in range(similarity.bands))
-    signed = _with_buckets(wanted, [*_LINE, "row", "number", "settled"], similarity)
-    return signed.selectExpr("row", "number", f"array({buckets}) AS buckets")
+    first = stage_numbered(marked, "node")
+    nodes = first.select(*_NODE, "line", F.array(*bands).alias("buckets"))
+    second = stage(_signed_again(nodes.where("line IS NOT NULL"), similarity))
+    return owning(nodes.where("line IS NULL").drop("line").unionByName(second), first, second)
 
 
 def alike(pairs: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -70,18 +75,33 @@ def alike(pairs: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 def bitmaps(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The number of each line's distinct shingles, and a bitmap of them."""
-    words = (f"coalesce(bit_or(bits) FILTER (WHERE word = {n}), 0)" for n in range(BITMAP_WORDS))
+    distinct = F.array_distinct(_digests("line", similarity.shingle))
+    words = "array(map_from_entries(collect_list(struct(word, bits))))"
+    in_order = f"transform(sequence(0L, {BITMAP_WORDS - 1}), at -> coalesce(words[at], 0L))"
     return (
-        _digest_rows(_widened(lines.repartition("node"), similarity.shingle), similarity.shingle)
-        .selectExpr("node", "digest AS hash")
-        .distinct()
-        .groupBy("node", F.expr(f"pmod(shiftright(hash, 6), {BITMAP_WORDS}) AS word"))
+        lines.repartition("node")
+        .select("node", F.explode(F.array(distinct)).alias("digests"))
+        .select("node", F.explode("digests").alias("hash"))
+        .groupBy(F.expr(f"pmod(shiftright(hash, 6), {BITMAP_WORDS}) AS word"), "node")
         .agg(F.expr("bit_or(shiftleft(1L, int(hash & 63))) AS bits"), F.expr("count(*) AS size"))
         .groupBy("node")
-        .agg(F.expr("sum(size) AS size"), F.array(*map(F.expr, words)).alias("bitmap"))
+        .agg(
+            F.expr("sum(size) AS size"),
+            # As a lambda's argument the map is built once, not once for each word.
+            F.expr(f"transform({words}, words -> {in_order})[0] AS bitmap"),
+        )
     )
 
 
+def _signed_again(nodes: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The nodes with their missing ``buckets`` filled in from all the shingles of their lines."""
+    spread = nodes.withColumnRenamed("buckets", "settled").repartition("node")
+    wanted = _all_draws(spread, similarity).where("settled[int(band)] IS NULL")
+    buckets = ", ".join(f"coalesce(settled[{n}], buckets[{n}])" for n in range(similarity.bands))
+    signed = _with_buckets(wanted, [*_NODE, "settled"], similarity)
+    return signed.selectExpr(*_NODE, f"array({buckets}) AS buckets")
+
+
 def _digests(line: str, shingle: int) -> Column:
     """The digests of all the shingles in the column ``line``, as an array."""
     offsets = f"sequence(1, greatest(length(wide) - {4 * shingle - 1}, 1), 4)"
@@ -124,9 +144,9 @@ def _lowest_draws(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 def _all_draws(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The draws of every distinct shingle, in enough laps to fill all bins."""
     draws = _AMPLE_HASHES_PER_BIN * similarity.bins
-    distinct = F.array_distinct(_digests("line", similarity.shingle))
+    # Before an inner explode Spark would test for emptiness, and digest the line again to do so.
     laps = (
-        lines.withColumn("digests", F.when(F.isnotnull("line"), distinct))
+        lines.withColumn("digests", F.array_distinct(_digests("line", similarity.shingle)))
         .selectExpr("*", f"explode_outer(sequence(0, {draws - 1} DIV array_size(digests))) AS lap")
         .withColumn("digest", F.explode_outer("digests"))
     )

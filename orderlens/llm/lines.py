@@ -66,15 +66,13 @@ def remove_repeated_lines(
 
 
 def _staying_lines(stored: DataFrame, similarity: LineSimilarity, native: bool) -> DataFrame:
-    """Each ``row`` that keeps any line but blank ones, with the numbers of those ``staying``."""
+    """Each ``row`` in which any line occurs first, with the numbers of those ``staying``."""
     steps = line_expressions if native else line_arrays
     with defaults(stored.sparkSession, _many_groups(stored.sparkSession) if native else {}):
-        signatures = stage_numbered(steps.signatures(_compared_lines(stored), similarity), "node")
+        signatures = steps.signatures(_compared_lines(stored), similarity)
     resemble = partial(_resemble, similarity=similarity)
     nodes = signatures if native else without_lone_buckets(signatures)
     members = plausible_members(nodes, _with_sketch(signatures, similarity), resemble)
-    distinct = stage(signatures.drop("buckets"))
-    release(signatures)
     candidates = stage(_with_text(members, stored))
     short = candidates.where(F.length("line") <= _BITMAP_CHARACTERS)
     components = link_buckets(
@@ -84,12 +82,15 @@ def _staying_lines(stored: DataFrame, similarity: LineSimilarity, native: bool)
         least_overlap=lambda a, b: (a + b) * similarity.threshold / (1 + similarity.threshold),
         resemble=resemble,
     )
+    later = _later_lines(components.join(candidates, "node"))
+    numbers = signatures.select("row", "number").unionByName(later, allowMissingColumns=True)
+    # A row's lines lie scattered, so there is nothing to gather before the shuffle.
     staying = stage(
-        distinct.join(_later_lines(components.join(candidates, "node")), "node", "left_anti")
+        numbers.repartition("row")
         .groupBy("row")
-        .agg(F.collect_list("number").alias("staying"))
+        .agg(F.expr("array_except(collect_list(number), collect_list(later)) AS staying"))
     )
-    release(distinct, members, candidates)
+    release(signatures, members, candidates)
     return staying
 
 
@@ -171,9 +172,10 @@ def _with_text(nodes: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _later_lines(linked: DataFrame) -> DataFrame:
-    """The nodes that aren't the first of their component."""
+    """The ``row`` and, as ``later``, the number of each line but the first of a component."""
     firsts = linked.groupBy("component").agg(F.min_by("node", _place()).alias("first"))
-    return join_summary(linked, firsts, "component").where("node != first").select("node")
+    later = join_summary(linked, firsts, "component").where("node != first")
+    return later.selectExpr("row", "number AS later")
 
 
 def _cut(docs: DataFrame) -> DataFrame:

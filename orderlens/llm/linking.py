@@ -231,7 +231,9 @@ def _rivals(contested: DataFrame, resemble: OfPair, least_overlap: OfPair) -> Da
 
 def _bitmaps_allow(least_overlap: OfPair) -> Column:
     """Each bit in which two bitmaps differ stands for an element that only one of the sets has."""
-    differing = " + ".join(f"bit_count(a.bitmap[{i}] ^ b.bitmap[{i}])" for i in range(BITMAP_WORDS))
+    # A repeated expression is computed once, but a bare column would be fetched for every word.
+    a, b = (f"coalesce({side}.bitmap, array())" for side in "ab")
+    differing = " + ".join(f"bit_count(get({a}, {i}) ^ get({b}, {i}))" for i in range(BITMAP_WORDS))
     needed = least_overlap(F.col("a.size"), F.col("b.size")) - _ROUNDING
     by_size = F.least("a.size", "b.size") >= needed
     by_bits = F.expr(f"(a.size + b.size - ({differing})) / 2") >= needed

@@ -13,7 +13,7 @@ from orderlens.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_written: WeakKeyDictionary[DataFrame, list[str]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,14 +48,21 @@ def materialize(rows: DataFrame, **options: str) -> DataFrame:
     path = scratch_path(spark, "rows")
     rows.write.options(**options).parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
-    _written[table] = path
+    _written[table] = [path]
     return table
 
 
+def owning(view: DataFrame, *tables: DataFrame) -> DataFrame:
+    """Let ``view`` stand for the scratch ``tables`` that it reads: releasing it frees them."""
+    _written[view] = [path for table in tables for path in _written.pop(table)]
+    return view
+
+
 def release(*tables: DataFrame) -> None:
     """Free the space of tables that :func:`materialize` returned and nothing will read again."""
     for table in tables:
-        filesystem.remove_own_folder(table.sparkSession, _written.pop(table))
+        for path in _written.pop(table):
+            filesystem.remove_own_folder(table.sparkSession, path)
 
 
 @contextmanager

@@ -159,6 +159,31 @@ def test_bands_that_are_signed_again_complete_the_same_signature(spark):
     assert len({(line.row, *line.buckets) for line in signed}) == len(phrases)
 
 
+def test_a_line_without_company_is_joined_only_to_its_signature(spark):
+    rng = random.Random(14)
+    # Random letters, made up so that only the last document repeats a line.
+    lines = ["".join(rng.choices(ascii_lowercase, k=80)) for _ in range(600)]
+    rows = [(n, "\n".join(lines[n::6])) for n in range(6)]
+    docs = corpus(spark, [*rows, (6, f"{lines[0]}!")])
+    work = work_done(spark, lambda: remove_repeated_lines(docs).select("n_lines", "n_removed"))
+    assert sorted(work.rows) == [(1, 1), *[(100, 0)] * 6]
+    assert work.joined < 1.1 * len(lines)
+
+
+def test_bitmaps_differ_in_no_more_bits_than_lines_do_in_shingles(spark):
+    line = prose(random.Random(15), 200)
+    lines = [line, line[:700], line[:60] * 2, line[:60] * 9, "on", "é\U0001f600" * 4]
+    lines = [text.strip().lower() for text in lines]
+    nodes = spark.createDataFrame(enumerate(lines), "node long, line string")
+    found = sorted(line_expressions.bitmaps(nodes, LineSimilarity()).collect())
+    assert [row.size for row in found] == [len(shingles(text)) for text in lines]
+    bits = [sum(word % 2**64 << 64 * n for n, word in enumerate(row.bitmap)) for row in found]
+    for one, own in zip(lines, bits):
+        assert 0.8 * len(shingles(one)) <= own.bit_count() <= len(shingles(one))
+        for other, theirs in zip(lines, bits):
+            assert (own ^ theirs).bit_count() <= len(shingles(one) ^ shingles(other))
+
+
 @pytest.mark.parametrize("length", [20_000, 60_000])
 def test_near_copies_of_very_long_lines_are_found(spark, remove, length):
     rng, rows = random.Random(8), []

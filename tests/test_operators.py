@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -14,7 +15,13 @@ from orderlens.operators.joins import join_summary, join_weighted, left_join
 from orderlens.operators.quantiles import LOWER_MIDDLE, nearest_rank, values_at_ranks
 from orderlens.operators.ranking import largest_first, rank_all
 from orderlens.operators.skew import HOT_ROWS_SETTING, hot_keys
-from orderlens.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
+from orderlens.sources.scratch import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    owning,
+    release,
+    shared_folder,
+)
 from tests.support import assert_same_rows, plan_of, rows_of, settings
 
 
@@ -126,6 +133,13 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert files and all(urlparse(file).path.startswith(folder) for file in files)
 
 
+def test_releasing_a_view_frees_the_tables_that_it_owns_and_no_other(spark):
+    first, second, other = tables = [materialize(spark.range(3)) for _ in range(3)]
+    folders = [Path(urlparse(table.inputFiles()[0]).path).parent for table in tables]
+    release(owning(first.union(second).union(other), first, second))
+    assert [folder.exists() for folder in folders] == [False, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(conf={SHARED_FOLDER_SETTING: "hdfs:/shared"}, sparkContext=context)
