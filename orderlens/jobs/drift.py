extract_drift_check: read only the value counts a step needs

Symptom: The drift check read twelve times as many rows as its input holds.
Evidence: On 0.11 GB it read 32.1 million rows, 2.7 million of them input. Its 5.9 million stored value counts were scanned in full four times: for totals, for texts, and twice to sort numbers and times.
Fix: Store the counts of numbers and times apart from the rest, and without the texts themselves. Each distance reads only its own part and yields the totals on the way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 892 -> 785 s, shuffle 2.21 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 4.65 -> 2.31 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3089 -> 2863 s, shuffle 12.73 -> 12.73 GB, spill 0.30 -> 0.28 GB, read 26.83 -> 13.12 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 878 -> 873 s, shuffle 2.22 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 2.29 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens import schema
+from orderlens.functions.numbers import total
 from orderlens.functions.parsing import named, parse
 from orderlens.operators.columns import nan_to_null
-from orderlens.operators.windows import RunningSum, cut_into_slices, over_slices
+from orderlens.operators.windows import GroupSum, RunningSum, cut_into_slices, over_slices
 from orderlens.sources.archive import restored_export
 from orderlens.sources.csv_records import as_rows, header_types
 from orderlens.sources.extracts import ExtractFolder
@@ -37,24 +38,31 @@ def column_drift(extracts: ExtractFolder, tables: Tables) -> DataFrame:
         extract = texts.select(*map(_typed, texts.columns, types.values()))
         cells += [_cells(rows, side, len(columns)) for rows, side in zip((stored, extract), _SIDES)]
         columns += [(number, table, name) for number, name in enumerate(types, len(columns))]
+    # Once counted, a text isn't needed again. Each kind of distance reads only its own counts.
     counts = materialize(
         reduce(DataFrame.union, cells)
         .groupBy("number", "text", "units", "real")
         .agg(*(F.count_if(F.col("side") == side).alias(side) for side in _SIDES))
+        .withColumn("is_ordered", F.expr(_IS_ORDERED))
+        .withColumn("is_null", F.expr("text IS NULL AND NOT is_ordered"))
+        .drop("text"),
+        split_by="is_ordered",
     )
-    is_value = f"text IS NOT NULL OR {_IS_ORDERED}"
-    totals = materialize(
-        counts.groupBy("number").agg(
-            *(F.expr(f"sum({side}) AS {side}_rows") for side in _SIDES),
-            *(F.expr(f"sum(if({is_value}, 0, {side})) AS {side}_nulls") for side in _SIDES),
-        )
+    gaps = _running_gaps(counts.where("is_ordered")).unionByName(
+        _text_gaps(counts.where("NOT is_ordered")), allowMissingColumns=True
+    )
+    totals = {f"{side}_rows": f"sum({side})" for side in _SIDES}
+    totals |= {f"{side}_nulls": f"sum({side}) FILTER (WHERE is_null)" for side in _SIDES}
+    found = gaps.groupBy("number").agg(
+        *(F.expr(f"{value} AS {name}") for name, value in totals.items()),
+        F.expr("coalesce(max(running_gap), sum(text_gap) / 2) AS distance"),
     )
     return (
         extracts.spark.createDataFrame(columns, "number int, table_name string, column_name string")
-        .join(totals, "number", "left")
-        .fillna(0)
-        .join(_distances(counts, totals), "number", "left")
-        .orderBy("number")
+        .join(found, "number", "left")
+        .fillna(0, list(totals))
+        .coalesce(1)
+        .sortWithinPartitions("number")
         .drop("number")
     )
 
@@ -99,16 +107,40 @@ def _comparable(value: Column, data_type: str) -> Column:
     )
 
 
-def _distances(counts: DataFrame, totals: DataFrame) -> DataFrame:
-    """Running counts are taken over sorted slices, so no column has to fit in one task."""
-    shares = (f"try_divide({side}, {side}_rows - {side}_nulls)" for side in _SIDES)
-    gap = F.abs(F.expr(" - ".join(shares)))
-    sliced = cut_into_slices(counts.where(_IS_ORDERED).drop("text"), ["number", "units", "real"])
-    sums = {f"{side}_so_far": RunningSum(side) for side in _SIDES}
-    running = over_slices(sliced, ["number"], sums).select("number", *sums).toDF("number", *_SIDES)
+def _running_gaps(counts: DataFrame) -> DataFrame:
+    """Per column, its counts of numbers or times and the largest ``running_gap`` of their shares.
+
+    Running counts are taken over sorted slices, so no column has to fit in one task.
+    """
+    order = ["number", "units", "real"]
+    sliced = cut_into_slices(counts.select(*order, *_SIDES), order)
+    so_far = {f"{side}_so_far": RunningSum(side) for side in _SIDES}
+    sizes = {f"{side}_size": GroupSum(side) for side in _SIDES}
+    return (
+        over_slices(sliced, ["number"], so_far | sizes)
+        .groupBy("number")
+        .agg(*map(total, _SIDES), F.max(_gap(*so_far)).alias("running_gap"))
+    )
+
+
+def _text_gaps(counts: DataFrame) -> DataFrame:
+    """The counts of texts, with the ``text_gap`` between their shares, and the counts of nulls.
+
+    Texts with the same two counts have the same gap, so they are added up to one row. What is read
+    a second time, once each side's size is known, is then small.
+    """
+    merged = materialize(
+        counts.groupBy("number", "is_null", *_SIDES)
+        .agg(F.expr("count(*) AS alike"))
+        .selectExpr("number", "is_null", *(f"{side} * alike AS {side}" for side in _SIDES))
+    )
+    sizes = merged.groupBy("number").agg(
+        *(F.expr(f"sum({side}) FILTER (WHERE NOT is_null) AS {side}_size") for side in _SIDES)
+    )
+    gap = F.when(~F.col("is_null"), _gap(*_SIDES))
+    return merged.join(sizes, "number", "left").select(*merged.columns, gap.alias("text_gap"))
 
-    def per_column(rows: DataFrame, distance: Column) -> DataFrame:
-        return rows.join(totals, "number").groupBy("number").agg(distance.alias("distance"))
 
-    texts = counts.where("text IS NOT NULL")
-    return per_column(running, F.max(gap)).union(per_column(texts, F.sum(gap) / 2))
+def _gap(stored: str, extract: str) -> Column:
+    """How far two counts differ as shares of their sides' values; null if a side has none."""
+    return F.abs(F.try_divide(stored, "stored_size") - F.try_divide(extract, "extract_size"))

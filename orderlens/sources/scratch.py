@@ -9,9 +9,12 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens.session import defaults
 from orderlens.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# A task sorts its rows by partition only once it has this many files open, which no boolean needs.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
 _written: WeakKeyDictionary[DataFrame, list[str]] = WeakKeyDictionary()
 
@@ -38,15 +41,22 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{folder}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, **options: str) -> DataFrame:
+def materialize(rows: DataFrame, *, split_by: str | None = None, **options: str) -> DataFrame:
     """Compute ``rows`` once and return them as a scratch table, written with Parquet ``options``.
 
     This cuts lineage like a reliable checkpoint, but the result is compressed, can be pruned by
     column, and shows its true size to the planner when it chooses join strategies.
+
+    ``split_by`` names a boolean column to partition the table by, so that a filter on it opens only
+    its own part. That column then comes last.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.options(**options).parquet(path)
+    if split_by:
+        with defaults(spark, _UNSORTED_WRITE):
+            rows.write.options(**options).parquet(path, partitionBy=split_by)
+    else:
+        rows.write.options(**options).parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
     _written[table] = [path]
     return table

@@ -152,6 +152,7 @@ class Work(NamedTuple):
     shuffled: int
     ran_python: bool
     shuffled_bytes: int
+    scanned: int
 
 
 _MEASUREMENT = "tests.measurement"
@@ -176,12 +177,13 @@ def work_done(spark: SparkSession, compute: Callable[[], DataFrame]) -> Work:
         result = _run(compute())
     finally:
         spark.sparkContext.setLocalProperty(_MEASUREMENT, None)
-    _, joined, shuffled, ran_python, shuffled_bytes = zip(result, *_written.pop(measurement))
-    return Work(result.rows, sum(joined), sum(shuffled), any(ran_python), sum(shuffled_bytes))
+    _, joined, shuffled, ran_python, sizes, scanned = zip(result, *_written.pop(measurement))
+    return Work(result.rows, sum(joined), sum(shuffled), any(ran_python), sum(sizes), sum(scanned))
 
 
 def _run(frame: DataFrame) -> Work:
     rows, joined, shuffled, ran_python, shuffled_bytes = rows_of(frame), 0, 0, False, 0
+    scanned = 0
     nodes = [frame._jdf.queryExecution().executedPlan()]
     while nodes:
         node = nodes.pop()
@@ -195,10 +197,12 @@ def _run(frame: DataFrame) -> Work:
         elif name == "Exchange":
             shuffled += node.longMetric("shuffleRecordsWritten").value()
             shuffled_bytes += node.longMetric("dataSize").value()
+        elif name.startswith("Scan parquet"):
+            scanned += node.longMetric("numOutputRows").value()
         ran_python |= any(word in name for word in ("Python", "Pandas", "Arrow"))
         children = node.children()
         nodes += map(children.apply, range(children.size()))
-    return Work(rows, joined, shuffled, ran_python, shuffled_bytes)
+    return Work(rows, joined, shuffled, ran_python, shuffled_bytes, scanned)
 
 
 def _typed(value: object, kind: str) -> object:

@@ -54,6 +54,37 @@ def test_drift_of_numbers_times_and_text(spark, tmp_path):
     assert drift[schema.GEOLOCATION, "geolocation_lng"] == (2, 1, 0, 0, 0.0)
 
 
+def payment_drift(spark, folder: Path, stored: list, export: str):
+    files = write_files(folder / "in", {f"{schema.PAYMENTS}-1.csv": export})
+    store = write_store(folder / "store", {schema.PAYMENTS: stored})
+    return column_drift(ExtractFolder(spark, files, [schema.PAYMENTS]), open_store(spark, store))
+
+
+def test_drift_reads_the_counts_of_texts_once(spark, tmp_path):
+    size = 500
+    stored = [(f"o{n}", 1, "card", 1, n % 2) for n in range(size)]
+    work = work_done(spark, lambda: payment_drift(spark, tmp_path, stored, "order_id\no1\n"))
+    assert work.rows[0] == (schema.PAYMENTS, "order_id", size, 1, 0, 0, pytest.approx(1 - 1 / size))
+    assert 2 * size <= work.scanned < 2.5 * size
+
+
+def test_drift_tells_nulls_from_values_that_are_as_frequent(spark, tmp_path):
+    stored = payments("a,1; a,1; b,2; b,2; -,-; -,-")
+    export = "order_id,payment_value,payment_type\na,1,card\nb,2\nc,2\nd,2\n,\n"
+    assert [row[1:] for row in rows_of(payment_drift(spark, tmp_path, stored, export))] == [
+        ("order_id", 6, 5, 2, 1, 0.5),
+        ("payment_sequential", 6, 5, 6, 5, None),
+        ("payment_type", 6, 5, 6, 4, None),
+        ("payment_installments", 6, 5, 6, 5, None),
+        ("payment_value", 6, 5, 2, 1, 0.25),
+    ]
+
+
+def test_drift_without_any_rows(spark, tmp_path):
+    found = rows_of(payment_drift(spark, tmp_path, [], "order_id\n"))
+    assert [row[2:] for row in found] == [(0, 0, 0, 0, None)] * 5
+
+
 def test_keys_last_and_are_never_given_out_twice(spark, tmp_path):
     output = str(tmp_path / "star")
 
