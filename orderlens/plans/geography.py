failure_by_shipping_distance: shuffle items twice, not four times

Symptom: The query shuffled about four times the size of its input.
Evidence: On 0.07 GB it wrote 271 MB of shuffle and read 272. Item-level rows made up 186 MB: they moved to be grouped, then by order, by customer and by seller.
Fix: Attach the customer's place to orders first, so that items move only by order and by seller. Spark can split a hot key in every join, and hashes a side that it measures as small instead of sorting the items. No broadcast is forced.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 339 -> 212 s, shuffle 2.39 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 231 -> 72 MB; at 6 GB of input CPU 1047 -> 594 s, shuffle 16.85 -> 10.45 GB, spill 0.00 -> 0.00 GB, read 2.54 -> 2.54 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 906 -> 236 MB; with hot keys, at 1 GB of input CPU 309 -> 234 s, shuffle 2.37 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 231 -> 72 MB.

@@ -10,6 +10,8 @@ from orderlens.operators.joins import join_summary, join_weighted
 from orderlens.operators.quantiles import LOWER_MIDDLE, SIZE, UPPER_MIDDLE, values_at_ranks
 from orderlens.plans import facts
 from orderlens.plans.failures import with_rate
+from orderlens.session import RECOMMENDED_SETTINGS, defaults
+from orderlens.sources.scratch import materialize
 from orderlens.sources.tables import Tables, open_store
 
 PREFIX = "zip_code_prefix"
@@ -81,38 +83,34 @@ def failure_by_shipping_distance(
     ``band_km`` is the lower end of a band, or -1 where either place is unknown.
     """
     tables = open_store(spark, store)
-    orders = (
-        known(facts.with_outcome_flags(tables.orders), "order_id")
-        .groupBy("order_id", "customer_id")
-        .agg(F.expr("count(*) AS order_rows"), *map(total, facts.OUTCOMES))
+    centres = prefix_centres(tables)
+    # How often each item of an order counts: once per row of that order, its customer and seller.
+    weights = ["item_rows", *facts.OUTCOMES]
+
+    def placed(rows: DataFrame, parties: DataFrame, role: str) -> DataFrame:
+        key, place = f"{role}_id", [f"{role}_lat", f"{role}_lng"]
+        return join_weighted(rows, located(parties, centres, role), key, place, weights, "left")
+
+    orders = known(facts.with_outcome_flags(tables.orders), "order_id").selectExpr(
+        "order_id", "customer_id", "1L AS item_rows", *facts.OUTCOMES
     )
-    parcels = (
-        known(tables.items, "order_id")
-        .groupBy("order_id", "seller_id")
-        .agg(
-            F.expr("count(*) AS units"),
-            F.expr("count(freight_value) AS charged_units"),
-            total("freight_value"),
-        )
+    # Orders meet their customers first, so items move only twice: by order and by seller.
+    destinations = (
+        placed(orders, tables.customers, "customer")
+        .groupBy("order_id", "customer_lat", "customer_lng")
+        .agg(*map(total, weights))
     )
-    measures = {
-        "item_rows": "order_rows * units",
-        "charged_rows": "order_rows * charged_units",
-        "freight": "order_rows * freight_value",
-        "is_failed": "is_failed * units",
-        "is_delivered": "is_delivered * units",
+    items = known(tables.items, "order_id").select("order_id", "seller_id", "freight_value")
+    shipments = placed(join_summary(items, destinations, "order_id"), tables.sellers, "seller")
+    charges = {
+        "charged_rows": F.expr("if(freight_value IS NULL, 0, item_rows)"),
+        "freight": F.expr("item_rows * freight_value"),
     }
-    shipments = orders.join(parcels, "order_id").selectExpr(
-        "customer_id", "seller_id", *(f"{value} AS {name}" for name, value in measures.items())
-    )
-    centres = prefix_centres(tables)
-    for role, parties in (("customer", tables.customers), ("seller", tables.sellers)):
-        place = [f"{role}_lat", f"{role}_lng"]
-        shipments = join_weighted(
-            shipments, located(parties, centres, role), f"{role}_id", place, list(measures), "left"
-        )
     distance = distance_km("customer_lat", "customer_lng", "seller_lat", "seller_lng")
     band = F.coalesce(F.floor(distance / band_width_km) * band_width_km, F.lit(-1))
-    bands = sum_by(shipments.withColumn("band_km", band), ["band_km"], list(measures))
+    banded = shipments.withColumns({"band_km": band, **charges})
+    # These settings let Spark hash a side that it measures as small, instead of sorting the items.
+    with defaults(spark, RECOMMENDED_SETTINGS):
+        bands = materialize(sum_by(banded, ["band_km"], [*weights, *charges]))
     freight = money_mean("freight", "charged_rows").alias("avg_freight")
     return with_rate(bands.select("band_km", "item_rows", freight, *facts.OUTCOMES))

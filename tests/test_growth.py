@@ -28,6 +28,7 @@ AGGREGATES = [
     "customer_rfm_scores",
     "customer_profile_table",
     "product_failure_rates",
+    "failure_by_shipping_distance",
     "product_recommendations",
 ]
 

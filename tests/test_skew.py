@@ -36,6 +36,7 @@ def lopsided(tmp_path_factory) -> str:
         "item_facts",
         "sales_by_state",
         "category_failure_rates",
+        "failure_by_shipping_distance",
         "stream_customer_lifetime_value",
         "stream_purchase_sessions",
     ],
