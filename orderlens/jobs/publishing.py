publish_kpis: join totals where they are made

Symptom: Publishing the reports shuffled about three times the size of its input.
Evidence: On 0.07 GB it wrote and read 197 MB of shuffle. 57 MB of that moved totals per order and per customer a second time, only so that a hot key could be split.
Fix: Sample three join key columns first. Where no key is hot and a partition's totals are small enough to hash, join them in place. Any other join keeps its former plan, and no broadcast is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 376 -> 306 s, shuffle 1.99 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.75 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 218 -> 107 MB; at 6 GB of input CPU 967 -> 722 s, shuffle 12.30 -> 8.85 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 4.47 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 319 -> 201 MB; with hot keys, at 1 GB of input CPU 332 -> 299 s, shuffle 1.96 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.73 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 218 -> 107 MB.

@@ -27,10 +27,15 @@ class Kpis:
     category_rates: DataFrame
 
     @classmethod
-    def compute(cls, spark: SparkSession, tables: Tables) -> "Kpis":
-        """Run the payment joins and the item joins side by side, and store their totals."""
+    def compute(cls, spark: SparkSession, tables: Tables, *, probe_keys: bool = False) -> "Kpis":
+        """Run the payment joins and the item joins side by side, and store their totals.
+
+        ``probe_keys`` trades scans of key columns for shuffles. That pays for Parquet, not for CSV.
+        """
         plans = (customers.state_kpis, failures.category_rates)
-        states, categories = concurrently(spark, lambda plan: materialize(plan(tables)), plans)
+        states, categories = concurrently(
+            spark, lambda plan: materialize(plan(tables, probe_keys=probe_keys)), plans
+        )
         return cls(
             state_sales=states.select(STATE, "payment_value"),
             state_values=states.where("customer_count > 0").drop("payment_value"),
@@ -67,7 +72,7 @@ def write_reports(kpis: Kpis, output: Warehouse, wanted: Reports = PUBLISHED_REP
 def publish_reports(spark: SparkSession, store: str, output: str) -> DataFrame:
     """Publish the four reports from a store's tables as they are, and return their bars."""
     Warehouse(spark, store).require(*KPI_TABLES)
-    kpis = Kpis.compute(spark, open_store(spark, store))
+    kpis = Kpis.compute(spark, open_store(spark, store), probe_keys=True)
     return write_reports(kpis, Warehouse(spark, output)).select(
         "report", "series", "category", "position", "value", "reference_value"
     )

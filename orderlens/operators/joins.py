@@ -6,7 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.grouping import known
-from orderlens.operators.skew import SALT, forget_partitioning, hot_keys, keys_to_salt, salted
+from orderlens.operators.skew import (
+    SALT,
+    forget_partitioning,
+    hot_keys,
+    keys_to_salt,
+    salted,
+    shuffle_partitions,
+)
+
+# A hash join can't spill, so a task is asked to hash no more than this much of a stored key column.
+HASHED_KEY_BYTES = 16 << 20
 
 
 def left_join(
@@ -59,14 +69,36 @@ def join_stream(stream: DataFrame, table: DataFrame, key: str, history: DataFram
     return stream.join(table, [key, *salts]).drop(*salts)
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def can_join_in_place(rows: DataFrame, source: DataFrame, key: str) -> bool:
+    """Whether an aggregate of ``source`` by ``key`` is best joined to ``rows`` where it is made.
+
+    It must be too large to broadcast yet small enough to hash by partition, and no key of ``rows``
+    may be hot. Finding that out scans their key column, so both should be stored tables.
+    """
+    spark = rows.sparkSession
+    size = source.select(key)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    too_large = size > HASHED_KEY_BYTES * shuffle_partitions(spark)
+    if too_large or size <= spark._jconf.autoBroadcastJoinThreshold():
+        return False
+    # Null keys meet in one task too. Unlike them, their hash counts as a key.
+    return not keys_to_salt(rows.select(F.hash(key).alias(key)), key)
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, key: str, how: str = "inner", *, in_place: bool = False
+) -> DataFrame:
     """Join detail rows to an aggregate by ``key``, in a way that lets Spark split a hot key.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An
     aggregate is already partitioned by its key, so it would be joined in place and a hot key's
     detail rows would all meet in one task. Hiding that partitioning avoids this, at the price of
     moving the aggregate once more when it is too large to broadcast.
+
+    Where :func:`can_join_in_place` allows it, ``in_place`` saves that move. Each task then hashes
+    its share of the aggregate, and the detail rows pass through without being sorted.
     """
+    if in_place:
+        return rows.join(summary.hint("shuffle_hash"), key, how)
     return rows.join(forget_partitioning(summary, key), key, how)
 
 
@@ -83,12 +115,19 @@ def join_weighted(
     columns: Sequence[str],
     measures: Sequence[str],
     how: str = "inner",
+    *,
+    in_place: bool = False,
 ) -> DataFrame:
     """Attach ``columns`` of ``table``, giving the same sums of ``measures`` as a plain join.
 
     Rows of ``table`` that agree on the key and those columns are counted instead of joined one by
     one, and the measures are multiplied by the count. Repeats therefore cost no extra rows.
+
+    ``rows`` that are an aggregate by ``key`` can stay ``in_place``, as in :func:`join_summary`. A
+    row of ``table`` then has one match at most, so it isn't worth a shuffle to count them.
     """
+    if in_place:
+        return rows.hint("shuffle_hash").join(table.select(key, *columns), key, how)
     counted = known(table, key).groupBy(key, *columns).agg(F.expr("count(*) AS _matches"))
     scaled = {name: F.expr(f"{name} * coalesce(_matches, 1)") for name in measures}
     return join_summary(rows, counted, key, how).withColumns(scaled).drop("_matches")

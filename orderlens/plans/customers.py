@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.numbers import money_mean, total
 from orderlens.operators.columns import as_double, relabel, scale_by_max
 from orderlens.operators.grouping import known, sum_by
-from orderlens.operators.joins import join_weighted
+from orderlens.operators.joins import can_join_in_place, join_weighted
 from orderlens.operators.ranking import (
     TOP_ROWS,
     largest_first,
@@ -57,17 +57,21 @@ def state_values(tables: Tables) -> DataFrame:
     )
 
 
-def state_kpis(tables: Tables) -> DataFrame:
+def state_kpis(tables: Tables, *, probe_keys: bool = False) -> DataFrame:
     """Each state's sales beside its :func:`state_values`, from a single pass over the joins.
 
-    Records without a person count in sales only, so ``customer_count`` can be 0.
+    Records without a person count in sales only, so ``customer_count`` can be 0. With stored
+    tables, ``probe_keys`` looks for hot join keys first, and shuffles less where there are none.
     """
-    paid = facts.with_payment_totals(facts.delivered_orders(tables), tables)
-    records = facts.per_record(paid, measures=["payment_value"])
+    orders, measures = facts.delivered_orders(tables), ["payment_value"]
+    by_order = probe_keys and can_join_in_place(tables.orders, tables.payments, "order_id")
+    by_record = probe_keys and can_join_in_place(tables.customers, tables.orders, "customer_id")
+    paid = facts.with_payment_totals(orders, tables, in_place=by_order)
+    records = facts.per_record(paid, measures=measures, in_place=by_record)
     placed = known(tables.customers, STATE)
     of_people = f"sum(payment_value) FILTER (WHERE {PERSON} IS NOT NULL)"
     return (
-        join_weighted(records, placed, "customer_id", [STATE, PERSON], ["payment_value"])
+        join_weighted(records, placed, "customer_id", [STATE, PERSON], measures, in_place=by_record)
         .groupBy(STATE, PERSON)
         .agg(total("payment_value"))
         .groupBy(STATE)

@@ -31,10 +31,10 @@ def delivered_orders(tables: Tables) -> DataFrame:
     return tables.orders.where(is_delivered())
 
 
-def with_payment_totals(orders: DataFrame, tables: Tables) -> DataFrame:
+def with_payment_totals(orders: DataFrame, tables: Tables, *, in_place: bool = False) -> DataFrame:
     """Add ``payment_value``, the sum of each order's payments; null for an unpaid order."""
     totals = sum_by(tables.payments, ["order_id"], ["payment_value"])
-    return join_summary(orders, totals, "order_id", "left")
+    return join_summary(orders, totals, "order_id", "left", in_place=in_place)
 
 
 def with_customers(
@@ -46,16 +46,21 @@ def with_customers(
 
 
 def per_record(
-    orders: DataFrame, by: Sequence[str] = (), measures: Sequence[str] = ()
+    orders: DataFrame,
+    by: Sequence[str] = (),
+    measures: Sequence[str] = (),
+    *,
+    in_place: bool = False,
 ) -> DataFrame:
     """Orders reduced to one row per ``customer_id`` and ``by``, with their ``measures`` summed.
 
     One id may stand for any number of people. Reducing first gives each of them a few sums instead
-    of a copy of every order.
+    of a copy of every order. Unless left ``in_place``, the sums move again for the next join, so
+    that it can split a hot id.
     """
     rows, keys = known(orders, "customer_id"), ["customer_id", *by]
     summed = rows.groupBy(keys).agg(*map(total, measures)) if measures else rows[keys].distinct()
-    return forget_partitioning(summed, "customer_id")
+    return summed if in_place else forget_partitioning(summed, "customer_id")
 
 
 def customer_sales(tables: Tables, *customer_columns: str, **periods: Column) -> DataFrame:
@@ -91,13 +96,19 @@ def order_outcomes(orders: DataFrame, failed: Sequence[str] = FAILED_STATUSES) -
 
 
 def per_product(
-    orders: DataFrame, items: DataFrame, by: Sequence[str] = (), measures: Sequence[str] = OUTCOMES
+    orders: DataFrame,
+    items: DataFrame,
+    by: Sequence[str] = (),
+    measures: Sequence[str] = OUTCOMES,
+    *,
+    in_place: bool = False,
 ) -> DataFrame:
     """Count the measures of aggregated ``orders`` once per item, and sum by product and ``by``.
 
     A best-selling product shrinks to one row per task before anything is shuffled by product.
     """
-    return sum_by(join_summary(items, orders, "order_id"), ["product_id", *by], measures)
+    counted = join_summary(items, orders, "order_id", in_place=in_place)
+    return sum_by(counted, ["product_id", *by], measures)
 
 
 def product_categories(tables: Tables) -> DataFrame:

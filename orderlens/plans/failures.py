@@ -13,7 +13,7 @@ from orderlens.functions.outcomes import FAILED_STATUSES, failure_rate
 from orderlens.functions.times import day_number
 from orderlens.operators.columns import above_mean
 from orderlens.operators.grouping import grouped, sum_by
-from orderlens.operators.joins import join_summary
+from orderlens.operators.joins import can_join_in_place, join_summary
 from orderlens.operators.ranking import TOP_ROWS, largest_first, rank_all, rank_summary, top_k
 from orderlens.plans import facts
 from orderlens.schema import CATEGORY, ORDERS, PURCHASED_AT, STATE
@@ -29,9 +29,16 @@ def with_rate(counts: DataFrame) -> DataFrame:
     return counts.withColumn(RATE, failure_rate())
 
 
-def category_rates(tables: Tables, failed: Sequence[str] = FAILED_STATUSES) -> DataFrame:
-    """Outcome counts and rate per English category. Items without one drop out."""
-    products = facts.per_product(facts.order_outcomes(tables.orders, failed), tables.items)
+def category_rates(
+    tables: Tables, failed: Sequence[str] = FAILED_STATUSES, *, probe_keys: bool = False
+) -> DataFrame:
+    """Outcome counts and rate per English category. Items without one drop out.
+
+    With stored tables, ``probe_keys`` looks for hot orders first, and shuffles less without them.
+    """
+    in_place = probe_keys and can_join_in_place(tables.items, tables.orders, "order_id")
+    orders = facts.order_outcomes(tables.orders, failed)
+    products = facts.per_product(orders, tables.items, in_place=in_place)
     return with_rate(facts.per_category(products, tables))
 
 

@@ -3,9 +3,18 @@
 import pytest
 
 from orderlens import schema
+from orderlens.jobs.publishing import publish_kpis
+from orderlens.operators.joins import can_join_in_place
 from orderlens.plans.geography import failure_by_shipping_distance
 from tests.stores import rows
-from tests.support import assert_same_rows, rows_of, settings, work_done, write_store
+from tests.support import (
+    assert_matches_definition,
+    assert_same_rows,
+    rows_of,
+    settings,
+    work_done,
+    write_store,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -46,3 +55,37 @@ def test_shipping_distances_count_repeats_and_keep_unknown_places(spark, tmp_pat
         rows_of(found),
         [(0, 24, 10.0, 0, 24, 0.0), (250, 12, 10.0, 0, 12, 0.0), (-1, 18, 70 / 13, 9, 6, 150.0)],
     )
+
+
+def test_publishing_moves_no_total_twice(spark, tmp_path):
+    size = 1000
+    shop = {
+        schema.ORDERS: [(f"o{n}", f"c{n}", "delivered") for n in range(size)],
+        schema.CUSTOMERS: [(f"c{n}", f"u{n}", 1, None, "SP") for n in range(size)],
+        schema.PAYMENTS: [(f"o{n}", 1, "card", 1, 2) for n in range(size)],
+        schema.ITEMS: [(f"o{n}", 1, "p") for n in range(size)],
+        schema.PRODUCTS: [("p", "k")],
+        schema.TRANSLATION: [("k", "pots")],
+    }
+    store = write_store(tmp_path, shop)
+    work = work_done(spark, lambda: publish_kpis(spark, store))
+    assert ("Sales_by_region", "", "SP", 0, 2.0 * size, None) in work.rows
+    # Both sides of three joins, and the sums per person.
+    assert work.shuffled < 7.5 * size
+
+
+@pytest.mark.parametrize("store", ["small", "messy", "empty"])
+def test_joining_in_place_keeps_nulls_and_repeats(spark, stores, store):
+    assert_matches_definition(publish_kpis(spark, stores[store]), "publish_kpis", stores[store])
+
+
+@pytest.mark.parametrize(("fifth", "in_place"), [("id", True), ("0", False), ("NULL", False)])
+def test_hot_and_null_keys_are_not_joined_in_place(spark, fifth, in_place):
+    keys = spark.range(200_000, numPartitions=4).selectExpr(f"if(id % 5 = 0, {fifth}, id) AS key")
+    assert can_join_in_place(keys, keys, "key") == in_place
+
+
+@pytest.mark.parametrize(("size", "in_place"), [(10, False), (10**6, True), (10**12, False)])
+def test_tiny_and_huge_totals_are_not_joined_in_place(spark, size, in_place):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        assert can_join_in_place(spark.range(10), spark.range(size), "id") == in_place

@@ -37,6 +37,7 @@ def lopsided(tmp_path_factory) -> str:
         "sales_by_state",
         "category_failure_rates",
         "failure_by_shipping_distance",
+        "publish_kpis",
         "stream_customer_lifetime_value",
         "stream_purchase_sessions",
     ],
